@@ -1,0 +1,240 @@
+"""The small dense linear algebra that factor models run inside Spark tasks, one Arrow batch at a time.
+
+Several models can be fitted in one pass. Each is given as (rank, reg_param), and an id's vectors in all of
+them lie side by side in one array. The same goes for its normal equations, which hold for each model the
+upper triangle of YᵀY followed by Yᵀr, and which travel between tasks as raw bytes.
+"""
+
+import sys
+from collections.abc import Iterable, Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+
+# These functions travel with the tasks, so executors do not need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+Models = Sequence[tuple[int, float]]
+Batches = Iterable[pa.RecordBatch]
+Vectors = tuple[np.ndarray, np.ndarray]
+
+# Histories whose lengths differ by less than this factor are padded and solved together.
+LENGTH_CLASS_RATIO = 1.2
+# Items are scored in groups of this many, for as many users at a time as fill the score buffer.
+SCORE_GROUP = 64
+SCORE_BUFFER_CELLS = 1 << 20
+
+
+def equation_width(models: Models) -> int:
+    return sum(rank * (rank + 3) // 2 for rank, _ in models)
+
+
+def to_matrix(lists: pa.Array, width: int) -> np.ndarray:
+    return lists.flatten().to_numpy().astype(np.float64).reshape(len(lists), width)
+
+
+def _vector_batch(ids: np.ndarray, counts: np.ndarray, vectors: np.ndarray) -> pa.RecordBatch:
+    offsets = np.arange(len(ids) + 1, dtype=np.int32) * vectors.shape[1]
+    features = pa.ListArray.from_arrays(offsets, vectors.ravel())
+    return pa.record_batch([ids, counts, features], names=["id", "n_ratings", "features"])
+
+
+def _equation_batch(ids: np.ndarray, counts: np.ndarray, sums: np.ndarray) -> pa.RecordBatch:
+    rows = pa.Array.from_buffers(pa.binary(sums.shape[1] * sums.itemsize), len(ids), [None, pa.py_buffer(sums)])
+    return pa.record_batch([ids, counts, rows.cast(pa.binary())], names=["id", "n_ratings", "equations"])
+
+
+def _spans(models: Models) -> Iterator[tuple[int, float, slice, slice]]:
+    """Each model's rank and regularisation, and where it lies in a vector and in the equations."""
+    vector_at = equation_at = 0
+    for rank, reg_param in models:
+        width = equation_width([(rank, reg_param)])
+        yield rank, reg_param, slice(vector_at, vector_at + rank), slice(equation_at, equation_at + width)
+        vector_at += rank
+        equation_at += width
+
+
+def _padded_groups(counts: np.ndarray, partners: np.ndarray, ratings: np.ndarray) -> list[tuple]:
+    """Stack consecutive groups of similar length as (groups, partners, ratings), padded with partner -1, rating 0."""
+    starts = np.cumsum(counts) - counts
+    partners, ratings = np.append(partners, -1), np.append(ratings, 0.0)
+    classes = np.ceil(np.log(counts) / np.log(LENGTH_CLASS_RATIO))
+    stacks = []
+    for length_class in np.unique(classes):
+        groups = np.flatnonzero(classes == length_class)
+        steps = np.arange(counts[groups].max())
+        rows = np.where(steps < counts[groups, None], starts[groups, None] + steps, -1)
+        stacks.append((groups, partners[rows], ratings[rows][:, :, None]))
+    return stacks
+
+
+def _with_padding_row(vectors: np.ndarray) -> np.ndarray:
+    return np.vstack([vectors, np.zeros(vectors.shape[1])])
+
+
+def _ridge(gram: np.ndarray, target: np.ndarray, penalty: np.ndarray) -> np.ndarray:
+    np.einsum("gii->gi", gram)[:] += penalty[:, None]
+    return np.linalg.solve(gram, target)
+
+
+def _solve_groups(counts, partners, ratings, partner_vectors, models: Models) -> np.ndarray:
+    """The ridge solution for each consecutive group of ratings, given the vectors of the rated partners."""
+    stacks = _padded_groups(counts, partners, ratings)
+    solved = np.empty((len(counts), partner_vectors.shape[1]))
+    for rank, reg_param, span, _ in _spans(models):
+        known = _with_padding_row(partner_vectors[:, span])
+        for groups, rows, r in stacks:
+            y = known.take(rows, axis=0)
+            penalty = reg_param * counts[groups]
+            # With fewer ratings than factors, the equivalent dual system is the smaller one.
+            x = y.mT @ _ridge(y @ y.mT, r, penalty) if rows.shape[1] < rank else _ridge(y.mT @ y, y.mT @ r, penalty)
+            solved[groups, span] = x[:, :, 0]
+    return solved
+
+
+def _group_equations(owners, partners, ratings, partner_vectors, models: Models) -> tuple:
+    """The distinct owners of some ratings, with their counts and normal equations."""
+    order = np.argsort(owners, kind="stable")
+    ids, counts = np.unique(owners, return_counts=True)
+    stacks = _padded_groups(counts, partners[order], ratings[order])
+    sums = np.empty((len(ids), equation_width(models)))
+    for rank, _, span, equation_span in _spans(models):
+        known = _with_padding_row(partner_vectors[:, span])
+        upper = np.flatnonzero(np.triu(np.ones((rank, rank))))
+        for groups, rows, r in stacks:
+            y = known.take(rows, axis=0)
+            gram = (y.mT @ y).reshape(len(groups), -1)
+            sums[groups, equation_span] = np.hstack([gram.take(upper, axis=1), (y.mT @ r)[:, :, 0]])
+    return ids, counts, sums
+
+
+def _solve_histories(histories: pa.RecordBatch, items: Vectors, models: Models) -> tuple:
+    item_ids, item_vectors = items
+    counts = histories["item_ids"].value_lengths().to_numpy().astype(np.int64)
+    places = np.searchsorted(item_ids, histories["item_ids"].flatten().to_numpy())
+    ratings = histories["ratings"].flatten().to_numpy()
+    return counts, places, ratings, _solve_groups(counts, places, ratings, item_vectors, models)
+
+
+def user_solver(shared_items, models: Models):
+    """Task: from (user_id, item_ids, ratings) to each user's vector. Every item must have a shared vector."""
+
+    def task(batches: Batches) -> Batches:
+        for histories in batches:
+            counts, _, _, users = _solve_histories(histories, shared_items.value, models)
+            yield _vector_batch(histories["user_id"], counts, users)
+
+    return task
+
+
+def item_equation_summer(shared_items, models: Models):
+    """Task: solve the users as `user_solver` does, but emit only their summed share of each item's equations."""
+
+    def task(batches: Batches) -> Batches:
+        item_ids, _ = shared_items.value
+        total_counts = np.zeros(len(item_ids), np.int64)
+        total_sums = np.zeros((len(item_ids), equation_width(models)))
+        for histories in batches:
+            counts, places, ratings, users = _solve_histories(histories, shared_items.value, models)
+            raters = np.repeat(np.arange(len(counts)), counts)
+            rated, n_ratings, sums = _group_equations(places, raters, ratings, users, models)
+            total_counts[rated] += n_ratings
+            total_sums[rated] += sums
+        if (rated := np.flatnonzero(total_counts)).size:
+            yield _equation_batch(item_ids[rated], total_counts[rated], total_sums[rated])
+
+    return task
+
+
+def equation_summer(models: Models, sign: int = 1):
+    """Task: from (id, rating, features of the partner) to partial equations; `sign` -1 takes ratings back."""
+
+    def task(batches: Batches) -> Batches:
+        for rows in batches:
+            partners = to_matrix(rows["features"], sum(rank for rank, _ in models))
+            owners, ratings = rows["id"].to_numpy(), rows["rating"].to_numpy()
+            ids, counts, sums = _group_equations(owners, np.arange(len(rows)), ratings, partners, models)
+            yield _equation_batch(ids, sign * counts, sign * sums)
+
+    return task
+
+
+def _total_equations(batches: Batches) -> Iterator[tuple]:
+    """Add up partial equations sorted by id. The last id of a batch waits, as the next may continue it."""
+    waiting = None
+    for batch in batches:
+        width = len(batch["equations"][0].as_py())
+        packed = batch["equations"].cast(pa.binary(width))
+        sums = np.frombuffer(packed.buffers()[1], np.float64, len(batch) * width // 8).reshape(len(batch), -1)
+        parts = batch["id"].to_numpy(), batch["n_ratings"].to_numpy(), sums
+        ids, counts, sums = map(np.concatenate, zip(waiting, parts)) if waiting else parts
+        ids, starts = np.unique(ids, return_index=True)
+        totals = ids, np.add.reduceat(counts, starts), np.add.reduceat(sums, starts)
+        waiting = [total[-1:] for total in totals]
+        yield _still_rated(*[total[:-1] for total in totals])
+    if waiting:
+        yield _still_rated(*waiting)
+
+
+def _still_rated(ids: np.ndarray, counts: np.ndarray, sums: np.ndarray) -> tuple:
+    return ids[counts > 0], counts[counts > 0], sums[counts > 0]
+
+
+def add_equations(batches: Batches) -> Batches:
+    """Task: from partial equations sorted by id to one row per id."""
+    for totals in _total_equations(batches):
+        yield _equation_batch(*totals)
+
+
+def equation_solver(models: Models):
+    """Task: from partial equations sorted by id to each id's vector."""
+
+    def task(batches: Batches) -> Batches:
+        for ids, counts, sums in _total_equations(batches):
+            vectors = []
+            for rank, reg_param, _, span in _spans(models):
+                cell = np.zeros((rank, rank), np.intp)
+                cell[np.triu_indices(rank)] = np.arange(rank * (rank + 1) // 2)
+                gram = sums[:, span].take(np.maximum(cell, cell.T), axis=1)
+                vectors.append(_ridge(gram, sums[:, span][:, -rank:, None], reg_param * counts)[:, :, 0])
+            yield _vector_batch(ids, counts, np.hstack(vectors))
+
+    return task
+
+
+def best_items(users: pa.RecordBatch, items: Vectors, k: int) -> pa.RecordBatch:
+    """The exact top `k` items by dot product for rows of (user_id, features, seen), ties to the lower id.
+
+    `items` must be sorted by id and include all `seen` ids, which are skipped. The winners lie in the `k`
+    groups of items with the highest maxima, so only those are searched.
+    """
+    item_ids, item_vectors = items
+    n_groups = -(-len(item_ids) // SCORE_GROUP)
+    padded = np.zeros((n_groups * SCORE_GROUP, item_vectors.shape[1]))
+    padded[: len(item_ids)] = item_vectors
+    vectors = to_matrix(users["features"], item_vectors.shape[1])
+    seen_by = users["seen"].value_parent_indices().to_numpy()
+    seen = np.searchsorted(item_ids, users["seen"].flatten().to_numpy())
+
+    chunk = max(16, SCORE_BUFFER_CELLS // len(padded) // 16 * 16)
+    found = []
+    for start in range(0, len(users), chunk):
+        scores = padded @ vectors[start : start + chunk].T
+        scores[len(item_ids) :] = -np.inf
+        own = slice(*np.searchsorted(seen_by, [start, start + chunk]))
+        scores[seen[own], seen_by[own] - start] = -np.inf
+        grouped = scores.reshape(n_groups, SCORE_GROUP, -1)
+        peaks = grouped.max(axis=1).T
+        bar = np.sort(peaks)[:, -k] if n_groups >= k else np.full(len(peaks), -np.inf)
+        above, level = peaks > bar[:, None], peaks == bar[:, None]
+        user, group = np.nonzero(above | (level & (np.cumsum(level, axis=1) <= k)))
+        candidates = grouped[group, :, user]
+        row, member = np.nonzero((candidates >= bar[user, None]) & (candidates > -np.inf))
+        found.append((user[row] + start, group[row] * SCORE_GROUP + member, candidates[row, member]))
+
+    user, item, score = map(np.concatenate, zip(*found))
+    rank = (np.arange(1, len(user) + 1) - np.searchsorted(user, user)).astype(np.int32)
+    kept = np.lexsort((-score, user))[rank <= k]
+    columns = [users["user_id"].take(user[kept]), rank[rank <= k], item_ids[item[kept]], score[kept] + 0.0]
+    return pa.record_batch(columns, names=["user_id", "rank", "item_id", "score"])
