@@ -5,7 +5,6 @@ its squared length, without biases. Training is done here because MLlib's estima
 gathers all ratings of an item in one task, and can neither start from given vectors nor resume.
 """
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -13,9 +12,9 @@ from pyspark.sql import functions as F
 
 from reelmatch.functions.hashing import unit_hash
 from reelmatch.operators import vectors
-from reelmatch.operators.least_squares import DEFAULT_SETTING, Setting, open_sweeps, solve_users
+from reelmatch.operators.least_squares import DEFAULT_SETTING, Setting, Solver
 from reelmatch.operators.profiling import fingerprint
-from reelmatch.operators.splits import distinct_keys
+from reelmatch.operators.ratings import item_counts
 from reelmatch.scaling.joins import join_lookup
 from reelmatch.scaling.scratch import materialize
 from reelmatch.sources.stored import StoredTable
@@ -78,18 +77,14 @@ def stack_sides(users: DataFrame, items: DataFrame) -> DataFrame:
     return users.unionByName(items)
 
 
-def fit_side_by_side(
-    ratings: DataFrame,
-    settings: Sequence[Setting],
-    sweeps: int = DEFAULT_SWEEPS,
-    seed: int = 0,
-    cluster_share: float = 1.0,
+def fit_vectors(
+    ratings: DataFrame, solver: Solver, sweeps: int = DEFAULT_SWEEPS, seed: int = 0, cluster_share: float = 1.0
 ) -> tuple[DataFrame, DataFrame]:
-    """Fit independent models in the same passes over `ratings`, which must be unique per user and item.
+    """Fit all of the solver's settings in the same passes over `ratings`, which must be unique per user and item.
 
-    Returns the user and the item vectors, with all models' factors concatenated. Users are solved last.
+    Returns the user and the item vectors. Users are solved last.
     """
-    factor_numbers = F.lit([number for setting in settings for number in range(setting.rank)])
+    factor_numbers = F.lit([number for setting in solver.settings for number in range(setting.rank)])
 
     def start_value(number):
         noise = (2 * unit_hash(F.xxhash64("item_id", number), seed) - 1) * START_NOISE
@@ -98,20 +93,20 @@ def fit_side_by_side(
     def in_single_precision(side):
         return materialize(side.withColumn("features", F.col("features").cast("array<float>")))
 
-    item_ids = materialize(distinct_keys(ratings, "item_id"))
-    items = item_ids.withColumn("features", F.transform(factor_numbers, start_value))
-    with open_sweeps(ratings, item_ids.count(), settings, cluster_share) as solver:
+    counts = materialize(item_counts(ratings))
+    items = counts.withColumn("features", F.transform(factor_numbers, start_value))
+    with solver.sweeps(ratings, counts, cluster_share) as sweep:
         for _ in range(sweeps):
-            items = solver.next_items(items)
+            items = sweep.next_items(items)
         items = in_single_precision(items)
-        return in_single_precision(solver.users(items)), items
+        return in_single_precision(sweep.users(items)), items
 
 
 def fit_als(
     ratings: DataFrame, setting: Setting = DEFAULT_SETTING, sweeps: int = DEFAULT_SWEEPS, seed: int = 0
 ) -> FactorModel:
     """Fit one model. The start depends on ids and seed alone, so partitioning does not affect the result."""
-    return FactorModel(*fit_side_by_side(ratings, [setting], sweeps, seed), setting, sweeps, seed)
+    return FactorModel(*fit_vectors(ratings, Solver([setting]), sweeps, seed), setting, sweeps, seed)
 
 
 def fit_or_load(
@@ -143,18 +138,18 @@ def warm_start(
     saved_items = saved_items.select("item_id", F.col("features").cast("array<double>"))
     run = {**setting._asdict(), "sweeps": sweeps, "ratings": fingerprint(ratings), "start": fingerprint(saved_items)}
     if (progress.note() or {}).get("run") != run:
-        start = distinct_keys(ratings, "item_id").join(saved_items, "item_id", "left")
+        start = item_counts(ratings).join(saved_items, "item_id", "left")
         zeros = F.array_repeat(F.lit(0.0), setting.rank)
         progress.replace(start.withColumn("features", F.coalesce("features", zeros)), {"run": run, "finished": 0})
 
     items = progress.read()
-    with open_sweeps(ratings, items.count(), [setting]) as solver:
-        for sweep in range(progress.note()["finished"] + 1, sweeps):
-            items = progress.replace(solver.next_items(items), {"run": run, "finished": sweep})
+    with Solver([setting]).sweeps(ratings, items) as sweep:
+        for number in range(progress.note()["finished"] + 1, sweeps):
+            items = progress.replace(sweep.next_items(items), {"run": run, "finished": number})
             progress.discard_before(progress.next_version() - 1)
-        return FactorModel(materialize(solver.users(items)), materialize(solver.next_items(items)), setting, sweeps)
+        return FactorModel(materialize(sweep.users(items)), materialize(sweep.next_items(items)), setting, sweeps)
 
 
 def fold_in(ratings: DataFrame, users: DataFrame, items: DataFrame, setting: Setting = DEFAULT_SETTING) -> DataFrame:
     """Vectors for the users who have none in `users`, from their ratings and the unchanged item vectors."""
-    return solve_users(join_lookup(ratings, users.select("user_id"), "user_id", "anti"), items, setting)
+    return Solver([setting]).solve_users(join_lookup(ratings, users.select("user_id"), "user_id", "anti"), items)

@@ -13,7 +13,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmatch.operators import kernels
+from reelmatch.kernels.ridge import RidgeTasks, equation_width
 from reelmatch.operators.matrix import sparse_matrix
 from reelmatch.operators.vectors import DEFAULT_RANK, share_items, vector_bytes
 from reelmatch.scaling.joins import join_lookup
@@ -21,12 +21,12 @@ from reelmatch.scaling.limits import BROADCAST_BYTES, EQUATION_BYTES, task_count
 from reelmatch.scaling.scratch import cached, materialize
 
 EQUATIONS_SCHEMA = "id long, n_ratings long, equations binary"
-VECTORS_SCHEMA = "id long, n_ratings long, features array<double>"
 
 # Histories stream through a task, so it can take this many times the usual rows and emit fewer shares.
 HISTORY_TASK_FACTOR = 4
 
 _PARTNER = {"user_id": "item_id", "item_id": "user_id"}
+_DTYPES = {"double": "float64", "float": "float32"}
 
 
 class Setting(NamedTuple):
@@ -39,58 +39,79 @@ class Setting(NamedTuple):
 DEFAULT_SETTING = Setting(DEFAULT_RANK, 0.1)
 
 
-def _models(settings: Sequence[Setting]) -> kernels.Models:
-    if any(rank < 1 or reg_param <= 0 for rank, reg_param in settings):
-        raise ValueError(f"rank and reg_param must be positive: {settings}")
-    return [tuple(setting) for setting in settings]
+class Solver:
+    """Solves vectors, as (id column, n_ratings, features), for one or more settings side by side.
 
-
-def total_rank(settings: Sequence[Setting]) -> int:
-    return sum(setting.rank for setting in settings)
-
-
-def items_fit_tasks(spark: SparkSession, n_items: int, settings: Sequence[Setting]) -> bool:
-    """Whether every task can hold the vectors and the normal equations of all items."""
-    vectors = vector_bytes(n_items, total_rank(settings))
-    equations = vector_bytes(n_items, kernels.equation_width(settings))
-    return vectors <= BROADCAST_BYTES.of(spark) and equations <= EQUATION_BYTES.of(spark)
-
-
-def partial_equations(
-    ratings: DataFrame, partners: DataFrame, key: str, settings: Sequence[Setting], sign: int = 1
-) -> DataFrame:
-    """Shares of the equations of each `key`, over the ratings whose partner has a vector.
-
-    Sorting into ranges keeps an ordinary id's ratings together and splits a hot id's over many tasks.
+    With several settings, `features` holds their factors one after the other. `precision` is 'double' or 'float'.
     """
-    partner = _PARTNER[key]
-    rows = join_lookup(ratings.select(key, partner, "rating"), partners.select(partner, "features"), partner)
-    ranged = rows.repartitionByRange(key, partner).sortWithinPartitions(key, partner)
-    summer = kernels.equation_summer(_models(settings), sign)
-    return ranged.select(F.col(key).alias("id"), "rating", "features").mapInArrow(summer, EQUATIONS_SCHEMA)
-
-
-def _by_id(equations: DataFrame) -> DataFrame:
-    return equations.repartition("id").sortWithinPartitions("id")
 
-
-def add_equations(equations: DataFrame) -> DataFrame:
-    """Add shares up to one row per id. Ids left without ratings are dropped."""
-    return _by_id(equations).mapInArrow(kernels.add_equations, EQUATIONS_SCHEMA)
-
-
-def solve_equations(equations: DataFrame, key: str, settings: Sequence[Setting]) -> DataFrame:
-    """Add shares up and solve them, giving (key, n_ratings, features)."""
-    solved = _by_id(equations).mapInArrow(kernels.equation_solver(_models(settings)), VECTORS_SCHEMA)
-    return solved.withColumnRenamed("id", key)
+    def __init__(self, settings: Sequence[Setting] = (DEFAULT_SETTING,), precision: str = "double"):
+        if any(rank < 1 or reg_param <= 0 for rank, reg_param in settings):
+            raise ValueError(f"rank and reg_param must be positive: {settings}")
+        self.settings = settings
+        self.width = sum(rank for rank, _ in settings)
+        self.tasks = RidgeTasks(settings, _DTYPES[precision])
+        self.vectors_schema = f"id long, n_ratings long, features array<{precision}>"
+
+    def items_fit_tasks(self, spark: SparkSession, n_items: int) -> bool:
+        """Whether every task can hold the vectors and the equations of all items."""
+        equations = vector_bytes(n_items, sum(equation_width(rank) for rank, _ in self.settings))
+        return vector_bytes(n_items, self.width) <= BROADCAST_BYTES.of(spark) and equations <= EQUATION_BYTES.of(spark)
+
+    def shares(self, ratings: DataFrame, partners: DataFrame, key: str, sign: int = 1) -> DataFrame:
+        """Shares of the equations of each `key`, over the ratings whose partner has a vector.
+
+        Sorting into ranges keeps an ordinary id's ratings together and splits a hot id's over many tasks.
+        """
+        partner, tasks = _PARTNER[key], self.tasks
+        rows = join_lookup(ratings.select(key, partner, "rating"), partners.select(partner, "features"), partner)
+        ranged = rows.repartitionByRange(key, partner).sortWithinPartitions(key, partner)
+        owned = ranged.select(F.col(key).alias("id"), "rating", "features")
+        return owned.mapInArrow(lambda batches: tasks.sum_equations(batches, sign), EQUATIONS_SCHEMA)
+
+    def add(self, shares: DataFrame) -> DataFrame:
+        """Add shares up to one row per id. Ids left without ratings are dropped."""
+        return _by_id(shares).mapInArrow(self.tasks.add_equations, EQUATIONS_SCHEMA)
+
+    def solve(self, shares: DataFrame, key: str) -> DataFrame:
+        """Add shares up and solve them."""
+        return _by_id(shares).mapInArrow(self.tasks.solve_equations, self.vectors_schema).withColumnRenamed("id", key)
+
+    def solve_users(self, ratings: DataFrame, items: DataFrame) -> DataFrame:
+        """Each user's vector against fixed item vectors. Ratings of items without a vector are ignored."""
+        if not self.items_fit_tasks(ratings.sparkSession, items.count()):
+            return JoinSweeps(self, ratings).users(items)
+        known = join_lookup(ratings, items.select("item_id"), "item_id", "semi")
+        return BroadcastSweeps(self, _histories(known)).users(items)
+
+    @contextmanager
+    def sweeps(
+        self, ratings: DataFrame, item_counts: DataFrame, cluster_share: float = 1.0
+    ) -> Iterator["JoinSweeps | BroadcastSweeps"]:
+        """Prepare `ratings`, given each item's `n_ratings`, for repeated sweeps.
+
+        Store or materialize their results before the block ends.
+        """
+        spark = ratings.sparkSession
+        n_items, n_ratings = item_counts.agg(F.count("*"), F.zeroifnull(F.sum("n_ratings"))).first()
+        if not self.items_fit_tasks(spark, n_items):
+            yield JoinSweeps(self, ratings)
+            return
+        n_tasks = task_count(spark, n_ratings / HISTORY_TASK_FACTOR, cluster_share)
+        with cached(_histories(ratings.repartition(n_tasks, "user_id"))) as histories:
+            sweeps = BroadcastSweeps(self, histories)
+            try:
+                yield sweeps
+            finally:
+                sweeps.release()
 
 
 class JoinSweeps:
     """Sweeps for a catalog of any size: each half joins the ratings to the other side's vectors."""
 
-    def __init__(self, ratings: DataFrame, settings: Sequence[Setting]):
+    def __init__(self, solver: Solver, ratings: DataFrame):
+        self._solver = solver
         self._ratings = ratings
-        self._settings = settings
 
     def users(self, items: DataFrame) -> DataFrame:
         return self._solve("user_id", items)
@@ -99,7 +120,7 @@ class JoinSweeps:
         return materialize(self._solve("item_id", materialize(self.users(items))))
 
     def _solve(self, key: str, partners: DataFrame) -> DataFrame:
-        return solve_equations(partial_equations(self._ratings, partners, key, self._settings), key, self._settings)
+        return self._solver.solve(self._solver.shares(self._ratings, partners, key), key)
 
 
 class BroadcastSweeps:
@@ -109,53 +130,31 @@ class BroadcastSweeps:
     adds them to the items' equations, so neither ratings nor user vectors are shuffled during training.
     """
 
-    def __init__(self, histories: DataFrame, settings: Sequence[Setting]):
+    def __init__(self, solver: Solver, histories: DataFrame):
+        self._solver = solver
         self._histories = histories
-        self._settings = settings
         self._shared: list[Broadcast] = []
 
     def users(self, items: DataFrame) -> DataFrame:
-        solver = kernels.user_solver(self._share(items), _models(self._settings))
-        return self._histories.mapInArrow(solver, VECTORS_SCHEMA).withColumnRenamed("id", "user_id")
+        solved = self._pass(self._solver.tasks.solve_users, items, self._solver.vectors_schema)
+        return solved.withColumnRenamed("id", "user_id")
 
     def next_items(self, items: DataFrame) -> DataFrame:
-        summer = kernels.item_equation_summer(self._share(items), _models(self._settings))
-        return solve_equations(self._histories.mapInArrow(summer, EQUATIONS_SCHEMA), "item_id", self._settings)
+        return self._solver.solve(self._pass(self._solver.tasks.sum_item_equations, items, EQUATIONS_SCHEMA), "item_id")
 
     def release(self) -> None:
         for shared in self._shared:
             shared.destroy()
 
-    def _share(self, items: DataFrame) -> Broadcast:
-        self._shared.append(share_items(items, total_rank(self._settings)))
-        return self._shared[-1]
+    def _pass(self, task, items: DataFrame, schema: str) -> DataFrame:
+        shared = share_items(items, self._solver.width)
+        self._shared.append(shared)
+        return self._histories.mapInArrow(lambda batches: task(batches, shared.value), schema)
 
 
-def _histories(ratings: DataFrame) -> DataFrame:
-    return sparse_matrix(ratings).drop("n_items")
+def _by_id(shares: DataFrame) -> DataFrame:
+    return shares.repartition("id").sortWithinPartitions("id")
 
 
-@contextmanager
-def open_sweeps(
-    ratings: DataFrame, n_items: int, settings: Sequence[Setting], cluster_share: float = 1.0
-) -> Iterator[JoinSweeps | BroadcastSweeps]:
-    """Prepare `ratings` for repeated sweeps. Store or materialize their results before the block ends."""
-    spark = ratings.sparkSession
-    if not items_fit_tasks(spark, n_items, settings):
-        yield JoinSweeps(ratings, settings)
-        return
-    n_tasks = task_count(spark, ratings.count() / HISTORY_TASK_FACTOR, cluster_share)
-    with cached(_histories(ratings.repartition(n_tasks, "user_id"))) as histories:
-        sweeps = BroadcastSweeps(histories, settings)
-        try:
-            yield sweeps
-        finally:
-            sweeps.release()
-
-
-def solve_users(ratings: DataFrame, items: DataFrame, setting: Setting = DEFAULT_SETTING) -> DataFrame:
-    """Each user's vector against fixed item vectors. Ratings of items without a vector are ignored."""
-    if not items_fit_tasks(ratings.sparkSession, items.count(), [setting]):
-        return JoinSweeps(ratings, [setting]).users(items)
-    known = join_lookup(ratings, items.select("item_id"), "item_id", "semi")
-    return BroadcastSweeps(_histories(known), [setting]).users(items)
+def _histories(ratings: DataFrame) -> DataFrame:
+    return sparse_matrix(ratings).drop("n_items")

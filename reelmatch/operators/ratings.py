@@ -58,6 +58,10 @@ def latest_ratings(ratings: DataFrame) -> DataFrame:
     )
 
 
+def item_counts(ratings: DataFrame) -> DataFrame:
+    return ratings.groupBy("item_id").agg(F.count("*").alias("n_ratings"))
+
+
 def relevant_ratings(ratings: DataFrame, threshold: float = RELEVANT_RATING) -> DataFrame:
     return ratings.where(is_relevant(threshold))
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from reelmatch.functions.scores import safe_ratio
 from reelmatch.operators.pairs import PAIR_KEY, pair_moments
+from reelmatch.operators.ratings import item_counts
 from reelmatch.operators.splits import MODEL_SEED, TEST_SHARE, is_held_out
 from reelmatch.scaling.joins import join_lookup
 from reelmatch.scaling.ordering import top_k
@@ -41,8 +42,7 @@ def keep_strong(similarity: DataFrame, min_score: float = MIN_COSINE, min_pairs:
 
 def frequent_items(ratings: DataFrame, min_pairs: int = MIN_RATERS) -> DataFrame:
     """The items with enough raters to be in a strong pair at all."""
-    counts = ratings.groupBy("item_id").agg(F.count("*").alias("n_ratings"))
-    return counts.where(F.col("n_ratings") > min_pairs)
+    return item_counts(ratings).where(F.col("n_ratings") > min_pairs)
 
 
 def strong_pairs(ratings: DataFrame, min_score: float = MIN_COSINE, min_pairs: int = MIN_RATERS) -> DataFrame:

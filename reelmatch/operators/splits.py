@@ -1,5 +1,7 @@
 """Repeatable samples, train and test sides, cross-validation folds, and what cold starts cost."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,20 +39,25 @@ def fold_of(n_folds: int = FOLDS, seed: int = MODEL_SEED) -> Column:
     return split_bucket(*RATING_KEY, seed) % n_folds
 
 
-def train_test_split(
-    ratings: DataFrame, test: float = TEST_SHARE, seed: int = MODEL_SEED, method: str = "hash"
-) -> tuple[DataFrame, DataFrame]:
-    """Disjoint train and test sides, not stratified.
+class Split(NamedTuple):
+    """All ratings, and their two disjoint sides."""
+
+    ratings: DataFrame
+    train: DataFrame
+    test: DataFrame
+
+
+def train_test_split(ratings: DataFrame, test: float = TEST_SHARE, seed: int = MODEL_SEED, method: str = "hash") -> Split:
+    """Split without stratifying, and materialize the result so that each part can be read repeatedly.
 
-    With 'hash' a row's side depends on its two ids alone. With 'random' it also depends on partitioning,
-    so the input is materialized first to keep the two sides complementary.
+    With 'hash' a row's side depends on its two ids alone; with 'random' it also depends on partitioning.
     """
-    if method == "hash":
-        held_out = is_held_out(seed, test)
-        return ratings.where(~held_out), ratings.where(held_out)
-    if method == "random":
-        return tuple(materialize(ratings).randomSplit([1 - test, test], seed))
-    raise ValueError(f"method must be 'hash' or 'random', not {method!r}")
+    if method not in ("hash", "random"):
+        raise ValueError(f"method must be 'hash' or 'random', not {method!r}")
+    held_out = is_held_out(seed, test) if method == "hash" else F.rand(seed) < test
+    marked = materialize(ratings.withColumn("held_out", held_out))
+    parts = marked, marked.where(~F.col("held_out")), marked.where(F.col("held_out"))
+    return Split(*[part.drop("held_out") for part in parts])
 
 
 def assign_sides(ratings: DataFrame) -> DataFrame:

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from reelmatch.functions.scores import round_score
 from reelmatch.functions.vectors import dot, is_usable_vector
-from reelmatch.operators.kernels import best_items, to_matrix
+from reelmatch.kernels.arrays import item_vectors
+from reelmatch.kernels.search import best_items
 from reelmatch.scaling.joins import join_lookup
 from reelmatch.scaling.limits import BROADCAST_BYTES, TASK_ROWS, WORD_BYTES, task_count
 from reelmatch.scaling.ordering import top_k
@@ -35,9 +36,7 @@ def vector_bytes(n_vectors: int, width: int) -> int:
 
 def share_items(items: DataFrame, width: int) -> Broadcast:
     """Broadcast item vectors as (sorted ids, matrix). The caller must have checked their `vector_bytes`."""
-    table = items.select("item_id", "features").toArrow().sort_by("item_id")
-    matrix = to_matrix(table["features"].combine_chunks(), width)
-    return items.sparkSession.sparkContext.broadcast((table["item_id"].to_numpy(), matrix))
+    return items.sparkSession.sparkContext.broadcast(item_vectors(items.select("item_id", "features").toArrow(), width))
 
 
 def with_vectors(rows: DataFrame, users: DataFrame, items: DataFrame, how: str = "inner") -> DataFrame:
@@ -126,8 +125,7 @@ def _search_shards(
     def search(block: pa.Table, shard: pa.Table) -> pa.Table:
         if not len(block) or not len(shard):
             return no_rows
-        shard = shard.sort_by("item_id")
-        vectors = shard["item_id"].to_numpy(), to_matrix(shard["features"].combine_chunks(), rank)
+        vectors = item_vectors(shard, rank)
         return pa.Table.from_batches([best_items(batch, vectors, k) for batch in block.to_batches()])
 
     tile = ["block", "shard"]

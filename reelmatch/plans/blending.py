@@ -10,8 +10,8 @@ from reelmatch.operators.metrics import compare_models, join_predictions
 from reelmatch.operators.neighborhood import seed_titles
 from reelmatch.operators.score_log import LIVE, TREND, latest_scores, rated_scores
 from reelmatch.operators.similarity import sample_edges, strong_pairs
-from reelmatch.operators.splits import REGRESSION_SEED, train_test_split
-from reelmatch.plans.inputs import find_strong_pairs, load_current_ratings
+from reelmatch.operators.splits import REGRESSION_SEED, is_held_out
+from reelmatch.plans.inputs import find_strong_pairs, load_split
 from reelmatch.sources.stored import store
 from reelmatch.sources.tables import output_folder, read_table
 
@@ -34,8 +34,7 @@ def hybrid_two_way(spark: SparkSession, data_dir: str, output: str | None = None
     Similarity here is taken over all ratings, held-out ones included; `hybrid_leak_free` avoids that.
     Stores `predictions` and `errors`.
     """
-    ratings = load_current_ratings(spark, data_dir)
-    train, test = train_test_split(ratings)
+    ratings, train, test = load_split(spark, data_dir)
     blended = hybrid.two_way(fit_als(train).predict(test), sample_edges(strong_pairs(ratings)))
     return _store_blend(blended, output_folder(spark, output, "hybrid_two_way"))
 
@@ -45,10 +44,9 @@ def hybrid_three_way(spark: SparkSession, data_dir: str, output: str | None = No
 
     Stores `predictions` and `errors`.
     """
-    ratings = load_current_ratings(spark, data_dir)
-    train, test = train_test_split(ratings)
-    linear_train, linear_test = train_test_split(ratings, seed=REGRESSION_SEED)
-    linear = fit_linear(linear_train).predict(linear_test)
+    ratings, train, test = load_split(spark, data_dir)
+    held_out = is_held_out(REGRESSION_SEED)
+    linear = fit_linear(ratings.where(~held_out)).predict(test.where(held_out))
     blended = hybrid.three_way(fit_als(train).predict(test), sample_edges(strong_pairs(ratings)), linear)
     return _store_blend(blended, output_folder(spark, output, "hybrid_three_way"))
 
@@ -58,7 +56,7 @@ def hybrid_leak_free(spark: SparkSession, data_dir: str, output: str | None = No
 
     Stores `predictions` and `errors`.
     """
-    train, test = train_test_split(load_current_ratings(spark, data_dir))
+    _, train, test = load_split(spark, data_dir)
     blended = hybrid.two_way(fit_als(train).predict(test), strong_pairs(train), direction="both")
     return _store_blend(blended, output_folder(spark, output, "hybrid_leak_free"))
 

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from reelmatch.functions.scores import round_score
 from reelmatch.operators import metrics, ranking
 from reelmatch.operators.score_log import LIVE, TRIAL, rated_scores
-from reelmatch.operators.splits import cold_start_counts, train_test_split
-from reelmatch.plans.inputs import load_current_ratings, scan_current_ratings
+from reelmatch.operators.splits import cold_start_counts
+from reelmatch.plans.inputs import load_split, scan_current_ratings
 from reelmatch.sources.tables import read_table
 
 
@@ -48,4 +48,5 @@ def mean_average_precision(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cold_start_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the held-out ratings that cannot be scored because training never saw their user or movie."""
-    return cold_start_counts(*train_test_split(load_current_ratings(spark, data_dir)))
+    _, train, test = load_split(spark, data_dir)
+    return cold_start_counts(train, test)

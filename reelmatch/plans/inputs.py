@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmatch.operators.ratings import RATING_KEY, latest_ratings
+from reelmatch.operators.ratings import latest_ratings
 from reelmatch.operators.similarity import strong_pairs
+from reelmatch.operators.splits import MODEL_SEED, Split, train_test_split
 from reelmatch.operators.vectors import usable_vectors
 from reelmatch.scaling.scratch import materialize
 from reelmatch.sources.tables import read_table
@@ -16,7 +17,12 @@ def scan_current_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_current_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current ratings, without their times, materialized for a job that reads them repeatedly."""
-    return materialize(scan_current_ratings(spark, data_dir).select(*RATING_KEY, "rating"))
+    return materialize(scan_current_ratings(spark, data_dir).drop("ts"))
+
+
+def load_split(spark: SparkSession, data_dir: str, seed: int = MODEL_SEED) -> Split:
+    """The same, split 80/20 into train and test."""
+    return train_test_split(scan_current_ratings(spark, data_dir).drop("ts"), seed=seed)
 
 
 def find_strong_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,8 @@
 """DuckDB SQL that the statements of many jobs share. Input tables are views under their own names."""
 
-VALID = "user_id IS NOT NULL AND item_id IS NOT NULL AND rating BETWEEN 0.5 AND 5"
+# NaN is named because DuckDB skips a range check that Parquet statistics, which ignore NaN, seem to settle.
+ON_SCALE = "rating BETWEEN 0.5 AND 5 AND NOT isnan(rating)"
+VALID = f"user_id IS NOT NULL AND item_id IS NOT NULL AND {ON_SCALE}"
 
 
 def bucket(first: str, second: str, seed: int) -> str:
@@ -65,17 +67,17 @@ STRONG = f"{CURRENT}, {strong_pairs_of('current_ratings')}"
 
 SCORES = f"scores AS {_latest_scores('true')}"
 
-RATED_SCORES = f"scores AS {_latest_scores('rating BETWEEN 0.5 AND 5')}"
+RATED_SCORES = f"scores AS {_latest_scores(ON_SCALE)}"
 
 VECTORS = f"users AS {_usable_vectors('user_vectors')}, items AS {_usable_vectors('movie_vectors')}"
 
 DOT = "(" + " + ".join(f"users.features[{i}] * items.features[{i}]" for i in range(1, 11)) + ")"
 
-WINNERS = """
+WINNERS = f"""
 winners AS (
     FROM rating_feed
     WHERE user_id IS NOT NULL AND item_id IS NOT NULL AND ts IS NOT NULL
-      AND (op = 'delete' OR op = 'rate' AND rating BETWEEN 0.5 AND 5)
+      AND (op = 'delete' OR op = 'rate' AND {ON_SCALE})
     QUALIFY row_number() OVER (PARTITION BY user_id, item_id ORDER BY ts DESC, event_id DESC) = 1)"""
 
 RATING_FIELDS = r"""

@@ -4,25 +4,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelmatch.operators.baselines import RatingMeans, fit_biases
 from reelmatch.operators.linear import fit_linear, regression_scorecard
-from reelmatch.operators.splits import REGRESSION_SEED, train_test_split
-from reelmatch.plans.inputs import load_current_ratings
+from reelmatch.operators.splits import REGRESSION_SEED
+from reelmatch.plans.inputs import load_current_ratings, load_split
 
 
 def linear_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regress the rating on the raw user and item ids, and report the coefficients and held-out errors."""
-    train, test = train_test_split(load_current_ratings(spark, data_dir), seed=REGRESSION_SEED)
+    _, train, test = load_split(spark, data_dir, REGRESSION_SEED)
     return regression_scorecard(fit_linear(train), test)
 
 
 def linear_holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict the held-out ratings with the regression on raw user and item ids."""
-    train, test = train_test_split(load_current_ratings(spark, data_dir), seed=REGRESSION_SEED)
+    _, train, test = load_split(spark, data_dir, REGRESSION_SEED)
     return fit_linear(train).predict(test)
 
 
 def linear_fit_on_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regress the rating on the user's and the movie's mean rating, which say far more than their ids."""
-    train, test = train_test_split(load_current_ratings(spark, data_dir), seed=REGRESSION_SEED)
+    _, train, test = load_split(spark, data_dir, REGRESSION_SEED)
     means = RatingMeans(train)
     model = fit_linear(means.as_features(train), ["user_mean", "item_mean"])
     return regression_scorecard(model, means.as_features(test), digits=None)
@@ -30,7 +30,7 @@ def linear_fit_on_means(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def baseline_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict held-out ratings from user and movie means, as the yardstick for the trained models."""
-    train, test = train_test_split(load_current_ratings(spark, data_dir))
+    _, train, test = load_split(spark, data_dir)
     return RatingMeans(train).predict(test)
 
 

@@ -2,6 +2,7 @@
 
 from reelmatch.plans.inputs_sql import (
     DOT,
+    ON_SCALE,
     PARSED_RATING_LINES,
     SCORES,
     VALID,
@@ -57,5 +58,5 @@ shown AS (
     FROM entries GROUP BY ALL)
 SELECT list_id, item_id, user_id, rank, rating, ts - shown_ts AS delay_seconds
 FROM shown JOIN ratings USING (user_id, item_id)
-WHERE rating BETWEEN 0.5 AND 5 AND ts BETWEEN shown_ts AND shown_ts + 86400
+WHERE {ON_SCALE} AND ts BETWEEN shown_ts AND shown_ts + 86400
 QUALIFY row_number() OVER (PARTITION BY list_id, item_id ORDER BY ts, rating DESC) = 1"""

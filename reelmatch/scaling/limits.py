@@ -42,6 +42,8 @@ def _value_bytes(value: Column, kind: T.DataType) -> Column:
         payload = F.octet_length(value)
     elif isinstance(kind, T.StructType):
         payload = sum(_value_bytes(value[field.name], field.dataType) for field in kind)
+    elif isinstance(kind, T.ArrayType) and isinstance(kind.elementType, T.NumericType):
+        payload = F.array_size(value).cast("long") * WORD_BYTES
     elif isinstance(kind, T.ArrayType):
         zero = F.lit(0).cast("long")
         payload = F.aggregate(value, zero, lambda total, element: total + _value_bytes(element, kind.elementType))

@@ -1,19 +1,9 @@
 """A factor model that keeps learning from the rating feed."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmatch.operators.least_squares import (
-    DEFAULT_SETTING,
-    EQUATIONS_SCHEMA,
-    Setting,
-    add_equations,
-    partial_equations,
-    solve_equations,
-    solve_users,
-)
+from reelmatch.operators.least_squares import DEFAULT_SETTING, EQUATIONS_SCHEMA, Setting, Solver
 from reelmatch.operators.ratings import RATING_KEY
 from reelmatch.operators.splits import distinct_keys
 from reelmatch.operators.vectors import top_items
@@ -53,13 +43,13 @@ class LiveFactorModel:
     def __init__(
         self, spark: SparkSession, folder: str, setting: Setting = DEFAULT_SETTING, k: int = 10, relist_every: int = 24
     ):
-        self._setting = setting
+        self._solver = Solver([setting])
         self._k = k
         self._relist_every = relist_every
         self.ratings = LiveRatings(spark, folder)
         self.users = _LiveVectors(spark, f"{folder}/user_vectors", "user_id")
         self.items = _LiveVectors(spark, f"{folder}/item_vectors", "item_id")
-        self._equations = MergedTable(spark, f"{folder}/item_equations", EQUATIONS_SCHEMA, add_equations)
+        self._equations = MergedTable(spark, f"{folder}/item_equations", EQUATIONS_SCHEMA, self._solver.add)
         self._lists = PublishedLists(spark, folder)
 
     def start_from(self, ratings: DataFrame, users: DataFrame, items: DataFrame) -> None:
@@ -69,7 +59,8 @@ class LiveFactorModel:
         self.ratings.start_from(ratings)
         self.users.write(users, users, 0)
         self.items.write(items, items, 0)
-        self._equations.apply(0, add_equations(self._item_shares(self.ratings.current(), self.users.read())))
+        shares = self._solver.shares(self.ratings.current(), self.users.read(), "item_id")
+        self._equations.apply(0, self._solver.add(shares))
 
     def update(self, feed: DataFrame, batch_id: int) -> None:
         step = batch_id + 1
@@ -81,25 +72,22 @@ class LiveFactorModel:
         )
 
         old_users = self.users.read(before=step, only=user_ids)
-        new_users = materialize(solve_users(new_ratings, self.items.read(before=step), self._setting))
+        new_users = materialize(self._solver.solve_users(new_ratings, self.items.read(before=step)))
         self.users.write(user_ids, new_users, step)
 
-        shares = [self._item_shares(old_ratings, old_users, sign=-1), self._item_shares(new_ratings, new_users)]
-        self._equations.apply(step, reduce(DataFrame.union, shares))
+        taken_back = self._solver.shares(old_ratings, old_users, "item_id", sign=-1)
+        self._equations.apply(step, taken_back.union(self._solver.shares(new_ratings, new_users, "item_id")))
         equations = self._equations.read(only=item_ids.toDF("id"))
-        self.items.write(item_ids, solve_equations(equations, "item_id", [self._setting]), step)
+        self.items.write(item_ids, self._solver.solve(equations, "item_id"), step)
 
         if batch_id % self._relist_every == 0:
             listed, rated = materialize(self.users.read()), self.ratings.current()
             user_ids = user_ids.union(listed.select("user_id")).distinct()
         else:
             listed, rated = new_users, new_ratings
-        ranked = top_items(listed, materialize(self.items.read()), self._setting.rank, self._k, exclude=rated)
+        ranked = top_items(listed, materialize(self.items.read()), self._solver.width, self._k, exclude=rated)
         self._lists.publish(user_ids, ranked, batch_id)
 
     def current(self) -> DataFrame:
         """The published lists, as (user_id, rank, item_id, score)."""
         return self._lists.current()
-
-    def _item_shares(self, ratings: DataFrame, users: DataFrame, sign: int = 1) -> DataFrame:
-        return partial_equations(ratings, users, "item_id", [self._setting], sign)

@@ -2,18 +2,26 @@
 
 import importlib
 import importlib.util
+import io
+import itertools
 import math
 from collections.abc import Iterable
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from reelmatch import filesystem
 from reelmatch.plans.registry import JOBS
+from reelmatch.sources.literals import literal_frame
 from reelmatch.sources.schemas import SCHEMAS, declared_schema
 
 # Limits under which even tiny tables take the plans meant for huge ones.
@@ -22,6 +30,7 @@ LARGE_SCALE = {
     "spark.reelmatch.taskRows": 150,
     "spark.reelmatch.historyBlock": 8,
     "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.execution.arrow.maxRecordsPerBatch": 50,
 }
 
 
@@ -118,3 +127,52 @@ def assert_matches_sql(result: DataFrame, job: str, data_dir: str | Path) -> int
         assert pa.types.is_nested(got.type) or got.type == wanted.type, f"{got} is not {wanted}"
     assert_same_rows(actual, expected)
     return len(expected)
+
+
+def vectors_of(rows: DataFrame) -> dict[int, np.ndarray]:
+    """A table whose first column is an id as a dictionary of its `features`."""
+    return {row[0]: np.array(row.features) for row in rows.collect()}
+
+
+def assert_same_vectors(actual: dict, expected: dict, tolerance: float = 1e-8) -> None:
+    assert actual.keys() == expected.keys()
+    np.testing.assert_allclose([actual[key] for key in expected], list(expected.values()), atol=tolerance)
+
+
+class Stopped(Exception):
+    """Stands in for a crash."""
+
+
+@contextmanager
+def stop_at_commit(table: str, after: int = 0):
+    """Expect the block to die once it has written the files of a commit to `table`, but before publishing it."""
+    publish, remaining = filesystem.publish_text, itertools.count(after, -1)
+
+    def publish_or_stop(spark, path, text):
+        if f"/{table}/_commits/" in path and next(remaining) <= 0:
+            raise Stopped("stopped for the test")
+        publish(spark, path, text)
+
+    with patch.object(filesystem, "publish_text", publish_or_stop), pytest.raises(Exception, match="stopped for the test"):
+        yield
+
+
+def commit_files(folder: Path) -> set[Path]:
+    return {path.relative_to(folder) for path in folder.glob("**/_commits/*.json")}
+
+
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
+def largest_task_share(rows: DataFrame) -> float:
+    """The share of `rows` that their busiest task produces, with small partitions left as they are."""
+    with settings(rows.sparkSession, {"spark.sql.adaptive.enabled": False}):
+        sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
+def ratings_frame(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
+    return literal_frame(spark, list(rows), "user_id long, item_id long, rating double")
