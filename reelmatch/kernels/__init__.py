@@ -1,4 +1,4 @@
-"""The small dense linear algebra that factor models run inside Spark tasks, on Arrow batches."""
+"""The linear algebra that runs inside Spark tasks, on Arrow batches."""
 
 import sys
 

@@ -15,16 +15,20 @@ def matrix_to_lists(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1], matrix.ravel())
 
 
-def bytes_to_matrix(rows: pa.Array, width: int, dtype: np.dtype) -> np.ndarray:
-    _, offsets, data = rows.buffers()
-    start = np.frombuffer(offsets, np.int64 if rows.type == pa.large_binary() else np.int32, rows.offset + 1)[-1]
-    return np.frombuffer(data, dtype, len(rows) * width, start).reshape(len(rows), width)
+def pack_rows(values: np.ndarray, starts: np.ndarray | None = None) -> pa.Array:
+    """A binary column over an array's memory: one value per row, or per run of rows from each of `starts`."""
+    values = np.ascontiguousarray(values)
+    starts = np.arange(len(values)) if starts is None else starts
+    offsets = (np.append(starts, len(values)) * values.strides[0]).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(values)])
 
 
-def matrix_to_bytes(matrix: np.ndarray) -> pa.Array:
-    """One binary value per row, which Spark copies in one piece rather than number by number."""
-    row_type = pa.binary(matrix.shape[1] * matrix.itemsize)
-    return pa.Array.from_buffers(row_type, len(matrix), [None, pa.py_buffer(matrix)]).cast(pa.binary())
+def unpack_rows(rows: pa.Array, dtype: np.dtype) -> np.ndarray:
+    """All bytes of a binary column as one flat array, without a copy."""
+    _, offsets, data = rows.buffers()
+    offset_type = np.int64 if rows.type == pa.large_binary() else np.int32
+    start, end = np.frombuffer(offsets, offset_type, rows.offset + len(rows) + 1)[[rows.offset, -1]]
+    return np.frombuffer(data, dtype, (end - start) // dtype.itemsize, start)
 
 
 def item_vectors(items: pa.Table, width: int) -> ItemVectors:

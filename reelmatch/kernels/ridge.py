@@ -5,7 +5,7 @@ from collections.abc import Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 
-from reelmatch.kernels.arrays import ItemVectors, bytes_to_matrix, lists_to_matrix, matrix_to_bytes, matrix_to_lists
+from reelmatch.kernels.arrays import ItemVectors, lists_to_matrix, matrix_to_lists, pack_rows, unpack_rows
 
 Batches = Iterable[pa.RecordBatch]
 
@@ -178,7 +178,7 @@ class RidgeTasks:
         for batch in self._whole_ids(shares):
             ids, n_shares = np.unique(batch["id"].to_numpy(), return_counts=True)
             counts = np.append(batch["n_ratings"].to_numpy(), 0)
-            sums = bytes_to_matrix(batch["equations"], sum(self._widths), self._dtype)
+            sums = self._sums(batch)
             for groups, rows in _stacks(n_shares):
                 rated = counts[rows].sum(axis=1) > 0
                 groups, rows = groups[rated], rows[rated]
@@ -196,14 +196,17 @@ class RidgeTasks:
             if cut:
                 yield batch[:cut]
             count = batch["n_ratings"][cut:].to_numpy().sum(keepdims=True)
-            sums = bytes_to_matrix(batch["equations"][cut:], sum(self._widths), self._dtype)
-            carried = [self._equation_batch(ids[-1:], count, sums.sum(axis=0, keepdims=True)).cast(batch.schema)]
+            sums = self._sums(batch[cut:]).sum(axis=0, keepdims=True)
+            carried = [self._equation_batch(ids[-1:], count, sums).cast(batch.schema)]
         yield from carried
 
+    def _sums(self, shares: pa.RecordBatch) -> np.ndarray:
+        return unpack_rows(shares["equations"], self._dtype).reshape(len(shares), sum(self._widths))
+
     @staticmethod
     def _vector_batch(ids, counts: np.ndarray, vectors: np.ndarray) -> pa.RecordBatch:
         return pa.record_batch([ids, counts, matrix_to_lists(vectors)], names=["id", "n_ratings", "features"])
 
     @staticmethod
     def _equation_batch(ids: np.ndarray, counts: np.ndarray, sums: np.ndarray) -> pa.RecordBatch:
-        return pa.record_batch([ids, counts, matrix_to_bytes(sums)], names=["id", "n_ratings", "equations"])
+        return pa.record_batch([ids, counts, pack_rows(sums)], names=["id", "n_ratings", "equations"])

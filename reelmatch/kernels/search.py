@@ -5,50 +5,69 @@ import pyarrow as pa
 
 from reelmatch.kernels.arrays import ItemVectors, lists_to_matrix
 
-# Items are scored in groups of this many, for as many users at a time as fill the score buffer.
+# One multiplication scores a group of items for a step of users, which keeps the scores in the processor's cache.
 GROUP_SIZE = 64
-BUFFER_CELLS = 1 << 20
+STEP_USERS = 1024
+# An upper bound on the relative rounding error of a dot product, whatever the order of its terms.
+ROUNDING_SLACK = 1e-12
 
 
-def best_items(users: pa.RecordBatch, items: ItemVectors, k: int) -> pa.RecordBatch:
+def best_items(users: pa.RecordBatch, items: ItemVectors, k: int) -> list[pa.RecordBatch]:
     """The exact top `k` items by dot product for rows of (user_id, features, seen), ties to the lower id.
 
     `items` must include all `seen` ids, which are skipped. Scores are computed in double precision.
     """
-    item_ids, item_matrix = items
-    padded = np.pad(item_matrix.astype(np.float64), [(0, -len(item_ids) % GROUP_SIZE), (0, 0)])
-    user_matrix = lists_to_matrix(users["features"], padded.shape[1]).astype(np.float64)
-    seen_by = users["seen"].value_parent_indices().to_numpy()
+    item_ids, matrix = items
+    padded = np.pad(matrix.astype(np.float64), [(0, -len(item_ids) % GROUP_SIZE), (0, 0)])
+    return [_search(users[start : start + STEP_USERS], item_ids, padded, k) for start in range(0, len(users), STEP_USERS)]
+
+
+def _search(users: pa.RecordBatch, item_ids: np.ndarray, padded: np.ndarray, k: int) -> pa.RecordBatch:
+    vectors = lists_to_matrix(users["features"], padded.shape[1]).astype(np.float64)
+    seen_by = np.repeat(np.arange(len(users)), users["seen"].value_lengths().to_numpy())
     seen = np.searchsorted(item_ids, users["seen"].flatten().to_numpy())
+    groups = padded.reshape(-1, GROUP_SIZE, padded.shape[1])
 
-    step = max(16, BUFFER_CELLS // len(padded) // 16 * 16)
-    found = []
-    for start in range(0, len(users), step):
-        scores = padded @ user_matrix[start : start + step].T
-        scores[len(item_ids) :] = -np.inf
-        own = slice(*np.searchsorted(seen_by, [start, start + step]))
-        scores[seen[own], seen_by[own] - start] = -np.inf
-        user, item = _contenders(scores, k)
-        found.append((user + start, item, scores[item, user]))
-
-    user, item, score = map(np.concatenate, zip(*found))
-    rank = (np.arange(1, len(user) + 1) - np.searchsorted(user, user)).astype(np.int32)
-    kept = np.lexsort((-score, user))[rank <= k]
-    # Adding zero turns a negative zero into a plain one.
-    columns = [users["user_id"].take(user[kept]), rank[rank <= k], item_ids[item[kept]], score[kept] + 0.0]
+    user, item = _contenders(vectors, groups, _group_peaks(vectors, groups, len(item_ids), seen_by, seen), k)
+    allowed = (item < len(item_ids)) & ~np.isin(user * len(padded) + item, seen_by * len(padded) + seen)
+    user, item = user[allowed], item[allowed]
+    # Summing the terms in a fixed order makes equal vectors tie exactly.
+    score = sum((vectors[user] * padded[item]).T)
+
+    order = np.lexsort((item, -score, user))
+    rank = (np.arange(1, len(order) + 1) - np.searchsorted(user[order], user[order])).astype(np.int32)
+    kept = order[rank <= k]
+    columns = [users["user_id"].take(user[kept]), rank[rank <= k], item_ids[item[kept]], score[kept]]
     return pa.record_batch(columns, names=["user_id", "rank", "item_id", "score"])
 
 
-def _contenders(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """A few cells of an item by user matrix, in order of user and item, that include each user's top `k`.
+def _group_peaks(vectors: np.ndarray, groups: np.ndarray, n_items: int, seen_by: np.ndarray, seen: np.ndarray):
+    """Each user's highest score among the unseen items of each group."""
+    by_item = np.argsort(seen)
+    bounds = np.searchsorted(seen[by_item], np.arange(len(groups) + 1) * GROUP_SIZE)
+    columns = vectors.T.copy()
+    scores, peaks = np.empty((GROUP_SIZE, len(vectors))), np.empty((len(groups), len(vectors)))
+    for number, group in enumerate(groups):
+        np.matmul(group, columns, out=scores)
+        own = by_item[bounds[number] : bounds[number + 1]]
+        scores[seen[own] % GROUP_SIZE, seen_by[own]] = -np.inf
+        scores[: n_items - number * GROUP_SIZE].max(axis=0, out=peaks[number])
+    return peaks.T.copy()
 
-    The k-th highest group maximum is a bar that all winners reach, so only the groups that reach it are searched.
+
+def _contenders(vectors: np.ndarray, groups: np.ndarray, peaks: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """A few (user, item) places that include each user's top `k`.
+
+    The k-th highest peak is a bar that all winners reach, so only the groups that reach it are scored again.
     """
-    grouped = scores.reshape(-1, GROUP_SIZE, scores.shape[1])
-    peaks = grouped.max(axis=1).T
-    bar = np.sort(peaks)[:, [-k]] if len(grouped) >= k else np.full((len(peaks), 1), -np.inf)
+    bar = np.sort(peaks)[:, [-k]] if len(groups) >= k else np.full((len(peaks), 1), -np.inf)
     level = peaks == bar
-    user, group = np.nonzero((peaks > bar) | (level & (np.cumsum(level, axis=1) <= k)))
-    members = grouped[group, :, user]
-    row, member = np.nonzero((members >= bar[user]) & (members > -np.inf))
-    return user[row], group[row] * GROUP_SIZE + member
+    promising = (peaks > bar) | (level & (np.cumsum(level, axis=1, dtype=np.int32) <= k))
+    bar = bar - ROUNDING_SLACK * np.abs(vectors).sum(axis=1, keepdims=True) * np.abs(groups).max()
+    found = []
+    for number in np.flatnonzero(promising.any(axis=0)):
+        askers = np.flatnonzero(promising[:, number])
+        asker, member = np.nonzero(vectors[askers] @ groups[number].T >= bar[askers])
+        found.append((askers[asker], number * GROUP_SIZE + member))
+    user, item = map(np.concatenate, zip(*found))
+    return user, item

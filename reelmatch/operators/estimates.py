@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmatch.functions.hashing import unit_hash
-from reelmatch.operators.pairs import PAIR_KEY, add_moments, pairs_involving, sum_moments
+from reelmatch.operators.pairs import PAIR_KEY, Tiling, add_moments
 from reelmatch.operators.popularity import item_chart
 from reelmatch.operators.ratings import RATING_KEY
 from reelmatch.operators.similarity import MIN_COSINE, MIN_RATERS, cosine_scores, frequent_items, keep_strong
@@ -90,7 +90,7 @@ def sampled_strong_pairs(
     heads = []
     for rate in _sample_rates(chart.agg(F.max("n_ratings")).first()[0] or 0, enough):
         fresh = placed.where((draw >= covered) & (draw < rate))
-        found = sum_moments(pairs_involving(fresh, F.col("item_id") > head))
+        found = Tiling(fresh).moments(fresh, involving=F.col("item_id") > head)
         moments = found if moments is None else add_moments(moments.unionByName(found))
         if rate < 1:
             moments = materialize(moments)

@@ -63,38 +63,34 @@ def similar_to_liked(ratings: DataFrame, similarity: DataFrame, k: int = 10) ->
 
     Following every edge of every liked item would multiply the ratings by the degree of the popular movies.
     Two exact bounds avoid that. A user with n rated items in the graph finds k unrated ones among the first
-    k + n - 1 neighbours of any item they liked, so no list is read deeper. And the cosine at that depth,
-    in the best of their lists, is a floor that all of their k winners reach.
+    k + n - 1 neighbours of any item they liked, so no list is read deeper. And the edge at that depth, in the
+    best of their lists, is a cutoff that none of their k winners is weaker than.
     """
-    edges = neighbors(similarity.select(*PAIR_KEY, "cosine_score"))
-    closest_first = [F.desc("cosine_score"), "neighbor_id"]
-    edges = materialize(with_running(edges, ["item_id"], closest_first, place=running_count()))
+    # One number per edge stands for its whole sort order, which keeps the candidates' rows narrow.
+    edges = materialize(neighbors(similarity.select(*PAIR_KEY, "cosine_score")))
+    edges = with_running(edges, [], [F.desc("cosine_score"), "neighbor_id", "item_id"], edge_no=running_count())
+    edges = materialize(with_running(edges, ["item_id"], ["edge_no"], place=running_count()))
     join_edges = choose_join(edges)
-    degrees = materialize(edges.groupBy("item_id").agg(F.max("place").alias("degree")))
-    rated = join_lookup(ratings.select(*RATING_KEY, "rating"), degrees, "item_id")
+    rated = join_edges(ratings, edges.groupBy("item_id").agg(F.count("*").alias("degree")), "item_id")
     depths = materialize(rated.groupBy("user_id").agg((F.count("*") + k - 1).alias("depth")))
     join_users = choose_join(depths)
-    liked = join_users(relevant_ratings(rated).drop("rating"), depths, "user_id")
+    liked = join_users(relevant_ratings(rated).select(*RATING_KEY, "degree"), depths, "user_id")
 
     at_depth = join_edges(liked.withColumn("place", F.col("depth")), edges, ["item_id", "place"])
-    floors = materialize(at_depth.groupBy("user_id").agg(F.max("cosine_score").alias("floor")))
+    cutoffs = materialize(at_depth.groupBy("user_id").agg(F.min("edge_no").alias("cutoff")))
 
     pages = F.explode(F.sequence(F.lit(0), _page_of(F.least("depth", "degree"))))
-    wanted = join_users(liked, floors, "user_id", "left").withColumn("page", pages)
+    wanted = join_users(liked, cutoffs, "user_id", "left").withColumn("page", pages)
     reached = join_edges(wanted, edges.withColumn("page", _page_of(F.col("place"))), ["item_id", "page"])
-    reached = reached.where(F.col("floor").isNull() | (F.col("cosine_score") >= F.col("floor")))
-
-    closest = F.min(F.struct((-F.col("cosine_score")).alias("distance"), "item_id")).alias("closest")
-    candidates = reached.groupBy("user_id", "neighbor_id").agg(closest)
-    candidates = candidates.select(
-        "user_id",
-        F.col("neighbor_id").alias("item_id"),
-        F.col("closest.item_id").alias("liked_item_id"),
-        (-F.col("closest.distance")).alias("cosine_score"),
+    reached = reached.where(F.col("cutoff").isNull() | (F.col("edge_no") <= F.col("cutoff")))
+
+    # A rated item enters with edge 0, which beats every real edge to it and so rules it out.
+    offers = reached.select("user_id", "neighbor_id", "edge_no").union(rated.select(*RATING_KEY, F.lit(0)))
+    best = offers.groupBy("user_id", "neighbor_id").agg(F.min("edge_no").alias("edge_no")).where(F.col("edge_no") > 0)
+    winners = top_k(best.drop("neighbor_id"), ["user_id"], ["edge_no"], k)
+    return join_edges(winners, edges, "edge_no").select(
+        "user_id", "rank", F.col("neighbor_id").alias("item_id"), F.col("item_id").alias("liked_item_id"), "cosine_score"
     )
-    unrated = candidates.join(rated.hint("merge"), RATING_KEY, "anti")
-    ranked = top_k(unrated, ["user_id"], [F.desc("cosine_score"), "item_id"], k)
-    return ranked.select("user_id", "rank", "item_id", "liked_item_id", "cosine_score")
 
 
 def predict_from_neighbors(train: DataFrame, test: DataFrame, similarity: DataFrame) -> DataFrame:

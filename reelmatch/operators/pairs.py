@@ -1,13 +1,14 @@
 """Pairs of items rated by the same user, and the sums over them that similarity is made of.
 
 A history of n ratings has n(n-1)/2 pairs, so one heavy user can outweigh all others. Long histories are
-therefore cut into blocks, and each pair of blocks is a tile with a join key of its own: no join group holds
+therefore cut into blocks, and each pair of blocks is a tile with a shuffle key of its own: no group holds
 more than two blocks of a history, and every pair is still counted.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelmatch.kernels.moments import SUMS, add_stripes, tiles_to_stripes
 from reelmatch.operators.ratings import RATING_KEY
 from reelmatch.scaling.joins import choose_join
 from reelmatch.scaling.limits import HISTORY_BLOCK, task_count
@@ -15,115 +16,107 @@ from reelmatch.scaling.scratch import materialize
 
 PAIR_KEY = ["item_a", "item_b"]
 MOMENTS_SCHEMA = "item_a long, item_b long, sum_aa double, sum_bb double, sum_ab double, num_pairs long"
+STRIPES_SCHEMA = "item_a long, cells binary"
 
-# Comparing two ratings inside a join is this much cheaper than handling a shuffled row.
-COMPARISONS_PER_ROW = 8
-
-
-def _value_columns(ratings: DataFrame) -> list[str]:
-    return [name for name in ratings.columns if name not in RATING_KEY]
+# Multiplying two ratings is this much cheaper than handling a shuffled row.
+PRODUCTS_PER_ROW = 32
 
 
 class Tiling:
-    """How the histories in a table of ratings are cut up, and over how many tasks their pairs are spread."""
+    """How the histories in a table of ratings are cut up, and over how many tasks their pairs are spread.
+
+    Its methods take that table or any part of it.
+    """
 
     def __init__(self, ratings: DataFrame):
-        block_size = HISTORY_BLOCK.of(ratings.sparkSession)
-        lengths = ratings.groupBy("user_id").count()
-        ((longest, comparisons),) = lengths.agg(F.max("count"), F.sum(F.pow("count", 2))).collect()
-        self._n_tasks = task_count(ratings.sparkSession, (comparisons or 0) / COMPARISONS_PER_ROW)
-        self._has_blocks = (longest or 0) > block_size
-        if self._has_blocks:
-            blocks = lengths.select("user_id", F.ceil(F.col("count") / block_size).cast("int").alias("n_blocks"))
-            self._long_histories = materialize(blocks.where(F.col("n_blocks") > 1))
+        length = F.col("count").cast("double")
+        n_blocks = F.ceil(length / HISTORY_BLOCK.of(ratings.sparkSession))
+        histories = ratings.groupBy("user_id").count().withColumn("n_blocks", n_blocks)
+        work = length * F.col("n_blocks") + length * length / 2 / PRODUCTS_PER_ROW
+        most_blocks, total_work = histories.agg(F.max("n_blocks"), F.sum(work)).first()
+        self._n_tasks = task_count(ratings.sparkSession, total_work or 0)
+        self._long_histories = None
+        if (most_blocks or 0) > 1:
+            self._long_histories = materialize(histories.where(F.col("n_blocks") > 1).drop("count"))
             self._join = choose_join(self._long_histories)
 
-    def join(self, left: DataFrame, right: DataFrame, condition: Column) -> DataFrame:
-        """Match rows of the same user that meet `condition`.
+    def moments(self, ratings: DataFrame, involving: Column | None = None) -> DataFrame:
+        """The moments of all pairs, or only of those `involving` a rating that meets a condition.
 
-        `item_id` becomes `item_a` on the left and `item_b` on the right; other columns get the same suffixes.
+        Each task multiplies its part of the rating matrix with itself and emits its sums as sparse rows of the
+        item by item matrix, which are then added up. A user's single pairs never become rows.
         """
-        tile = ["user_id", "block_a", "block_b"] if self._has_blocks else ["user_id"]
-        left = self._side(left, "a", "b").repartition(self._n_tasks, *tile)
-        right = self._side(right, "b", "a").repartition(self._n_tasks, *tile)
-        return left.join(right.hint("merge"), tile).where(condition).drop("block_a", "block_b")
-
-    def _side(self, ratings: DataFrame, own: str, other: str) -> DataFrame:
-        values = [F.col(name).alias(f"{name}_{own}") for name in _value_columns(ratings)]
-        columns = ["user_id", F.col("item_id").alias(f"item_{own}"), *values]
-        if not self._has_blocks:
-            return ratings.select(*columns)
-        n_blocks = F.coalesce("n_blocks", F.lit(1))
-        return self._join(ratings, self._long_histories, "user_id", "left").select(
-            *columns,
-            F.pmod(F.xxhash64("item_id"), n_blocks).cast("int").alias(f"block_{own}"),
-            F.explode(F.sequence(F.lit(0), n_blocks - 1)).alias(f"block_{other}"),
+        block, other = F.col("block"), F.col("other_block")
+        tiles = self._with_blocks(ratings).select(
+            "user_id",
+            (F.least(block, other) * F.col("n_blocks") + F.greatest(block, other)).alias("tile"),
+            (block > other).alias("side"),
+            (block < other).alias("partner_side"),
+            (F.lit(True) if involving is None else involving).alias("chosen"),
+            "item_id",
+            F.col("rating").cast("double"),
         )
+        stripes = tiles.repartition(self._n_tasks, "user_id", "tile").mapInArrow(tiles_to_stripes, STRIPES_SCHEMA)
+        return stripes.repartition("item_a").sortWithinPartitions("item_a").mapInArrow(add_stripes, MOMENTS_SCHEMA)
 
-
-def co_ratings(ratings: DataFrame) -> DataFrame:
-    """One row per user and pair `item_a` < `item_b` of their items, with `rating_a` and `rating_b`."""
-    rated = ratings.select(*RATING_KEY, "rating")
-    pairs = Tiling(rated).join(rated, rated, F.col("item_a") < F.col("item_b"))
-    return pairs.select("user_id", *PAIR_KEY, "rating_a", "rating_b")
-
-
-def pairs_involving(ratings: DataFrame, chosen: Column) -> DataFrame:
-    """Like `co_ratings` for all value columns, but only the pairs with at least one `chosen` rating.
-
-    The work follows the number of chosen ratings rather than the square of the histories.
-    """
-    in_order = F.col("item_a") < F.col("item_b")
-    marked = ratings.withColumn("chosen", chosen)
-    pairs = Tiling(ratings).join(ratings.where(chosen), marked, in_order | ~F.col("chosen_b"))
-    ordered = [
-        F.when(in_order, F.col(f"{stem}_{own}")).otherwise(F.col(f"{stem}_{other}")).alias(f"{stem}_{own}")
-        for stem in ("item", *_value_columns(ratings))
-        for own, other in ("ab", "ba")
-    ]
-    return pairs.select("user_id", *ordered)
+    def join(self, left: DataFrame, right: DataFrame, condition: Column) -> DataFrame:
+        """Rows of (user_id, item_a, item_b, rating_a, rating_b) that meet `condition`, a from left, b from right."""
+        tile = ["user_id", "block_a", "block_b"]
+
+        def side(ratings, own, other):
+            names = {"block": f"block_{own}", "other_block": f"block_{other}"}
+            names |= {"item_id": f"item_{own}", "rating": f"rating_{own}"}
+            return self._with_blocks(ratings).withColumnsRenamed(names).repartition(self._n_tasks, *tile)
+
+        pairs = side(left, "a", "b").join(side(right, "b", "a").hint("merge"), tile)
+        return pairs.where(condition).select("user_id", *PAIR_KEY, "rating_a", "rating_b")
+
+    def _with_blocks(self, ratings: DataFrame) -> DataFrame:
+        """Each rating with its own `block`, once for every `other_block` of the same history."""
+        ratings = ratings.withColumns({key: F.col(key).cast("long") for key in RATING_KEY})
+        if self._long_histories is None:
+            return ratings.withColumns({"n_blocks": F.lit(1), "block": F.lit(0), "other_block": F.lit(0)})
+        n_blocks = F.coalesce("n_blocks", F.lit(1))
+        sized = self._join(ratings, self._long_histories, "user_id", "left").withColumn("n_blocks", n_blocks)
+        placed = sized.withColumn("block", F.pmod(F.xxhash64("item_id"), "n_blocks"))
+        return placed.withColumn("other_block", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
 
 
-def _products(a: Column, b: Column) -> dict[str, Column]:
-    return {"aa": a * a, "bb": b * b, "ab": a * b}
+def co_ratings(ratings: DataFrame) -> DataFrame:
+    """One row per user and pair `item_a` < `item_b` of their items. Similarity itself never needs these rows."""
+    return Tiling(ratings).join(ratings, ratings, F.col("item_a") < F.col("item_b"))
 
 
 def rating_products(pairs: DataFrame) -> DataFrame:
-    """Add the squares `aa` and `bb` of a pair's two ratings, and their product `ab`."""
-    return pairs.withColumns(_products(F.col("rating_a"), F.col("rating_b")))
-
-
-def sum_moments(pairs: DataFrame) -> DataFrame:
-    """Total the products and count the common raters per item pair.
-
-    The sums start in the stage that forms the pairs, so only partial totals are ever shuffled.
-    """
-    sums = [F.sum(name).alias(f"sum_{name}") for name in ("aa", "bb", "ab")]
-    return rating_products(pairs).groupBy(*PAIR_KEY).agg(*sums, F.count("*").alias("num_pairs"))
+    """Add to `co_ratings` the squares `aa` and `bb` of the two ratings, and their product `ab`."""
+    a, b = F.col("rating_a"), F.col("rating_b")
+    return pairs.withColumns({"aa": a * a, "bb": b * b, "ab": a * b})
 
 
-def pair_moments(ratings: DataFrame) -> DataFrame:
-    """The additive sums behind cosine similarity, for every pair of items with a common rater."""
-    return sum_moments(co_ratings(ratings))
+def _sum_per_pair(moments: DataFrame) -> DataFrame:
+    return moments.groupBy(*PAIR_KEY).agg(*[F.sum(name).alias(name) for name in SUMS])
 
 
 def add_moments(moments: DataFrame) -> DataFrame:
     """Combine the moments of disjoint sets of users, or moments and their changes, into one row per pair."""
-    totals = [F.sum(name).alias(name) for name in ("sum_aa", "sum_bb", "sum_ab", "num_pairs")]
-    return moments.groupBy(*PAIR_KEY).agg(*totals).where(F.col("num_pairs") > 0)
+    return _sum_per_pair(moments).where(F.col("num_pairs") > 0)
+
+
+def pair_moments(ratings: DataFrame) -> DataFrame:
+    """For every pair of items with a common rater, those raters' number and the sums of their `rating_products`."""
+    return Tiling(ratings).moments(ratings)
 
 
 def moment_changes(histories: DataFrame) -> DataFrame:
     """What must be added to the moments when ratings go from `old_rating` to `new_rating`.
 
     `histories` holds every item of the affected users, changed or not; null stands for not rated.
+    Only pairs with a changed rating are visited.
     """
-    pairs = pairs_involving(histories, ~F.col("old_rating").eqNullSafe(F.col("new_rating")))
-
-    def contribution(state):
-        a, b = F.col(f"{state}_rating_a"), F.col(f"{state}_rating_b")
-        terms = {f"sum_{name}": product for name, product in _products(a, b).items()} | {"num_pairs": F.lit(1)}
-        return {name: F.when(a.isNotNull() & b.isNotNull(), term).otherwise(0) for name, term in terms.items()}
-
-    old, new = contribution("old"), contribution("new")
-    return pairs.groupBy(*PAIR_KEY).agg(*[F.sum(new[name] - old[name]).alias(name) for name in new])
+    tiling = Tiling(histories)
+    changed = ~F.col("old_rating").eqNullSafe(F.col("new_rating"))
+    old, new = (
+        tiling.moments(histories.withColumn("rating", F.col(state)).dropna(subset="rating"), involving=changed)
+        for state in ("old_rating", "new_rating")
+    )
+    return _sum_per_pair(new.unionByName(old.withColumns({name: -F.col(name) for name in SUMS})))

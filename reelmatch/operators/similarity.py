@@ -57,7 +57,7 @@ def recent_ratings(ratings: DataFrame, n: int = 100) -> DataFrame:
 
 
 def sample_edges(similarity: DataFrame, fraction: float = TEST_SHARE, seed: int = MODEL_SEED) -> DataFrame:
-    """A repeatable sample of item pairs. It tests the ids alone, so Spark applies it before summing anything."""
+    """A repeatable sample of item pairs, each with all of its common raters."""
     return similarity.where(is_held_out(seed, fraction, PAIR_KEY))
 
 

@@ -35,6 +35,10 @@ def is_held_out(seed: int = MODEL_SEED, share: float = TEST_SHARE, keys: list[st
     return split_bucket(*keys, seed) >= BUCKETS - round(share * BUCKETS)
 
 
+def side_of(seed: int) -> Column:
+    return F.when(is_held_out(seed), "test").otherwise("train")
+
+
 def fold_of(n_folds: int = FOLDS, seed: int = MODEL_SEED) -> Column:
     return split_bucket(*RATING_KEY, seed) % n_folds
 
@@ -62,13 +66,8 @@ def train_test_split(ratings: DataFrame, test: float = TEST_SHARE, seed: int = M
 
 def assign_sides(ratings: DataFrame) -> DataFrame:
     """Add each rating's side in both standard splits, and its fold if the factor models train on it."""
-
-    def side(seed):
-        return F.when(is_held_out(seed), "test").otherwise("train")
-
-    return ratings.withColumns(
-        {"als_side": side(MODEL_SEED), "fold": F.when(~is_held_out(), fold_of()), "linear_side": side(REGRESSION_SEED)}
-    )
+    fold = F.when(~is_held_out(), fold_of())
+    return ratings.withColumns({"als_side": side_of(MODEL_SEED), "fold": fold, "linear_side": side_of(REGRESSION_SEED)})
 
 
 def with_cold_start_status(train: DataFrame, test: DataFrame) -> DataFrame:

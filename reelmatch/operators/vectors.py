@@ -82,7 +82,7 @@ def top_items(
 
     def search(batches):
         for batch in batches:
-            yield best_items(batch, shared.value, k)
+            yield from best_items(batch, shared.value, k)
 
     n_tasks = task_count(spark, n_users * (k + n_items / SCORES_PER_ROW))
     return _with_seen(users, exclude, ["user_id"], n_tasks).mapInArrow(search, TOP_ITEMS_SCHEMA)
@@ -126,7 +126,7 @@ def _search_shards(
         if not len(block) or not len(shard):
             return no_rows
         vectors = item_vectors(shard, rank)
-        return pa.Table.from_batches([best_items(batch, vectors, k) for batch in block.to_batches()])
+        return pa.Table.from_batches([found for batch in block.to_batches() for found in best_items(batch, vectors, k)])
 
     tile = ["block", "shard"]
     blocks, shards = (side.repartition(n_tasks, *tile).groupBy(*tile) for side in (blocks, shards))

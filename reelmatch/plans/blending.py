@@ -5,13 +5,15 @@ from pyspark.sql import DataFrame, SparkSession
 from reelmatch.functions.scores import round_score
 from reelmatch.operators import hybrid
 from reelmatch.operators.als import fit_als
+from reelmatch.operators.baselines import RatingMeans
 from reelmatch.operators.linear import fit_linear
 from reelmatch.operators.metrics import compare_models, join_predictions
-from reelmatch.operators.neighborhood import seed_titles
+from reelmatch.operators.neighborhood import predict_from_neighbors, seed_titles
 from reelmatch.operators.score_log import LIVE, TREND, latest_scores, rated_scores
 from reelmatch.operators.similarity import sample_edges, strong_pairs
-from reelmatch.operators.splits import REGRESSION_SEED, is_held_out
+from reelmatch.operators.splits import REGRESSION_SEED, Split, is_held_out
 from reelmatch.plans.inputs import find_strong_pairs, load_split
+from reelmatch.scaling.scratch import materialize
 from reelmatch.sources.stored import store
 from reelmatch.sources.tables import output_folder, read_table
 
@@ -28,6 +30,12 @@ def _rounded(scores: DataFrame) -> DataFrame:
     return scores.withColumn("prediction", round_score("prediction"))
 
 
+def _linear_predictions(split: Split) -> DataFrame:
+    """The regression, fitted on its own split, applied to the ratings that both splits hold out."""
+    held_out = is_held_out(REGRESSION_SEED)
+    return fit_linear(split.ratings.where(~held_out)).predict(split.test.where(held_out))
+
+
 def hybrid_two_way(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Blend the factor model's held-out predictions with each movie's best cosine in the sampled strong pairs.
 
@@ -44,10 +52,9 @@ def hybrid_three_way(spark: SparkSession, data_dir: str, output: str | None = No
 
     Stores `predictions` and `errors`.
     """
-    ratings, train, test = load_split(spark, data_dir)
-    held_out = is_held_out(REGRESSION_SEED)
-    linear = fit_linear(ratings.where(~held_out)).predict(test.where(held_out))
-    blended = hybrid.three_way(fit_als(train).predict(test), sample_edges(strong_pairs(ratings)), linear)
+    split = load_split(spark, data_dir)
+    predictions, edges = fit_als(split.train).predict(split.test), sample_edges(strong_pairs(split.ratings))
+    blended = hybrid.three_way(predictions, edges, _linear_predictions(split))
     return _store_blend(blended, output_folder(spark, output, "hybrid_three_way"))
 
 
@@ -61,6 +68,33 @@ def hybrid_leak_free(spark: SparkSession, data_dir: str, output: str | None = No
     return _store_blend(blended, output_folder(spark, output, "hybrid_leak_free"))
 
 
+def hybrid_weight_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare all ten weightings of the two hybrids on one fresh fit; two-way rows have a null `w_linear`."""
+    split = load_split(spark, data_dir)
+    predictions, edges = fit_als(split.train).predict(split.test), sample_edges(strong_pairs(split.ratings))
+    two_parts = materialize(hybrid.blend_parts(predictions, edges))
+    three_parts = join_predictions(two_parts, _linear_predictions(split), "linear_prediction")
+    two_way = hybrid.weight_sweep(two_parts, hybrid.TWO_WAY_GRID)
+    return hybrid.weight_sweep(three_parts, hybrid.THREE_WAY_GRID).unionByName(two_way, allowMissingColumns=True)
+
+
+def compare_trained_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train every kind of model on the same ratings alone, and compare them on the held-out rows that all score."""
+    _, train, test = load_split(spark, data_dir)
+    edges = materialize(strong_pairs(train))
+    factor = materialize(fit_als(train).predict(test))
+    linear = fit_linear(train).predict(test)
+    predictions = {
+        "means": RatingMeans(train).predict(test),
+        "regression": linear,
+        "neighbors": _rounded(predict_from_neighbors(train, test, edges)),
+        "als": factor,
+        "hybrid_two_way": hybrid.two_way(factor, edges, direction="both"),
+        "hybrid_three_way": hybrid.three_way(factor, edges, linear, direction="both"),
+    }
+    return compare_models(predictions, common_rows=True)
+
+
 def blend_logged_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply both blends to the live model's logged scores; the three-way one needs a trend score too."""
     log = read_table(spark, data_dir, "score_log")

@@ -1,11 +1,25 @@
 """Jobs for the simple models: regressions, means and biases."""
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmatch.operators.baselines import RatingMeans, fit_biases
-from reelmatch.operators.linear import fit_linear, regression_scorecard
-from reelmatch.operators.splits import REGRESSION_SEED
-from reelmatch.plans.inputs import load_current_ratings, load_split
+from reelmatch.operators.linear import assemble_features, fit_linear, regression_scorecard
+from reelmatch.operators.splits import REGRESSION_SEED, side_of
+from reelmatch.plans.inputs import load_current_ratings, load_split, scan_current_ratings
+from reelmatch.sources.stored import store
+from reelmatch.sources.tables import output_folder
+
+
+def regression_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Pack each rating's two ids into a feature vector, so that any MLlib regressor can use the regression's split.
+
+    Stores `regression_features`, partitioned by `side`, and returns it with the vectors as arrays.
+    """
+    rows = assemble_features(scan_current_ratings(spark, data_dir).drop("ts"))
+    path = f"{output_folder(spark, output, 'regression_features')}/regression_features"
+    stored = store(rows.withColumn("side", side_of(REGRESSION_SEED)), path, partition_by=("side",))
+    return stored.withColumn("features", vector_to_array("features"))
 
 
 def linear_fit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """What the jobs in `regression` return, in DuckDB SQL."""
 
-from reelmatch.plans.inputs_sql import CURRENT, errors, round1, split
+from reelmatch.plans.inputs_sql import CURRENT, bucket, errors, round1, split
 
 
 def _fit(rows: str, x: str, y: str) -> str:
@@ -35,6 +35,12 @@ predicted AS (
     SELECT user_id, item_id, rating, {round1("user_coef * user_id + item_coef * item_id + intercept")} AS prediction
     FROM test, fit)"""
 
+REGRESSION_FEATURES = f"""
+WITH {CURRENT}
+SELECT user_id, item_id, rating, [user_id, item_id]::DOUBLE[] AS features,
+       if({bucket("user_id", "item_id", 42)} < 80, 'train', 'test') AS side
+FROM current_ratings"""
+
 LINEAR_FIT = f"WITH {_PREDICTED_FROM_IDS} {_SCORECARD}"
 
 LINEAR_HOLDOUT_PREDICTIONS = f"WITH {_PREDICTED_FROM_IDS} SELECT * FROM predicted"

@@ -51,14 +51,22 @@ members AS (SELECT item_id, min(origin) AS component_id FROM reach GROUP BY item
 SELECT item_id, component_id, count(*) OVER (PARTITION BY component_id) AS component_size, degree
 FROM members JOIN nodes USING (item_id)"""
 
+HELD_OUT_NEIGHBORS = f"""
+WITH {STRONG}, {split(7856)}
+SELECT user_id, item_id, item_b AS neighbor_id, rating, cosine_score, num_pairs
+FROM test JOIN strong ON item_id = item_a
+WHERE user_id IN (SELECT user_id FROM train) AND item_id IN (SELECT item_id FROM train)
+  AND {bucket("item_a", "item_b", 7856)} >= 80"""
+
+_TITLE_RANK = "(row_number() OVER (PARTITION BY user_id ORDER BY max(cosine_score) DESC, title NULLS LAST))::INTEGER"
+
+HELD_OUT_TITLE_RANKING = f"""
+SELECT user_id, {_TITLE_RANK} AS rank, title, max(cosine_score) AS cosine_score, max(rating) AS rating
+FROM ({HELD_OUT_NEIGHBORS}) LEFT JOIN movies USING (item_id) GROUP BY user_id, title QUALIFY rank <= 10"""
+
 NEIGHBOR_RECOMMENDATIONS = f"""
-WITH {STRONG}, {split(7856)},
-seeds AS (FROM test WHERE user_id IN (SELECT user_id FROM train) AND item_id IN (SELECT item_id FROM train))
-SELECT user_id,
-       (row_number() OVER (PARTITION BY user_id ORDER BY max(cosine_score) DESC, title NULLS LAST))::INTEGER AS rank,
-       title, max(cosine_score) AS cosine_score
-FROM seeds JOIN strong ON seeds.item_id = item_a LEFT JOIN movies ON item_b = movies.item_id
-WHERE {bucket("item_a", "item_b", 7856)} >= 80
+SELECT user_id, {_TITLE_RANK} AS rank, title, max(cosine_score) AS cosine_score
+FROM ({HELD_OUT_NEIGHBORS}) LEFT JOIN movies ON neighbor_id = movies.item_id
 GROUP BY user_id, title QUALIFY rank <= 10"""
 
 BECAUSE_YOU_LIKED = f"""

@@ -63,14 +63,13 @@ def _windowed(rows: DataFrame, keys: list[str], order: Order, totals: dict[str,
 
 def _ranged(rows: DataFrame, keys: list[str], order: Order, totals: dict[str, Running]) -> DataFrame:
     """Sort into ranges of even size, run each range on its own, then add what earlier ranges carry over."""
-    n_ranges = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = materialize(rows.repartitionByRange(n_ranges, *keys, *order).withColumn("_range", F.spark_partition_id()))
+    ranged = materialize(rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()))
     piece = ["_range", *keys]
     piece_totals = ranged.groupBy(*piece).agg(*[t.aggregate(t.value).alias(name) for name, t in totals.items()])
 
     earlier = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     carry = F.struct(*[total.aggregate(F.col(name)).over(earlier).alias(name) for name, total in totals.items()])
-    # Only one group can cross each border, so fewer than n_ranges pieces have a predecessor.
+    # Only one group can cross each border, so this table has fewer rows than there are shuffle partitions.
     carries = (
         piece_totals.select(*piece, carry.alias("_carry"), F.count("*").over(earlier).alias("_predecessors"))
         .where(F.col("_predecessors") > 0)

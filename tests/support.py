@@ -30,6 +30,7 @@ LARGE_SCALE = {
     "spark.reelmatch.taskRows": 150,
     "spark.reelmatch.historyBlock": 8,
     "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": 1,
     "spark.sql.execution.arrow.maxRecordsPerBatch": 50,
 }
 

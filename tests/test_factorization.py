@@ -7,9 +7,9 @@ import numpy as np
 import pytest
 from pyspark.ml.recommendation import ALS
 
-from reelmatch.operators import als, tuning
+from reelmatch.operators import als, hybrid, tuning
 from reelmatch.operators.least_squares import Setting, Solver
-from reelmatch.plans import blending, factorization, maintenance_sql, serving
+from reelmatch.plans import blending, factorization, maintenance_sql, regression_sql, serving, similarity_sql
 from reelmatch.sources.stored import StoredTable, read_stored
 from tests import brute_force, odd_tables
 from tests.brute_force import round1
@@ -133,36 +133,70 @@ def with_best_cosine(predictions, links):
 
 
 def sampled_links(ratings):
-    return [(a, cosine) for (a, b), cosine in brute_force.strong_pairs(ratings).items() if brute_force.bucket(a, b) >= 80]
+    strong = brute_force.strong_pairs(ratings)
+    return [(a, cosine) for (a, b), cosine in strong.items() if brute_force.bucket(a, b) >= 80]
 
 
-def test_two_way_hybrid(spark, fit, odd_data, tmp_path):
-    parts = with_best_cosine(fit.predictions, sampled_links(fit.ratings))
-    expected = [(*row, round1(0.8 * row[3] + 0.8 * row[4])) for row in parts]
-    assert expected
-    assert_same_rows(blending.hybrid_two_way(spark, odd_data, str(tmp_path)), expected)
-    errors = {name: brute_force.rmse((row[2], row[place]) for row in expected) for name, place in (("als", 3), ("hybrid", 5))}
-    assert_same_rows(read_stored(spark, f"{tmp_path}/errors"), [(name, len(parts), e, e**2) for name, e in errors.items()])
+def all_links(ratings):
+    return [(item, cosine) for pair, cosine in brute_force.strong_pairs(ratings).items() for item in pair]
 
 
-def test_three_way_hybrid(spark, fit, odd_data, tmp_path):
-    train, test = brute_force.split(fit.ratings, 42)
+def with_linear(parts, train, test):
     design = [np.array([(1, user / 2**63, item / 2**63) for user, item, _ in side]) for side in (train, test)]
     weights, *_ = np.linalg.lstsq(design[0], [rating for _, _, rating in train])
     linear = {row[:2]: round1(value) for row, value in zip(test, design[1] @ weights)}
-    parts = [(*row, linear[row[:2]]) for row in with_best_cosine(fit.predictions, sampled_links(fit.ratings)) if row[:2] in linear]
+    return [(*row, linear[row[:2]]) for row in parts if row[:2] in linear]
+
+
+def blended(parts, weights):
     assert parts
-    expected = [(*row, round1(0.8 * row[3] + 0.4 * row[4] + 0.2 * row[5])) for row in parts]
-    assert_same_rows(blending.hybrid_three_way(spark, odd_data, str(tmp_path)), expected)
+    return [(*row, round1(sum(np.multiply(weights, row[3 : 3 + len(weights)])))) for row in parts]
+
+
+def errors_of(rows, place=-1):
+    error = brute_force.rmse((row[2], row[place]) for row in rows)
+    return len(rows), error, error**2
+
+
+def test_two_way_hybrid(spark, fit, odd_data, tmp_path):
+    expected = blended(with_best_cosine(fit.predictions, sampled_links(fit.ratings)), (0.8, 0.8))
+    assert_same_rows(blending.hybrid_two_way(spark, odd_data, str(tmp_path)), expected)
+    errors = [("als", *errors_of(expected, 3)), ("hybrid", *errors_of(expected))]
+    assert_same_rows(read_stored(spark, f"{tmp_path}/errors"), errors)
+
+
+def test_three_way_hybrid_and_the_sweep_of_both(spark, fit, odd_data, tmp_path):
+    two_parts = with_best_cosine(fit.predictions, sampled_links(fit.ratings))
+    three_parts = with_linear(two_parts, *brute_force.split(fit.ratings, 42))
+    assert_same_rows(blending.hybrid_three_way(spark, odd_data, str(tmp_path)), blended(three_parts, (0.8, 0.4, 0.2)))
+    expected = [(*weights, None, *errors_of(blended(two_parts, weights))) for weights in hybrid.TWO_WAY_GRID]
+    expected += [(*weights, *errors_of(blended(three_parts, weights))) for weights in hybrid.THREE_WAY_GRID]
+    assert_same_rows(blending.hybrid_weight_sweep(spark, odd_data), expected)
 
 
 def test_the_leak_free_hybrid_depends_on_training_ratings_alone(spark, fit, odd_data, tmp_path):
-    links = [(item, cosine) for pair, cosine in brute_force.strong_pairs(fit.train).items() for item in pair]
-    expected = [(*row, round1(0.8 * row[3] + 0.8 * row[4])) for row in with_best_cosine(fit.predictions, links)]
-    assert expected
+    expected = blended(with_best_cosine(fit.predictions, all_links(fit.train)), (0.8, 0.8))
     assert_same_rows(blending.hybrid_leak_free(spark, odd_data, str(tmp_path)), expected)
 
 
+def test_trained_models_are_compared_on_the_same_rows(spark, fit, odd_data):
+    means, neighbors = (
+        {row[:2]: (*row[:3], round1(row[-1])) for row in rows_of(run_sql(statement, odd_data))}
+        for statement in (regression_sql.BASELINE_PREDICTIONS, similarity_sql.ITEM_NEIGHBOR_PREDICTIONS)
+    )
+    parts = with_linear(with_best_cosine(fit.predictions, all_links(fit.train)), fit.train, fit.test)
+    parts = [row for row in parts if row[:2] in neighbors]
+    expected = [
+        ("means", *errors_of([means[key] for key in neighbors])),
+        ("neighbors", *errors_of(neighbors.values())),
+        ("als", *errors_of(parts, 3)),
+        ("regression", *errors_of(parts)),
+        ("hybrid_two_way", *errors_of(blended(parts, (0.8, 0.8)))),
+        ("hybrid_three_way", *errors_of(blended(parts, (0.8, 0.4, 0.2)))),
+    ]
+    assert_same_rows(blending.compare_trained_models(spark, odd_data), expected)
+
+
 def test_a_stopped_warm_start_resumes_and_equals_brute_force(spark, odd_data, tmp_path):
     with stop_at_commit("progress", after=5):
         factorization.als_warm_start(spark, odd_data, str(tmp_path))

@@ -9,7 +9,7 @@ from reelmatch.operators.neighborhood import join_neighbors, similar_to_liked
 from reelmatch.plans.similarity import similarity_pagerank
 from reelmatch.sources.literals import literal_frame
 from tests import brute_force
-from tests.support import assert_same_rows, largest_task_share, plan_of, ratings_frame, rows_of
+from tests.support import assert_same_rows, largest_task_share, plan_of, ratings_frame, rows_of, settings
 
 TINY = {1: {10: 5, 20: 4, 30: 1}, 2: {10: 4, 20: 5, 30: 2}, 3: {10: 3, 20: 3, 40: 4.5}, 4: {30: 5, 40: 0.5}, 5: {50: 0, 60: 2}}
 PREDICTIONS = "user_id long, item_id long, rating double, prediction double"
@@ -58,10 +58,13 @@ def test_one_long_history_is_paired_whole_and_by_many_tasks(spark, large_scale):
     assert largest_task_share(paired) < 0.15
 
 
-def test_the_edge_sample_is_drawn_before_anything_is_summed(tiny):
-    plan = plan_of(similarity.sample_edges(similarity.item_similarity(tiny)))
-    assert plan.index("pmod") > plan.index("partial_sum")
-    assert "Cartesian" not in plan and "NestedLoop" not in plan
+def test_moments_equal_the_summed_products_of_all_pairs_without_joining_them(spark, tiny):
+    totals = [F.sum("aa"), F.sum("bb"), F.sum("ab"), F.count("*")]
+    expected = rows_of(pairs.rating_products(pairs.co_ratings(tiny)).groupBy(*pairs.PAIR_KEY).agg(*totals))
+    assert "Join" not in plan_of(pairs.pair_moments(tiny))
+    assert rows_of(pairs.pair_moments(tiny)) == expected
+    with settings(spark, {"spark.reelmatch.historyBlock": 1}):
+        assert rows_of(pairs.pair_moments(tiny)) == expected
 
 
 def test_two_way_blend_in_either_direction(predictions, tiny_edges):
