@@ -19,7 +19,8 @@ def best_items(users: pa.RecordBatch, items: ItemVectors, k: int) -> list[pa.Rec
     """
     item_ids, matrix = items
     padded = np.pad(matrix.astype(np.float64), [(0, -len(item_ids) % GROUP_SIZE), (0, 0)])
-    return [_search(users[start : start + STEP_USERS], item_ids, padded, k) for start in range(0, len(users), STEP_USERS)]
+    steps = (users[start : start + STEP_USERS] for start in range(0, len(users), STEP_USERS))
+    return [_search(step, item_ids, padded, k) for step in steps]
 
 
 def _search(users: pa.RecordBatch, item_ids: np.ndarray, padded: np.ndarray, k: int) -> pa.RecordBatch:

@@ -88,9 +88,8 @@ def similar_to_liked(ratings: DataFrame, similarity: DataFrame, k: int = 10) ->
     offers = reached.select("user_id", "neighbor_id", "edge_no").union(rated.select(*RATING_KEY, F.lit(0)))
     best = offers.groupBy("user_id", "neighbor_id").agg(F.min("edge_no").alias("edge_no")).where(F.col("edge_no") > 0)
     winners = top_k(best.drop("neighbor_id"), ["user_id"], ["edge_no"], k)
-    return join_edges(winners, edges, "edge_no").select(
-        "user_id", "rank", F.col("neighbor_id").alias("item_id"), F.col("item_id").alias("liked_item_id"), "cosine_score"
-    )
+    ends = F.col("neighbor_id").alias("item_id"), F.col("item_id").alias("liked_item_id")
+    return join_edges(winners, edges, "edge_no").select("user_id", "rank", *ends, "cosine_score")
 
 
 def predict_from_neighbors(train: DataFrame, test: DataFrame, similarity: DataFrame) -> DataFrame:

@@ -16,7 +16,8 @@ UPSERT_RATINGS = f"WITH {_MERGED} SELECT * FROM merged"
 
 UPSERT_CATALOG = f"""
 WITH {PARSED_MOVIE_LINES},
-delivered AS (FROM parsed WHERE status = 'ok' QUALIFY row_number() OVER (PARTITION BY item_id ORDER BY line_id DESC) = 1)
+delivered AS (
+    FROM parsed WHERE status = 'ok' QUALIFY row_number() OVER (PARTITION BY item_id ORDER BY line_id DESC) = 1)
 SELECT item_id, delivered.title, delivered.genres,
        CASE WHEN movies.item_id IS NULL THEN 'inserted'
             WHEN delivered.title IS DISTINCT FROM movies.title OR delivered.genres IS DISTINCT FROM movies.genres

@@ -59,7 +59,7 @@ class MergedTable:
         return self._stored.next_version()
 
     def n_parts(self, before: int | None = None) -> int:
-        """How many rows of `unmerged` one key can have at most."""
+        """The number of commits that `unmerged` is made of."""
         return len(self._stored.commits(before))
 
     def unmerged(self, before: int | None = None) -> DataFrame:
@@ -80,7 +80,7 @@ class MergedTable:
         return batch < self.next_batch()
 
     def apply(self, batch: int, changes: DataFrame) -> None:
-        """Record a batch's changes, which must hold at most one row per key."""
+        """Record a batch's changes. Those of batch 0 are read back as they are, so they must be merged already."""
         if self.has_batch(batch):
             return
         changes = changes.to(StructType.fromDDL(self._schema))

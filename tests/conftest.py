@@ -7,6 +7,9 @@ from reelmatch.sources.schemas import SCHEMAS
 from tests import odd_tables
 from tests.support import LARGE_SCALE, settings, write_tables
 
+# Tiny jobs never repay the optimising compiler.
+QUICK_START_JVM = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -16,8 +19,7 @@ def spark():
             "spark.sql.shuffle.partitions": "8",
             "spark.default.parallelism": "3",
             "spark.driver.memory": "4g",
-            # Tiny jobs never repay the optimising compiler.
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": QUICK_START_JVM,
             # Far from UTC, to show that no result depends on the session's zone.
             "spark.sql.session.timeZone": "Pacific/Auckland",
         },

@@ -151,10 +151,10 @@ def stop_at_commit(table: str, after: int = 0):
 
     def publish_or_stop(spark, path, text):
         if f"/{table}/_commits/" in path and next(remaining) <= 0:
-            raise Stopped("stopped for the test")
+            raise Stopped("planned stop")
         publish(spark, path, text)
 
-    with patch.object(filesystem, "publish_text", publish_or_stop), pytest.raises(Exception, match="stopped for the test"):
+    with patch.object(filesystem, "publish_text", publish_or_stop), pytest.raises(Exception, match="planned stop"):
         yield
 
 

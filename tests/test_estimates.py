@@ -48,18 +48,21 @@ def test_quantiles_are_within_their_rank_error(spark, odd_data):
 
 
 def test_pairs_with_few_raters_are_counted_exactly(spark, odd_data, large_scale):
-    expected = [(*pair, cosine) for pair, cosine in brute_force.strong_pairs(brute_force.current_ratings(odd_data)).items()]
+    strong = brute_force.strong_pairs(brute_force.current_ratings(odd_data))
+    expected = [(*pair, cosine) for pair, cosine in strong.items()]
     assert_same_rows(estimates.approx_strong_pairs(spark, odd_data).drop("num_pairs"), expected)
 
 
 def test_sampled_pairs_are_close_even_when_popular_items_share_few_raters(spark):
     cells = spark.range(40_000).select(F.col("id").alias("user_id"), F.explode(F.lit(list(range(24)))).alias("item"))
     # Items 5 and 6 are both popular, but only 100 users rated both.
-    rated = "CASE item WHEN 5 THEN user_id < 15100 WHEN 6 THEN user_id BETWEEN 15000 AND 30000 ELSE draw < pow(0.85, item) END"
+    rated = """CASE item WHEN 5 THEN user_id < 15100 WHEN 6 THEN user_id BETWEEN 15000 AND 30000
+               ELSE draw < pow(0.85, item) END"""
+    rating = "4.5D - pmod(xxhash64(user_id, item), 2 + item % 5) / 2 AS rating"
     ratings = materialize(
         cells.withColumn("draw", F.pmod(F.hash("user_id", "item"), F.lit(1000)) / 1000)
         .where(rated)
-        .selectExpr("user_id", "bigint(-item) AS item_id", "4.5D - pmod(xxhash64(user_id, item), 2 + item % 5) / 2 AS rating")
+        .selectExpr("user_id", "bigint(-item) AS item_id", rating)
     )
     truth = {row[:2]: row[2:] for row in rows_of(item_similarity(ratings))}
     found = {row[:2]: row[2:] for row in rows_of(sampled_strong_pairs(ratings))}

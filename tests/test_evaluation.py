@@ -24,7 +24,8 @@ def predictions(spark):
 
 
 def test_errors_equal_mllib(predictions):
-    expected = [RegressionEvaluator(labelCol="rating", metricName=name).evaluate(predictions) for name in ("rmse", "mse")]
+    evaluator = RegressionEvaluator(labelCol="rating")
+    expected = [evaluator.setMetricName(name).evaluate(predictions) for name in ("rmse", "mse")]
     assert_same_rows(prediction_errors(predictions), [(predictions.count(), *expected)])
 
 

@@ -39,7 +39,8 @@ def test_busy_keys_are_no_likelier_to_be_sampled(spark):
 
 def test_the_long_tail_by_title_merges_shared_titles(spark):
     ratings = ratings_frame(spark, [(1, 10, 5.0), (2, 10, 4.0), (1, 20, 4.0), (1, 30, 1.0), (2, 40, 2.0), (3, 30, 3.0)])
-    movies = literal_frame(spark, [(10, "Alpha"), (20, "Gamma"), (30, "Gamma"), (70, "Omega")], "item_id long, title string")
+    titles = [(10, "Alpha"), (20, "Gamma"), (30, "Gamma"), (70, "Omega")]
+    movies = literal_frame(spark, titles, "item_id long, title string")
     assert rows_of(long_tail(ratings, movies)) == [("Alpha", 2, 2), ("Gamma", 3, 1)]
     assert rows_of(long_tail(ratings, movies, by="item_id")) == [(10, 2, 1), (20, 1, 3), (30, 2, 2), (40, 1, 4)]
 
@@ -57,5 +58,6 @@ def test_the_wide_matrix_names_its_columns(spark, tmp_path):
 
 
 def test_validity_filters_and_column_choice_reach_the_scan(spark, sample_data):
-    assert "PushedFilters: [IsNotNull(rating), IsNotNull(user_id)" in plan_of(exploration.user_item_matrix(spark, sample_data))
+    pushed = "PushedFilters: [IsNotNull(rating), IsNotNull(user_id)"
+    assert pushed in plan_of(exploration.user_item_matrix(spark, sample_data))
     assert "ReadSchema: struct<user_id:bigint,item_id:bigint>" in plan_of(exploration.input_counts(spark, sample_data))

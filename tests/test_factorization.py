@@ -86,11 +86,13 @@ def test_without_ratings_there_are_no_errors(spark, empty_data):
 def test_the_objective_and_the_accuracy_are_those_of_mllib(spark):
     train, test = (ratings_frame(spark, side) for side in brute_force.split(PLANTED))
     theirs = ALS(rank=5, regParam=0.05, userCol="user_id", itemCol="item_id", seed=1).setNumBlocks(2).fit(train)
-    solved = Solver([Setting(5, 0.05)]).solve_users(train, theirs.itemFactors.selectExpr("bigint(id) item_id", "features"))
+    their_items = theirs.itemFactors.selectExpr("bigint(id) AS item_id", "features")
+    solved = Solver([Setting(5, 0.05)]).solve_users(train, their_items)
     assert_same_vectors(vectors_of(solved), vectors_of(theirs.userFactors), tolerance=1e-5)
 
     ours = als.fit_als(train, Setting(5, 0.05)).predict(test, digits=None)
-    our_error, their_error = (brute_force.rmse(row[2:] for row in rows_of(rows)) for rows in (ours, theirs.transform(test)))
+    our_error = brute_force.rmse(row[2:] for row in rows_of(ours))
+    their_error = brute_force.rmse(row[2:] for row in rows_of(theirs.transform(test)))
     assert our_error <= 1.02 * their_error < 0.2
 
 
@@ -259,8 +261,8 @@ def test_a_stopped_search_repeats_no_finished_fit(spark, tmp_path):
 
 def test_the_tuned_report_refits_the_winner_of_the_grid_search(spark, sample_data, tmp_path):
     train, test = brute_force.split(brute_force.current_ratings(sample_data))
-    folds = [brute_force.bucket(user, item) % 5 for user, item, _ in train]
-    parts = [[[row for row, f in zip(train, folds) if (f == fold) == held] for held in (False, True)] for fold in range(5)]
+    folds = [{row for row in train if brute_force.bucket(*row[:2]) % 5 == fold} for fold in range(5)]
+    parts = [(set(train) - held_out, held_out) for held_out in folds]
     grid = factorization.als_grid_search(spark, sample_data, str(tmp_path)).collect()
     (best,) = [row for row in grid if row.is_best]
     assert sorted(row[:2] for row in grid) == [(rank, reg) for rank in (5, 10, 20) for reg in (0.05, 0.1, 0.2)]
@@ -272,12 +274,14 @@ def test_the_tuned_report_refits_the_winner_of_the_grid_search(spark, sample_dat
     report = factorization.tuned_als_report(spark, sample_data, str(tmp_path))
     assert commit_files(tmp_path / "grid_search") == searched
     users, items = sides_of(als.FactorModel.load(StoredTable(spark, f"{tmp_path}/tuned_model")).factors())
-    scored = sorted((-(users[user] @ items[item]), item, user, r) for user, item, r in brute_force.scorable(train, test))
+    scorable = brute_force.scorable(train, test)
+    scored = sorted((-(users[user] @ items[item]), item, user, rating) for user, item, rating in scorable)
     ranked, liked = defaultdict(list), defaultdict(set)
     for _, item, user, rating in scored:
         ranked[user].append(item)
         if rating >= 4:
             liked[user].add(item)
     error = brute_force.rmse((rating, -negated) for negated, _, _, rating in scored)
-    maps = [np.mean([brute_force.average_precision(ranked[user], liked[user], k) for user in liked]) for k in (None, 10)]
+    precisions = [[brute_force.average_precision(ranked[user], liked[user], k) for k in (None, 10)] for user in liked]
+    maps = np.mean(precisions, axis=0)
     assert_same_rows(report, [(*best[:2], len(scored), error, error**2, len(liked), *maps)])

@@ -26,7 +26,8 @@ def test_best_items_are_exact(seed, n_items, monkeypatch):
     ids = np.sort(draw.choice(10**6, n_items, replace=False)) - 1000
     items, users = draw.integers(-2, 3, (n_items, 3)) / 2, draw.integers(-1, 2, (40, 3)) / 2
     seen = [ids[draw.random(n_items) < draw.choice([0, 0.3, 0.995, 1])].tolist() for _ in users]
-    batch = pa.record_batch({"user_id": range(40), "features": users.tolist(), "seen": pa.array(seen, pa.list_(pa.int64()))})
+    seen_lists = pa.array(seen, pa.list_(pa.int64()))
+    batch = pa.record_batch({"user_id": range(40), "features": users.tolist(), "seen": seen_lists})
     exclude = [(user, item, None) for user, own in enumerate(seen) for item in own]
     expected = brute_force.top_items(dict(enumerate(users)), dict(zip(ids.tolist(), items)), exclude)
     assert rows_in(search.best_items(batch, (ids, items), 10)) == expected
@@ -60,7 +61,8 @@ def test_tile_moments_count_each_wanted_pair_once(seed, chosen_share, monkeypatc
             tile = min(block, other) * n_blocks + max(block, other)
             rows.append((user, tile, block > other, block < other, chosen, item, rating))
     columns = zip(*[rows[place] for place in draw.permutation(len(rows))])
-    tiles = pa.table(list(map(list, columns)), names=["user_id", "tile", "side", "partner_side", "chosen", "item_id", "rating"])
+    names = ["user_id", "tile", "side", "partner_side", "chosen", "item_id", "rating"]
+    tiles = pa.table(list(map(list, columns)), names=names)
     found = rows_in(moments.add_stripes(moments.tiles_to_stripes(tiles.to_batches(64))))
     assert_same_rows(found, [(*pair, *sums) for pair, sums in expected.items()])
 
@@ -77,7 +79,8 @@ def test_a_sweep_of_two_models_equals_separate_ridge_regressions(seed, monkeypat
 
     tasks, items = ridge.RidgeTasks(models), (np.arange(200), matrix)
     shares = pa.Table.from_batches([share for part in histories for share in tasks.sum_item_equations([part], items)])
-    solved = rows_in(tasks.solve_users(histories, items)), rows_in(tasks.solve_equations(shares.sort_by("id").to_batches(250)))
+    shares = shares.sort_by("id").to_batches(250)
+    solved = rows_in(tasks.solve_users(histories, items)), rows_in(tasks.solve_equations(shares))
     for (_, reg_param), span in zip(models, (slice(0, 2), slice(2, 8))):
         users = brute_force.solve_users(ratings, dict(enumerate(matrix[:, span])), reg_param)
         for side, expected in zip(solved, (users, brute_force.solve_items(ratings, users, reg_param))):
@@ -86,6 +89,7 @@ def test_a_sweep_of_two_models_equals_separate_ridge_regressions(seed, monkeypat
 
 def test_shares_that_cancel_leave_no_vector():
     tasks = ridge.RidgeTasks([(2, 0.1)])
-    rows = pa.record_batch({"id": [1, 1, 2], "rating": [4.0, 2.0, 3.0], "features": [[1.0, 0.0], [0.0, 1.0], [1.0, 1.0]]})
+    features = [[1.0, 0.0], [0.0, 1.0], [1.0, 1.0]]
+    rows = pa.record_batch({"id": [1, 1, 2], "rating": [4.0, 2.0, 3.0], "features": features})
     shares = pa.Table.from_batches([*tasks.sum_equations([rows]), *tasks.sum_equations([rows[1:]], sign=-1)])
     assert_same_rows(rows_in(tasks.solve_equations(shares.sort_by("id").to_batches(1))), [(1, 1, (4 / 1.1, 0.0))])

@@ -50,7 +50,8 @@ def test_running_totals_equal_a_plain_window(spark, any_scale, keys):
     rare = F.when(F.col("id") % 301 == 0, F.col("id"))
     window = Window.partitionBy(*keys).orderBy(*order)
     expected = rows.select("*", F.count("*").over(window), F.sum("value").over(window), F.min(rare).over(window))
-    actual = with_running(rows, keys, order, n=running_count(), total=running_sum(F.col("value")), low=running_min(rare))
+    totals = {"n": running_count(), "total": running_sum(F.col("value")), "low": running_min(rare)}
+    actual = with_running(rows, keys, order, **totals)
     assert_same_rows(actual, expected)
 
 

@@ -11,13 +11,19 @@ from reelmatch.sources.literals import literal_frame
 from tests import brute_force
 from tests.support import assert_same_rows, largest_task_share, plan_of, ratings_frame, rows_of, settings
 
-TINY = {1: {10: 5, 20: 4, 30: 1}, 2: {10: 4, 20: 5, 30: 2}, 3: {10: 3, 20: 3, 40: 4.5}, 4: {30: 5, 40: 0.5}, 5: {50: 0, 60: 2}}
+TINY = {
+    1: {10: 5, 20: 4, 30: 1},
+    2: {10: 4, 20: 5, 30: 2},
+    3: {10: 3, 20: 3, 40: 4.5},
+    4: {30: 5, 40: 0.5},
+    5: {50: 0, 60: 2},
+}
 PREDICTIONS = "user_id long, item_id long, rating double, prediction double"
 
 
 @pytest.fixture
 def tiny(spark):
-    return ratings_frame(spark, [(user, item, rating) for user, rated in TINY.items() for item, rating in rated.items()])
+    return ratings_frame(spark, [(user, *cell) for user, rated in TINY.items() for cell in rated.items()])
 
 
 @pytest.fixture
@@ -31,7 +37,8 @@ def predictions(spark):
 
 
 def edge_frame(spark, edges):
-    return literal_frame(spark, [(*pair, w) for pair, w in edges.items()], "item_a long, item_b long, cosine_score double")
+    rows = [(*pair, cosine) for pair, cosine in edges.items()]
+    return literal_frame(spark, rows, "item_a long, item_b long, cosine_score double")
 
 
 def test_cosines_cover_common_raters_only(tiny):
@@ -95,9 +102,10 @@ def test_pruned_neighbor_lists_lose_nothing_in_a_dense_graph_with_ties(spark):
     edges = {(a, b): draw.randint(970, 999) / 1000 for a in range(90) for b in range(a + 1, 90) if draw.random() < 0.7}
     sizes = {user: draw.choice([1, 2, 5, 30, 85]) for user in range(40)}
     rated = {user: {item: draw.choice([2.0, 4.0]) for item in draw.sample(range(90), n)} for user, n in sizes.items()}
+    directed = [(*ends, cosine) for pair, cosine in edges.items() for ends in (pair, pair[::-1])]
     expected = []
     for user, own in rated.items():
-        links = [(-w, b, a) for pair, w in edges.items() for a, b in (pair, pair[::-1]) if own.get(a) == 4 and b not in own]
+        links = [(-cosine, b, a) for a, b, cosine in directed if own.get(a) == 4 and b not in own]
         best = sorted({item: (distance, item, liked) for distance, item, liked in sorted(links, reverse=True)}.values())
         expected += [(user, rank, item, liked, -distance) for rank, (distance, item, liked) in enumerate(best[:10], 1)]
     ratings = ratings_frame(spark, [(user, *rating) for user, own in rated.items() for rating in own.items()])
@@ -108,7 +116,8 @@ def test_components_follow_a_long_chain(spark):
     chain = random.Random(1).sample(range(10, 310), 300)
     edges = {tuple(sorted(pair)): 1.0 for pair in zip(chain, chain[1:])} | {(-5, 1000): 1.0}
     expected = [(item, 10, 300, 1 if item in (chain[0], chain[-1]) else 2) for item in chain]
-    assert_same_rows(graph.connected_components(edge_frame(spark, edges)), [*expected, (-5, -5, 2, 1), (1000, -5, 2, 1)])
+    expected += [(-5, -5, 2, 1), (1000, -5, 2, 1)]
+    assert_same_rows(graph.connected_components(edge_frame(spark, edges)), expected)
 
 
 def test_pagerank_is_within_its_tolerance_on_a_star_with_a_tail(spark, large_scale):
@@ -120,7 +129,8 @@ def test_pagerank_is_within_its_tolerance_on_a_star_with_a_tail(spark, large_sca
 
 def test_pagerank_of_the_strong_pairs(spark, odd_data, empty_data):
     edges = brute_force.strong_pairs(brute_force.current_ratings(odd_data))
-    expected = [(item, sum(item in pair for pair in edges), score) for item, score in brute_force.pagerank(edges).items()]
+    exact = brute_force.pagerank(edges)
+    expected = [(item, sum(item in pair for pair in edges), score) for item, score in exact.items()]
     scores = rows_of(similarity_pagerank(spark, odd_data))
     assert_same_rows(scores, expected, tolerance=5e-4)
     assert sum(score for _, _, score in scores) == pytest.approx(1, abs=1e-9)

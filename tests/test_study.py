@@ -24,7 +24,8 @@ def test_the_study_runs_from_csv_files_and_resumes_after_a_stop(spark, sample_da
     ratings = export_csv(sample_data, "ratings", tmp_path / "ratings.csv")
 
     def run():
-        return Study(spark, ratings, f"{sample_data}/movies.parquet", str(output), [Setting(2, 5.0), Setting(3, 0.1)]).run()
+        grid = [Setting(2, 5.0), Setting(3, 0.1)]
+        return Study(spark, ratings, f"{sample_data}/movies.parquet", str(output), grid).run()
 
     with stop_at_commit("regression_predictions"):
         run()
@@ -33,7 +34,7 @@ def test_the_study_runs_from_csv_files_and_resumes_after_a_stop(spark, sample_da
 
     train, test = brute_force.split(brute_force.current_ratings(sample_data))
     scored, mean = brute_force.scorable(train, test), np.mean([rating for _, _, rating in train])
-    plain, tuned, two_way, three_way = (comparison[name] for name in ("als", "tuned_als", "hybrid_two_way", "hybrid_three_way"))
+    plain, tuned, two_way, three_way = map(comparison.get, ("als", "tuned_als", "hybrid_two_way", "hybrid_three_way"))
     assert len(scored) == plain.n == tuned.n > two_way.n > three_way.n > 0
     assert max(plain.rmse, tuned.rmse) < brute_force.rmse((rating, mean) for _, _, rating in scored)
 
@@ -45,7 +46,8 @@ def test_the_study_runs_from_csv_files_and_resumes_after_a_stop(spark, sample_da
     assert stage("als_lists").where("size(recommendations) = 10").count() == len({user for user, _, _ in train})
     neighbors = stage("neighbor_lists").selectExpr("user_id", "posexplode(recommendations)")
     assert_same_rows(
-        neighbors.selectExpr("user_id", "pos + 1", "col.*"), run_sql(similarity_sql.NEIGHBOR_RECOMMENDATIONS, sample_data)
+        neighbors.selectExpr("user_id", "pos + 1", "col.*"),
+        run_sql(similarity_sql.NEIGHBOR_RECOMMENDATIONS, sample_data),
     )
     for name, statement in {
         "input_counts": exploration_sql.INPUT_COUNTS,
