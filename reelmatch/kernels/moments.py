@@ -1,7 +1,7 @@
 """The sparse product of the rating matrix with itself, in the 'stripes' form of Lin and Dyer (2010).
 
-A stripe is a row for one `item_a`, whose `cells` hold its higher partners `item_b` with their sums. The cells
-travel as raw bytes, which Spark copies in one piece rather than number by number.
+A stripe is a row for one `item_a` and one `band` of ids, whose `cells` hold the item's higher partners `item_b`
+in that band with their sums. The cells travel as raw bytes, which Spark copies in one piece.
 """
 
 from collections.abc import Iterable, Iterator
@@ -14,6 +14,8 @@ from reelmatch.kernels.arrays import pack_rows, unpack_rows
 
 # Cells are summed this many at a time, so that they stay in the processor's cache.
 SLAB_CELLS = 1 << 16
+# The ids in a band differ in at most this many low bits, which bounds a stripe however large the catalog is.
+BAND_BITS = 18
 
 SUMS = ["sum_aa", "sum_bb", "sum_ab", "num_pairs"]
 CELL = np.dtype({"names": ["item_b", *SUMS], "formats": ["<i8", "<f8", "<f8", "<f8", "<i8"]})
@@ -39,13 +41,11 @@ def tiles_to_stripes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBat
         cells = np.repeat((own_items - own_items[0]) * len(item_ids), counts) + items[partners]
         cells, sums = _sum_products(cells, np.repeat(ratings[leads[slab]], counts), ratings[partners])
         a, b = np.divmod(cells, len(item_ids))
-        starts = np.flatnonzero(np.diff(a, prepend=-1))
-        stripes = pack_rows(np.rec.fromarrays([item_ids[b], *sums], CELL), starts)
-        yield pa.record_batch([item_ids[own_items[0] + a[starts]], stripes], names=["item_a", "cells"])
+        yield _stripes(item_ids[own_items[0] + a], item_ids[b], sums)
 
 
 def add_stripes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From partial stripes, sorted by `item_a`, to one row per pair. A slab's last item waits for the next."""
+    """From partial stripes, sorted by item and band, to one row per pair. A slab's last stripe waits for the next."""
     waiting = []
     for batch in batches:
         lengths = pc.binary_length(batch["cells"]).to_numpy() // CELL.itemsize
@@ -55,22 +55,30 @@ def add_stripes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             cells = pa.table({"item_a": owners, **{name: records[name].copy() for name in CELL.names}})
             grouped = pa.concat_tables([*waiting, cells]).group_by(["item_a", "item_b"], use_threads=False)
             totals = grouped.aggregate([(name, "sum") for name in SUMS]).rename_columns(cells.column_names)
-            is_last = pc.equal(totals["item_a"], owners[-1])
+            in_last_band = pc.equal(pc.shift_right(totals["item_b"], BAND_BITS), batch["band"][slab][-1])
+            is_last = pc.and_(pc.equal(totals["item_a"], owners[-1]), in_last_band)
             waiting = [totals.filter(is_last)]
             yield from totals.filter(pc.invert(is_last)).to_batches()
     for totals in waiting:
         yield from totals.to_batches()
 
 
+def _stripes(item_a: np.ndarray, item_b: np.ndarray, sums: list[np.ndarray]) -> pa.RecordBatch:
+    band = item_b >> BAND_BITS
+    starts = np.flatnonzero(np.append(True, (item_a[1:] != item_a[:-1]) | (band[1:] != band[:-1])))
+    cells = pack_rows(np.rec.fromarrays([item_b, *sums], CELL), starts)
+    return pa.record_batch([item_a[starts], band[starts], cells], names=["item_a", "band", "cells"])
+
+
 def _slabs(lengths: np.ndarray) -> Iterator[slice]:
     starts = np.flatnonzero(np.diff(np.cumsum(lengths) // SLAB_CELLS, prepend=-1)).tolist()
     return map(slice, starts, [*starts[1:], None])
 
 
 def _sum_products(cells: np.ndarray, x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
-    """The distinct cells and their `SUMS`. Cells that lie close together, as a popular item's do, need no hashing."""
+    """The distinct cells in order, and their `SUMS`. Dense cells, such as a popular item's, need no sorting."""
     span = cells.max() + 1
-    distinct, places = (np.arange(span), cells) if span <= len(cells) else _codes(pa.array(cells))
+    distinct, places = (np.arange(span), cells) if span <= len(cells) else np.unique(cells, return_inverse=True)
     sums = [np.bincount(places, weights) for weights in (x * x, y * y, x * y, None)]
     used = np.flatnonzero(sums[-1])
     return distinct[used], [column[used] for column in sums]

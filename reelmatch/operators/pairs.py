@@ -16,7 +16,7 @@ from reelmatch.scaling.scratch import materialize
 
 PAIR_KEY = ["item_a", "item_b"]
 MOMENTS_SCHEMA = "item_a long, item_b long, sum_aa double, sum_bb double, sum_ab double, num_pairs long"
-STRIPES_SCHEMA = "item_a long, cells binary"
+STRIPES_SCHEMA = "item_a long, band long, cells binary"
 
 # Multiplying two ratings is this much cheaper than handling a shuffled row.
 PRODUCTS_PER_ROW = 32
@@ -57,7 +57,8 @@ class Tiling:
             F.col("rating").cast("double"),
         )
         stripes = tiles.repartition(self._n_tasks, "user_id", "tile").mapInArrow(tiles_to_stripes, STRIPES_SCHEMA)
-        return stripes.repartition("item_a").sortWithinPartitions("item_a").mapInArrow(add_stripes, MOMENTS_SCHEMA)
+        gathered = stripes.repartition("item_a", "band").sortWithinPartitions("item_a", "band")
+        return gathered.mapInArrow(add_stripes, MOMENTS_SCHEMA)
 
     def join(self, left: DataFrame, right: DataFrame, condition: Column) -> DataFrame:
         """Rows of (user_id, item_a, item_b, rating_a, rating_b) that meet `condition`, a from left, b from right."""
