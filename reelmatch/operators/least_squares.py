@@ -61,12 +61,14 @@ class Solver:
     def shares(self, ratings: DataFrame, partners: DataFrame, key: str, sign: int = 1) -> DataFrame:
         """Shares of the equations of each `key`, over the ratings whose partner has a vector.
 
-        Sorting into ranges keeps an ordinary id's ratings together and splits a hot id's over many tasks.
+        Any task holds many ratings of the same items, so those are summed where they are. A user's ratings are
+        scattered and are first sorted into ranges, which brings them together yet splits a huge history.
         """
         partner, tasks = _PARTNER[key], self.tasks
         rows = join_lookup(ratings.select(key, partner, "rating"), partners.select(partner, "features"), partner)
-        ranged = rows.repartitionByRange(key, partner).sortWithinPartitions(key, partner)
-        owned = ranged.select(F.col(key).alias("id"), "rating", "features")
+        if key == "user_id":
+            rows = rows.repartitionByRange(key, partner)
+        owned = rows.select(F.col(key).alias("id"), "rating", "features").sortWithinPartitions("id")
         return owned.mapInArrow(lambda batches: tasks.sum_equations(batches, sign), EQUATIONS_SCHEMA)
 
     def add(self, shares: DataFrame) -> DataFrame:

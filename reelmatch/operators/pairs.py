@@ -20,19 +20,23 @@ STRIPES_SCHEMA = "item_a long, band long, cells binary"
 
 # Multiplying two ratings is this much cheaper than handling a shuffled row.
 PRODUCTS_PER_ROW = 32
+SAMPLED_RATINGS_PER_BLOCK = 32
 
 
 class Tiling:
     """How the histories in a table of ratings are cut up, and over how many tasks their pairs are spread.
 
-    Its methods take that table or any part of it.
+    Its methods take that table or any part of it. Every cut gives the same result, so estimates of the
+    histories' lengths will do for choosing one, and they spare a shuffle of all ratings.
     """
 
     def __init__(self, ratings: DataFrame):
-        length = F.col("count").cast("double")
-        n_blocks = F.ceil(length / HISTORY_BLOCK.of(ratings.sparkSession))
-        histories = ratings.groupBy("user_id").count().withColumn("n_blocks", n_blocks)
-        work = length * F.col("n_blocks") + length * length / 2 / PRODUCTS_PER_ROW
+        block_size = HISTORY_BLOCK.of(ratings.sparkSession)
+        rate = min(1.0, SAMPLED_RATINGS_PER_BLOCK / block_size)
+        length, others = F.col("count") / rate, (F.col("count") - 1) / rate
+        histories = ratings.select("user_id").sample(rate, seed=0).groupBy("user_id").count()
+        histories = histories.withColumn("n_blocks", F.ceil(length / block_size))
+        work = length * (F.col("n_blocks") + others / 2 / PRODUCTS_PER_ROW)
         most_blocks, total_work = histories.agg(F.max("n_blocks"), F.sum(work)).first()
         self._n_tasks = task_count(ratings.sparkSession, total_work or 0)
         self._long_histories = None

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmatch.scaling.limits import TASK_ROWS, fits_broadcast
+from reelmatch.scaling.scratch import rereadable
 from reelmatch.sources.literals import literal_frame
 
 KEY_BUCKETS = 1 << 16
@@ -38,7 +39,7 @@ def salted_join(facts: DataFrame, lookup: DataFrame, on: str | list[str], how: s
     Keys are counted in a fixed number of hash buckets, so finding the hot ones shuffles next to nothing
     and the table of salts has at most `KEY_BUCKETS` rows.
     """
-    spark = facts.sparkSession
+    spark, facts = facts.sparkSession, rereadable(facts)
     keys = [on] if isinstance(on, str) else on
     bucket = F.pmod(F.xxhash64(*keys), F.lit(KEY_BUCKETS))
     sizes = facts.groupBy(bucket).count().collect()

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 WORD_BYTES = 8
+SAMPLED_ROWS_PER_TASK = 2000
 
 
 @dataclass(frozen=True)
@@ -63,9 +64,12 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return measure(rows).bytes <= BROADCAST_BYTES.of(rows.sparkSession)
 
 
-def largest_group(rows: DataFrame, keys: list[str]) -> int:
-    ((largest,),) = rows.groupBy(*keys).count().agg(F.max("count")).collect()
-    return largest or 0
+def groups_fit_tasks(rows: DataFrame, keys: list[str]) -> bool:
+    """Whether no key has more rows than a task should handle, judged to a few percent from a thin sample."""
+    task_rows = TASK_ROWS.of(rows.sparkSession)
+    rate = min(1.0, SAMPLED_ROWS_PER_TASK / task_rows)
+    (largest,) = rows.select(*keys).sample(rate, seed=0).groupBy(*keys).count().agg(F.max("count")).first()
+    return (largest or 0) <= task_rows * rate
 
 
 def task_count(spark: SparkSession, n_rows: float, cluster_share: float = 1.0) -> int:

@@ -6,8 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelmatch.scaling.limits import TASK_ROWS, largest_group
-from reelmatch.scaling.scratch import materialize
+from reelmatch.scaling.limits import groups_fit_tasks
+from reelmatch.scaling.scratch import materialize, rereadable
 
 Order = Sequence[Column | str]
 
@@ -50,8 +50,8 @@ def with_running(rows: DataFrame, keys: Sequence[str], order: Order, **totals: R
     """
     keys = list(keys)
     if keys:
-        rows = materialize(rows)
-        if largest_group(rows, keys) <= TASK_ROWS.of(rows.sparkSession):
+        rows = rereadable(rows)
+        if groups_fit_tasks(rows, keys):
             return _windowed(rows, keys, order, totals)
     return _ranged(rows, keys, order, totals)
 

@@ -47,6 +47,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def rereadable(rows: DataFrame) -> DataFrame:
+    """`rows` as they are if reading them twice repeats no shuffle; otherwise materialized."""
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    return materialize(rows) if re.search(r"\bExchange\b", plan) else rows
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove what the block materialized as soon as it ends, rather than when the application does."""

@@ -7,6 +7,7 @@ from reelmatch.operators.least_squares import DEFAULT_SETTING, EQUATIONS_SCHEMA,
 from reelmatch.operators.ratings import RATING_KEY
 from reelmatch.operators.splits import distinct_keys
 from reelmatch.operators.vectors import top_items
+from reelmatch.scaling.joins import join_lookup
 from reelmatch.scaling.scratch import materialize
 from reelmatch.sources.merged import MergedTable, keep_latest
 from reelmatch.streaming.lists import PublishedLists
@@ -77,7 +78,7 @@ class LiveFactorModel:
 
         taken_back = self._solver.shares(old_ratings, old_users, "item_id", sign=-1)
         self._equations.apply(step, taken_back.union(self._solver.shares(new_ratings, new_users, "item_id")))
-        equations = self._equations.read(only=item_ids.toDF("id"))
+        equations = join_lookup(self._equations.unmerged(), item_ids.toDF("id"), "id", "semi")
         self.items.write(item_ids, self._solver.solve(equations, "item_id"), step)
 
         if batch_id % self._relist_every == 0:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelmatch.scaling.joins import join_lookup, salted_join
 from reelmatch.scaling.limits import measure
 from reelmatch.scaling.ordering import running_count, running_min, running_sum, top_k, with_running
-from reelmatch.scaling.scratch import materialize, scratch_scope, shared_root
+from reelmatch.scaling.scratch import materialize, rereadable, scratch_scope, shared_root
 from tests.support import assert_same_rows, largest_task_share, plan_of, settings
 
 
@@ -60,6 +60,12 @@ def test_top_k_cuts_groups_before_the_shuffle(skewed):
     assert "Partial" in plan[plan.index("Exchange") :] and "WindowGroupLimit" in plan[plan.index("Exchange") :]
 
 
+def test_only_plans_with_a_shuffle_are_materialized_for_rereading(skewed, lookup):
+    mapped = skewed.join(F.broadcast(lookup), "key")
+    assert rereadable(mapped) is mapped
+    assert "Exchange" not in plan_of(rereadable(skewed.distinct()))
+
+
 def test_scratch_tables_live_in_the_checkpoint_folder_and_end_with_their_scope(spark, tmp_path):
     (tmp_path / "not_ours").write_text("stays")
     with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": False}):
