@@ -1,28 +1,44 @@
-"""Every job whose result SQL can state, compared with that statement."""
+"""Every job whose result SQL can state, compared with that statement.
+
+A job on tiny tables leaves most cores idle, so the selected cases run side by side and each test awaits its own.
+"""
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from reelmatch.plans.registry import JOBS
-from tests.support import assert_matches_sql, statement_of
+from tests.support import LARGE_SCALE, assert_matches_sql, statement_of
 
-pytestmark = pytest.mark.parametrize("job", [job for job in JOBS if statement_of(job)])
+# Each data fixture, and the session settings that the jobs run under on it.
+SETTINGS = {"sample_data": {}, "odd_data": LARGE_SCALE, "empty_data": {}}
 
 
-def check(spark, job, data_dir, output):
+def check(session, job, data_dir, output):
     stores = "output" in inspect.signature(JOBS[job]).parameters
-    result = JOBS[job](spark, data_dir, str(output)) if stores else JOBS[job](spark, data_dir)
+    result = JOBS[job](session, data_dir, output) if stores else JOBS[job](session, data_dir)
     return assert_matches_sql(result, job, data_dir)
 
 
-def test_sample_data(spark, job, sample_data, tmp_path):
-    assert check(spark, job, sample_data, tmp_path) > 0
+@pytest.fixture(scope="module")
+def checks(request, spark, tmp_path_factory):
+    sessions = {data: spark.newSession() for data in SETTINGS}
+    for data, session in sessions.items():
+        for key, value in SETTINGS[data].items():
+            session.conf.set(key, str(value))
 
+    def start(data, job):
+        output = str(tmp_path_factory.mktemp(job))
+        return (data, job), pool.submit(check, sessions[data], job, request.getfixturevalue(data), output)
 
-def test_odd_rows_with_large_scale_plans(spark, job, odd_data, large_scale, tmp_path):
-    assert check(spark, job, odd_data, tmp_path) > 0
+    pool = ThreadPoolExecutor(6)
+    yield dict(start(**item.callspec.params) for item in request.session.items if item.module is request.module)
+    pool.shutdown(cancel_futures=True)
 
 
-def test_empty_tables(spark, job, empty_data, tmp_path):
-    check(spark, job, empty_data, tmp_path)
+@pytest.mark.parametrize("job", [job for job in JOBS if statement_of(job)])
+@pytest.mark.parametrize("data", SETTINGS)
+def test_the_job_matches_its_statement(checks, data, job):
+    n_rows = checks[data, job].result()
+    assert n_rows > 0 or data == "empty_data"
