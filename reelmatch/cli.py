@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelmatch.plans.registry import JOBS
 from reelmatch.plans.study import Study
 from reelmatch.session import build_session
+from reelmatch.sources.schemas import SchemaError
 from reelmatch.sources.stored import store
 
 
@@ -48,8 +49,11 @@ def main(argv: Sequence[str] | None = None) -> None:
             print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
         return
     spark = build_session()
-    if args.command == "run":
-        result = run_job(spark, args.job, args.data, args.output)
-    else:
-        result = Study(spark, args.ratings, args.movies, args.output).run()
+    try:
+        if args.command == "run":
+            result = run_job(spark, args.job, args.data, args.output)
+        else:
+            result = Study(spark, args.ratings, args.movies, args.output).run()
+    except (FileNotFoundError, SchemaError) as error:
+        raise SystemExit(f"reelmatch: {error}") from error
     result.show(args.show, truncate=60)

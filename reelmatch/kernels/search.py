@@ -6,8 +6,10 @@ import pyarrow as pa
 from reelmatch.kernels.arrays import ItemVectors, lists_to_matrix
 
 # One multiplication scores a group of items for a step of users, which keeps the scores in the processor's cache.
-GROUP_SIZE = 64
+MAX_GROUP_SIZE = 64
 STEP_USERS = 1024
+# Groups are made small enough to have this many for every place in a list, or they would rule little out.
+GROUPS_PER_PLACE = 5
 # An upper bound on the relative rounding error of a dot product, whatever the order of its terms.
 ROUNDING_SLACK = 1e-12
 
@@ -18,16 +20,18 @@ def best_items(users: pa.RecordBatch, items: ItemVectors, k: int) -> list[pa.Rec
     `items` must include all `seen` ids, which are skipped. Scores are computed in double precision.
     """
     item_ids, matrix = items
-    padded = np.pad(matrix.astype(np.float64), [(0, -len(item_ids) % GROUP_SIZE), (0, 0)])
+    group_size = np.clip(len(item_ids) // (GROUPS_PER_PLACE * k), 1, MAX_GROUP_SIZE)
+    padded = np.pad(matrix.astype(np.float64), [(0, -len(item_ids) % group_size), (0, 0)])
+    groups = padded.reshape(-1, group_size, matrix.shape[1])
     steps = (users[start : start + STEP_USERS] for start in range(0, len(users), STEP_USERS))
-    return [_search(step, item_ids, padded, k) for step in steps]
+    return [_search(step, item_ids, groups, k) for step in steps]
 
 
-def _search(users: pa.RecordBatch, item_ids: np.ndarray, padded: np.ndarray, k: int) -> pa.RecordBatch:
+def _search(users: pa.RecordBatch, item_ids: np.ndarray, groups: np.ndarray, k: int) -> pa.RecordBatch:
+    padded = groups.reshape(-1, groups.shape[2])
     vectors = lists_to_matrix(users["features"], padded.shape[1]).astype(np.float64)
     seen_by = np.repeat(np.arange(len(users)), users["seen"].value_lengths().to_numpy())
     seen = np.searchsorted(item_ids, users["seen"].flatten().to_numpy())
-    groups = padded.reshape(-1, GROUP_SIZE, padded.shape[1])
 
     user, item = _contenders(vectors, groups, _group_peaks(vectors, groups, len(item_ids), seen_by, seen), k)
     allowed = (item < len(item_ids)) & ~np.isin(user * len(padded) + item, seen_by * len(padded) + seen)
@@ -44,15 +48,15 @@ def _search(users: pa.RecordBatch, item_ids: np.ndarray, padded: np.ndarray, k:
 
 def _group_peaks(vectors: np.ndarray, groups: np.ndarray, n_items: int, seen_by: np.ndarray, seen: np.ndarray):
     """Each user's highest score among the unseen items of each group."""
-    by_item = np.argsort(seen)
-    bounds = np.searchsorted(seen[by_item], np.arange(len(groups) + 1) * GROUP_SIZE)
+    size, by_item = groups.shape[1], np.argsort(seen)
+    bounds = np.searchsorted(seen[by_item], np.arange(len(groups) + 1) * size)
     columns = vectors.T.copy()
-    scores, peaks = np.empty((GROUP_SIZE, len(vectors))), np.empty((len(groups), len(vectors)))
+    scores, peaks = np.empty((size, len(vectors))), np.empty((len(groups), len(vectors)))
     for number, group in enumerate(groups):
         np.matmul(group, columns, out=scores)
         own = by_item[bounds[number] : bounds[number + 1]]
-        scores[seen[own] % GROUP_SIZE, seen_by[own]] = -np.inf
-        scores[: n_items - number * GROUP_SIZE].max(axis=0, out=peaks[number])
+        scores[seen[own] % size, seen_by[own]] = -np.inf
+        scores[: n_items - number * size].max(axis=0, out=peaks[number])
     return peaks.T.copy()
 
 
@@ -69,6 +73,6 @@ def _contenders(vectors: np.ndarray, groups: np.ndarray, peaks: np.ndarray, k: i
     for number in np.flatnonzero(promising.any(axis=0)):
         askers = np.flatnonzero(promising[:, number])
         asker, member = np.nonzero(vectors[askers] @ groups[number].T >= bar[askers])
-        found.append((askers[asker], number * GROUP_SIZE + member))
+        found.append((askers[asker], number * groups.shape[1] + member))
     user, item = map(np.concatenate, zip(*found))
     return user, item

@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmatch.functions.hashing import unit_hash
-from reelmatch.operators.pairs import PAIR_KEY, Tiling, add_moments
+from reelmatch.operators.pairs import PAIR_KEY, Tiling
 from reelmatch.operators.popularity import item_chart
 from reelmatch.operators.ratings import RATING_KEY
 from reelmatch.operators.similarity import MIN_COSINE, MIN_RATERS, cosine_scores, frequent_items, keep_strong
@@ -75,42 +75,41 @@ def sampled_strong_pairs(
 ) -> DataFrame:
     """Strong pairs, estimated from as small a sample of users as each pair allows.
 
-    Most co-ratings are between popular items, whose cosines are settled long before every user has been
-    read. Users are therefore taken in growing slices. After each, the most popular items that have all shown
-    `enough` common raters with one another form the head, and later slices skip the pairs inside it. A rare
-    pair never gets there and is counted exactly. With 400 raters a count is off by about 5%.
+    With many users, most co-ratings are between items whose cosine is settled long before every user has been
+    read. Growing pilot samples find those: the most popular items that all show `enough` common raters with one
+    another form a sample's head, and users outside the sample skip the pairs inside it. A rare pair never gets
+    there and is counted exactly. With 400 raters a count is off by about 5%.
     """
     chart = item_chart(frequent_items(ratings, min_pairs))
     join = choose_join(chart)
-    # Items go by their place in the chart until the end, which makes the head a simple range.
-    placed = join(ratings, chart, "item_id").select("user_id", F.col("place").alias("item_id"), "rating")
+    # Items go by their place in the chart until the end, which makes a head a simple range.
+    placed = join(ratings, chart, "item_id").withColumn("item_id", F.col("place"))
     draw = unit_hash("user_id", seed)
+    heads: dict[float, int] = {}
 
-    moments, head, covered = None, 0, 0.0
-    heads = []
-    for rate in _sample_rates(chart.agg(F.max("n_ratings")).first()[0] or 0, enough):
-        fresh = placed.where((draw >= covered) & (draw < rate))
-        found = Tiling(fresh).moments(fresh, involving=F.col("item_id") > head)
-        moments = found if moments is None else add_moments(moments.unionByName(found))
-        if rate < 1:
-            moments = materialize(moments)
-            head, covered = _settled_head(moments, chart, enough), rate
-            heads.append((head, rate))
-
-    scaled = F.round(F.col("num_pairs") / _coverage(heads)).cast("long")
-    strong = keep_strong(cosine_scores(moments).withColumn("num_pairs", scaled), min_score, min_pairs)
+    def moments_of(rows):
+        skipped = F.coalesce(*[F.when(draw >= rate, heads[rate]) for rate in reversed(heads)], F.lit(0))
+        return Tiling(rows).moments(rows, involving=F.col("item_id") > skipped)
+
+    for rate in _pilot_rates(chart.agg(F.max("n_ratings")).first()[0] or 0, enough):
+        pilot = placed.where((draw < rate) & (F.col("n_ratings") * rate >= enough))
+        heads[rate] = _settled_head(moments_of(pilot), chart, enough)
+
+    coverage = F.coalesce(*[F.when(F.col("item_b") <= head, rate) for rate, head in heads.items()], F.lit(1.0))
+    scaled = F.round(F.col("num_pairs") / coverage).cast("long")
+    strong = keep_strong(cosine_scores(moments_of(placed)).withColumn("num_pairs", scaled), min_score, min_pairs)
     for end in PAIR_KEY:
         strong = join(strong, chart.select(F.col("place").alias(end), F.col("item_id").alias(f"{end}_id")), end)
     ids = [f"{end}_id" for end in PAIR_KEY]
     return strong.select(F.least(*ids).alias("item_a"), F.greatest(*ids).alias("item_b"), "cosine_score", "num_pairs")
 
 
-def _sample_rates(most_ratings: int, enough: int) -> list[float]:
-    """Growing shares of the users, from the smallest in which a head can be expected to form, up to 1."""
+def _pilot_rates(most_ratings: int, enough: int) -> list[float]:
+    """Growing shares of the users, from the smallest in which a head can be expected to form."""
     rates = [1.0]
     while most_ratings * rates[0] / SAMPLE_GROWTH >= enough * SAMPLE_GROWTH:
         rates.insert(0, rates[0] / SAMPLE_GROWTH)
-    return rates
+    return rates[:-1]
 
 
 def _settled_head(moments: DataFrame, chart: DataFrame, enough: int) -> int:
@@ -121,11 +120,6 @@ def _settled_head(moments: DataFrame, chart: DataFrame, enough: int) -> int:
     return chart.join(settled, "place", "left").agg(last_settled).first()[0]
 
 
-def _coverage(heads: list[tuple[int, float]]) -> Column:
-    """The share of all users that a pair was counted over."""
-    return F.coalesce(*[F.when(F.col("item_b") <= head, rate) for head, rate in heads], F.lit(1.0))
-
-
 def shortlisted_top_items(
     users: DataFrame,
     items: DataFrame,

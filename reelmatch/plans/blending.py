@@ -43,7 +43,7 @@ def hybrid_two_way(spark: SparkSession, data_dir: str, output: str | None = None
     Stores `predictions` and `errors`.
     """
     ratings, train, test = load_split(spark, data_dir)
-    blended = hybrid.two_way(fit_als(train).predict(test), sample_edges(strong_pairs(ratings)))
+    blended = hybrid.two_way(fit_als(train).predict(test), sample_edges(find_strong_pairs(spark, data_dir, ratings)))
     return _store_blend(blended, output_folder(spark, output, "hybrid_two_way"))
 
 
@@ -53,8 +53,8 @@ def hybrid_three_way(spark: SparkSession, data_dir: str, output: str | None = No
     Stores `predictions` and `errors`.
     """
     split = load_split(spark, data_dir)
-    predictions, edges = fit_als(split.train).predict(split.test), sample_edges(strong_pairs(split.ratings))
-    blended = hybrid.three_way(predictions, edges, _linear_predictions(split))
+    edges = sample_edges(find_strong_pairs(spark, data_dir, split.ratings))
+    blended = hybrid.three_way(fit_als(split.train).predict(split.test), edges, _linear_predictions(split))
     return _store_blend(blended, output_folder(spark, output, "hybrid_three_way"))
 
 
@@ -71,8 +71,8 @@ def hybrid_leak_free(spark: SparkSession, data_dir: str, output: str | None = No
 def hybrid_weight_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare all ten weightings of the two hybrids on one fresh fit; two-way rows have a null `w_linear`."""
     split = load_split(spark, data_dir)
-    predictions, edges = fit_als(split.train).predict(split.test), sample_edges(strong_pairs(split.ratings))
-    two_parts = materialize(hybrid.blend_parts(predictions, edges))
+    edges = sample_edges(find_strong_pairs(spark, data_dir, split.ratings))
+    two_parts = materialize(hybrid.blend_parts(fit_als(split.train).predict(split.test), edges))
     three_parts = join_predictions(two_parts, _linear_predictions(split), "linear_prediction")
     two_way = hybrid.weight_sweep(two_parts, hybrid.TWO_WAY_GRID)
     return hybrid.weight_sweep(three_parts, hybrid.THREE_WAY_GRID).unionByName(two_way, allowMissingColumns=True)

@@ -1,23 +1,30 @@
-"""The cleaned inputs that many jobs start from."""
+"""The cleaned inputs that many jobs start from.
+
+Current ratings and item similarity are computed from the submitted ratings, unless the jobs of those names
+have stored them in the data folder.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmatch.operators.ratings import latest_ratings
-from reelmatch.operators.similarity import strong_pairs
+from reelmatch.operators.similarity import keep_strong, strong_pairs
 from reelmatch.operators.splits import MODEL_SEED, Split, train_test_split
 from reelmatch.operators.vectors import usable_vectors
-from reelmatch.scaling.scratch import materialize
+from reelmatch.scaling.scratch import rereadable
+from reelmatch.sources.stored import StoredTable
 from reelmatch.sources.tables import read_table
 
 
 def scan_current_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current ratings as a plan over the submitted ones, for a job that reads them once."""
-    return latest_ratings(read_table(spark, data_dir, "ratings")).drop("n_submitted")
+    """Current ratings, for a job that reads them once."""
+    stored = StoredTable(spark, f"{data_dir}/current_ratings")
+    ratings = stored.read() if stored.exists() else latest_ratings(read_table(spark, data_dir, "ratings"))
+    return ratings.drop("n_submitted")
 
 
 def load_current_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current ratings, without their times, materialized for a job that reads them repeatedly."""
-    return materialize(scan_current_ratings(spark, data_dir).drop("ts"))
+    """Current ratings without their times, for a job that reads them repeatedly."""
+    return rereadable(scan_current_ratings(spark, data_dir).drop("ts"))
 
 
 def load_split(spark: SparkSession, data_dir: str, seed: int = MODEL_SEED) -> Split:
@@ -25,8 +32,12 @@ def load_split(spark: SparkSession, data_dir: str, seed: int = MODEL_SEED) -> Sp
     return train_test_split(scan_current_ratings(spark, data_dir).drop("ts"), seed=seed)
 
 
-def find_strong_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return strong_pairs(load_current_ratings(spark, data_dir))
+def find_strong_pairs(spark: SparkSession, data_dir: str, ratings: DataFrame | None = None) -> DataFrame:
+    """The strong pairs of all current ratings. A job that has loaded those already passes them as `ratings`."""
+    stored = StoredTable(spark, f"{data_dir}/item_similarity")
+    if stored.exists():
+        return keep_strong(stored.read())
+    return strong_pairs(load_current_ratings(spark, data_dir) if ratings is None else ratings)
 
 
 def read_saved_model(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -24,7 +24,7 @@ def stream_ingest_ratings_csv(spark: SparkSession, data_dir: str, output: str |
     folder = output_folder(spark, output, "stream_ingest_ratings_csv")
     ingest = RatingsIngest(spark, folder)
     source = locate_table(spark, data_dir, "rating_lines")
-    if is_parquet(source):
+    if is_parquet(source, "rating_lines"):
         catch_up(stream_table(spark, source, "rating_lines"), ingest.update, folder)
     else:
         catch_up(stream_text(spark, source), ingest.update_from_text, folder)

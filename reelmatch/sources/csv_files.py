@@ -1,7 +1,8 @@
 """Ratings and catalog CSV files, read either as typed tables or as numbered lines for strict loading."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructField, StructType
 
 from reelmatch.scaling.joins import join_lookup
@@ -9,29 +10,33 @@ from reelmatch.scaling.ordering import running_sum, with_running
 from reelmatch.scaling.scratch import materialize
 from reelmatch.sources.schemas import CSV_HEADERS, SchemaError, declared_schema
 
+_CSV_OPTIONS = {"header": True, "escape": '"', "enforceSchema": False}
+
 
 def read_ratings(spark: SparkSession, path: str, infer: bool = False) -> DataFrame:
     """Ratings from CSV files with a header. A field that does not fit its type is read as null."""
-    return _read_csv(spark, path, "ratings", infer)
+    return read_csv_table(spark, path, "ratings", infer)
 
 
 def read_items(spark: SparkSession, path: str, infer: bool = False) -> DataFrame:
     """The catalog from CSV files with a header, in which quotes inside a quoted title come doubled."""
-    return _read_csv(spark, path, "movies", infer)
+    return read_csv_table(spark, path, "movies", infer)
 
 
-def _read_csv(spark: SparkSession, path: str, table: str, infer: bool) -> DataFrame:
+def read_csv_table(spark: SparkSession, path: str, table: str, infer: bool = False) -> DataFrame:
     """Read with the declared types, or with types inferred at the cost of an extra scan."""
     headers = CSV_HEADERS[table]
-    options = {"header": True, "escape": '"', "enforceSchema": False}
-    rows = spark.read.csv(path, inferSchema=infer, **options)
+    rows = spark.read.csv(path, inferSchema=infer, **_CSV_OPTIONS)
     if rows.columns != list(headers):
         raise SchemaError(f"{path} has the header {rows.columns}, not {list(headers)}")
-    if not infer:
-        declared = declared_schema(table)
-        schema = StructType([StructField(header, declared[name].dataType) for header, name in headers.items()])
-        rows = spark.read.csv(path, schema=schema, **options)
-    return rows.withColumnsRenamed(headers)
+    return rows.withColumnsRenamed(headers) if infer else load_declared_csv(spark.read, path, table)
+
+
+def load_declared_csv(reader: DataFrameReader | DataStreamReader, path: str, table: str) -> DataFrame:
+    """A batch or stream of CSV files in the declared types. A file with another header fails the read."""
+    headers, declared = CSV_HEADERS[table], declared_schema(table)
+    schema = StructType([StructField(header, declared[name].dataType) for header, name in headers.items()])
+    return reader.csv(path, schema=schema, **_CSV_OPTIONS).withColumnsRenamed(headers)
 
 
 def with_file_position(text: DataFrame) -> DataFrame:

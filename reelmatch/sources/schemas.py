@@ -26,6 +26,8 @@ SCHEMAS = {
     "movie_vectors": "item_id bigint, features array<float>",
 }
 
+LINE_TABLES = ("rating_lines", "movie_lines")
+
 # Header names of the two CSV layouts, in file order, and the table column that each one fills.
 CSV_HEADERS = {
     "ratings": {"userId": "user_id", "movieId": "item_id", "rating": "rating", "timestamp": "ts"},

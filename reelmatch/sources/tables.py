@@ -4,37 +4,35 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelmatch import filesystem
 from reelmatch.scaling.scratch import shared_root
-from reelmatch.sources.csv_files import read_items, read_lines, read_ratings
-from reelmatch.sources.schemas import conform
-
-# Where a table is looked for when there is no Parquet copy of it, and how it is read from there.
-_CSV_SOURCES = {
-    "ratings": ("ratings.csv", read_ratings),
-    "movies": ("movies.csv", read_items),
-    "rating_lines": ("rating_lines", read_lines),
-    "movie_lines": ("movie_lines", read_lines),
-}
+from reelmatch.sources.csv_files import read_csv_table, read_lines
+from reelmatch.sources.schemas import CSV_HEADERS, LINE_TABLES, conform
+from reelmatch.sources.stored import StoredTable
 
 
 def locate_table(spark: SparkSession, data_dir: str, table: str) -> str:
-    """The path of `table` in a data folder: `<table>.parquet` if present, else its CSV form."""
-    names = [f"{table}.parquet", *_CSV_SOURCES.get(table, ())[:1]]
+    """The path of `table` in a data folder: the first there is of its Parquet form, CSV form or bare name."""
+    names = [f"{table}.parquet", f"{table}.csv", table] if table in CSV_HEADERS else [f"{table}.parquet", table]
     for name in names:
         if filesystem.exists(spark, f"{data_dir}/{name}"):
             return f"{data_dir}/{name}"
     raise FileNotFoundError(f"{data_dir} holds none of {names}")
 
 
-def is_parquet(path: str) -> bool:
-    return path.rstrip("/").endswith(".parquet")
+def is_parquet(path: str, table: str) -> bool:
+    """Whether a location holds Parquet files: either by its name, or because the table has no CSV form."""
+    return path.rstrip("/").endswith(".parquet") or table not in (*CSV_HEADERS, *LINE_TABLES)
 
 
 def read_location(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Read `table` from a Parquet location, named `*.parquet`, or else from CSV files, and check its columns."""
-    if is_parquet(path) or table not in _CSV_SOURCES:
-        return conform(spark.read.parquet(path), table)
-    _, read_csv = _CSV_SOURCES[table]
-    return conform(read_csv(spark, path), table)
+    """Read `table` as another job stored it, from Parquet or from CSV files, and check its columns."""
+    stored = StoredTable(spark, path)
+    if filesystem.is_folder(spark, path) and stored.exists():
+        rows = stored.read()
+    elif is_parquet(path, table):
+        rows = spark.read.parquet(path)
+    else:
+        rows = read_lines(spark, path) if table in LINE_TABLES else read_csv_table(spark, path, table)
+    return conform(rows, table)
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:

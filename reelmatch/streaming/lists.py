@@ -57,7 +57,7 @@ class ListFeedback:
         )
         self._ratings = MergedTable(
             spark,
-            f"{folder}/ratings",
+            f"{folder}/rating_times",
             "user_id long, item_id long, ts long, rating double",
             keep_latest([*RATING_KEY, "ts"], ["rating"]),
         )

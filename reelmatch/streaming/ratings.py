@@ -17,7 +17,7 @@ class LiveRatings:
 
     def __init__(self, spark: SparkSession, folder: str):
         schema = "user_id long, item_id long, rating double, ts long, event_id long"
-        self.winners = MergedTable(spark, f"{folder}/ratings", schema, keep_latest(RATING_KEY, EVENT_ORDER))
+        self.winners = MergedTable(spark, f"{folder}/winning_events", schema, keep_latest(RATING_KEY, EVENT_ORDER))
 
     def start_from(self, ratings: DataFrame) -> None:
         """Take existing current ratings as batch 0. An event of the same second replaces them."""

@@ -8,8 +8,9 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from reelmatch import filesystem
 from reelmatch.scaling.limits import Limit
 from reelmatch.scaling.scratch import scratch_scope
-from reelmatch.sources.csv_files import with_file_position
+from reelmatch.sources.csv_files import load_declared_csv, with_file_position
 from reelmatch.sources.schemas import declared_schema
+from reelmatch.sources.tables import is_parquet
 
 # The most input that one batch takes on, so that a long backlog is worked off in steps.
 BATCH_BYTES = Limit("spark.reelmatch.batchBytes", 64 << 30)
@@ -23,12 +24,15 @@ def _reader(spark: SparkSession) -> DataStreamReader:
 
 
 def stream_table(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Stream the Parquet files that arrive in a folder, or a single file, with the declared schema of `table`."""
+    """Stream the Parquet or CSV files that arrive in a folder, or a single file, in the declared schema."""
+    source = path
     if not filesystem.is_folder(spark, path):
         # A file source takes folders and patterns only; this pattern matches just the one file.
         folder, name = path.rsplit("/", 1)
-        path = f"{folder}/{{{name}}}"
-    return _reader(spark).schema(declared_schema(table)).parquet(path)
+        source = f"{folder}/{{{name}}}"
+    if is_parquet(path, table):
+        return _reader(spark).schema(declared_schema(table)).parquet(source)
+    return load_declared_csv(_reader(spark), source, table)
 
 
 def stream_text(spark: SparkSession, folder: str) -> DataFrame:

@@ -29,7 +29,7 @@ STATIC = ("movies", "user_vectors", "movie_vectors")
 # Each job's streamed inputs, and the table that it writes last in a batch.
 STREAMS = {
     "stream_ingest_ratings_csv": (["rating_lines"], "ratings"),
-    "stream_current_ratings": (["rating_feed"], "ratings"),
+    "stream_current_ratings": (["rating_feed"], "winning_events"),
     "stream_title_popularity": (["rating_feed"], "title_totals"),
     "stream_item_similarity": (["rating_feed"], "pair_moments"),
     "stream_daily_top_items": (["rating_feed"], "daily_counts"),
@@ -72,6 +72,12 @@ def test_csv_files_are_ingested_as_they_arrive(spark, tmp_path):
     assert rows_of(quarantine) == [("a.csv", 2, "cut,")]
 
 
+def test_ratings_can_be_streamed_from_csv(spark, tmp_path):
+    data = write_tables(tmp_path, shown_lists=[(9, 1, EPOCH, [(5, 0.0), (2, 0.0), (3, 0.0)])])
+    (tmp_path / "ratings.csv").write_text(f"userId,movieId,rating,timestamp\n1,2,3.5,{DAY}\n1,3,4,{DAY + 1}\n")
+    assert rows_of(streams.stream_list_feedback(spark, data, str(tmp_path / "out"))) == [(9, 2, 1, 2, 3.5, DAY)]
+
+
 def test_untimely_events_go_to_the_side_output_once(spark, tmp_path):
     late, on_time = (1, 1, 1, "rate", 4.0, -2 * DAY - 1, EPOCH), (2, 1, 1, "rate", 4.0, -2 * DAY, EPOCH)
     for number in range(2):

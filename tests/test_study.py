@@ -8,9 +8,10 @@ from reelmatch.plans import exploration_sql, regression_sql, similarity_sql
 from reelmatch.plans.registry import JOBS
 from reelmatch.plans.study import Study
 from reelmatch.sources.schemas import CSV_HEADERS
-from reelmatch.sources.stored import read_stored
+from reelmatch.sources.stored import read_stored, store
+from reelmatch.sources.tables import read_table
 from tests import brute_force
-from tests.support import assert_same_rows, commit_files, rows_of, run_sql, settings, stop_at_commit
+from tests.support import assert_same_rows, commit_files, plan_of, rows_of, run_sql, settings, stop_at_commit
 
 
 def export_csv(data_dir, table, path):
@@ -59,6 +60,17 @@ def test_the_study_runs_from_csv_files_and_resumes_after_a_stop(spark, sample_da
         assert_same_rows(stage(name), run_sql(statement, sample_data))
 
 
+def test_later_jobs_build_on_the_tables_that_earlier_ones_stored(spark, odd_data, tmp_path):
+    for job in ("current_ratings", "item_similarity"):
+        cli.run_job(spark, job, odd_data, str(tmp_path))
+    store(read_table(spark, odd_data, "movies"), f"{tmp_path}/movies")
+    strong = cli.run_job(spark, "strong_pairs_with_titles", str(tmp_path))
+    assert "GreaterThan(num_pairs,50)" in plan_of(strong)
+    assert_same_rows(strong, run_sql(similarity_sql.STRONG_PAIRS_WITH_TITLES, odd_data))
+    long_tail = cli.run_job(spark, "title_long_tail", str(tmp_path))
+    assert_same_rows(long_tail, run_sql(exploration_sql.TITLE_LONG_TAIL, odd_data))
+
+
 def test_the_command_line_lists_every_job(capsys):
     cli.main(["jobs"])
     assert [line.split(": ")[0] for line in capsys.readouterr().out.splitlines()] == list(JOBS)
