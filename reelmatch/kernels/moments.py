@@ -104,6 +104,7 @@ def _partner_ranges(rows: pa.RecordBatch, items: np.ndarray, n_items: int) -> tu
     (_, users), (tile_numbers, tiles) = _codes(rows["user_id"]), _codes(rows["tile"])
     _, tiles = _codes(pa.array(users * len(tile_numbers) + tiles))
     sides, partner_sides, chosen = (np.asarray(rows[name]) for name in ("side", "partner_side", "chosen"))
+    # A tile has four sections: its two sides, each with the other ratings first and then the chosen ones.
     keys = (tiles * 4 + sides * 2 + chosen) * n_items + items
     order = np.argsort(keys)
     keys, items, across = keys[order], items[order], (tiles * 4 + partner_sides * 2)[order]

@@ -20,6 +20,7 @@ STRIPES_SCHEMA = "item_a long, band long, cells binary"
 
 # Multiplying two ratings is this much cheaper than handling a shuffled row.
 PRODUCTS_PER_ROW = 32
+# History lengths are estimated from a sample that holds this many ratings of a full block.
 SAMPLED_RATINGS_PER_BLOCK = 32
 
 
@@ -66,7 +67,8 @@ class Tiling:
 
     def join(self, left: DataFrame, right: DataFrame, condition: Column) -> DataFrame:
         """Rows of (user_id, item_a, item_b, rating_a, rating_b) that meet `condition`, a from left, b from right."""
-        tile = ["user_id", "block_a", "block_b"]
+        # Spark drops constant join keys, and would then shuffle a second time by the one that is left.
+        tile = ["user_id"] if self._long_histories is None else ["user_id", "block_a", "block_b"]
 
         def side(ratings, own, other):
             names = {"block": f"block_{own}", "other_block": f"block_{other}"}

@@ -11,6 +11,7 @@ from reelmatch.scaling.scratch import rereadable
 from reelmatch.sources.literals import literal_frame
 
 KEY_BUCKETS = 1 << 16
+# A bucket of keys is hot if it is too much for one task and this many times the size of the average bucket.
 HOT_FACTOR = 4
 
 Join = Callable[..., DataFrame]
@@ -56,7 +57,7 @@ def salted_join(facts: DataFrame, lookup: DataFrame, on: str | list[str], how: s
     dealt = facts.withColumn("_bucket", bucket).join(salts, "_bucket", "left")
     dealt = dealt.select(*facts.columns, F.pmod(spread, n_salts).alias("_salt"))
     # Equal keys only hash alike when their types agree.
-    alike = lookup.withColumns({key: F.col(key).cast(facts.schema[key].dataType) for key in keys})
+    alike = lookup.withColumns({key: F.col(key).try_cast(facts.schema[key].dataType) for key in keys})
     copied = alike.withColumn("_bucket", bucket).join(salts, "_bucket", "left")
     copied = copied.select(*lookup.columns, F.explode(F.sequence(F.lit(0), n_salts - 1)).alias("_salt"))
     return dealt.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")

@@ -10,7 +10,7 @@ from reelmatch.sources.stored import StoredTable
 
 
 def locate_table(spark: SparkSession, data_dir: str, table: str) -> str:
-    """The path of `table` in a data folder: the first there is of its Parquet form, CSV form or bare name."""
+    """The path of `table` in a data folder. Looks for `<table>.parquet`, then `<table>.csv`, then `<table>`."""
     names = [f"{table}.parquet", f"{table}.csv", table] if table in CSV_HEADERS else [f"{table}.parquet", table]
     for name in names:
         if filesystem.exists(spark, f"{data_dir}/{name}"):

@@ -7,6 +7,7 @@ from reelmatch.operators import graph, hybrid, pairs, similarity
 from reelmatch.operators.metrics import prediction_errors
 from reelmatch.operators.neighborhood import join_neighbors, similar_to_liked
 from reelmatch.plans.similarity import similarity_pagerank
+from reelmatch.scaling.scratch import materialize
 from reelmatch.sources.literals import literal_frame
 from tests import brute_force
 from tests.support import assert_same_rows, largest_task_share, plan_of, ratings_frame, rows_of, settings
@@ -65,6 +66,12 @@ def test_one_long_history_is_paired_whole_and_by_many_tasks(spark, large_scale):
     assert largest_task_share(paired) < 0.15
 
 
+@pytest.mark.parametrize("block", [1, 100])
+def test_each_side_of_the_pair_join_is_shuffled_once(spark, tiny, block):
+    with settings(spark, {"spark.reelmatch.historyBlock": block}):
+        assert plan_of(pairs.co_ratings(materialize(tiny))).count("Exchange hashpartitioning") == 2
+
+
 def test_moments_equal_the_summed_products_of_all_pairs_without_joining_them(spark, tiny):
     totals = [F.sum("aa"), F.sum("bb"), F.sum("ab"), F.count("*")]
     expected = rows_of(pairs.rating_products(pairs.co_ratings(tiny)).groupBy(*pairs.PAIR_KEY).agg(*totals))
