@@ -39,10 +39,15 @@ def _current_folder(spark: SparkSession) -> NewFolder:
     return _run_folders[run]
 
 
+def scratch_path(spark: SparkSession) -> str:
+    """A new path that all executors can reach, and that is removed with the other intermediate tables."""
+    return f"{_current_folder(spark).path}/{uuid.uuid4().hex}"
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and return a scan of the result, for frames that are read repeatedly."""
     spark = rows.sparkSession
-    path = f"{_current_folder(spark).path}/{uuid.uuid4().hex}"
+    path = scratch_path(spark)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
