@@ -23,8 +23,10 @@ from reelmatch.llm.tables import as_long
 from reelmatch.scaling.joins import join_lookup
 from reelmatch.scaling.scratch import materialize, scratch_path
 
-# The graph works in single precision, so it is searched this far below the threshold.
-ROUNDING_MARGIN = 1e-4
+# The graph is followed this far below the threshold, as the way to a link can lead through near misses.
+SEARCH_MARGIN = 0.05
+PROBE_MARGIN = 1e-4
+WIDEST_BEAM = 256
 FINDINGS_SCHEMA = "node long, other long, n_links long"
 
 
@@ -67,19 +69,20 @@ class Shard:
     @classmethod
     def load(cls, path: str) -> "Shard":
         nodes, copies, vectors, *layers = np.load(io.BytesIO(read_file(path))).values()
-        return cls(nodes, copies, vectors, Graph.over(vectors, layers))
+        return cls(nodes, copies, vectors, Graph(vectors, layers))
 
     def matches(self, queries: np.ndarray, beam: int, min_cosine: float) -> tuple[np.ndarray, np.ndarray]:
         """The pairs (query, place in the shard) that the graph finds and double precision confirms.
 
-        A beam as wide as the shard holds all of it, so widening always ends in full recall.
+        Beyond `WIDEST_BEAM` the shard is scanned instead, so widening always ends in full recall.
         """
-        if beam >= len(self.nodes):
+        if beam > WIDEST_BEAM:
             return np.nonzero(queries @ self.vectors.T >= min_cosine)
-        asking, found = self.graph.within(queries, beam, min_cosine - ROUNDING_MARGIN)
-        hits = np.split(found, np.searchsorted(asking, np.arange(1, len(queries))))
-        confirmed = np.concatenate([self.vectors[own] @ query for query, own in zip(queries, hits)]) >= min_cosine
-        return asking[confirmed], found[confirmed]
+        pairs = [np.zeros((2, 0), np.int64)]
+        for query, near in self.graph.within(queries, beam, min_cosine - SEARCH_MARGIN):
+            confirmed = near[self.vectors[near] @ queries[query] >= min_cosine]
+            pairs.append(np.stack([np.full_like(confirmed, query), confirmed]))
+        return tuple(np.hstack(pairs))
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -92,7 +95,7 @@ def audited_beam(shard: Shard, queries: np.ndarray, search: Search) -> int:
     anchors = shard.vectors[random.permutation(len(shard.nodes))[: search.audit_size]]
     noise = random.normal(size=anchors.shape)
     aside = _unit(noise - (noise * anchors).sum(axis=1, keepdims=True) * anchors)
-    closeness = min(1.0, search.min_cosine + ROUNDING_MARGIN)
+    closeness = min(1.0, search.min_cosine + PROBE_MARGIN)
     probes = closeness * anchors + np.sqrt(1 - closeness**2) * aside
 
     def links_found(audit: np.ndarray, beam: int) -> np.ndarray:
@@ -103,7 +106,7 @@ def audited_beam(shard: Shard, queries: np.ndarray, search: Search) -> int:
 
     beam = search.first_beam
     for audit in (probes, queries[random.permutation(len(queries))[: search.audit_size]]):
-        true = links_found(audit, len(shard.nodes))
+        true = links_found(audit, WIDEST_BEAM + 1)
         while true.any() and not passes(links_found(audit, beam), true):
             beam *= 2
     return beam

@@ -5,9 +5,12 @@ Missing neighbours are -1, and the last row of every array is a blank for that i
 """
 
 import math
-from dataclasses import dataclass
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
+
+from reelmatch.llm.kernels.batches import lists_of
 
 # A node chooses up to DEGREE neighbours, and keeps up to twice as many as others choose it.
 DEGREE = 12
@@ -15,16 +18,13 @@ BUILD_BEAM = 32
 QUERIES_AT_ONCE = 512
 
 
-@dataclass
 class Graph:
     """Nodes are numbered by falling level: node 0 is the entry, and `layers[k]` has a row for each node on level k."""
 
-    vectors: np.ndarray
-    layers: list[np.ndarray]
-
-    @classmethod
-    def over(cls, vectors: np.ndarray, layers: list[np.ndarray]) -> "Graph":
-        return cls(np.pad(vectors.astype(np.float32), ((0, 1), (0, 0))), layers)
+    def __init__(self, vectors: np.ndarray, layers: list[np.ndarray]):
+        self.vectors = np.pad(vectors.astype(np.float32), ((0, 1), (0, 0)))
+        self.layers = layers
+        self._two_way: pa.Array | None = None
 
     @classmethod
     def build(cls, vectors: np.ndarray) -> "Graph":
@@ -32,7 +32,7 @@ class Graph:
         sizes = [len(vectors)]
         while sizes[-1] > DEGREE:
             sizes.append(math.ceil(sizes[-1] / DEGREE))
-        graph = cls.over(vectors, [np.full((size + 1, 2 * DEGREE), -1, np.int32) for size in sizes])
+        graph = cls(vectors, [np.full((size + 1, 2 * DEGREE), -1, np.int32) for size in sizes])
         done = 1
         for level, size in reversed(list(enumerate(sizes))):
             while done < size:
@@ -46,25 +46,32 @@ class Graph:
         """The `beam` nearest nodes found for each query, and their cosines."""
         return self._search_layer(queries, self._descend(queries, 0), self.layers[0], beam)
 
-    def within(self, queries: np.ndarray, beam: int, min_cosine: float) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs (query, node) at `min_cosine` or more: the beam's hits, and all that can be reached through hits.
+    def within(self, queries: np.ndarray, beam: int, min_cosine: float) -> Iterator[tuple[int, np.ndarray]]:
+        """For each query with any, the nodes at `min_cosine` or more: the beam's hits, and all linked to them by hits.
 
         The beam thus only has to find a group of close nodes, not to hold it.
         """
         queries = queries.astype(np.float32)
         nodes, cosines = self.search(queries, beam)
-        hits = np.zeros((len(queries), len(self.vectors)), bool)
-        np.put_along_axis(hits, nodes, cosines >= min_cosine, axis=1)
-        for query in np.flatnonzero(cosines[:, -1] >= min_cosine):
-            seen, frontier = hits[query].copy(), nodes[query]
-            seen[-1] = True
-            while len(frontier):
-                around = self.layers[0][frontier].ravel()
-                around = np.unique(around[~seen[around]])
-                seen[around] = True
-                frontier = around[self.vectors[around] @ queries[query] >= min_cosine]
-                hits[query, frontier] = True
-        return np.divmod(np.flatnonzero(hits), len(self.vectors))
+        for query in np.flatnonzero(cosines[:, 0] >= min_cosine):
+            hits, unseen = [nodes[query, cosines[query] >= min_cosine]], np.ones(len(self.vectors), bool)
+            unseen[nodes[query]] = False
+            while len(hits[-1]):
+                reached = np.zeros_like(unseen)
+                reached[self._linked_with(hits[-1])] = True
+                around = np.flatnonzero(reached & unseen)
+                unseen[around] = False
+                hits.append(around[self.vectors[around] @ queries[query] >= min_cosine])
+            yield query, np.concatenate(hits)
+
+    def _linked_with(self, nodes: np.ndarray) -> np.ndarray:
+        """Neighbours on the lowest level in both directions, because in a crowd many a node is nobody's choice."""
+        if self._two_way is None:
+            sources, slots = np.nonzero(self.layers[0] >= 0)
+            ends = np.stack([sources, self.layers[0][sources, slots]])
+            sources, targets = np.divmod(np.unique(ends * len(self.vectors) + ends[::-1]), len(self.vectors))
+            self._two_way = lists_of(targets, np.searchsorted(sources, np.arange(len(self.vectors))))
+        return self._two_way.take(nodes).flatten().to_numpy()
 
     def _cosines(self, queries: np.ndarray, nodes: np.ndarray) -> np.ndarray:
         cosines = (self.vectors.take(nodes, axis=0) @ queries[:, :, None])[:, :, 0]
@@ -107,17 +114,17 @@ class Graph:
             self._link_back(layer, batch)
 
     def _select(self, nodes: np.ndarray, candidates: np.ndarray) -> np.ndarray:
-        """Rows of neighbours: the nearest candidates, skipping those that are nearer to one already chosen.
+        """Rows of neighbours: the nearest candidates, but last those that are nearer to one already chosen.
 
         That keeps the links out of a tight group, which its members would otherwise crowd out.
         """
         cosines, vectors = self._cosines(self.vectors[nodes], candidates), self.vectors[candidates]
-        chosen, rows = np.full((len(nodes), 2 * DEGREE), -1, np.int32), np.arange(len(nodes))
+        chosen, rows, merit = np.full((len(nodes), 2 * DEGREE), -1, np.int32), np.arange(len(nodes)), cosines.copy()
         for slot in range(DEGREE):
-            best = cosines.argmax(axis=1)
-            chosen[:, slot] = np.where(cosines[rows, best] > -np.inf, candidates[rows, best], -1)
-            cosines[(vectors @ vectors[rows, best][:, :, None])[:, :, 0] > cosines] = -np.inf
-            cosines[rows, best] = -np.inf
+            best = merit.argmax(axis=1)
+            chosen[:, slot] = np.where(merit[rows, best] > -np.inf, candidates[rows, best], -1)
+            merit -= 2 * ((vectors @ vectors[rows, best][:, :, None])[:, :, 0] > cosines)
+            merit[rows, best] = -np.inf
         return chosen
 
     def _link_back(self, layer: np.ndarray, batch: np.ndarray) -> None:
