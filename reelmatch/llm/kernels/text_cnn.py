@@ -1,8 +1,8 @@
 """A convolutional text classifier (Kim, 2014) over hashed word embeddings, with its training.
 
 A word's vector is the sum of the table rows that the word and its first few letters hash to, so inflected forms
-share what is learned. Filters of several widths slide over a whole text, and the highest response of each goes
-into a logistic output.
+share what is learned. Filters of several widths slide over a whole text, and the few highest responses of each
+(k-max pooling; Kalchbrenner et al., 2014) go into a logistic output, which can thus tell a stray word from a tirade.
 """
 
 from collections.abc import Sequence
@@ -31,7 +31,8 @@ class Settings:
     buckets: int = 1 << 22
     dimensions: int = 8
     widths: tuple[int, ...] = (1, 2, 3)
-    filters: int = 8
+    filters: int = 4
+    peaks: int = 3
     min_evidence: float = 6.0
     steps: int = 600
     batch_texts: int = 32
@@ -109,33 +110,31 @@ class TextCnn:
 
         Also returns the place of every word and the bounds of the texts among the places.
         """
-        gap, n_dims = max(self.settings.widths) - 1, self.settings.dimensions
-        spaced = bounds + gap * np.arange(len(bounds))
-        places = np.arange(len(vectors)) + np.repeat(spaced[:-1] - bounds[:-1], np.diff(bounds))
-        padded = np.zeros((spaced[-1] + gap, n_dims), np.float32)
+        reach, n_dims = max(self.settings.widths), self.settings.dimensions
+        spaced = bounds + max(reach, self.settings.peaks) * np.arange(len(bounds))
+        places = np.arange(len(vectors)) + np.repeat(spaced[:-1] - bounds[:-1], np.diff(bounds)) + reach - 1
+        padded = np.zeros((spaced[-1] + reach - 1, n_dims), np.float32)
         padded[places] = vectors
-        return np.lib.stride_tricks.sliding_window_view(padded.ravel(), (gap + 1) * n_dims)[::n_dims], places, spaced
+        return np.lib.stride_tricks.sliding_window_view(padded.ravel(), reach * n_dims)[::n_dims], places, spaced
 
-    def pool(self, windows: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """Each filter's highest response in each text, from a bounded number of places at a time."""
-        pooled = np.full((len(self.weights["filters"]), len(bounds) - 1), -np.inf, np.float32)
+    def pool(self, windows: np.ndarray) -> np.ndarray:
+        """Each filter's highest responses to one text, in rising order, from a bounded number of places at a time."""
+        highest = np.zeros((len(self.weights["filters"]), 0), np.float32)
         for start in range(0, len(windows), WORDS_AT_ONCE):
-            responses = self.weights["filters"] @ windows[start : start + WORDS_AT_ONCE].copy().T
-            first = np.searchsorted(bounds, start, "right") - 1
-            last = np.searchsorted(bounds, start + responses.shape[1])
-            highest = np.maximum.reduceat(responses, np.maximum(bounds[first:last] - start, 0), axis=1)
-            pooled[:, first:last] = np.maximum(pooled[:, first:last], highest)
-        return pooled.T
+            responses = np.hstack([highest, self.weights["filters"] @ windows[start : start + WORDS_AT_ONCE].copy().T])
+            kept = min(self.settings.peaks, responses.shape[1])
+            highest = np.partition(responses, -kept)[:, -kept:]
+        return np.sort(highest)
 
     def output(self, pooled: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The rectified responses, and the probability of label 1."""
-        hidden = np.maximum(pooled + self.weights["filter_bias"], 0)
-        return hidden, _sigmoid(hidden.astype(np.float64) @ self.weights["output"] + self.weights["output_bias"])
+        """From pooled responses by text, filter and peak: the same rectified, and the probabilities of label 1."""
+        hidden = np.maximum(pooled + self.weights["filter_bias"][:, None], 0).astype(np.float64)
+        return hidden, _sigmoid((hidden * self.weights["output"]).sum(axis=(1, 2)) + self.weights["output_bias"])
 
     def score(self, texts: pa.Array, row_table: np.ndarray) -> np.ndarray:
         features, codes, bounds = featurize(texts, self.settings.buckets)
         windows, _, spaced = self.windows(self.embed(row_table[features]).take(codes, axis=0), bounds)
-        return self.output(self.pool(windows, spaced))[1]
+        return self.output(np.array([self.pool(text) for text in np.split(windows, spaced[1:-1])]))[1]
 
     def gradients(self, rows: np.ndarray, offset: np.ndarray, bounds: np.ndarray, labels: np.ndarray) -> dict:
         """The gradient of the mean log loss on texts given by their words' embedding rows.
@@ -146,22 +145,23 @@ class TextCnn:
         vectors[:, 0] += offset
         windows, places, spaced = self.windows(vectors, bounds)
         responses = self.weights["filters"] @ windows.copy().T
-        best = np.array([start + responses[:, start:stop].argmax(axis=1) for start, stop in zip(spaced, spaced[1:])])
-        hidden, scores = self.output(responses[np.arange(len(responses)), best])
+        by_text = zip(spaced, np.split(responses, spaced[1:-1], axis=1))
+        best = np.array([start + np.argsort(own)[:, -self.settings.peaks :] for start, own in by_text])
+        hidden, scores = self.output(responses[np.arange(len(responses))[:, None], best])
 
         errors = (scores - labels) / len(labels)
-        to_pooled = errors[:, None] * self.weights["output"] * (hidden > 0)
-        to_words = (to_pooled[:, :, None] * self.weights["filters"]).reshape(-1, self.settings.dimensions)
+        to_pooled = errors[:, None, None] * self.weights["output"] * (hidden > 0)
+        to_words = (to_pooled[..., None] * self.weights["filters"][:, None]).reshape(-1, self.settings.dimensions)
         rows_at = np.zeros((len(windows) + max(self.settings.widths), N_FEATURES), np.int32)
         rows_at[places] = rows
         to_embedding = np.zeros_like(self.weights["embedding"])
-        for column in rows_at[(best[:, :, None] + np.arange(max(self.settings.widths))).ravel()].T:
+        for column in rows_at[(best[..., None] + np.arange(max(self.settings.widths))).ravel()].T:
             np.add.at(to_embedding, column[column > 0], to_words[column > 0])
         return {
             "embedding": to_embedding,
-            "filters": np.einsum("tf,tfw->fw", to_pooled, windows[best]) * _filter_mask(self.settings),
-            "filter_bias": to_pooled.sum(axis=0),
-            "output": errors @ hidden,
+            "filters": np.einsum("tfp,tfpw->fw", to_pooled, windows[best]) * _filter_mask(self.settings),
+            "filter_bias": to_pooled.sum(axis=(0, 2)),
+            "output": np.tensordot(errors, hidden, 1),
             "output_bias": errors.sum(keepdims=True),
         }
 
@@ -180,9 +180,9 @@ def _evidence(positive: np.ndarray, negative: np.ndarray, positive_share: float)
     return np.sign(positive - total * positive_share) * statistic
 
 
-def _first_dimension(positive: np.ndarray, negative: np.ndarray, positive_share: float) -> np.ndarray:
-    """How far a cautious estimate of a feature's share of positive texts lies above the usual one, from 0 to 1."""
-    total, z = np.maximum(positive + negative, 1), 2.5
+def _lean(positive: np.ndarray, negative: np.ndarray, positive_share: float, z: float = 2.5) -> np.ndarray:
+    """How far the Wilson lower bound of a feature's share of positive texts lies above the usual one, from 0 to 1."""
+    total = np.maximum(positive + negative, 1)
     lowest = (positive + z * z / 2 - z * np.sqrt(positive * negative / total + z * z / 4)) / (total + z * z)
     return np.maximum(lowest - positive_share, 0) / (1 - positive_share)
 
@@ -203,19 +203,15 @@ def train(texts: Sequence[Text], labels: np.ndarray, settings: Settings) -> Text
     seen = np.flatnonzero(counts.any(axis=0))
     known = np.append(0, seen[_evidence(counts[1, seen], counts[0, seen], share) >= settings.min_evidence])
     negative, positive = counts[:, known].astype(np.float64)
-    lean = _first_dimension(positive, negative, share)
-    lean_without = [
-        _first_dimension(positive, np.maximum(negative - 1, 0), share),
-        _first_dimension(np.maximum(positive - 1, 0), negative, share),
-    ]
-
-    model = TextCnn(settings, known, _initial_weights(lean, labels, settings, random))
+    model = TextCnn(settings, known, _initial_weights(len(known), labels, settings, random))
     if not 0 < labels.sum() < len(labels):
         model.weights["output"][:] = 0
         return model
 
     row_table, optimizer = model.row_table(), _Adam(model.weights)
-    own_part = np.array(lean_without) - lean
+    model.weights["embedding"][:, 0] = lean = _lean(positive, negative, share)
+    one_fewer = [(positive, np.maximum(negative - 1, 0)), (np.maximum(positive - 1, 0), negative)]
+    own_part = np.array([_lean(*fewer, share) for fewer in one_fewer]) - lean
     for step in range(settings.steps):
         chosen = random.choice(len(texts), settings.batch_texts)
         rows = [row_table[texts[n].features[texts[n].codes]] for n in chosen]
@@ -227,17 +223,15 @@ def train(texts: Sequence[Text], labels: np.ndarray, settings: Settings) -> Text
     return model
 
 
-def _initial_weights(lean: np.ndarray, labels: np.ndarray, settings: Settings, random: np.random.Generator) -> dict:
+def _initial_weights(n_rows: int, labels: np.ndarray, settings: Settings, random: np.random.Generator) -> dict:
     mask = _filter_mask(settings)
-    embedding = np.zeros((len(lean), settings.dimensions))
-    embedding[:, 0] = lean
     filters = random.normal(0, 0.1, mask.shape)
     filters[:, :: settings.dimensions] += 1
     weights = {
-        "embedding": embedding,
+        "embedding": np.zeros((n_rows, settings.dimensions)),
         "filters": filters * mask,
         "filter_bias": -random.uniform(0, 0.5, len(mask)),
-        "output": np.full(len(mask), 0.5),
+        "output": np.full((len(mask), settings.peaks), 0.2),
         "output_bias": np.log([(labels.sum() + 0.1) / (len(labels) - labels.sum() + 0.9)]),
     }
     return {name: values.astype(np.float32) for name, values in weights.items()}

@@ -19,6 +19,7 @@ from reelmatch.scaling.scratch import materialize
 
 DEFAULT_THRESHOLD = 0.3
 THRESHOLD_STEPS = 50
+LONGEST_TRAINING_TEXT = 1 << 20
 # A language with fewer labelled texts of either kind keeps the default threshold.
 MIN_CALIBRATION_TEXTS = 20
 
@@ -61,8 +62,8 @@ def fit_toxicity(
     """Train on `docs` (doc_id, text) that have `labels` (doc_id, toxic).
 
     One task fits the network on a bounded sample of whole texts, drawn by a hash of their ids: at most
-    `sample_rows` of each label, and at most `sample_bytes` in all. The output is then corrected to the true share
-    of toxic texts. Without labels, every text scores 0.1.
+    `sample_rows` of each label, at most `sample_bytes` in all, and none of over a mebibyte. The output is then
+    corrected to the true share of toxic texts. Without labels, every text scores 0.1.
     """
     ids = join_lookup(docs.select(as_long("doc_id")).distinct(), _known_labels(labels), "doc_id")
     ids = materialize(ids.withColumn("draw", F.xxhash64("doc_id", F.lit(settings.seed))))
@@ -83,7 +84,7 @@ def _fit(
     for batch in batches:
         fits = []
         for size in pc.binary_length(batch["text"]).to_pylist():
-            fits.append(size <= room)
+            fits.append(size <= min(room, LONGEST_TRAINING_TEXT))
             room -= size * fits[-1]
         batch = batch.filter(fits)
         labels += batch["toxic"].to_pylist()
