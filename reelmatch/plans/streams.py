@@ -10,7 +10,7 @@ from reelmatch.sources.tables import is_parquet, locate_table, output_folder, re
 from reelmatch.streaming.factors import LiveFactorModel
 from reelmatch.streaming.ingest import RatingsIngest
 from reelmatch.streaming.lists import ListFeedback, LiveTopScores
-from reelmatch.streaming.monitoring import DailyModelErrors, DailyTopItems
+from reelmatch.streaming.monitoring import DailyModelErrors, DailyTopItems, first_deliveries
 from reelmatch.streaming.ratings import LiveRatings, LiveSimilarity, LiveTitlePopularity
 from reelmatch.streaming.runner import catch_up, stream_table, stream_text
 
@@ -59,7 +59,7 @@ def stream_daily_top_items(spark: SparkSession, data_dir: str, output: str | Non
     """Track each day's ten most rated movies by event time, setting aside events that are over 48 hours off."""
     folder = output_folder(spark, output, "stream_daily_top_items")
     chart = DailyTopItems(spark, folder)
-    catch_up(_stream(spark, data_dir, "rating_feed"), chart.update, folder)
+    catch_up(first_deliveries(_stream(spark, data_dir, "rating_feed")), chart.update, folder)
     return chart.current()
 
 
@@ -67,7 +67,7 @@ def stream_model_errors(spark: SparkSession, data_dir: str, output: str | None =
     """Score arriving ratings with the imported model, and track its daily errors and cold-start losses."""
     folder = output_folder(spark, output, "stream_model_errors")
     errors = DailyModelErrors(spark, folder, *read_saved_model(spark, data_dir))
-    catch_up(_stream(spark, data_dir, "rating_feed"), errors.update, folder)
+    catch_up(first_deliveries(_stream(spark, data_dir, "rating_feed")), errors.update, folder)
     return errors.current()
 
 

@@ -1,26 +1,25 @@
 """Stored tables that take their changes in numbered batches, each exactly once."""
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelmatch.scaling.joins import join_lookup
-from reelmatch.scaling.limits import Limit
+from reelmatch.scaling.limits import TASK_ROWS, Limit
+from reelmatch.scaling.scratch import materialize
 from reelmatch.sources.literals import literal_frame
-from reelmatch.sources.stored import StoredTable
+from reelmatch.sources.stored import Commit, StoredTable
 
-# A table is rewritten as one snapshot once it consists of this many commits.
+# From this many parts on, a batch of a keyed table takes in the latest parts that are not much larger than itself.
 MAX_COMMITS = Limit("spark.reelmatch.maxCommits", 16)
+MUCH_LARGER = 2
 
 Merge = Callable[[DataFrame], DataFrame]
 
 
-def keep_all(rows: DataFrame) -> DataFrame:
-    return rows
-
-
 def keep_latest(keys: Sequence[str], order: Sequence[str]) -> Merge:
     """A merge that keeps, per key, the row that is highest in the `order` columns."""
 
@@ -42,59 +41,106 @@ def add_up(keys: Sequence[str], count: str) -> Merge:
     return merge
 
 
-class MergedTable:
-    """A table whose batches are appended as they come and combined by `merge` when it is read.
-
-    A batch therefore writes only its own changes. Applying a batch again does nothing, and reading with
-    `before` shows the table as that batch first found it. A job that updates several tables per batch can
-    thus be stopped between any two of them and simply run the batch again.
-    """
+class AppendedTable:
+    """A sink to which each batch adds its rows. Nothing is ever rewritten, and applying a batch again does nothing."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, merge: Merge = keep_all):
+    def __init__(self, spark: SparkSession, path: str, schema: str):
         self._stored = StoredTable(spark, path)
         self._schema = schema
-        self._merge = merge
 
     def next_batch(self) -> int:
         return self._stored.next_version()
 
-    def n_parts(self, before: int | None = None) -> int:
-        """The number of commits that `unmerged` is made of."""
-        return len(self._stored.commits(before))
-
-    def unmerged(self, before: int | None = None) -> DataFrame:
-        if not self.n_parts(before):
-            return literal_frame(self._stored.spark, [], self._schema)
-        return self._stored.read(before)
-
-    def read(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
-        """The table's rows. `only` holds distinct keys to keep, which are picked out before any merging."""
-        rows, n_parts = self.unmerged(before), self.n_parts(before)
-        if only is not None and n_parts:
-            rows = join_lookup(rows, only, only.columns, "semi").select(*rows.columns)
-        return self._merge(rows) if n_parts > 1 else rows
-
     def has_batch(self, batch: int) -> bool:
         if batch > self.next_batch():
             raise ValueError(f"{self._stored.path} has missed the batches from {self.next_batch()} to {batch - 1}")
         return batch < self.next_batch()
 
-    def apply(self, batch: int, changes: DataFrame) -> None:
-        """Record a batch's changes. Those of batch 0 are read back as they are, so they must be merged already."""
-        if self.has_batch(batch):
-            return
-        changes = changes.to(StructType.fromDDL(self._schema))
-        if self.n_parts() < MAX_COMMITS.of(self._stored.spark):
-            self._stored.append(changes)
-        else:
-            self.rewrite(batch, self._merge(self.unmerged().unionByName(changes)))
-
-    def rewrite(self, batch: int, rows: DataFrame) -> None:
-        """Record a batch that replaces the whole table."""
-        if self.has_batch(batch):
-            return
-        replaced = self._stored.commits()
-        self._stored.replace(rows.to(StructType.fromDDL(self._schema)))
-        if replaced:
-            # What was just replaced stays, for readers that are under way and for a rerun of this batch.
-            self._stored.discard_before(replaced[-1].version)
+    def apply(self, batch: int, rows: DataFrame) -> None:
+        if not self.has_batch(batch):
+            self._write(rows.to(StructType.fromDDL(self._schema)))
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The table's rows, or with `before` those that a batch first found, which its rerun needs after a stop."""
+        return self._stored.read(before) if self._stored.exists() and before != 0 else self._no_rows()
+
+    def _write(self, rows: DataFrame) -> None:
+        self._stored.append(rows)
+
+    def _no_rows(self) -> DataFrame:
+        return literal_frame(self._stored.spark, [], self._schema)
+
+
+class MergedTable(AppendedTable):
+    """A sink for changes per key, which `merge` combines when the table is read. Batch 0 must be merged already.
+
+    A part with more than a task's rows is partitioned by a hash of the column `bucket_by`, so that reading a few
+    keys touches only their partitions. Small parts are gathered now and then, but a part is rewritten only along
+    with half as many newer rows, so the cost of writing follows the batches and not the table.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, merge: Merge, bucket_by: str):
+        super().__init__(spark, path, schema)
+        self._merge = merge
+        self._bucket_by = StructType.fromDDL(schema)[bucket_by]
+
+    def n_parts(self, before: int | None = None) -> int:
+        return len(self._stored.commits(before))
+
+    def unmerged(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
+        """The stored changes, or `only` those of some distinct keys, which must include the `bucket_by` column."""
+        parts = self._stored.commits(before)
+        if only is None or not parts:
+            return self._scan(parts)
+        finest = max(part.note["buckets"] for part in parts)
+        wanted = [bucket for (bucket,) in only.select(self._bucket(finest)).distinct().collect()] if finest > 1 else None
+        rows = self._scan(parts, wanted)
+        return join_lookup(rows, only, only.columns, "semi").select(*rows.columns)
+
+    def read(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
+        rows = self.unmerged(before, only)
+        return self._merge(rows) if self.n_parts(before) > 1 else rows
+
+    def base_and_changes(self, before: int | None = None) -> tuple[DataFrame, DataFrame]:
+        """The oldest part, which has one row per key, and all changes since."""
+        parts = self._stored.commits(before)
+        return self._scan(parts[-1:]), self._scan(parts[:-1])
+
+    def _bucket(self, n_buckets: int) -> Column:
+        return F.pmod(F.xxhash64(F.col(self._bucket_by.name).cast(self._bucket_by.dataType)), F.lit(n_buckets))
+
+    def _scan(self, parts: Sequence[Commit], wanted: list[int] | None = None) -> DataFrame:
+        """Numbers of buckets are powers of two, so a bucket of the finest part names one in every other."""
+        spark, path = self._stored.spark, self._stored.path
+        small = [f"{path}/{part.folder}" for part in parts if part.note["buckets"] == 1]
+        scans = [spark.read.schema(self._schema).parquet(*small) if small else self._no_rows()]
+        for part in parts:
+            if (n_buckets := part.note["buckets"]) > 1:
+                rows = spark.read.schema(f"{self._schema}, bucket long").parquet(f"{path}/{part.folder}")
+                if wanted is not None:
+                    rows = rows.where(F.col("bucket").isin({bucket % n_buckets for bucket in wanted}))
+                scans.append(rows.drop("bucket"))
+        return reduce(DataFrame.unionByName, scans)
+
+    def _write(self, rows: DataFrame) -> None:
+        spark, parts, rows = self._stored.spark, self._stored.commits(), materialize(rows)
+        n_rows, taken = rows.count(), []
+        for part in parts if len(parts) >= MAX_COMMITS.of(spark) else []:
+            if part.note["rows"] > MUCH_LARGER * n_rows:
+                break
+            taken.append(part)
+            n_rows += part.note["rows"]
+        if taken:
+            rows = rows.unionByName(self._scan(taken))
+        if taken and taken == parts:
+            rows = materialize(self._merge(rows).to(StructType.fromDDL(self._schema)))
+            n_rows = rows.count()
+
+        n_buckets = 1 << (n_rows // TASK_ROWS.of(spark)).bit_length()
+        if n_buckets > 1:
+            rows = rows.withColumn("bucket", self._bucket(n_buckets)).hint("rebalance", "bucket")
+        absorbed = self.next_batch() - taken[-1].version + taken[-1].absorbed if taken else 0
+        self._stored.append(rows, {"rows": n_rows, "buckets": n_buckets}, ("bucket",) * (n_buckets > 1), absorbed)
+        if taken:
+            # What was just taken in stays, for readers that are under way and for a rerun of this batch.
+            self._stored.discard_superseded(keep_previous=True)

@@ -21,6 +21,8 @@ class Commit:
     is_snapshot: bool
     schema: dict
     note: dict | None
+    # This commit also holds the rows of so many versions directly before it.
+    absorbed: int = 0
 
 
 class StoredTable:
@@ -46,16 +48,22 @@ class StoredTable:
 
     def commits(self, before: int | None = None) -> list[Commit]:
         """The commits that make up the table, newest first, optionally as it was before a version."""
-        live = []
-        for version in reversed(range(self.next_version())[:before]):
-            live.append(Commit(**json.loads(filesystem.read_text(self.spark, self._commit_path(version)))))
-            if live[-1].is_snapshot:
-                break
+        live, version = [], len(range(self.next_version())[:before]) - 1
+        while version >= 0:
+            live.append(self._read_commit(version))
+            version = -1 if live[-1].is_snapshot else version - 1 - live[-1].absorbed
         return live
 
+    def superseded_folders(self) -> list[str]:
+        """The data folders that neither the table nor its previous version needs, and that can thus be deleted."""
+        versions = range(self.next_version())
+        needed = {commit.version for before in (None, len(versions) - 1) for commit in self.commits(before)}
+        folders = [f"{self.path}/{self._read_commit(version).folder}" for version in versions if version not in needed]
+        return [folder for folder in folders if filesystem.exists(self.spark, folder)]
+
     def note(self) -> dict | None:
         """What the last writer recorded about the table, such as its parameters."""
-        return next((commit.note for commit in self.commits()), None)
+        return self._read_commit(self.next_version() - 1).note if self.exists() else None
 
     def read(self, before: int | None = None) -> DataFrame:
         commits = self.commits(before)
@@ -69,8 +77,11 @@ class StoredTable:
         self._commit(rows, True, note, partition_by)
         return self.read().select(*rows.columns)
 
-    def append(self, rows: DataFrame, note: dict | None = None) -> None:
-        self._commit(rows, False, note, ())
+    def append(
+        self, rows: DataFrame, note: dict | None = None, partition_by: tuple[str, ...] = (), absorbed: int = 0
+    ) -> None:
+        """Add `rows`, in place of the last `absorbed` versions."""
+        self._commit(rows, False, note, partition_by, absorbed)
 
     def ensure(self, note: dict, build: Callable[[], DataFrame]) -> DataFrame:
         """Return the stored rows if they were stored under the same note; otherwise build and store them."""
@@ -78,16 +89,23 @@ class StoredTable:
             return self.read()
         return self.replace(build(), note)
 
-    def discard_before(self, version: int) -> None:
-        """Free the data of older versions. Only folders that this very object wrote are removed."""
-        for own in [own for own in self._own_folders if own < version]:
-            self._own_folders.pop(own).remove()
+    def discard_superseded(self, keep_previous: bool = False) -> None:
+        """Free the data of versions that are no longer needed. Only folders that this very object wrote are removed."""
+        states = [None, self.next_version() - 1] if keep_previous else [None]
+        needed = {commit.version for before in states for commit in self.commits(before)}
+        for version in self._own_folders.keys() - needed:
+            self._own_folders.pop(version).remove()
+
+    def _read_commit(self, version: int) -> Commit:
+        return Commit(**json.loads(filesystem.read_text(self.spark, self._commit_path(version))))
 
-    def _commit(self, rows: DataFrame, is_snapshot: bool, note: dict | None, partition_by: tuple[str, ...]) -> None:
+    def _commit(
+        self, rows: DataFrame, is_snapshot: bool, note: dict | None, partition_by: tuple[str, ...], absorbed: int = 0
+    ) -> None:
         version = self.next_version()
         folder = filesystem.NewFolder(self.spark, self.path, f"v{version:010d}")
         rows.write.mode("append").partitionBy(*partition_by).parquet(folder.path)
-        commit = Commit(version, folder.name, is_snapshot, rows.schema.jsonValue(), note)
+        commit = Commit(version, folder.name, is_snapshot, rows.schema.jsonValue(), note, absorbed)
         filesystem.publish_text(self.spark, self._commit_path(version), json.dumps(asdict(commit)))
         self._own_folders[version] = folder
 

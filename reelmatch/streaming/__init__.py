@@ -1,6 +1,7 @@
 """Tables that follow a stream.
 
 Each class here owns a folder of tables and has an `update(batch, batch_id)` method for `follow`. Events can be
-weeks late and must still count, so nothing is dropped by a watermark: state lives in those tables, where a
-batch adds only its own changes, and results do not depend on arrival order, batch sizes or restarts.
+weeks late and must still count, so nothing is dropped by a watermark. Repeated events are dropped by Spark's own
+state; results live in tables partitioned by key, to which a batch adds only its own changes. No result depends on
+arrival order, batch sizes or restarts.
 """

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmatch.operators.least_squares import DEFAULT_SETTING, EQUATIONS_SCHEMA, Setting, Solver
+from reelmatch.operators.lists import top_k_per_user
 from reelmatch.operators.ratings import RATING_KEY
 from reelmatch.operators.splits import distinct_keys
 from reelmatch.operators.vectors import top_items
@@ -20,7 +21,7 @@ class _LiveVectors:
     def __init__(self, spark: SparkSession, path: str, key: str):
         self._key = key
         schema = f"{key} long, features array<double>, step long"
-        self._table = MergedTable(spark, path, schema, keep_latest([key], ["step"]))
+        self._table = MergedTable(spark, path, schema, keep_latest([key], ["step"]), key)
 
     def write(self, ids: DataFrame, vectors: DataFrame, step: int) -> None:
         rows = ids.select(self._key).join(vectors.select(self._key, "features"), self._key, "left")
@@ -35,22 +36,19 @@ class LiveFactorModel:
 
     The users in a batch are solved afresh from their whole histories. Every item's normal equations are kept
     as running sums, so exchanging those users' old shares for their new ones gives the exact new vector of
-    each item they rated, without reading any other user's ratings. The users then get new lists of unrated
-    items. Item vectors drift for everyone else too, so every `relist_every` batches all lists are redone.
+    each item they rated, without reading any other user's ratings. After every batch, each published list
+    holds exactly its user's best unrated items under the stored vectors.
 
     Step 0 of the tables is the starting model, and batch n is step n + 1.
     """
 
-    def __init__(
-        self, spark: SparkSession, folder: str, setting: Setting = DEFAULT_SETTING, k: int = 10, relist_every: int = 24
-    ):
+    def __init__(self, spark: SparkSession, folder: str, setting: Setting = DEFAULT_SETTING, k: int = 10):
         self._solver = Solver([setting])
         self._k = k
-        self._relist_every = relist_every
         self.ratings = LiveRatings(spark, folder)
         self.users = _LiveVectors(spark, f"{folder}/user_vectors", "user_id")
         self.items = _LiveVectors(spark, f"{folder}/item_vectors", "item_id")
-        self._equations = MergedTable(spark, f"{folder}/item_equations", EQUATIONS_SCHEMA, self._solver.add)
+        self._equations = MergedTable(spark, f"{folder}/item_equations", EQUATIONS_SCHEMA, self._solver.add, "id")
         self._lists = PublishedLists(spark, folder)
 
     def start_from(self, ratings: DataFrame, users: DataFrame, items: DataFrame) -> None:
@@ -78,16 +76,36 @@ class LiveFactorModel:
 
         taken_back = self._solver.shares(old_ratings, old_users, "item_id", sign=-1)
         self._equations.apply(step, taken_back.union(self._solver.shares(new_ratings, new_users, "item_id")))
-        equations = join_lookup(self._equations.unmerged(), item_ids.toDF("id"), "id", "semi")
+        equations = self._equations.unmerged(only=item_ids.toDF("id"))
         self.items.write(item_ids, self._solver.solve(equations, "item_id"), step)
-
-        if batch_id % self._relist_every == 0:
-            listed, rated = materialize(self.users.read()), self.ratings.current()
-            user_ids = user_ids.union(listed.select("user_id")).distinct()
-        else:
-            listed, rated = new_users, new_ratings
-        ranked = top_items(listed, materialize(self.items.read()), self._solver.width, self._k, exclude=rated)
-        self._lists.publish(user_ids, ranked, batch_id)
+        self._relist(user_ids, item_ids, batch_id)
+
+    def _relist(self, changed_users: DataFrame, changed_items: DataFrame, batch_id: int) -> None:
+        """Search the whole catalog for users who changed, have no list, or whose list holds a changed item.
+
+        Any other list still beats all unchanged items, so only the changed ones are scored and merged into it.
+        """
+        users, items = materialize(self.users.read()), materialize(self.items.read())
+        listed = materialize(self._lists.current(before=batch_id))
+
+        def holders(lists: DataFrame) -> DataFrame:
+            return join_lookup(lists, changed_items, "item_id", "semi").select("user_id")
+
+        stale = materialize(holders(listed).union(changed_users).distinct())
+        intact = join_lookup(listed, stale, "user_id", "anti")
+        settled = materialize(intact.where(F.col("rank") == 1).select("user_id"))
+        unsettled = materialize(join_lookup(users, settled, "user_id", "anti"))
+        redone = unsettled.select("user_id")
+        ranked = top_items(unsettled, items, self._solver.width, self._k, exclude=self.ratings.current(only=redone))
+
+        if not settled.isEmpty():
+            others, moved = join_lookup(users, settled, "user_id", "semi"), self.items.read(only=changed_items)
+            rated = self.ratings.of_items(changed_items)
+            offers = top_items(others, materialize(moved), self._solver.width, self._k, exclude=rated)
+            merged = materialize(top_k_per_user(intact.unionByName(offers), "score", self._k))
+            improved = materialize(holders(merged).distinct())
+            ranked, redone = ranked.unionByName(join_lookup(merged, improved, "user_id", "semi")), redone.union(improved)
+        self._lists.publish(stale.union(redone).distinct(), ranked, batch_id)
 
     def current(self) -> DataFrame:
         """The published lists, as (user_id, rank, item_id, score)."""

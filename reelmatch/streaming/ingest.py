@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reelmatch.operators.csv_lines import accepted_lines, parse_rating_lines, rejected_lines
 from reelmatch.scaling.scratch import cached
 from reelmatch.sources.csv_files import number_lines
-from reelmatch.sources.merged import MergedTable
+from reelmatch.sources.merged import AppendedTable
 from reelmatch.sources.schemas import SCHEMAS
 
 
@@ -15,11 +15,11 @@ class RatingsIngest:
 
     def __init__(self, spark: SparkSession, folder: str):
         values = SCHEMAS["ratings"]
-        self.ratings = MergedTable(spark, f"{folder}/ratings", f"line_id long, file_name string, {values}")
-        self.quarantine = MergedTable(
+        self.ratings = AppendedTable(spark, f"{folder}/ratings", f"line_id long, file_name string, {values}")
+        self.quarantine = AppendedTable(
             spark, f"{folder}/quarantine", f"{SCHEMAS['rating_lines']}, {values}, status string"
         )
-        self.files = MergedTable(spark, f"{folder}/files", "file_name string, n_lines long")
+        self.files = AppendedTable(spark, f"{folder}/files", "file_name string, n_lines long")
 
     def update(self, lines: DataFrame, batch_id: int) -> None:
         """Take a batch of numbered lines."""

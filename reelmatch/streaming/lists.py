@@ -15,15 +15,15 @@ class PublishedLists:
 
     def __init__(self, spark: SparkSession, folder: str):
         schema = "user_id long, batch long, recommendations array<struct<item_id: long, score: double>>"
-        self._lists = MergedTable(spark, f"{folder}/lists", schema, keep_latest(["user_id"], ["batch"]))
+        self._lists = MergedTable(spark, f"{folder}/lists", schema, keep_latest(["user_id"], ["batch"]), "user_id")
 
     def publish(self, users: DataFrame, ranked: DataFrame, batch_id: int) -> None:
         """Give `users` their rows of (user_id, rank, item_id, score). Users without any lose their list."""
         lists = users.select("user_id").join(nest_recommendations(ranked, ["item_id", "score"]), "user_id", "left")
         self._lists.apply(batch_id, lists.withColumn("batch", F.lit(batch_id)))
 
-    def current(self) -> DataFrame:
-        return flatten_lists(self._lists.read().drop("batch"))
+    def current(self, before: int | None = None) -> DataFrame:
+        return flatten_lists(self._lists.read(before).drop("batch"))
 
 
 class LiveTopScores:
@@ -33,7 +33,7 @@ class LiveTopScores:
         self._model = model
         self._k = k
         schema = "user_id long, item_id long, score double, score_id long"
-        self._scores = MergedTable(spark, f"{folder}/scores", schema, keep_latest(RATING_KEY, ["score_id"]))
+        self._scores = MergedTable(spark, f"{folder}/scores", schema, keep_latest(RATING_KEY, ["score_id"]), "user_id")
         self._lists = PublishedLists(spark, folder)
 
     def update(self, score_log: DataFrame, batch_id: int) -> None:
@@ -54,18 +54,21 @@ class ListFeedback:
             f"{folder}/shown_items",
             "list_id long, user_id long, shown_ts long, item_id long, rank int",
             DataFrame.distinct,
+            "user_id",
         )
         self._ratings = MergedTable(
             spark,
             f"{folder}/rating_times",
             "user_id long, item_id long, ts long, rating double",
             keep_latest([*RATING_KEY, "ts"], ["rating"]),
+            "user_id",
         )
         self._matches = MergedTable(
             spark,
             f"{folder}/matches",
             "list_id long, item_id long, user_id long, rank int, rating double, delay_seconds long, batch long",
             keep_latest(["list_id", "item_id"], ["batch"]),
+            "list_id",
         )
 
     @staticmethod

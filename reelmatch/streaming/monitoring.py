@@ -7,49 +7,32 @@ from reelmatch.functions.scores import squared_error
 from reelmatch.functions.times import DAY_SECONDS, is_within, utc_day
 from reelmatch.operators.changes import is_valid_rate
 from reelmatch.operators.vectors import predict
-from reelmatch.scaling.joins import join_lookup
 from reelmatch.scaling.ordering import top_k
 from reelmatch.scaling.scratch import materialize
-from reelmatch.sources.merged import MergedTable, add_up
+from reelmatch.sources.merged import AppendedTable, MergedTable, add_up
 from reelmatch.sources.schemas import SCHEMAS
 
 # An event is on time if it was received at most this long before or after its own timestamp.
 ON_TIME_SECONDS = 2 * DAY_SECONDS
 
 
-class SeenEvents:
-    """The ids of the events counted so far."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self._ids = MergedTable(spark, f"{folder}/seen_events", "event_id long, received long")
-
-    def first_deliveries(self, events: DataFrame, batch_id: int) -> DataFrame:
-        """The distinct events that no earlier batch has held.
-
-        Copies share their time of first receipt, so only ids received within the batch's span are read.
-        """
-        received = F.unix_seconds("received_at")
-        fresh = materialize(events.dropDuplicates(["event_id"]))
-        if batch_id > 0:
-            span = fresh.agg(F.min(received), F.max(received)).first()
-            seen = self._ids.unmerged(before=batch_id).where(F.col("received").between(*span))
-            repeats = join_lookup(seen, fresh.select("event_id"), "event_id", "semi")
-            fresh = materialize(fresh.join(repeats, "event_id", "anti"))
-        self._ids.apply(batch_id, fresh.select("event_id", received.alias("received")))
-        return fresh
+def first_deliveries(feed: DataFrame) -> DataFrame:
+    """The stream of valid rating events, each once. Spark keeps the ids it has seen in the query's state store."""
+    return feed.where(is_valid_rate()).dropDuplicates(["event_id"])
 
 
 class DailyTopItems:
     """Rating events per UTC day of their own timestamp and item. Those not on time go to `untimely`."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._seen = SeenEvents(spark, folder)
-        self.untimely = MergedTable(spark, f"{folder}/untimely_events", SCHEMAS["rating_feed"])
+        self.untimely = AppendedTable(spark, f"{folder}/untimely_events", SCHEMAS["rating_feed"])
         schema = "day date, item_id long, n_events long, rating_sum double"
-        self._counts = MergedTable(spark, f"{folder}/daily_counts", schema, add_up(["day", "item_id"], "n_events"))
+        per_day = add_up(["day", "item_id"], "n_events")
+        self._counts = MergedTable(spark, f"{folder}/daily_counts", schema, per_day, "item_id")
 
-    def update(self, feed: DataFrame, batch_id: int) -> None:
-        events = self._seen.first_deliveries(feed.where(is_valid_rate() & F.col("ts").isNotNull()), batch_id)
+    def update(self, events: DataFrame, batch_id: int) -> None:
+        """Take a batch of `first_deliveries`."""
+        events = materialize(events).where(F.col("ts").isNotNull())
         on_time = is_within(F.col("ts"), F.col("received_at"), ON_TIME_SECONDS)
         self.untimely.apply(batch_id, events.where(~on_time))
         per_day = events.where(on_time).groupBy(utc_day(F.col("ts")).alias("day"), "item_id")
@@ -68,13 +51,12 @@ class DailyModelErrors:
     def __init__(self, spark: SparkSession, folder: str, users: DataFrame, items: DataFrame):
         self._users = users
         self._items = items
-        self._seen = SeenEvents(spark, folder)
         schema = "day date, n_events long, n_scored long, error_sum double"
-        self._totals = MergedTable(spark, f"{folder}/daily_errors", schema, add_up(["day"], "n_events"))
+        self._totals = MergedTable(spark, f"{folder}/daily_errors", schema, add_up(["day"], "n_events"), "day")
 
-    def update(self, feed: DataFrame, batch_id: int) -> None:
-        events = self._seen.first_deliveries(feed.where(is_valid_rate()), batch_id)
-        scored = predict(events, self._users, self._items, keep_cold=True)
+    def update(self, events: DataFrame, batch_id: int) -> None:
+        """Take a batch of `first_deliveries`."""
+        scored = predict(materialize(events), self._users, self._items, keep_cold=True)
         totals = scored.groupBy(utc_day(F.unix_seconds("received_at")).alias("day")).agg(
             F.count("*").alias("n_events"),
             F.count("prediction").alias("n_scored"),

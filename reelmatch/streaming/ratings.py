@@ -1,5 +1,7 @@
 """Current ratings from the live feed, and the counts and similarities that are kept in step with them."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ from reelmatch.operators.pairs import MOMENTS_SCHEMA, PAIR_KEY, add_moments, mom
 from reelmatch.operators.popularity import title_totals
 from reelmatch.operators.ratings import RATING_KEY
 from reelmatch.operators.similarity import MIN_RATERS, cosine_scores, strong_pair_changes
+from reelmatch.scaling.joins import join_lookup
 from reelmatch.scaling.scratch import materialize
 from reelmatch.sources.merged import MergedTable, add_up, keep_latest
 
@@ -17,7 +20,8 @@ class LiveRatings:
 
     def __init__(self, spark: SparkSession, folder: str):
         schema = "user_id long, item_id long, rating double, ts long, event_id long"
-        self.winners = MergedTable(spark, f"{folder}/winning_events", schema, keep_latest(RATING_KEY, EVENT_ORDER))
+        latest = keep_latest(RATING_KEY, EVENT_ORDER)
+        self.winners = MergedTable(spark, f"{folder}/winning_events", schema, latest, "user_id")
 
     def start_from(self, ratings: DataFrame) -> None:
         """Take existing current ratings as batch 0. An event of the same second replaces them."""
@@ -33,8 +37,14 @@ class LiveRatings:
         stored = self.winners.read(before=batch_id, only=winners.select(*scope).distinct())
         return rating_transitions(stored, winners)
 
-    def current(self, before: int | None = None) -> DataFrame:
-        return self.winners.read(before).where(F.col("rating").isNotNull())
+    def current(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
+        """The ratings of all users, or `only` of some."""
+        return self.winners.read(before, only).where(F.col("rating").isNotNull())
+
+    def of_items(self, items: DataFrame) -> DataFrame:
+        """The current ratings of some items, which are picked out before anything is shuffled."""
+        events = join_lookup(self.winners.unmerged(), items, "item_id", "semi")
+        return keep_latest(RATING_KEY, EVENT_ORDER)(events).where(F.col("rating").isNotNull())
 
 
 class LiveTitlePopularity:
@@ -44,7 +54,7 @@ class LiveTitlePopularity:
         self._movies = movies
         self._ratings = LiveRatings(spark, folder)
         schema = "title string, n_ratings long, rating_sum double"
-        self._totals = MergedTable(spark, f"{folder}/title_totals", schema, add_up(["title"], "n_ratings"))
+        self._totals = MergedTable(spark, f"{folder}/title_totals", schema, add_up(["title"], "n_ratings"), "title")
 
     def update(self, feed: DataFrame, batch_id: int) -> None:
         transitions = self._ratings.advance(feed, batch_id, RATING_KEY)
@@ -60,7 +70,7 @@ class LiveSimilarity:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.ratings = LiveRatings(spark, folder)
-        self.moments = MergedTable(spark, f"{folder}/pair_moments", MOMENTS_SCHEMA, add_moments)
+        self.moments = MergedTable(spark, f"{folder}/pair_moments", MOMENTS_SCHEMA, add_moments, "item_a")
 
     def start_from(self, ratings: DataFrame) -> None:
         """Take existing current ratings as batch 0."""
@@ -78,10 +88,13 @@ class LiveSimilarity:
     def strong_changes_since(self, batch_id: int) -> DataFrame:
         """`strong_pair_changes` from just before a batch until now.
 
-        A pair's raters are the sum of its stored parts, so it can only ever have been strong if one part holds
-        more than an even share of the minimum. All other pairs are passed over without being added up.
+        A pair's raters are those in the table's base plus those gained since, so it can be strong in a state only if
+        one of the two is over half the minimum there. All other pairs are passed over without being added up.
         """
-        large_parts = self.moments.unmerged().where(F.col("num_pairs") > MIN_RATERS // self.moments.n_parts())
-        candidates = materialize(large_parts.select(*PAIR_KEY).distinct())
+        halves = []
+        for base, changes in map(self.moments.base_and_changes, (batch_id, None)):
+            halves += [base, add_moments(changes)]
+        large = reduce(DataFrame.unionByName, halves).where(F.col("num_pairs") > MIN_RATERS // 2)
+        candidates = materialize(large.select(*PAIR_KEY).distinct())
         old, new = (cosine_scores(self.moments.read(before, only=candidates)) for before in (batch_id, None))
         return strong_pair_changes(old, new)

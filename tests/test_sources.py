@@ -1,12 +1,15 @@
+import re
+
+import pyarrow.parquet as pq
 import pytest
 
 from reelmatch.sources.csv_files import read_items, read_lines, read_ratings
 from reelmatch.sources.literals import literal_frame
-from reelmatch.sources.merged import MergedTable, add_up, keep_latest
+from reelmatch.sources.merged import AppendedTable, MergedTable, add_up, keep_latest
 from reelmatch.sources.schemas import SchemaError
 from reelmatch.sources.stored import StoredTable, read_stored, store
 from reelmatch.sources.tables import read_table
-from tests.support import rows_of, settings, stop_at_commit
+from tests.support import plan_of, rows_of, settings, stop_at_commit
 
 
 def test_ratings_csv_with_declared_and_inferred_types(spark, tmp_path):
@@ -63,7 +66,7 @@ def test_ensure_builds_only_when_the_note_changes(spark, tmp_path):
 
 def test_batches_apply_once_and_survive_compaction(spark, tmp_path):
     schema = "key int, n long"
-    table = MergedTable(spark, str(tmp_path), schema, add_up(["key"], "n"))
+    table = MergedTable(spark, str(tmp_path), schema, add_up(["key"], "n"), "key")
     with settings(spark, {"spark.reelmatch.maxCommits": 2}):
         for batch in range(6):
             changes = literal_frame(spark, [(0, 1), (batch + 1, 1)] + [(batch, -1)] * bool(batch), schema)
@@ -80,7 +83,36 @@ def test_compaction_removes_nothing_from_earlier_runs(spark, tmp_path):
     schema = "key int, version long"
     with settings(spark, {"spark.reelmatch.maxCommits": 1}):
         for batch in range(4):
-            table = MergedTable(spark, str(tmp_path), schema, keep_latest(["key"], ["version"]))
+            table = MergedTable(spark, str(tmp_path), schema, keep_latest(["key"], ["version"]), "key")
             table.apply(batch, literal_frame(spark, [(1, -batch)], schema))
     assert rows_of(table.read()) == [(1, 0)]
     assert len(list(tmp_path.glob("v*"))) == 4
+
+
+def rows_written(folder):
+    return {path: pq.read_metadata(path).num_rows for path in folder.rglob("*.parquet")}
+
+
+def test_an_appended_table_is_never_rewritten(spark, tmp_path):
+    table = AppendedTable(spark, str(tmp_path), "id long")
+    with settings(spark, {"spark.reelmatch.maxCommits": 1}):
+        for batch in (0, 1, 1, 2, 3):
+            table.apply(batch, spark.range(100))
+    assert table.read().count() == sum(rows_written(tmp_path).values()) == 400
+
+
+def test_small_batches_neither_rewrite_nor_scan_a_large_table(spark, tmp_path):
+    schema = "key long, n long"
+    table = MergedTable(spark, str(tmp_path), schema, add_up(["key"], "n"), "key")
+    with settings(spark, {"spark.reelmatch.maxCommits": 2, "spark.reelmatch.taskRows": 1000}):
+        table.apply(0, spark.range(10_000).selectExpr("id AS key", "1L AS n"))
+        base = rows_written(tmp_path)
+        for batch in range(1, 9):
+            table.apply(batch, literal_frame(spark, [(0, 1), (batch, -1)], schema))
+    written = rows_written(tmp_path)
+    assert base.items() <= written.items() and sum(written.values()) < 10_050 and table.n_parts() <= 4
+
+    looked_up = table.read(only=literal_frame(spark, [(0,)], "key int"))
+    assert re.search(r"PartitionFilters: \[.*\(bucket#\d+L = \d+\)", plan_of(looked_up))
+    assert "SortMergeJoin" not in plan_of(looked_up) and len({path.parent for path in base}) == 16
+    assert rows_of(looked_up) == [(0, 9)] and table.read().count() == 10_000 - 8

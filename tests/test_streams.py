@@ -112,7 +112,7 @@ class BruteForceModel:
         self.users, self.items = (brute_force.saved_vectors(data_dir, side) for side in ("users", "items"))
         self.candidates = {}
 
-    def update(self, changes, relist_all):
+    def update(self, changes):
         users = {user for user, _ in changes}
         before = self.ratings
         self.ratings = {key: rating for key, rating in (before | changes).items() if rating}
@@ -120,11 +120,10 @@ class BruteForceModel:
         rows = [(*key, rating) for key, rating in self.ratings.items()]
         self.users = self._renewed(self.users, brute_force.solve_users(rows, self.items), users)
         self.items = self._renewed(self.items, brute_force.solve_items(rows, self.users), items)
-        candidates = {
+        self.candidates = {
             user: {item: float(own @ other) for item, other in self.items.items() if (user, item) not in self.ratings}
             for user, own in self.users.items()
         }
-        self.candidates = candidates if relist_all else self._renewed(self.candidates, candidates, users)
 
     def check(self, lists):
         """Every place must hold a distinct candidate with that place's score. Rounding orders exact ties."""
@@ -155,11 +154,11 @@ def test_the_live_model_learns_from_each_batch_across_a_restart(spark, tmp_path)
     second = {(6000, 3): None, (20, 7000): 1.0, (30, 2): 5.0}
 
     deliver(tmp_path, "rating_feed", 0, events_of(first, 0))
-    expected.update(first, relist_all=True)
+    expected.update(first)
     expected.check(streams.stream_model_refresh(spark, data, output))
 
     deliver(tmp_path, "rating_feed", 1, events_of(second, 1))
-    expected.update(second, relist_all=False)
+    expected.update(second)
     with stop_at_commit("item_vectors"):
         streams.stream_model_refresh(spark, data, output)
     expected.check(streams.stream_model_refresh(spark, data, output))
@@ -167,3 +166,21 @@ def test_the_live_model_learns_from_each_batch_across_a_restart(spark, tmp_path)
     assert_same_vectors(vectors_of(model.users.read()), expected.users)
     assert_same_vectors(vectors_of(model.items.read()), expected.items)
     assert 6000 not in expected.users and 7000 in expected.items
+
+
+def test_everyones_list_follows_an_item_that_comes_and_goes(spark, tmp_path):
+    def vector(size):
+        return [size] + [0.0] * 9
+
+    users = [(1, vector(1.0)), (2, vector(-1.0))]
+    items = [(item, vector(item / 20)) for item in range(1, 26)]
+    data = write_tables(tmp_path, ratings=[], user_vectors=users, movie_vectors=items)
+    expected, best_of_user_1 = BruteForceModel(data), []
+    # Item 13 is on neither list, and through it user 3 gets the vector that then gives item 99 one.
+    for number, changes in enumerate([{(3, 13): 1.0}, {(3, 99): 5.0}, {(3, 99): None}]):
+        deliver(tmp_path, "rating_feed", number, events_of(changes, number))
+        expected.update(changes)
+        lists = streams.stream_model_refresh(spark, data, str(tmp_path / "out"))
+        expected.check(lists)
+        best_of_user_1.append(rows_of(lists)[0][2])
+    assert best_of_user_1 == [25, 99, 25]
