@@ -78,11 +78,18 @@ def stack_sides(users: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def fit_vectors(
-    ratings: DataFrame, solver: Solver, sweeps: int = DEFAULT_SWEEPS, seed: int = 0, cluster_share: float = 1.0
+    ratings: DataFrame,
+    solver: Solver,
+    sweeps: int = DEFAULT_SWEEPS,
+    seed: int = 0,
+    cluster_share: float = 1.0,
+    progress: StoredTable | None = None,
+    trained_on: str | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Fit all of the solver's settings in the same passes over `ratings`, which must be unique per user and item.
 
-    Returns the user and the item vectors. Users are solved last.
+    Returns the user and the item vectors. Users are solved last. With `progress`, each sweep's item vectors are
+    committed there, and a later call with the same `trained_on`, a name for the ratings, carries on from them.
     """
     factor_numbers = F.lit([number for setting in solver.settings for number in range(setting.rank)])
 
@@ -95,9 +102,16 @@ def fit_vectors(
 
     counts = materialize(item_counts(ratings))
     items = counts.withColumn("features", F.transform(factor_numbers, start_value))
+    run = {"settings": list(map(list, solver.settings)), "sweeps": sweeps, "seed": seed, "trained_on": trained_on}
+    finished = 0
+    if progress and (progress.note() or {}).get("run") == run:
+        items, finished = progress.read(), progress.note()["finished"]
     with solver.sweeps(ratings, counts, cluster_share) as sweep:
-        for _ in range(sweeps):
+        for number in range(finished + 1, sweeps + 1):
             items = sweep.next_items(items)
+            if progress:
+                items = progress.replace(items, {"run": run, "finished": number})
+                progress.discard_superseded()
         items = in_single_precision(items)
         return in_single_precision(sweep.users(items)), items
 
@@ -146,7 +160,7 @@ def warm_start(
     with Solver([setting]).sweeps(ratings, items) as sweep:
         for number in range(progress.note()["finished"] + 1, sweeps):
             items = progress.replace(sweep.next_items(items), {"run": run, "finished": number})
-            progress.discard_before(progress.next_version() - 1)
+            progress.discard_superseded()
         return FactorModel(materialize(sweep.users(items)), materialize(sweep.next_items(items)), setting, sweeps)
 
 

@@ -259,6 +259,18 @@ def test_a_stopped_search_repeats_no_finished_fit(spark, tmp_path):
     assert tuning.best_setting(errors) == Setting(4, 0.02)
 
 
+def test_a_search_stopped_in_mid_fit_repeats_no_saved_sweep(spark, tmp_path):
+    def search(folder):
+        grid = [Setting(1, 0.1), Setting(4, 0.02)]
+        return tuning.cross_validate(ratings_frame(spark, PLANTED), f"{tmp_path}/{folder}", grid, n_folds=2, sweeps=4)
+
+    with stop_at_commit("sweeps_1", after=2):
+        search("stopped")
+    assert len(commit_files(tmp_path / "stopped/sweeps_1")) == 2
+    assert_same_rows(search("stopped"), search("undisturbed"), tolerance=1e-5)
+    assert len(commit_files(tmp_path / "stopped/sweeps_1")) == 4
+
+
 def test_the_tuned_report_refits_the_winner_of_the_grid_search(spark, sample_data, tmp_path):
     train, test = brute_force.split(brute_force.current_ratings(sample_data))
     folds = [{row for row in train if brute_force.bucket(*row[:2]) % 5 == fold} for fold in range(5)]
