@@ -1,30 +1,21 @@
-"""The sparse product of the rating matrix with itself, in the 'stripes' form of Lin and Dyer (2010).
-
-A stripe is a row for one `item_a` and one `band` of ids, whose `cells` hold the item's higher partners `item_b`
-in that band with their sums. The cells travel as raw bytes, which Spark copies in one piece.
-"""
+"""One task's share of the sparse product of the rating matrix with itself. Spark adds the shares up."""
 
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-
-from reelmatch.kernels.arrays import pack_rows, unpack_rows
 
 # Cells are summed this many at a time, so that they stay in the processor's cache.
 SLAB_CELLS = 1 << 16
-# The ids in a band differ in at most this many low bits, which bounds a stripe however large the catalog is.
-BAND_BITS = 18
 
 SUMS = ["sum_aa", "sum_bb", "sum_ab", "num_pairs"]
-CELL = np.dtype({"names": ["item_b", *SUMS], "formats": ["<i8", "<f8", "<f8", "<f8", "<i8"]})
 
 
-def tiles_to_stripes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From whole tiles of (user_id, tile, side, partner_side, chosen, item_id, rating) to partial stripes.
+def partial_moments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From whole tiles of (user_id, tile, side, partner_side, chosen, item_id, rating) to sums per item pair.
 
-    A rating pairs with those of its tile's `partner_side`, if at least one of the two is `chosen`.
+    A rating pairs with those of higher items on its tile's `partner_side`, if at least one of the two is `chosen`,
+    and up to the item in its `last_partner` if there is such a column.
     The product is built up one item after another, over all of the task's users together.
     """
     batches = list(batches)
@@ -32,7 +23,7 @@ def tiles_to_stripes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBat
         return
     rows = pa.concat_batches(batches)
     item_ids, items = _sorted_codes(rows["item_id"])
-    order, leads, first_partner, n_partners = _partner_ranges(rows, items, len(item_ids))
+    order, leads, first_partner, n_partners = _partner_ranges(rows, items, item_ids)
     items, ratings = items[order], rows["rating"].to_numpy()[order]
 
     for slab in _slabs(n_partners):
@@ -41,33 +32,7 @@ def tiles_to_stripes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBat
         cells = np.repeat((own_items - own_items[0]) * len(item_ids), counts) + items[partners]
         cells, sums = _sum_products(cells, np.repeat(ratings[leads[slab]], counts), ratings[partners])
         a, b = np.divmod(cells, len(item_ids))
-        yield _stripes(item_ids[own_items[0] + a], item_ids[b], sums)
-
-
-def add_stripes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From partial stripes, sorted by item and band, to one row per pair. A slab's last stripe waits for the next."""
-    waiting = []
-    for batch in batches:
-        lengths = pc.binary_length(batch["cells"]).to_numpy() // CELL.itemsize
-        for slab in _slabs(lengths):
-            owners = np.repeat(batch["item_a"][slab].to_numpy(), lengths[slab])
-            records = unpack_rows(batch["cells"][slab], CELL)
-            cells = pa.table({"item_a": owners, **{name: records[name].copy() for name in CELL.names}})
-            grouped = pa.concat_tables([*waiting, cells]).group_by(["item_a", "item_b"], use_threads=False)
-            totals = grouped.aggregate([(name, "sum") for name in SUMS]).rename_columns(cells.column_names)
-            in_last_band = pc.equal(pc.shift_right(totals["item_b"], BAND_BITS), batch["band"][slab][-1])
-            is_last = pc.and_(pc.equal(totals["item_a"], owners[-1]), in_last_band)
-            waiting = [totals.filter(is_last)]
-            yield from totals.filter(pc.invert(is_last)).to_batches()
-    for totals in waiting:
-        yield from totals.to_batches()
-
-
-def _stripes(item_a: np.ndarray, item_b: np.ndarray, sums: list[np.ndarray]) -> pa.RecordBatch:
-    band = item_b >> BAND_BITS
-    starts = np.flatnonzero(np.append(True, (item_a[1:] != item_a[:-1]) | (band[1:] != band[:-1])))
-    cells = pack_rows(np.rec.fromarrays([item_b, *sums], CELL), starts)
-    return pa.record_batch([item_a[starts], band[starts], cells], names=["item_a", "band", "cells"])
+        yield pa.record_batch([item_ids[own_items[0] + a], item_ids[b], *sums], names=["item_a", "item_b", *SUMS])
 
 
 def _slabs(lengths: np.ndarray) -> Iterator[slice]:
@@ -96,11 +61,12 @@ def _sorted_codes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return ordered, ranks[places]
 
 
-def _partner_ranges(rows: pa.RecordBatch, items: np.ndarray, n_items: int) -> tuple[np.ndarray, ...]:
+def _partner_ranges(rows: pa.RecordBatch, items: np.ndarray, item_ids: np.ndarray) -> tuple[np.ndarray, ...]:
     """Order the rows so that partners are consecutive: by tile, side, whether chosen, and item.
 
     Returns that order and, sorted by item, the rows that have a range of higher partners, its start and length.
     """
+    n_items = len(item_ids)
     (_, users), (tile_numbers, tiles) = _codes(rows["user_id"]), _codes(rows["tile"])
     _, tiles = _codes(pa.array(users * len(tile_numbers) + tiles))
     sides, partner_sides, chosen = (np.asarray(rows[name]) for name in ("side", "partner_side", "chosen"))
@@ -114,7 +80,10 @@ def _partner_ranges(rows: pa.RecordBatch, items: np.ndarray, n_items: int) -> tu
     leads = np.concatenate([np.arange(len(keys)), only_chosen])
     sections = np.concatenate([across + 1, across[only_chosen]])
     first = np.searchsorted(keys, sections * n_items + items[leads], side="right")
-    lengths = np.searchsorted(keys, (sections + 1) * n_items) - first
-    kept = np.flatnonzero(lengths)
+    reach = n_items
+    if "last_partner" in rows.column_names:
+        reach = np.searchsorted(item_ids, rows["last_partner"].to_numpy(), side="right")[order[leads]]
+    lengths = np.searchsorted(keys, sections * n_items + reach) - first
+    kept = np.flatnonzero(lengths > 0)
     kept = kept[np.argsort(items[leads[kept]])]
     return order, leads[kept], first[kept], lengths[kept]

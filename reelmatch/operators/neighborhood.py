@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from reelmatch.operators.catalog import attach_titles
 from reelmatch.operators.pairs import PAIR_KEY, Tiling
-from reelmatch.operators.ratings import RATING_KEY, relevant_ratings
+from reelmatch.operators.ratings import RATING_KEY, item_counts, relevant_ratings
 from reelmatch.operators.similarity import best_cosines, neighbors
-from reelmatch.scaling.joins import choose_join, join_lookup
+from reelmatch.scaling.joins import choose_join, join_lookup, likely_matches, salted_join
+from reelmatch.scaling.limits import fits_broadcast, task_count
 from reelmatch.scaling.ordering import running_count, top_k, with_running
 from reelmatch.scaling.scratch import materialize
 
@@ -16,8 +17,21 @@ PAGE_SIZE = 16
 
 
 def join_neighbors(rows: DataFrame, similarity: DataFrame, direction: str = "upper") -> DataFrame:
-    """One row per input row and neighbour of its item. Rows whose item has no neighbour are dropped."""
-    return join_lookup(rows, materialize(neighbors(similarity, direction)), "item_id")
+    """One row per input row and neighbour of its item. Rows whose item has no neighbour are dropped.
+
+    The result can be hundreds of times the size of the input, so the work is divided by the rows that come out.
+    """
+    rows, edges = materialize(rows), materialize(neighbors(similarity, direction))
+    fan_out = item_counts(rows).join(_degrees(edges), "item_id")
+    fan_out = fan_out.select("item_id", (F.col("n_ratings") * F.col("degree")).alias("n_rows"))
+    n_tasks = task_count(rows.sparkSession, fan_out.agg(F.sum("n_rows")).first()[0] or 0)
+    if fits_broadcast(edges):
+        return rows.repartition(n_tasks).join(F.broadcast(edges), "item_id")
+    return salted_join(rows, edges, "item_id", key_rows=fan_out, n_tasks=n_tasks)
+
+
+def _degrees(edges: DataFrame) -> DataFrame:
+    return edges.groupBy("item_id").agg(F.count("*").alias("degree"))
 
 
 def with_best_cosine(rows: DataFrame, similarity: DataFrame, direction: str = "upper") -> DataFrame:
@@ -64,46 +78,57 @@ def similar_to_liked(ratings: DataFrame, similarity: DataFrame, k: int = 10) ->
     Following every edge of every liked item would multiply the ratings by the degree of the popular movies.
     Two exact bounds avoid that. A user with n rated items in the graph finds k unrated ones among the first
     k + n - 1 neighbours of any item they liked, so no list is read deeper. And the edge at that depth, in the
-    best of their lists, is a cutoff that none of their k winners is weaker than.
+    best of their lists, is a cutoff that none of their k winners is weaker than, so a page beyond it stays shut.
     """
     # One number per edge stands for its whole sort order, which keeps the candidates' rows narrow.
     edges = materialize(neighbors(similarity.select(*PAIR_KEY, "cosine_score")))
     edges = with_running(edges, [], [F.desc("cosine_score"), "neighbor_id", "item_id"], edge_no=running_count())
     edges = materialize(with_running(edges, ["item_id"], ["edge_no"], place=running_count()))
-    join_edges = choose_join(edges)
-    rated = join_edges(ratings, edges.groupBy("item_id").agg(F.count("*").alias("degree")), "item_id")
+    rated = join_lookup(ratings, materialize(_degrees(edges)), "item_id")
     depths = materialize(rated.groupBy("user_id").agg((F.count("*") + k - 1).alias("depth")))
-    join_users = choose_join(depths)
-    liked = join_users(relevant_ratings(rated).select(*RATING_KEY, "degree"), depths, "user_id")
+    join_users = choose_join(depths, key_rows=depths.withColumnRenamed("depth", "n_rows"))
+    liked = materialize(join_users(relevant_ratings(rated).select(*RATING_KEY, "degree"), depths, "user_id"))
+    join_edges = choose_join(edges, key_rows=liked.groupBy("item_id").agg(F.count("*").alias("n_rows")))
 
     at_depth = join_edges(liked.withColumn("place", F.col("depth")), edges, ["item_id", "place"])
     cutoffs = materialize(at_depth.groupBy("user_id").agg(F.min("edge_no").alias("cutoff")))
 
-    pages = F.explode(F.sequence(F.lit(0), _page_of(F.least("depth", "degree"))))
-    wanted = join_users(liked, cutoffs, "user_id", "left").withColumn("page", pages)
-    reached = join_edges(wanted, edges.withColumn("page", _page_of(F.col("place"))), ["item_id", "page"])
-    reached = reached.where(F.col("cutoff").isNull() | (F.col("edge_no") <= F.col("cutoff")))
+    def in_reach(edge_no: Column) -> Column:
+        return F.col("cutoff").isNull() | (edge_no <= F.col("cutoff"))
+
+    pages = edges.groupBy("item_id", _page_of(F.col("place")).alias("page"))
+    entries = F.collect_list(F.struct("neighbor_id", "edge_no")).alias("entries")
+    pages = pages.agg(F.min("edge_no").alias("best_edge"), entries)
+    page_numbers = F.explode(F.sequence(F.lit(0), _page_of(F.least("depth", "degree"))))
+    wanted = join_users(liked, cutoffs, "user_id", "left").withColumn("page", page_numbers)
+    opened = join_edges(wanted, pages, ["item_id", "page"]).where(in_reach(F.col("best_edge")))
+    reached = opened.select("user_id", F.inline("entries")).where(in_reach(F.col("edge_no")))
 
     # A rated item enters with edge 0, which beats every real edge to it and so rules it out.
     offers = reached.select("user_id", "neighbor_id", "edge_no").union(rated.select(*RATING_KEY, F.lit(0)))
     best = offers.groupBy("user_id", "neighbor_id").agg(F.min("edge_no").alias("edge_no")).where(F.col("edge_no") > 0)
     winners = top_k(best.drop("neighbor_id"), ["user_id"], ["edge_no"], k)
     ends = F.col("neighbor_id").alias("item_id"), F.col("item_id").alias("liked_item_id")
-    return join_edges(winners, edges, "edge_no").select("user_id", "rank", *ends, "cosine_score")
+    return join_lookup(winners, edges, "edge_no").select("user_id", "rank", *ends, "cosine_score")
 
 
 def predict_from_neighbors(train: DataFrame, test: DataFrame, similarity: DataFrame) -> DataFrame:
     """Predict each test rating as the cosine-weighted mean of the user's train ratings of neighbouring items.
 
     Test ratings are paired with the user's own history, which is usually far shorter than an item's list of
-    neighbours, and the pairs are then looked up in the similarity table.
+    neighbours, and the pairs are then looked up in the similarity table. If that takes a shuffle, a Bloom filter
+    first drops most pairs that are no edge, and the edges' common raters tell which of the others are hot.
     """
-    edges = neighbors(materialize(similarity.select(*PAIR_KEY, "cosine_score")))
+    edges = neighbors(materialize(similarity.select(*PAIR_KEY, "cosine_score", "num_pairs")))
     linked = materialize(edges.select("item_id").distinct())
     join = choose_join(linked)
     train, test = (join(side.select(*RATING_KEY, "rating"), linked, "item_id", "semi") for side in (train, test))
     pairs = Tiling(train.unionByName(test)).join(test, train, F.col("item_a") != F.col("item_b"))
-    weighted = join_lookup(pairs, edges.toDF(*PAIR_KEY, "cosine_score"), PAIR_KEY)
+    edges = edges.toDF(*PAIR_KEY, "cosine_score", "n_rows")
+    if fits_broadcast(edges):
+        weighted = pairs.join(F.broadcast(edges), PAIR_KEY)
+    else:
+        weighted = salted_join(likely_matches(pairs, edges, PAIR_KEY), edges, PAIR_KEY, key_rows=edges)
     return weighted.groupBy("user_id", F.col("item_a").alias("item_id"), F.col("rating_a").alias("rating")).agg(
         F.count("*").alias("n_neighbors"),
         F.try_divide(F.sum(F.col("cosine_score") * F.col("rating_b")), F.sum("cosine_score")).alias("prediction"),

@@ -8,7 +8,7 @@ more than two blocks of a history, and every pair is still counted.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmatch.kernels.moments import SUMS, add_stripes, tiles_to_stripes
+from reelmatch.kernels.moments import SUMS, partial_moments
 from reelmatch.operators.ratings import RATING_KEY
 from reelmatch.scaling.joins import choose_join
 from reelmatch.scaling.limits import HISTORY_BLOCK, task_count
@@ -16,7 +16,6 @@ from reelmatch.scaling.scratch import materialize
 
 PAIR_KEY = ["item_a", "item_b"]
 MOMENTS_SCHEMA = "item_a long, item_b long, sum_aa double, sum_bb double, sum_ab double, num_pairs long"
-STRIPES_SCHEMA = "item_a long, band long, cells binary"
 
 # Multiplying two ratings is this much cheaper than handling a shuffled row.
 PRODUCTS_PER_ROW = 32
@@ -45,14 +44,16 @@ class Tiling:
             self._long_histories = materialize(histories.where(F.col("n_blocks") > 1).drop("count"))
             self._join = choose_join(self._long_histories)
 
-    def moments(self, ratings: DataFrame, involving: Column | None = None) -> DataFrame:
-        """The moments of all pairs, or only of those `involving` a rating that meets a condition.
+    def moments(self, ratings: DataFrame, involving: Column | None = None, up_to: Column | None = None) -> DataFrame:
+        """The moments of all pairs, of those `involving` a rating that meets a condition, or of those whose higher
+        item is `up_to` an id that the lower item's rating gives.
 
-        Each task multiplies its part of the rating matrix with itself and emits its sums as sparse rows of the
-        item by item matrix, which are then added up. A user's single pairs never become rows.
+        Each task multiplies its part of the rating matrix with itself, so a user's single pairs never become rows.
+        Its sums are shuffled by both items, which spreads a popular one over all tasks, and Spark pushes any later
+        filter on the two ids below that shuffle.
         """
         block, other = F.col("block"), F.col("other_block")
-        tiles = self._with_blocks(ratings).select(
+        columns = (
             "user_id",
             (F.least(block, other) * F.col("n_blocks") + F.greatest(block, other)).alias("tile"),
             (block > other).alias("side"),
@@ -61,9 +62,11 @@ class Tiling:
             "item_id",
             F.col("rating").cast("double"),
         )
-        stripes = tiles.repartition(self._n_tasks, "user_id", "tile").mapInArrow(tiles_to_stripes, STRIPES_SCHEMA)
-        gathered = stripes.repartition("item_a", "band").sortWithinPartitions("item_a", "band")
-        return gathered.mapInArrow(add_stripes, MOMENTS_SCHEMA)
+        if up_to is not None:
+            columns += (up_to.alias("last_partner"),)
+        tiles = self._with_blocks(ratings).select(*columns).repartition(self._n_tasks, "user_id", "tile")
+        # A task hardly ever has a pair twice, so summing before the shuffle would gain nothing.
+        return _sum_per_pair(tiles.mapInArrow(partial_moments, MOMENTS_SCHEMA).repartition(*PAIR_KEY))
 
     def join(self, left: DataFrame, right: DataFrame, condition: Column) -> DataFrame:
         """Rows of (user_id, item_a, item_b, rating_a, rating_b) that meet `condition`, a from left, b from right."""

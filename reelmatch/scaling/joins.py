@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Callable
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,10 @@ from reelmatch.sources.literals import literal_frame
 KEY_BUCKETS = 1 << 16
 # A bucket of keys is hot if it is too much for one task and this many times the size of the average bucket.
 HOT_FACTOR = 4
+# A Bloom filter has a 64-bit word for every four keys, but never more than 32 MiB of rows to broadcast.
+BLOOM_KEYS_PER_WORD = 4
+MAX_BLOOM_WORDS = 1 << 21
+BLOOM_PROBES = 3
 
 Join = Callable[..., DataFrame]
 
@@ -25,30 +30,51 @@ def join_lookup(facts: DataFrame, lookup: DataFrame, on: str | list[str], how: s
     return choose_join(lookup)(facts, lookup, on, how)
 
 
-def choose_join(lookup: DataFrame) -> Join:
-    """The join to use for lookup tables of this size. Loops call it once instead of measuring every time."""
-    return _broadcast_join if fits_broadcast(lookup) else salted_join
+def choose_join(lookup: DataFrame, key_rows: DataFrame | None = None) -> Join:
+    """The join to use for lookup tables of this size. Loops call it once instead of measuring every time.
+
+    See `salted_join` for `key_rows`.
+    """
+    return _broadcast_join if fits_broadcast(lookup) else partial(salted_join, key_rows=key_rows)
 
 
 def _broadcast_join(facts: DataFrame, lookup: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
     return facts.join(F.broadcast(lookup), on, how)
 
 
-def salted_join(facts: DataFrame, lookup: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+def salted_join(
+    facts: DataFrame,
+    lookup: DataFrame,
+    on: str | list[str],
+    how: str = "inner",
+    key_rows: DataFrame | None = None,
+    n_tasks: int | None = None,
+) -> DataFrame:
     """Shuffle join that deals the rows of hot keys out to many tasks, each with a copy of their lookup rows.
 
     Keys are counted in a fixed number of hash buckets, so finding the hot ones shuffles next to nothing
-    and the table of salts has at most `KEY_BUCKETS` rows.
+    and the table of salts has at most `KEY_BUCKETS` rows. A caller that knows the counts passes them as `key_rows`,
+    with some of the key columns and `n_rows`; `facts` is then read only once and never stored. `n_tasks` keeps Spark
+    from merging small partitions, for a join whose output is far larger than its input.
     """
-    spark, facts = facts.sparkSession, rereadable(facts)
-    keys = [on] if isinstance(on, str) else on
-    bucket = F.pmod(F.xxhash64(*keys), F.lit(KEY_BUCKETS))
-    sizes = facts.groupBy(bucket).count().collect()
+
+    def merge_join(left: DataFrame, right: DataFrame, columns: list[str]) -> DataFrame:
+        if n_tasks:
+            left, right = (side.repartition(n_tasks, *columns) for side in (left, right))
+        return left.join(right.hint("merge"), columns, how)
+
+    spark, keys = facts.sparkSession, [on] if isinstance(on, str) else on
+    if key_rows is None:
+        facts = rereadable(facts)
+        key_rows = facts.select(*keys, F.lit(1).alias("n_rows"))
+    counted = [F.col(key).cast(facts.schema[key].dataType) for key in keys if key in key_rows.columns]
+    bucket = F.pmod(F.xxhash64(*counted), F.lit(KEY_BUCKETS))
+    sizes = key_rows.groupBy(bucket).agg(F.sum("n_rows")).collect()
     task_rows = TASK_ROWS.of(spark)
     hot_from = max(task_rows, HOT_FACTOR * sum(size for _, size in sizes) / KEY_BUCKETS)
     hot = [(number, math.ceil(size / task_rows)) for number, size in sizes if size > hot_from]
     if not hot:
-        return facts.join(lookup.hint("merge"), keys, how)
+        return merge_join(facts, lookup, keys)
 
     salts = F.broadcast(literal_frame(spark, hot, "_bucket long, _salts long"))
     n_salts = F.coalesce("_salts", F.lit(1))
@@ -60,4 +86,17 @@ def salted_join(facts: DataFrame, lookup: DataFrame, on: str | list[str], how: s
     alike = lookup.withColumns({key: F.col(key).try_cast(facts.schema[key].dataType) for key in keys})
     copied = alike.withColumn("_bucket", bucket).join(salts, "_bucket", "left")
     copied = copied.select(*lookup.columns, F.explode(F.sequence(F.lit(0), n_salts - 1)).alias("_salt"))
-    return dealt.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    return merge_join(dealt, copied, [*keys, "_salt"]).drop("_salt")
+
+
+def likely_matches(facts: DataFrame, lookup: DataFrame, keys: list[str]) -> DataFrame:
+    """The rows of `facts` with a key in `lookup`, and a few others, by a Bloom filter and without a shuffle."""
+    n_words = min(lookup.count() // BLOOM_KEYS_PER_WORD + 1, MAX_BLOOM_WORDS)
+    digest = F.xxhash64(*[F.col(key).try_cast(facts.schema[key].dataType) for key in keys])
+    word = (F.shiftrightunsigned(digest, 32) % n_words).alias("_word")
+    distances = [F.shiftrightunsigned(digest, 6 * probe).bitwiseAND(63).cast("int") for probe in range(BLOOM_PROBES)]
+    bits = [F.call_function("shiftleft", F.lit(1).cast("long"), distance) for distance in distances]
+    mask = reduce(lambda left, right: left.bitwiseOR(right), bits)
+    words = lookup.groupBy(word).agg(F.bit_or(mask).alias("_bits"))
+    probed = facts.withColumn("_word", word).join(F.broadcast(words), "_word")
+    return probed.where(F.col("_bits").bitwiseAND(mask) == mask).select(*facts.columns)

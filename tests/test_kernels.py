@@ -47,7 +47,6 @@ def test_equal_vectors_tie_exactly_wherever_they_lie():
 @pytest.mark.parametrize("chosen_share", [0, 0.3, 1])
 def test_tile_moments_count_each_wanted_pair_once(seed, chosen_share, monkeypatch):
     monkeypatch.setattr(moments, "SLAB_CELLS", 50)
-    monkeypatch.setattr(moments, "BAND_BITS", 3)
     draw = np.random.default_rng(seed)
     rows, expected = [], defaultdict(int)
     for user in range(25):
@@ -64,11 +63,10 @@ def test_tile_moments_count_each_wanted_pair_once(seed, chosen_share, monkeypatc
     columns = zip(*[rows[place] for place in draw.permutation(len(rows))])
     names = ["user_id", "tile", "side", "partner_side", "chosen", "item_id", "rating"]
     tiles = pa.table(list(map(list, columns)), names=names)
-    partial = moments.tiles_to_stripes(tiles.to_batches(64))
-    stripes = [batch[row : row + 1] for batch in partial for row in range(len(batch))]
-    stripes.sort(key=lambda stripe: rows_in([stripe]))
-    found = rows_in(moments.add_stripes(pa.concat_batches(stripes[n : n + 40]) for n in range(0, len(stripes), 40)))
-    assert_same_rows(found, [(*pair, *sums) for pair, sums in expected.items()])
+    found = defaultdict(int)
+    for a, b, *sums in rows_in(moments.partial_moments(tiles.to_batches(64))):
+        found[a, b] += np.array(sums)
+    assert_same_rows(*([(*pair, *sums) for pair, sums in totals.items()] for totals in (found, expected)))
 
 
 @pytest.mark.parametrize("seed", SEEDS)

@@ -1,16 +1,21 @@
 import random
+import re
+from contextlib import contextmanager
+from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from reelmatch.operators import graph, hybrid, pairs, similarity
 from reelmatch.operators.metrics import prediction_errors
-from reelmatch.operators.neighborhood import join_neighbors, similar_to_liked
+from reelmatch.operators.neighborhood import join_neighbors, predict_from_neighbors, similar_to_liked
 from reelmatch.plans.similarity import similarity_pagerank
 from reelmatch.scaling.scratch import materialize
 from reelmatch.sources.literals import literal_frame
 from tests import brute_force
-from tests.support import assert_same_rows, largest_task_share, plan_of, ratings_frame, rows_of, settings
+from tests.support import LARGE_SCALE, assert_same_rows, largest_task_share, plan_of, ratings_frame, rows_of, settings
 
 TINY = {
     1: {10: 5, 20: 4, 30: 1},
@@ -81,6 +86,61 @@ def test_moments_equal_the_summed_products_of_all_pairs_without_joining_them(spa
         assert rows_of(pairs.pair_moments(tiny)) == expected
 
 
+def test_the_pairs_of_one_popular_item_are_summed_by_many_tasks(spark):
+    ratings = ratings_frame(spark, [(user, item, 4.0) for user in range(1, 400) for item in (0, user)])
+    assert largest_task_share(pairs.pair_moments(ratings)) < 0.2
+
+
+def test_the_edge_sample_is_drawn_before_the_pair_shuffle(tiny):
+    plan = plan_of(similarity.sample_edges(similarity.strong_pairs(tiny, min_pairs=1)))
+    assert re.search(r"Exchange hashpartitioning\(item_a.*\n.* Filter .*pmod.*\n.* MapInArrow", plan)
+
+
+@pytest.fixture
+def dense(spark):
+    """Ratings and a graph in which every item has many neighbours."""
+    draw = random.Random(5)
+    rows = [(user, item, draw.choice([2.0, 4.0])) for user in range(30) for item in draw.sample(range(40), 20)]
+    ratings = materialize(ratings_frame(spark, rows))
+    return ratings, materialize(similarity.sample_edges(similarity.item_similarity(ratings), fraction=0.5))
+
+
+@contextmanager
+def intermediate_tables():
+    """Yields a list that gets the column names of every table that the block writes."""
+    tables, write = [], DataFrameWriter.parquet
+
+    def write_and_note(writer, path):
+        write(writer, path)
+        tables.append(set(pq.ParquetDataset(path.removeprefix("file:")).schema.names))
+
+    with patch.object(DataFrameWriter, "parquet", write_and_note):
+        yield tables
+
+
+def test_without_broadcasts_predictions_store_no_table_of_pairs(spark, dense):
+    ratings, edges = dense
+    train, test = ratings.where("item_id % 3 > 0"), ratings.where("item_id % 3 = 0")
+    expected = rows_of(predict_from_neighbors(train, test, edges))
+    with settings(spark, LARGE_SCALE), intermediate_tables() as tables:
+        assert_same_rows(predict_from_neighbors(train, test, edges), expected)
+    assert not [columns for columns in tables if {"user_id", "item_a"} <= columns]
+
+
+def test_without_broadcasts_liked_rows_are_stored_once(spark, dense):
+    expected = rows_of(similar_to_liked(*dense))
+    with settings(spark, LARGE_SCALE), intermediate_tables() as tables:
+        assert_same_rows(similar_to_liked(*dense), expected)
+    assert len([columns for columns in tables if {"user_id", "item_id"} <= columns]) == 1
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
+def test_the_neighbor_join_is_divided_by_its_output(spark, dense, broadcast_bytes):
+    with settings(spark, {"spark.reelmatch.broadcastBytes": broadcast_bytes, "spark.reelmatch.taskRows": 1000}):
+        sizes = [size for _, size in join_neighbors(*dense, "both").groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) > 10_000 and max(sizes) < 2500
+
+
 def test_two_way_blend_in_either_direction(predictions, tiny_edges):
     upper = hybrid.two_way(predictions, tiny_edges)
     both = hybrid.two_way(predictions, tiny_edges, direction="both")
