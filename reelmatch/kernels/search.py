@@ -66,7 +66,8 @@ def _contenders(vectors: np.ndarray, groups: np.ndarray, peaks: np.ndarray, k: i
     The k-th highest peak is a bar that all winners reach, so only the groups that reach it are scored again.
     """
     bar = np.sort(peaks)[:, [-k]] if len(groups) >= k else np.full((len(peaks), 1), -np.inf)
-    level = peaks == bar
+    # Equal vectors can score a last digit apart, depending on where in a multiplication they lie.
+    level = np.isclose(peaks, bar, rtol=ROUNDING_SLACK, atol=0)
     promising = (peaks > bar) | (level & (np.cumsum(level, axis=1, dtype=np.int32) <= k))
     bar = bar - ROUNDING_SLACK * np.abs(vectors).sum(axis=1, keepdims=True) * np.abs(groups).max()
     found = []
