@@ -1,5 +1,7 @@
 """Approximate answers for when the exact ones cost too much. None of them draws fresh random numbers."""
 
+import itertools
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -12,12 +14,13 @@ from reelmatch.operators.ratings import RATING_KEY
 from reelmatch.operators.similarity import MIN_COSINE, MIN_RATERS, cosine_scores, frequent_items, keep_strong
 from reelmatch.operators.vectors import DEFAULT_RANK, top_items
 from reelmatch.scaling.joins import choose_join, join_lookup
+from reelmatch.scaling.ordering import running_sum, with_running
 from reelmatch.scaling.scratch import materialize
 
 QUANTILES = (0.25, 0.5, 0.75, 0.9, 0.99)
 
-# Each sample of users is this many times the size of the one before.
-SAMPLE_GROWTH = 8
+# A frequent-items sketch has this many counters for every item that can reach the wanted share.
+COUNTERS_PER_HEAVY_ITEM = 50
 
 
 def audience_sizes(ratings: DataFrame, sketch_bits: int = 13) -> DataFrame:
@@ -36,14 +39,13 @@ def audience_sizes(ratings: DataFrame, sketch_bits: int = 13) -> DataFrame:
 def heavy_items(ratings: DataFrame, share: float = 0.005) -> DataFrame:
     """The items with at least `share` of all rows, as (item_id, n_rows, n_total).
 
-    A frequent-items summary with a few hundred counters per task names the candidates and misses none. A
-    second scan counts just those, so memory and shuffle do not grow with the number of distinct items.
+    One scan fills a frequent-items sketch, so memory and shuffle do not grow with the number of distinct items.
+    It misses no such item, and overstates a count by less than a tenth of `share` times all rows.
     """
-    (candidates,) = ratings.freqItems(["item_id"], share / 2).first()
-    candidate = F.when(F.col("item_id").isin(candidates), F.col("item_id")).alias("item_id")
-    counts = materialize(ratings.groupBy(candidate).agg(F.count("*").alias("n_rows")))
-    totalled = counts.withColumn("n_total", counts.agg(F.sum("n_rows")).scalar())
-    return totalled.where(F.col("item_id").isNotNull() & (F.col("n_rows") / F.col("n_total") >= share))
+    most = math.ceil(2 / share)
+    top = F.call_function("approx_top_k", F.col("item_id"), F.lit(most), F.lit(COUNTERS_PER_HEAVY_ITEM * most // 2))
+    counts = ratings.agg(top.alias("top"), F.count("*").alias("n_total")).select(F.inline("top"), "n_total")
+    return counts.toDF("item_id", "n_rows", "n_total").where(F.col("n_rows") / F.col("n_total") >= share)
 
 
 def count_quantiles(ratings: DataFrame, quantiles: Sequence[float] = QUANTILES, accuracy: int = 10_000) -> DataFrame:
@@ -66,58 +68,53 @@ def count_quantiles(ratings: DataFrame, quantiles: Sequence[float] = QUANTILES,
     return counts.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
 
 
-def sampled_strong_pairs(
+def likely_strong_pairs(
     ratings: DataFrame,
     min_score: float = MIN_COSINE,
     min_pairs: int = MIN_RATERS,
-    enough: int = 400,
-    seed: int = 0,
+    max_miss_rate: float = 0.01,
+    n_pilots: int = 100,
 ) -> DataFrame:
-    """Strong pairs, estimated from as small a sample of users as each pair allows.
+    """Nearly all strong pairs, with exact figures, without pairing the items that are too rare together.
 
-    With many users, most co-ratings are between items whose cosine is settled long before every user has been
-    read. Growing pilot samples find those: the most popular items that all show `enough` common raters with one
-    another form a sample's head, and users outside the sample skip the pairs inside it. A rare pair never gets
-    there and is counted exactly. With 400 raters a count is off by about 5%.
+    Most co-rated pairs are of two rare items, and hardly any of those is strong. `n_pilots` items from all along the
+    popularity chart are paired with all others, which shows how low the product of two items' rating counts gets in
+    strong pairs. All other pairs are formed only down to the product below which `max_miss_rate` of those lie.
     """
     chart = item_chart(frequent_items(ratings, min_pairs))
-    join = choose_join(chart)
-    # Items go by their place in the chart until the end, which makes a head a simple range.
+    join, n_items = choose_join(chart), chart.count()
+
+    def strong_among(moments: DataFrame) -> DataFrame:
+        strong = keep_strong(cosine_scores(moments), min_score, min_pairs)
+        for end in PAIR_KEY:
+            strong = join(strong, chart.select("place", "item_id", "n_ratings").toDF(end, f"{end}_id", f"{end}_n"), end)
+        return strong
+
+    # Items go by their place in the chart until the end, which makes an item's likely partners a simple range.
     placed = join(ratings, chart, "item_id").withColumn("item_id", F.col("place"))
-    draw = unit_hash("user_id", seed)
-    heads: dict[float, int] = {}
-
-    def moments_of(rows):
-        skipped = F.coalesce(*[F.when(draw >= rate, heads[rate]) for rate in reversed(heads)], F.lit(0))
-        return Tiling(rows).moments(rows, involving=F.col("item_id") > skipped)
-
-    for rate in _pilot_rates(chart.agg(F.max("n_ratings")).first()[0] or 0, enough):
-        pilot = placed.where((draw < rate) & (F.col("n_ratings") * rate >= enough))
-        heads[rate] = _settled_head(moments_of(pilot), chart, enough)
-
-    coverage = F.coalesce(*[F.when(F.col("item_b") <= head, rate) for rate, head in heads.items()], F.lit(1.0))
-    scaled = F.round(F.col("num_pairs") / coverage).cast("long")
-    strong = keep_strong(cosine_scores(moments_of(placed)).withColumn("num_pairs", scaled), min_score, min_pairs)
-    for end in PAIR_KEY:
-        strong = join(strong, chart.select(F.col("place").alias(end), F.col("item_id").alias(f"{end}_id")), end)
+    tiling = Tiling(placed)
+    is_pilot = (n_items - F.col("place")) % (n_items // n_pilots + 1) == 0
+    pilot = strong_among(tiling.moments(placed, involving=is_pilot))
+    product = F.col("item_a_n").cast("double") * F.col("item_b_n")
+    # Counting by quarter octaves gives a few hundred rows at most, and the same ones on every run.
+    steps = sorted(pilot.groupBy(F.floor(4 * F.log2(product))).count().collect())
+    missable = max_miss_rate * sum(count for _, count in steps)
+    so_far = zip(steps, itertools.accumulate(count for _, count in steps))
+    lowest_product = next((2 ** (step / 4) for (step, _), count in so_far if count > missable), 0.0)
+
+    reaching = join(placed, _last_partners(chart, lowest_product), "place")
     ids = [f"{end}_id" for end in PAIR_KEY]
+    strong = strong_among(tiling.moments(reaching, up_to=F.col("last_partner")))
     return strong.select(F.least(*ids).alias("item_a"), F.greatest(*ids).alias("item_b"), "cosine_score", "num_pairs")
 
 
-def _pilot_rates(most_ratings: int, enough: int) -> list[float]:
-    """Growing shares of the users, from the smallest in which a head can be expected to form."""
-    rates = [1.0]
-    while most_ratings * rates[0] / SAMPLE_GROWTH >= enough * SAMPLE_GROWTH:
-        rates.insert(0, rates[0] / SAMPLE_GROWTH)
-    return rates[:-1]
-
-
-def _settled_head(moments: DataFrame, chart: DataFrame, enough: int) -> int:
-    """The most places from the top of the chart whose pairs all have `enough` common raters."""
-    settled = moments.where(F.col("num_pairs") >= enough).groupBy(F.col("item_b").alias("place")).count()
-    is_open = F.zeroifnull("count") < F.col("place") - 1
-    last_settled = F.coalesce(F.min(F.when(is_open, F.col("place"))) - 1, F.max("place"))
-    return chart.join(settled, "place", "left").agg(last_settled).first()[0]
+def _last_partners(chart: DataFrame, lowest_product: float) -> DataFrame:
+    """For each place of the chart, the last one whose rating count times its own reaches `lowest_product`."""
+    offered = F.struct(F.col("n_ratings").alias("count"), F.lit(1).alias("offers"))
+    needed = F.struct(F.floor(lowest_product / F.col("n_ratings")).alias("count"), F.lit(0).alias("offers"))
+    counts = chart.select("place", F.inline(F.array(offered, needed)))
+    passed = with_running(counts, [], [F.desc("count"), F.desc("offers")], last_partner=running_sum(F.col("offers")))
+    return materialize(passed.where(F.col("offers") == 0).select("place", "last_partner"))
 
 
 def shortlisted_top_items(
@@ -133,14 +130,12 @@ def shortlisted_top_items(
 
     Few items are ever among anyone's best, so the shortlist is a small part of the catalog, and its cost does
     not grow with the number of users. The share of the pilots' picks that no other pilot made estimates the
-    share that other users will miss (Good-Turing). The sample grows until that is at most `max_miss_rate`.
+    share that other users will miss (Good-Turing). The sample doubles until that is at most `max_miss_rate`, or
+    until there are no more users to draw.
     """
-    rate = first_pilots / max(users.count(), 1)
-    while rate < 1 / 2:
-        picks = top_items(users.where(unit_hash("user_id", seed) < rate), items, rank, k)
-        shortlist = materialize(picks.groupBy("item_id").count())
-        (miss_rate,) = shortlist.agg(F.try_divide(F.count_if(F.col("count") == 1), F.sum("count"))).first()
-        if miss_rate is not None and miss_rate <= max_miss_rate:
-            return top_items(users, join_lookup(items, shortlist, "item_id", "semi"), rank, k)
-        rate *= 2
-    return top_items(users, items, rank, k)
+    for n_pilots in (first_pilots << doublings for doublings in itertools.count()):
+        pilots = materialize(users.orderBy(unit_hash("user_id", seed), "user_id").limit(n_pilots))
+        shortlist = materialize(top_items(pilots, items, rank, k).groupBy("item_id").count())
+        n_unique, n_picks = shortlist.agg(F.count_if(F.col("count") == 1), F.zeroifnull(F.sum("count"))).first()
+        if n_unique <= max_miss_rate * n_picks or pilots.count() < n_pilots:
+            return top_items(users, materialize(join_lookup(items, shortlist, "item_id", "semi")), rank, k)

@@ -28,12 +28,10 @@ def distinct_keys(rows: DataFrame, column: str) -> DataFrame:
 def sample_keys(rows: DataFrame, column: str, n: int = 100, seed: int = 0) -> DataFrame:
     """`n` distinct keys, or all if there are fewer. Every key is equally likely, however many rows it has.
 
-    They are the keys that hash lowest. Only a slice of the hash range that should hold ten times as many is shuffled.
+    They are the keys that hash lowest.
     """
     draw = unit_hash(F.xxhash64(column, F.lit(column)), seed)
-    (n_keys,) = rows.agg(F.approx_count_distinct(column)).first()
-    low = rows.where(draw < 10 * (n + 10) / max(n_keys, 1))
-    return distinct_keys(low, column).orderBy(draw, column).limit(n)
+    return distinct_keys(rows, column).orderBy(draw, column).limit(n)
 
 
 def is_held_out(seed: int = MODEL_SEED, share: float = TEST_SHARE, keys: list[str] = RATING_KEY) -> Column:

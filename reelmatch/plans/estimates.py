@@ -24,8 +24,8 @@ def approx_long_tail_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_strong_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find strong movie pairs while reading only a sample of the users for the pairs that have plenty."""
-    return estimates.sampled_strong_pairs(load_current_ratings(spark, data_dir))
+    """Find nearly all strong movie pairs, without pairing movies that are too rarely rated to be likely to form one."""
+    return estimates.likely_strong_pairs(load_current_ratings(spark, data_dir))
 
 
 def approx_top_items(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,11 +4,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from reelmatch.operators.estimates import audience_sizes, sampled_strong_pairs, shortlisted_top_items
-from reelmatch.operators.similarity import item_similarity
+from reelmatch.operators.estimates import audience_sizes, likely_strong_pairs, shortlisted_top_items
 from reelmatch.operators.vectors import top_items
 from reelmatch.plans import estimates, inputs_sql, serving_sql
-from reelmatch.plans.inputs import read_saved_model
+from reelmatch.plans.inputs import find_strong_pairs, read_saved_model
 from reelmatch.scaling.scratch import materialize
 from tests import brute_force
 from tests.support import assert_same_rows, rows_of, run_sql
@@ -53,24 +52,28 @@ def test_pairs_with_few_raters_are_counted_exactly(spark, odd_data, large_scale)
     assert_same_rows(estimates.approx_strong_pairs(spark, odd_data).drop("num_pairs"), expected)
 
 
-def test_sampled_pairs_are_close_even_when_popular_items_share_few_raters(spark):
-    cells = spark.range(40_000).select(F.col("id").alias("user_id"), F.explode(F.lit(list(range(24)))).alias("item"))
-    # Items 5 and 6 are both popular, but only 100 users rated both.
-    rated = """CASE item WHEN 5 THEN user_id < 15100 WHEN 6 THEN user_id BETWEEN 15000 AND 30000
-               ELSE draw < pow(0.85, item) END"""
-    rating = "4.5D - pmod(xxhash64(user_id, item), 2 + item % 5) / 2 AS rating"
-    ratings = materialize(
-        cells.withColumn("draw", F.pmod(F.hash("user_id", "item"), F.lit(1000)) / 1000)
-        .where(rated)
-        .selectExpr("user_id", "bigint(-item) AS item_id", rating)
-    )
-    truth = {row[:2]: row[2:] for row in rows_of(item_similarity(ratings))}
-    found = {row[:2]: row[2:] for row in rows_of(sampled_strong_pairs(ratings))}
-    assert found.keys() >= {pair for pair, (cosine, n) in truth.items() if cosine > 0.975 and n > 60}
-    assert found[-6, -5] == truth[-6, -5] and found[-1, 0] != truth[-1, 0]
-    for pair, (cosine, n) in found.items():
-        assert cosine > 0.97 and cosine == pytest.approx(truth[pair][0], abs=0.01)
-        assert n > 50 and n == pytest.approx(truth[pair][1], rel=0.2)
+def test_nearly_all_strong_pairs_are_found_and_with_exact_figures(spark, large_data):
+    truth = set(rows_of(find_strong_pairs(spark, large_data)))
+    found = set(rows_of(estimates.approx_strong_pairs(spark, large_data)))
+    clearly_strong = {row for row in truth if row[2] > 0.975 and row[3] > 60}
+    assert found < truth and len(found) > 0.97 * len(truth)
+    assert len(found & clearly_strong) > 0.98 * len(clearly_strong)
+
+
+def test_the_pilot_notices_rare_items_that_are_rated_together(spark):
+    def rated(items):
+        return spark.range(12_000).selectExpr("id AS user_id", f"explode({items}) AS item_id", "4D AS rating")
+
+    sequels, classics = rated("array(100 + id % 200 * 2, 101 + id % 200 * 2)"), rated("array(0L, 1L, 2L)")
+    ratings = materialize(sequels.union(classics.withColumn("user_id", -1 - F.col("user_id"))))
+    assert likely_strong_pairs(ratings).count() == 200 + 3
+
+
+def test_the_shortlist_job_is_approximate_and_mostly_right(spark, large_data):
+    exact = top_items(*read_saved_model(spark, large_data)).where("rank = 10").selectExpr("user_id", "score AS bar")
+    found = estimates.approx_top_items(spark, large_data).join(exact, "user_id")
+    n_rows, n_hits = found.selectExpr("count(*)", "count_if(score >= bar)").first()
+    assert n_rows == 10 * exact.count() and 0.93 < n_hits / n_rows < 1
 
 
 def test_few_users_get_their_exact_top_items(spark, odd_data):
