@@ -1,4 +1,4 @@
-"""The command line: list the jobs, run one, or run the whole study."""
+"""The command line: list the jobs, run one, run the whole study, or list the old versions of a table."""
 
 import argparse
 import inspect
@@ -10,7 +10,7 @@ from reelmatch.plans.registry import JOBS
 from reelmatch.plans.study import Study
 from reelmatch.session import build_session
 from reelmatch.sources.schemas import SchemaError
-from reelmatch.sources.stored import store
+from reelmatch.sources.stored import StoredTable, store
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -28,6 +28,9 @@ def _parser() -> argparse.ArgumentParser:
     study.add_argument("--movies", required=True, help="a *.parquet table, or CSV files with a header")
     study.add_argument("--output", required=True, help="folder for the results; give it again to resume")
 
+    superseded = commands.add_parser("superseded", help="list the folders of a stored table that can be deleted")
+    superseded.add_argument("table", help="the table's folder")
+
     for command in (run, study):
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="result rows to print")
     return parser
@@ -49,6 +52,10 @@ def main(argv: Sequence[str] | None = None) -> None:
             print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
         return
     spark = build_session()
+    if args.command == "superseded":
+        for folder in StoredTable(spark, args.table).superseded_folders():
+            print(folder)
+        return
     try:
         if args.command == "run":
             result = run_job(spark, args.job, args.data, args.output)

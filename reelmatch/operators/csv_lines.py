@@ -6,7 +6,7 @@ All functions take lines as (line_id, file_name, line_no, line), where line 1 of
 import operator
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmatch.functions.fields import strict_cast, unquoted, without_final_return
@@ -28,6 +28,16 @@ def _data_lines(lines: DataFrame) -> DataFrame:
     return lines.where((F.col("line_no") != 1) & ~F.col("line").isin("", "\r"))
 
 
+def header_names(line: Column) -> Column:
+    """A line's fields as column names: without quotes, padding or a byte order mark."""
+    return F.split(F.translate(line, '\ufeff" \r', ""), ",")
+
+
+def wrong_headers(lines: DataFrame, table: str) -> DataFrame:
+    """The first lines that do not name the table's columns in order. Their files' values may be in the wrong places."""
+    return lines.where((F.col("line_no") == 1) & (header_names(F.col("line")) != F.lit(list(CSV_HEADERS[table]))))
+
+
 def _with_rating_fields(lines: DataFrame) -> DataFrame:
     """Add `has_all_fields` and, for each ratings column, its trimmed and unquoted text as `<column>_text`."""
     names = declared_schema("ratings").names

@@ -1,7 +1,7 @@
 """The cleaned inputs that many jobs start from.
 
 Current ratings and item similarity are computed from the submitted ratings, unless the jobs of those names
-have stored them in the data folder.
+have stored them in the data folder from the very ratings that it holds now.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,13 +12,27 @@ from reelmatch.operators.splits import MODEL_SEED, Split, train_test_split
 from reelmatch.operators.vectors import usable_vectors
 from reelmatch.scaling.scratch import rereadable
 from reelmatch.sources.stored import StoredTable
-from reelmatch.sources.tables import read_table
+from reelmatch.sources.tables import read_table, table_version
+
+
+def store_derived(rows: DataFrame, path: str, ratings_version: str | None) -> DataFrame:
+    """Store a table made from the ratings, with their `table_version` as it was before they were read."""
+    return StoredTable(rows.sparkSession, path).replace(rows, {"ratings_version": ratings_version})
+
+
+def _read_derived(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:
+    """A stored table, unless the data folder now holds other ratings than those it was made from."""
+    stored = StoredTable(spark, f"{data_dir}/{name}")
+    if not stored.exists():
+        return None
+    is_current = table_version(spark, data_dir, "ratings") in (None, (stored.note() or {}).get("ratings_version"))
+    return stored.read() if is_current else None
 
 
 def scan_current_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current ratings, for a job that reads them once."""
-    stored = StoredTable(spark, f"{data_dir}/current_ratings")
-    ratings = stored.read() if stored.exists() else latest_ratings(read_table(spark, data_dir, "ratings"))
+    stored = _read_derived(spark, data_dir, "current_ratings")
+    ratings = latest_ratings(read_table(spark, data_dir, "ratings")) if stored is None else stored
     return ratings.drop("n_submitted")
 
 
@@ -34,9 +48,8 @@ def load_split(spark: SparkSession, data_dir: str, seed: int = MODEL_SEED) -> Sp
 
 def find_strong_pairs(spark: SparkSession, data_dir: str, ratings: DataFrame | None = None) -> DataFrame:
     """The strong pairs of all current ratings. A job that has loaded those already passes them as `ratings`."""
-    stored = StoredTable(spark, f"{data_dir}/item_similarity")
-    if stored.exists():
-        return keep_strong(stored.read())
+    if (stored := _read_derived(spark, data_dir, "item_similarity")) is not None:
+        return keep_strong(stored)
     return strong_pairs(load_current_ratings(spark, data_dir) if ratings is None else ratings)
 
 

@@ -1,22 +1,25 @@
 """Jobs that turn delivered files and submitted ratings into the stored tables that everything else uses."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmatch.operators import csv_lines
 from reelmatch.operators.ratings import invalid_ratings, latest_ratings
 from reelmatch.operators.splits import assign_sides
-from reelmatch.plans.inputs import scan_current_ratings
+from reelmatch.plans.inputs import scan_current_ratings, store_derived
 from reelmatch.scaling.scratch import cached
 from reelmatch.sources.stored import store
-from reelmatch.sources.tables import output_folder, read_table
+from reelmatch.sources.tables import output_folder, read_table, table_version
 
 
-def _store_lines(parsed: DataFrame, folder: str, table: str) -> DataFrame:
-    """Store the good lines as `table` and the others as `quarantine`, and report on every stored line."""
-    with cached(parsed) as lines:
-        rejected = store(csv_lines.rejected_lines(lines), f"{folder}/quarantine")
-        accepted = store(csv_lines.accepted_lines(lines), f"{folder}/{table}")
+def _store_lines(lines: DataFrame, parse: Callable[[DataFrame], DataFrame], folder: str, table: str) -> DataFrame:
+    """Store the good lines as `table`, and beside it the other lines and wrong headers. Report on every data line."""
+    store(csv_lines.wrong_headers(lines, table), f"{folder}/{table}_wrong_headers")
+    with cached(parse(lines)) as parsed:
+        rejected = store(csv_lines.rejected_lines(parsed), f"{folder}/{table}_quarantine")
+        accepted = store(csv_lines.accepted_lines(parsed), f"{folder}/{table}")
     report = accepted.drop("file_name").withColumn("status", F.lit(csv_lines.OK))
     return report.union(rejected.select(*report.columns))
 
@@ -24,19 +27,19 @@ def _store_lines(parsed: DataFrame, folder: str, table: str) -> DataFrame:
 def load_ratings_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load delivered ratings CSV files into a typed table, setting bad lines aside.
 
-    Stores `ratings` and `quarantine`, and returns each line's values and status.
+    Stores `ratings`, `ratings_quarantine` and `ratings_wrong_headers`, and returns each line's values and status.
     """
-    parsed = csv_lines.parse_rating_lines(read_table(spark, data_dir, "rating_lines"))
-    return _store_lines(parsed, output_folder(spark, output, "load_ratings_csv"), "ratings")
+    lines, folder = read_table(spark, data_dir, "rating_lines"), output_folder(spark, output, "load_ratings_csv")
+    return _store_lines(lines, csv_lines.parse_rating_lines, folder, "ratings")
 
 
 def load_movies_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load catalog CSV files with quoted titles into a typed table, setting bad lines aside.
 
-    Stores `movies` and `quarantine`, and returns each line's values and status.
+    Stores `movies`, `movies_quarantine` and `movies_wrong_headers`, and returns each line's values and status.
     """
-    parsed = csv_lines.parse_movie_lines(read_table(spark, data_dir, "movie_lines"))
-    return _store_lines(parsed, output_folder(spark, output, "load_movies_csv"), "movies")
+    lines, folder = read_table(spark, data_dir, "movie_lines"), output_folder(spark, output, "load_movies_csv")
+    return _store_lines(lines, csv_lines.parse_movie_lines, folder, "movies")
 
 
 def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,12 +50,12 @@ def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
 def current_ratings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Reduce the submitted ratings to the latest valid one per user and item.
 
-    Stores `current_ratings`, and the invalid rows with their reason as `quarantine`.
+    Stores `current_ratings`, and the invalid rows with their reason as `current_ratings_quarantine`.
     """
     folder = output_folder(spark, output, "current_ratings")
-    submitted = read_table(spark, data_dir, "ratings")
-    store(invalid_ratings(submitted), f"{folder}/quarantine")
-    return store(latest_ratings(submitted), f"{folder}/current_ratings")
+    version, submitted = table_version(spark, data_dir, "ratings"), read_table(spark, data_dir, "ratings")
+    store(invalid_ratings(submitted), f"{folder}/current_ratings_quarantine")
+    return store_derived(latest_ratings(submitted), f"{folder}/current_ratings", version)
 
 
 def train_test_split(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

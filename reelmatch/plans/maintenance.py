@@ -14,26 +14,31 @@ from reelmatch.streaming.ratings import LiveSimilarity
 def upsert_ratings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge the feed of new, changed and withdrawn ratings into the stored ratings.
 
-    Replaces `ratings` in one step, and stores the unusable events as `quarantine`.
+    Replaces `ratings` in one step, and stores the unusable events as `rating_feed_quarantine`.
+    Nothing is written if that same feed was the last to be merged.
     """
     folder = output_folder(spark, output, "upsert_ratings")
     table = StoredTable(spark, f"{folder}/ratings")
     stored = table.read() if table.exists() else table.replace(scan_current_ratings(spark, data_dir))
     feed = read_table(spark, data_dir, "rating_feed")
-    store(changes.unusable_events(feed), f"{folder}/quarantine")
-    return table.replace(changes.apply_events(stored, changes.winning_events(feed)))
+
+    def merge() -> DataFrame:
+        store(changes.unusable_events(feed), f"{folder}/rating_feed_quarantine")
+        return changes.apply_events(stored, changes.winning_events(feed))
+
+    return table.ensure({"feed": fingerprint(feed)}, merge)
 
 
 def upsert_catalog(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge delivered catalog CSV files into the stored catalog, and report what happened to each movie.
 
-    Replaces `movies` in one step, and stores the malformed lines as `quarantine` and the report as `outcomes`.
+    Replaces `movies` in one step, and stores the report as `outcomes` and bad lines as `movie_lines_quarantine`.
     """
     folder = output_folder(spark, output, "upsert_catalog")
     table = StoredTable(spark, f"{folder}/movies")
     stored = table.read() if table.exists() else table.replace(read_table(spark, data_dir, "movies"))
     with cached(csv_lines.parse_movie_lines(read_table(spark, data_dir, "movie_lines"))) as parsed:
-        store(csv_lines.rejected_lines(parsed), f"{folder}/quarantine")
+        store(csv_lines.rejected_lines(parsed), f"{folder}/movie_lines_quarantine")
         outcomes = store(changes.apply_catalog_lines(stored, csv_lines.accepted_lines(parsed)), f"{folder}/outcomes")
     table.replace(outcomes.drop("outcome"))
     return outcomes

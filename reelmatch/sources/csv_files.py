@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StructField, StructType
 
+from reelmatch.operators.csv_lines import accepted_lines, header_names, parse_movie_lines, parse_rating_lines
 from reelmatch.scaling.joins import join_lookup
 from reelmatch.scaling.ordering import running_sum, with_running
 from reelmatch.scaling.scratch import materialize
@@ -14,7 +14,7 @@ _CSV_OPTIONS = {"header": True, "escape": '"', "enforceSchema": False}
 
 
 def read_ratings(spark: SparkSession, path: str, infer: bool = False) -> DataFrame:
-    """Ratings from CSV files with a header. A field that does not fit its type is read as null."""
+    """Ratings from CSV files with a header. A malformed line is read as a row of nulls, which counts as invalid."""
     return read_csv_table(spark, path, "ratings", infer)
 
 
@@ -33,10 +33,19 @@ def read_csv_table(spark: SparkSession, path: str, table: str, infer: bool = Fal
 
 
 def load_declared_csv(reader: DataFrameReader | DataStreamReader, path: str, table: str) -> DataFrame:
-    """A batch or stream of CSV files in the declared types. A file with another header fails the read."""
-    headers, declared = CSV_HEADERS[table], declared_schema(table)
-    schema = StructType([StructField(header, declared[name].dataType) for header, name in headers.items()])
-    return reader.csv(path, schema=schema, **_CSV_OPTIONS).withColumnsRenamed(headers)
+    """A batch or stream of CSV files in the declared types, parsed by the same rules as in the loading jobs.
+
+    A malformed ratings line gives a row of nulls, and a malformed catalog line no row. A header with the columns in
+    another order fails the read.
+    """
+    header, line = list(CSV_HEADERS[table]), F.col("value")
+    is_header = line.contains(header[0]) & (F.sort_array(header_names(line)) == F.lit(sorted(header)))
+    complaint = F.raise_error(F.concat(F.lit(f"{path} has the header "), line))
+    checked = F.when(~is_header, line).when(header_names(line) == F.lit(header), "").otherwise(complaint)
+    # Headers are blanked by their text, so the lines need no true numbers.
+    lines = reader.text(path, lineSep="\n").select(checked.alias("line"), F.lit(0).alias("line_no"))
+    parsed = parse_rating_lines(lines) if table == "ratings" else accepted_lines(parse_movie_lines(lines))
+    return parsed.select(*declared_schema(table).names)
 
 
 def with_file_position(text: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Finding a job's input tables and its output folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelmatch import filesystem
 from reelmatch.scaling.scratch import shared_root
@@ -23,10 +24,15 @@ def is_parquet(path: str, table: str) -> bool:
     return path.rstrip("/").endswith(".parquet") or table not in (*CSV_HEADERS, *LINE_TABLES)
 
 
+def stored_at(spark: SparkSession, path: str) -> StoredTable | None:
+    """The table that a job has stored at a location, if any."""
+    table = StoredTable(spark, path)
+    return table if filesystem.is_folder(spark, path) and table.exists() else None
+
+
 def read_location(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read `table` as another job stored it, from Parquet or from CSV files, and check its columns."""
-    stored = StoredTable(spark, path)
-    if filesystem.is_folder(spark, path) and stored.exists():
+    if stored := stored_at(spark, path):
         rows = stored.read()
     elif is_parquet(path, table):
         rows = spark.read.parquet(path)
@@ -39,6 +45,19 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return read_location(spark, locate_table(spark, data_dir, table), table)
 
 
+def table_version(spark: SparkSession, data_dir: str, table: str) -> str | None:
+    """A value that changes whenever a table's files do, found without reading them. None if there is no such table."""
+    try:
+        path = locate_table(spark, data_dir, table)
+    except FileNotFoundError:
+        return None
+    if stored := stored_at(spark, path):
+        return stored.commits()[0].folder
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    digest = F.xxhash64(F.substring_index("path", "/", -1), "length", "modificationTime").cast("decimal(28,0)")
+    return "{}:{}".format(*files.agg(F.count("*"), F.sum(digest)).first())
+
+
 def output_folder(spark: SparkSession, output: str | None, job: str) -> str:
     """The folder a job stores its tables in: `output`, or a new one in the shared checkpoint folder."""
     return output or filesystem.NewFolder(spark, shared_root(spark), f"reelmatch-{job}").path

@@ -10,7 +10,7 @@ from reelmatch.scaling.limits import Limit
 from reelmatch.scaling.scratch import scratch_scope
 from reelmatch.sources.csv_files import load_declared_csv, with_file_position
 from reelmatch.sources.schemas import declared_schema
-from reelmatch.sources.tables import is_parquet
+from reelmatch.sources.tables import is_parquet, stored_at
 
 # The most input that one batch takes on, so that a long backlog is worked off in steps.
 BATCH_BYTES = Limit("spark.reelmatch.batchBytes", 64 << 30)
@@ -24,7 +24,13 @@ def _reader(spark: SparkSession) -> DataStreamReader:
 
 
 def stream_table(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Stream the Parquet or CSV files that arrive in a folder, or a single file, in the declared schema."""
+    """Stream the Parquet or CSV files that arrive in a folder, or a single file, in the declared schema.
+
+    Of a table that a job has stored, the stream takes what is committed when it starts.
+    """
+    if stored := stored_at(spark, path):
+        folders = ",".join(commit.folder for commit in stored.commits())
+        return _reader(spark).schema(declared_schema(table)).parquet(f"{path}/{{{folders}}}")
     source = path
     if not filesystem.is_folder(spark, path):
         # A file source takes folders and patterns only; this pattern matches just the one file.

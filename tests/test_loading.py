@@ -50,14 +50,14 @@ def test_loading_real_files_twice_doubles_nothing(spark, tmp_path):
         report = loading.load_ratings_csv(spark, str(tmp_path), str(tmp_path / "out"))
     assert rows_of(report) == [(2, 1, 2, 3.0, 4, "ok"), (4, *MALFORMED)]
     assert rows_of(read_stored(spark, f"{tmp_path}/out/ratings")) == [(2, "a.csv", 1, 2, 3.0, 4)]
-    assert rows_of(read_stored(spark, f"{tmp_path}/out/quarantine")) == [(4, "a.csv", 4, "1;2\r", *MALFORMED)]
+    assert rows_of(read_stored(spark, f"{tmp_path}/out/ratings_quarantine")) == [(4, "a.csv", 4, "1;2\r", *MALFORMED)]
 
 
 def test_invalid_ratings_are_quarantined_and_hide_nothing(spark, tmp_path):
     ratings = [(1, 1, 5.0, None), (1, 1, 2.0, 3), (1, 1, 3.0, 3), (1, 1, NAN, 9), (None, 1, 3.0, 1), (1, 2, None, 1)]
     current = loading.current_ratings(spark, write_tables(tmp_path, ratings=ratings), str(tmp_path / "out"))
     assert rows_of(current) == [(1, 1, 3.0, 3, 3)]
-    reasons = read_stored(spark, f"{tmp_path}/out/quarantine").select("reason")
+    reasons = read_stored(spark, f"{tmp_path}/out/current_ratings_quarantine").select("reason")
     assert rows_of(reasons) == [("null_rating",), ("null_user",), ("off_scale",)]
 
 
