@@ -6,11 +6,12 @@ from reelmatch import cli
 from reelmatch.operators.least_squares import Setting
 from reelmatch.plans import exploration_sql, regression_sql, similarity_sql
 from reelmatch.plans.registry import JOBS
-from reelmatch.plans.study import Study
+from reelmatch.plans.study import Study, model_comparison_run
 from reelmatch.sources.schemas import CSV_HEADERS
 from reelmatch.sources.stored import read_stored, store
 from reelmatch.sources.tables import read_table
 from tests import brute_force
+from tests.brute_force import round1
 from tests.support import assert_same_rows, commit_files, plan_of, rows_of, run_sql, settings, stop_at_commit
 
 
@@ -60,6 +61,38 @@ def test_the_study_runs_from_csv_files_and_resumes_after_a_stop(spark, sample_da
         assert_same_rows(stage(name), run_sql(statement, sample_data))
 
 
+def test_the_comparison_has_the_errors_of_the_stored_models_and_their_blends(spark, sample_data, tmp_path):
+    comparison = model_comparison_run(spark, sample_data, str(tmp_path))
+    ratings = brute_force.current_ratings(sample_data)
+    scorable = brute_force.scorable(*brute_force.split(ratings))
+
+    def predictions(model):
+        factors = read_stored(spark, f"{tmp_path}/{model}").collect()
+        vectors = {(row.side, row.id): np.array(row.features) for row in factors}
+        return {row: vectors["user", row[0]] @ vectors["item", row[1]] for row in scorable}
+
+    edges = sorted(brute_force.strong_pairs(ratings).items(), key=lambda edge: edge[1])
+    best = {a: cosine for (a, b), cosine in edges if brute_force.bucket(a, b) >= 80}
+    linear_train, linear_test = brute_force.split(ratings, seed=42)
+    middle = np.mean(linear_train, axis=0)
+    centred = np.array(linear_train) - middle
+    slopes = np.linalg.lstsq(centred[:, :2], centred[:, 2])[0]
+    linear = {row: round1(middle[2] + (row[:2] - middle[:2]) @ slopes) for row in linear_test}
+
+    plain = {row: round1(score) for row, score in predictions("model").items()}
+    linked = {row: best[row[1]] for row in plain if row[1] in best}
+    expected = {
+        "als": plain,
+        "tuned_als": predictions("tuned_model"),
+        "hybrid_two_way": {row: round1(0.8 * plain[row] + 0.8 * linked[row]) for row in linked},
+        "hybrid_three_way": {
+            row: round1(0.8 * plain[row] + 0.4 * linked[row] + 0.2 * linear[row]) for row in linked.keys() & linear
+        },
+    }
+    errors = {name: brute_force.rmse((row[2], own[row]) for row in own) for name, own in expected.items()}
+    assert_same_rows(comparison, [(name, len(expected[name]), error, error**2) for name, error in errors.items()])
+
+
 def test_later_jobs_build_on_the_tables_that_earlier_ones_stored(spark, odd_data, tmp_path):
     for job in ("current_ratings", "item_similarity"):
         cli.run_job(spark, job, odd_data, str(tmp_path))
