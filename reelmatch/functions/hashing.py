@@ -1,5 +1,8 @@
 """Repeatable pseudo-random values that depend on keys alone, never on row order or partitioning."""
 
+import itertools
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,6 +14,8 @@ SEED_MULTIPLIER = 104729
 SCRAMBLE_OFFSET = 12345
 
 BUCKETS = 100
+# A higher count would come less than once in a billion draws.
+MAX_POISSON = 12
 
 
 def split_bucket(first: str, second: str, seed: int) -> Column:
@@ -32,3 +37,10 @@ def split_bucket(first: str, second: str, seed: int) -> Column:
 def unit_hash(key: Column | str, *seeds: int) -> Column:
     """A number that is uniform in [0, 1) over keys, and independent between seeds."""
     return F.shiftrightunsigned(F.xxhash64(key, *map(F.lit, seeds)), 11) / 2.0**53
+
+
+def poisson_hash(key: Column | str, *seeds: int) -> Column:
+    """A count that has the Poisson distribution with mean 1 over keys."""
+    draw = unit_hash(key, *seeds)
+    below = itertools.accumulate(1 / (math.e * math.factorial(count)) for count in range(MAX_POISSON))
+    return F.coalesce(*[F.when(draw < share, count) for count, share in enumerate(below)], F.lit(MAX_POISSON))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from reelmatch.functions.scores import round_score
 from reelmatch.operators import metrics, ranking
 from reelmatch.operators.score_log import LIVE, TRIAL, rated_scores
+from reelmatch.operators.significance import gap_intervals
 from reelmatch.operators.splits import cold_start_counts
 from reelmatch.plans.inputs import load_split, scan_current_ratings
 from reelmatch.sources.tables import read_table
@@ -24,6 +25,11 @@ def compare_models_common_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.errors_on_common_rows(rated_scores(read_table(spark, data_dir, "score_log")))
 
 
+def model_gap_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell whether one logged model's lower RMSE is real or chance, by a 95% bootstrap interval over users."""
+    return gap_intervals(rated_scores(read_table(spark, data_dir, "score_log")))
+
+
 def predictions_side_by_side(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put the live and the trial model's predictions side by side and say which came closer."""
     log = read_table(spark, data_dir, "score_log")
