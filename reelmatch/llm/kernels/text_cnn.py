@@ -37,7 +37,6 @@ class Settings:
     steps: int = 600
     batch_texts: int = 32
     learning_rate: float = 0.01
-    word_dropout: float = 0.2
     seed: int = 0
 
 
@@ -201,7 +200,9 @@ def train(texts: Sequence[Text], labels: np.ndarray, settings: Settings) -> Text
     counts[:, 0] = 0
     share = (counts[1].sum() + 0.5) / (counts.sum() + 1)
     seen = np.flatnonzero(counts.any(axis=0))
-    known = np.append(0, seen[_evidence(counts[1, seen], counts[0, seen], share) >= settings.min_evidence])
+    # Judged with one negative text fewer, or those would never show the chance features that mislead on new texts.
+    evidence = _evidence(counts[1, seen], np.maximum(counts[0, seen] - 1, 0), share)
+    known = np.append(0, seen[evidence >= settings.min_evidence])
     negative, positive = counts[:, known].astype(np.float64)
     model = TextCnn(settings, known, _initial_weights(len(known), labels, settings, random))
     if not 0 < labels.sum() < len(labels):
@@ -216,7 +217,6 @@ def train(texts: Sequence[Text], labels: np.ndarray, settings: Settings) -> Text
         chosen = random.choice(len(texts), settings.batch_texts)
         rows = [row_table[texts[n].features[texts[n].codes]] for n in chosen]
         bounds, rows = offsets_of([len(words) for words in rows]), np.concatenate(rows)
-        rows[random.random(len(rows)) < settings.word_dropout] = 0
         offset = own_part[np.repeat(labels[chosen], np.diff(bounds))[:, None], rows].sum(axis=1)
         rate = settings.learning_rate * min(1, 2 - 2 * step / settings.steps)
         optimizer.step(model.gradients(rows, offset, bounds, labels[chosen]), rate)
