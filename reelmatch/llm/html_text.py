@@ -7,6 +7,8 @@ Repetition cannot reveal reader comments, or anything on a host's only page, and
 was published twice. So the page's own markup has a say too: see `Boilerplate`.
 """
 
+import itertools
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -17,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmatch.llm.kernels.batches import list_offsets, offsets_of, split_words, text_slices, to_list
-from reelmatch.llm.kernels.html_blocks import MAIN, PLAIN, BlockReader
+from reelmatch.llm.kernels.html_blocks import MAIN, PLAIN, Block, BlockReader
 from reelmatch.llm.kernels.suffix_array import pages_sharing
 from reelmatch.llm.tables import as_long, as_text
 from reelmatch.llm.url_filter import url_host
@@ -35,6 +37,9 @@ class Boilerplate:
     leave under `min_unique` of the words. Whatever lies outside marked content, or in an element marked as
     navigation, advert, comment and the like, is dropped even if it is unique.
 
+    Of the unique runs, the title stays, and those within a container that has `min_weight` of the text of the
+    fullest, or within one of the same tags and classes. That leaves out unmarked comments and sidebars.
+
     A large host is dealt at random into shards of about `shard_pages` pages and at most about `shard_bytes` of HTML.
     Every page is in one shard, and shares mean the same in a shard as in the whole host.
     """
@@ -46,16 +51,21 @@ class Boilerplate:
     content_pages: int = 5
     content_share: float = 0.8
     min_unique: float = 0.2
+    min_weight: float = 0.5
     shard_pages: int = 400
     shard_bytes: int = 8 << 20
 
 
 def _block_lines(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    """A line of zone, tags and text for each block. That is far smaller than the HTML, and all that is shuffled."""
+    """A line of tab-separated fields for each block. That is far smaller than the HTML, and all that is shuffled."""
     for pages in text_slices(batches):
-        read = BlockReader().read
-        lines = ["".join(f"{zone}\t{tags}\t{text}\n" for zone, tags, text in read(page)) for page in to_list(pages)]
-        yield pa.array(lines, pa.string())
+        blocks = map(BlockReader().read, to_list(pages))
+        yield pa.array(["".join("%d\t%s\t%d\t%s\t%s\n" % block for block in page) for page in blocks], pa.string())
+
+
+def _parse_lines(lines: str) -> list[Block]:
+    fields = (line.split("\t") for line in lines.split("\n")[:-1])
+    return [Block(int(zone), path, int(container), tags, text) for zone, path, container, tags, text in fields]
 
 
 def _covered_words(tags: list[str], texts: list[str], page: np.ndarray, needed: np.ndarray, length: int) -> tuple:
@@ -71,13 +81,22 @@ def _covered_words(tags: list[str], texts: list[str], page: np.ndarray, needed:
     return covered[bounds[1:]] - covered[bounds[1:] - n_words], n_words
 
 
-def _main_texts(pages: list[str], rules: Boilerplate) -> list[str]:
-    """The text that is left of each of a shard's distinct pages, given as block lines."""
-    blocks = [(number, *line.split("\t")) for number, page in enumerate(pages) for line in page.split("\n")[:-1]]
+def _main_runs(blocks: list[Block], min_weight: float) -> str:
+    weights = Counter()
+    for block in blocks:
+        weights[block.path, block.container] += len(block.text)
+    needed = min_weight * max(weights.values(), default=0)
+    paths = tuple({path for (path, _), weight in weights.items() if weight >= needed})
+    return "\n".join(block.text for block in blocks if block.path.startswith(paths) or "<h1>" in block.tags)
+
+
+def _main_texts(pages: list[list[Block]], rules: Boilerplate) -> list[str]:
+    """The text that is left of each of a shard's distinct pages."""
+    blocks = list(itertools.chain.from_iterable(pages))
     if not blocks:
         return [""] * len(pages)
-    page, zone, tags, texts = zip(*blocks)
-    page, zone = np.array(page), np.array(list(map(int, zone)))
+    zone, _, _, tags, texts = zip(*blocks)
+    page, zone = np.repeat(np.arange(len(pages)), list(map(len, pages))), np.array(zone)
     best_zone = np.full(len(pages), PLAIN)
     np.maximum.at(best_zone, page, zone)
     eligible, marked = zone == best_zone[page], zone >= MAIN
@@ -91,8 +110,8 @@ def _main_texts(pages: list[str], rules: Boilerplate) -> list[str]:
 
     kept = [[] for _ in pages]
     for block in np.flatnonzero(eligible & (unique | is_copy)):
-        kept[page[block]].append(texts[block])
-    return ["\n".join(lines) for lines in kept]
+        kept[page[block]].append(blocks[block])
+    return [_main_runs(own, rules.min_weight) for own in kept]
 
 
 def extract_main_text(pages: DataFrame, rules: Boilerplate = Boilerplate()) -> DataFrame:
@@ -112,7 +131,7 @@ def extract_main_text(pages: DataFrame, rules: Boilerplate = Boilerplate()) -> D
 
     def extract(shard: pa.Table) -> pa.Table:
         distinct = shard["blocks"].combine_chunks().dictionary_encode()
-        texts = pa.array(_main_texts(to_list(distinct.dictionary), rules), pa.string())
+        texts = pa.array(_main_texts(list(map(_parse_lines, to_list(distinct.dictionary))), rules), pa.string())
         return pa.table({"page_id": shard["page_id"], "url": shard["url"], "text": texts.take(distinct.indices)})
 
     return dealt.groupBy("host", "shard").applyInArrow(extract, "page_id long, url string, text string")

@@ -1,13 +1,15 @@
-"""Cutting a page into its visible blocks of text, each with the tags before it and the zone it lies in."""
+"""Cutting a page into its visible blocks of text, each with the tags before it and the place it lies in."""
 
 import html
 import re
+import zlib
 from collections import Counter
 from typing import NamedTuple
 
 # What a page's own markup says about a place, from least to most like main text.
 HIDDEN, FURNITURE, LINKS, PLAIN, MAIN, ARTICLE = range(6)
 MAX_LINKED_SHARE = 0.7
+MAX_PATH_LENGTH = 160
 
 INLINE_TAGS = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr q rp rt ruby s samp small span"
@@ -15,6 +17,7 @@ INLINE_TAGS = frozenset(
 )
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 HIDDEN_TAGS = frozenset("audio button canvas datalist object select svg template video".split())
+CONTAINER_TAGS = frozenset("article center div main section td".split())
 FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 # How the attributes of a self-closing tag end. After anything else, a slash is part of an unquoted value.
 SELF_CLOSING = ("/", " /", '"/', "'/")
@@ -43,15 +46,36 @@ MARKUP = re.compile(
 ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 
 
+class Place(NamedTuple):
+    """A zone, and the innermost container: its `path` of tags and classes from the root, and its number in the page."""
+
+    zone: int
+    path: str
+    container: int
+
+
 class Block(NamedTuple):
     zone: int
+    path: str
+    container: int
     tags: str
     text: str
 
 
-def _claimed_zone(tag: str, attribute_text: str) -> tuple[int, bool]:
-    """What an element says about itself, and whether that is only that it is a header."""
+class Element(NamedTuple):
+    zone: int
+    is_header: bool
+    path_step: str
+
+
+def _element(tag: str, attribute_text: str) -> Element:
     attributes = {name.lower(): "".join(values) for name, *values in ATTRIBUTE.findall(attribute_text)}
+    kind = f"{tag} {attributes.get('class') or attributes.get('id')}".encode()
+    return Element(*_claimed_zone(tag, attributes), f"{zlib.crc32(kind) % 4096:03x}/" if tag in CONTAINER_TAGS else "")
+
+
+def _claimed_zone(tag: str, attributes: dict[str, str]) -> tuple[int, bool]:
+    """What an element says about itself, and whether that is only that it is a header."""
     unseen = re.search(r"display\s*:\s*none|visibility\s*:\s*hidden", attributes.get("style", "").lower())
     if tag in HIDDEN_TAGS or unseen or "hidden" in attributes or attributes.get("aria-hidden") == "true":
         return HIDDEN, False
@@ -71,21 +95,23 @@ class BlockReader:
     """Reads pages of any quality in one pass each: unclosed and stray tags are tolerated, as in a browser."""
 
     def __init__(self):
-        self._claims: dict[tuple[str, str], tuple[int, bool]] = {}
-
-    def _zone_inside(self, outer: int, tag: str, attributes: str) -> int:
-        if (tag, attributes) not in self._claims:
-            self._claims[tag, attributes] = _claimed_zone(tag, attributes)
-        claimed, is_header = self._claims[tag, attributes]
-        if outer == HIDDEN or (outer == ARTICLE and is_header):
-            return outer
-        if claimed < PLAIN:
-            return claimed
-        return FURNITURE if outer == FURNITURE and tag != "main" else max(outer, claimed)
+        self._elements: dict[tuple[str, str], Element] = {}
+
+    def _inside(self, outer: Place, tag: str, attributes: str, number: int) -> Place:
+        if (tag, attributes) not in self._elements:
+            self._elements[tag, attributes] = _element(tag, attributes)
+        zone, is_header, step = self._elements[tag, attributes]
+        if outer.zone == HIDDEN or (outer.zone == ARTICLE and is_header):
+            zone = outer.zone
+        elif zone >= PLAIN:
+            zone = FURNITURE if outer.zone == FURNITURE and tag != "main" else max(outer.zone, zone)
+        if step and outer.zone != ARTICLE:
+            return Place(zone, (outer.path + step)[:MAX_PATH_LENGTH], number)
+        return outer if zone == outer.zone else outer._replace(zone=zone)
 
     def read(self, page: str) -> list[Block]:
         blocks, tags, runs, n_linked = [], [], [], 0
-        stack, n_open, zone = [], Counter(), PLAIN
+        stack, n_open, place = [], Counter(), Place(PLAIN, "", 0)
 
         def end_block() -> None:
             nonlocal n_linked
@@ -94,7 +120,7 @@ class BlockReader:
             kept = "".join(html.unescape(run) for own, run in runs if own > FURNITURE or own == best)
             if text := " ".join(kept.split()):
                 is_menu = PLAIN <= best < ARTICLE and n_linked > MAX_LINKED_SHARE * len(text)
-                blocks.append(Block(LINKS if is_menu else best, " ".join(tags), text))
+                blocks.append(Block(LINKS if is_menu else best, place.path, place.container, " ".join(tags), text))
                 tags.clear()
             runs.clear()
             n_linked = 0
@@ -103,21 +129,21 @@ class BlockReader:
         for slash, tag, attributes, text in zip(parts[1::5], parts[2::5], parts[3::5], parts[4::5]):
             if tag:
                 tag = tag.lower()
-                if runs and zone != HIDDEN and tag not in INLINE_TAGS and tag not in HIDDEN_TAGS:
+                if runs and place.zone != HIDDEN and tag not in INLINE_TAGS and tag not in HIDDEN_TAGS:
                     end_block()
                 if not runs:
                     tags.append(f"<{slash}{tag}>")
                 if n_open[tag] and (slash or (tag in SELF_ENDING_TAGS and stack[-1][0] == tag)):
                     closed = None
                     while closed != tag:
-                        closed, zone = stack.pop()
+                        closed, place = stack.pop()
                         n_open[closed] -= 1
                 if not slash and tag not in VOID_TAGS and attributes[-2:] not in SELF_CLOSING:
-                    stack.append((tag, zone))
+                    stack.append((tag, place))
                     n_open[tag] += 1
-                    zone = self._zone_inside(zone, tag, attributes)
-            if text and zone != HIDDEN:
-                runs.append((zone, text))
+                    place = self._inside(place, tag, attributes, len(blocks))
+            if text and place.zone != HIDDEN:
+                runs.append((place.zone, text))
                 n_linked += len(text.strip()) if n_open["a"] else 0
         end_block()
         return blocks

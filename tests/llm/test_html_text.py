@@ -18,6 +18,9 @@ UNMARKED = (
     "<div><div>Daily Example</div><div>We use cookies to count our visitors.</div></div><div>{article}</div>"
     "<div>Share</div><div>Copyright Daily Example, all rights reserved. This is page {number}</div>"
 )
+# These class names say nothing, and the sidebar and comments differ from page to page.
+OBSCURE = """<div class="q1"><h1>Title {number}</h1></div><div class="q2"><div class="q3">{article}</div>
+<div class="q4"><p>{other}</p></div><div class="q5"><div>{other} 1</div><div>{other} 2</div></div></div>"""
 MARKED = """<!DOCTYPE html><html><head><title>{other}</title><script>let a = "<p>no</p>";</script></head>
 <body class="sidebar-left"><header><h1>Site</h1></header><nav><a href="/">{other}</a></nav>
 <div class="wrap has-sidebar"><main><article class="post tag-social">{article}<div class="adSlot">{other}</div>
@@ -61,6 +64,11 @@ def test_boilerplate_goes_with_and_without_markup_to_name_it(spark, any_scale):
     assert largest_task_share(texts) < 0.5
 
 
+def test_unmarked_comments_and_sidebars_go_even_on_a_hosts_only_page(spark):
+    texts = extract_main_text(literal_frame(spark, site(OBSCURE, "obscure.org", [7]), PAGES))
+    assert texts.first().text.split("\n") == ["Title 7", *article(7)]
+
+
 def test_copies_and_quotations_keep_their_text(spark):
     story, quotation = prose(1, 200), prose(2, 80)
     texts = {("copies.org", n): f"{story}\nUpdate {n}" for n in range(8)}
