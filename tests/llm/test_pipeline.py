@@ -1,10 +1,12 @@
 from collections import Counter
 
 import corpus_pipeline
+from reelmatch.llm.cli import main
 from reelmatch.scaling.scratch import materialize
 from reelmatch.sources.literals import literal_frame
+from reelmatch.sources.stored import read_stored
 from tests.llm.support import DOCUMENTS, prose, with_clashing_columns
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, settings
 
 
 def write_corpus(spark, folder, rows, marks):
@@ -37,3 +39,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
 
 def test_an_empty_corpus_gives_no_rows(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [])).count() == 0
+
+
+def test_the_command_line_stores_a_jobs_result(spark, sample_data, tmp_path):
+    with settings(spark, {"spark.sql.session.timeZone": "UTC"}):
+        main(["archive_pages", "--data", sample_data, "--output", str(tmp_path)])
+    assert read_stored(spark, f"{tmp_path}/archive_pages").count() == 50 and list(tmp_path.glob("*.warc.gz"))
