@@ -26,6 +26,12 @@ def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "labels").where(~is_held_out())
 
 
+def toxicity_filter(spark: SparkSession, data_dir: str) -> toxicity.ToxicityFilter:
+    """A filter trained and calibrated on the folder's labelled documents that are not held out."""
+    docs, labels = read_corpus_table(spark, data_dir, "documents"), training_labels(spark, data_dir)
+    return toxicity.ToxicityFilter(toxicity.fit_toxicity(docs, labels), docs, labels)
+
+
 def encoded_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Each row's byte-level BPE ids, with their number, their digest and the digest of the bytes they decode to."""
     codec = ByteBpe(docs.sparkSession, vocabulary_path(RANK_FILE, tokenizer_dir))
@@ -67,8 +73,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
     `predicted` applies the default threshold, and `rejected` the one calibrated for the document's language.
     """
-    docs, labels = read_corpus_table(spark, data_dir, "documents"), training_labels(spark, data_dir)
-    judged = toxicity.judge_toxicity(docs, labels, toxicity.fit_toxicity(docs, labels))
+    judged = toxicity_filter(spark, data_dir).judge(read_corpus_table(spark, data_dir, "documents"))
     predicted = (F.col("score") >= toxicity.DEFAULT_THRESHOLD).cast("int").alias("predicted")
     return judged.select("doc_id", is_held_out().alias("held_out"), "score", predicted, "threshold", "rejected")
 

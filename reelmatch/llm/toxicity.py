@@ -113,25 +113,28 @@ def calibrate(scored: DataFrame) -> DataFrame:
     return ranked.where((F.col("rank") == 1) & (F.col("rarer") >= MIN_CALIBRATION_TEXTS)).select("lang", "threshold")
 
 
-def _judged(docs: DataFrame, labels: DataFrame, model: ToxicityModel, carried: Column) -> DataFrame:
-    texts = docs.select(as_long("doc_id"), null_last("lang"), as_text("text"), carried)
-    score = model.score(F.col("text")).alias("score")
-    labelled = join_lookup(texts.drop("row"), _known_labels(labels), "doc_id")
-    thresholds = materialize(calibrate(labelled.select("lang", "toxic", score)))
-    threshold = F.coalesce("threshold", F.lit(DEFAULT_THRESHOLD)).alias("threshold")
-    scored = join_lookup(texts, thresholds, "lang", "left").select("row", score, threshold)
-    return scored.withColumn("rejected", F.col("score") >= F.col("threshold"))
+class ToxicityFilter:
+    """A model with a threshold per language, calibrated on all `docs` (doc_id, text, lang) that have `labels`.
 
-
-def judge_toxicity(docs: DataFrame, labels: DataFrame, model: ToxicityModel) -> DataFrame:
-    """(doc_id, score, threshold, rejected) for each row of `docs` (doc_id, text, lang), repeated ones included.
-
-    A language's threshold is calibrated on all its documents that have `labels`. Null is a language like any other.
+    It can then judge those or any other documents. Null is a language like any other.
     """
-    judged = _judged(docs, labels, model, F.struct("doc_id").alias("row"))
-    return judged.select("row.doc_id", "score", "threshold", "rejected")
-
 
-def drop_toxic(docs: DataFrame, labels: DataFrame, model: ToxicityModel) -> DataFrame:
-    """The rows of `docs`, with all columns, that `judge_toxicity` does not reject."""
-    return _judged(docs, labels, model, whole_row()).where(~F.col("rejected")).select("row.*")
+    def __init__(self, model: ToxicityModel, docs: DataFrame, labels: DataFrame):
+        self._score = model.score(F.col("text")).alias("score")
+        texts = docs.select(as_long("doc_id"), null_last("lang"), as_text("text"))
+        labelled = join_lookup(texts, _known_labels(labels), "doc_id")
+        self._thresholds = materialize(calibrate(labelled.select("lang", "toxic", self._score)))
+
+    def judge(self, docs: DataFrame) -> DataFrame:
+        """(doc_id, score, threshold, rejected) for each row, repeated ones included."""
+        judged = self._judged(docs, F.struct("doc_id").alias("row"))
+        return judged.select("row.doc_id", "score", "threshold", "rejected")
+
+    def drop_toxic(self, docs: DataFrame) -> DataFrame:
+        """The rows, with all their columns, that `judge` does not reject."""
+        return self._judged(docs, whole_row()).where(~F.col("rejected")).select("row.*")
+
+    def _judged(self, docs: DataFrame, carried: Column) -> DataFrame:
+        texts = join_lookup(docs.select(null_last("lang"), as_text("text"), carried), self._thresholds, "lang", "left")
+        threshold = F.coalesce("threshold", F.lit(DEFAULT_THRESHOLD)).alias("threshold")
+        return texts.select("row", self._score, threshold).withColumn("rejected", F.col("score") >= F.col("threshold"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from reelmatch.llm import jobs
 from reelmatch.llm.kernels import text_cnn
-from reelmatch.llm.toxicity import calibrate, drop_toxic, fit_toxicity, judge_toxicity
+from reelmatch.llm.toxicity import ToxicityFilter, calibrate, fit_toxicity
 from reelmatch.sources.literals import literal_frame
 from tests.llm.support import DOCUMENTS, ODD_TEXTS, documents, prose, table_rows, with_clashing_columns
 from tests.support import assert_same_rows
@@ -66,7 +66,8 @@ def test_odd_texts_score_low_and_null_like_empty(spark, model):
 def test_only_toxic_rows_are_dropped(spark, model, labels, any_scale):
     odd = [(None, TEXTS[0], None, None), (None, None, None, None), *[(1, TEXTS[1], "de", "web")] * 2]
     docs = with_clashing_columns(documents(spark, TEXTS).union(literal_frame(spark, odd, DOCUMENTS)))
-    assert_same_rows(drop_toxic(docs, labels, model), docs.where("text IS NULL OR text NOT LIKE '%zorgl%'"))
+    kept = ToxicityFilter(model, docs, labels).drop_toxic(docs)
+    assert_same_rows(kept, docs.where("text IS NULL OR text NOT LIKE '%zorgl%'"))
 
 
 def test_a_bounded_sample_gives_the_same_model_however_rows_are_dealt(spark, labels):
@@ -86,7 +87,7 @@ def test_thresholds_are_calibrated_by_language(spark):
 @pytest.mark.parametrize("texts, marks", [([], MARKS), (TEXTS, []), (TEXTS, MARKS[1:5])])
 def test_nothing_is_rejected_without_toxic_examples(spark, texts, marks):
     docs, labels = documents(spark, texts), literal_frame(spark, marks, LABELS)
-    rows = judge_toxicity(docs, labels, fit_toxicity(docs, labels, settings=QUICK)).collect()
+    rows = ToxicityFilter(fit_toxicity(docs, labels, settings=QUICK), docs, labels).judge(docs).collect()
     assert len(rows) == len(texts) and not any(row.rejected for row in rows)
 
 
