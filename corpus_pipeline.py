@@ -5,15 +5,17 @@ Each stage takes (spark, docs, sf_dir), where `sf_dir` is the data folder, and w
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmatch.llm import jobs, mixing, simhash, toxicity
+from reelmatch.llm import jobs, mixing, simhash
 from reelmatch.llm.tables import read_corpus_table
 from reelmatch.scaling.scratch import materialize
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the rows that score below their language's threshold, by a model trained on the folder's `labels`."""
-    labels = jobs.training_labels(spark, sf_dir)
-    return toxicity.drop_toxic(docs, labels, toxicity.fit_toxicity(docs, labels))
+    """Keep the rows that score below their language's threshold, by a model of the folder's labelled documents.
+
+    A null text scores like an empty one, and each copy of a repeated row is judged alike.
+    """
+    return jobs.toxicity_filter(spark, sf_dir).drop_toxic(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
