@@ -170,7 +170,8 @@ def compare(first: Column, second: Column) -> Column:
 
 def sketch_to_text(cells: Column) -> Column:
     """A sketch for storing or sending: `[place:count:digest:check,...]` in decimal."""
-    fields = F.transform(cells, lambda cell: F.concat_ws(":", *[cell[n] for n in ("place", "count", "digest", "check")]))
+    names = ("place", "count", "digest", "check")
+    fields = F.transform(cells, lambda cell: F.concat_ws(":", *[cell[name] for name in names]))
     return F.concat(F.lit("["), F.array_join(fields, ","), F.lit("]"))
 
 

@@ -45,7 +45,7 @@ def test_the_width_follows_the_difference_and_not_the_length(spark):
 def test_stored_sketches_can_be_peeled_without_the_texts(spark):
     pairs = [(text_of(range(500)), text_of(range(1, 500))), (text_of(range(500)), None)]
     versions = literal_frame(spark, pairs, "old string, new string")
-    stored = versions.select(*[sketch_to_text(fingerprint(F.col(name))["sketch"]).alias(name) for name in ("old", "new")])
+    stored = versions.select(*[sketch_to_text(fingerprint(text)["sketch"]) for text in versions]).toDF("old", "new")
     (close,), (far,) = stored.select(peel(subtract(*map(sketch_from_text, stored)))).collect()
     assert close.complete and set(close.only_first) == digests_of("paragraph 0")
     assert not far.complete

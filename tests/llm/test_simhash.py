@@ -61,7 +61,7 @@ def test_the_grids_lose_no_link_even_in_crowded_cells(spark, grids):
             value ^= sum(1 << bit for bit in draw.sample(range(64), draw.randint(1, 4)))
             values.add(value)
     prints = dict(enumerate(values | {1 << bit for bit in range(64)}))
-    classes = literal_frame(spark, [(node, signed(value)) for node, value in prints.items()], "node long, fingerprint long")
+    classes = literal_frame(spark, list(enumerate(map(signed, prints.values()))), "node long, fingerprint long")
     with settings(spark, {"spark.reelmatch.cellBlock": 10}):
         found = dict(components(near_links(classes, grids)).collect())
     assert {node: found.get(node, node) for node in prints} == plain_groups(prints, grids.max_bits)
