@@ -93,8 +93,8 @@ class MergedTable(AppendedTable):
         if only is None or not parts:
             return self._scan(parts)
         finest = max(part.note["buckets"] for part in parts)
-        wanted = [bucket for (bucket,) in only.select(self._bucket(finest)).distinct().collect()] if finest > 1 else None
-        rows = self._scan(parts, wanted)
+        wanted = only.select(self._bucket(finest)).distinct()
+        rows = self._scan(parts, [bucket for (bucket,) in wanted.collect()] if finest > 1 else None)
         return join_lookup(rows, only, only.columns, "semi").select(*rows.columns)
 
     def read(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:

@@ -104,7 +104,8 @@ class LiveFactorModel:
             offers = top_items(others, materialize(moved), self._solver.width, self._k, exclude=rated)
             merged = materialize(top_k_per_user(intact.unionByName(offers), "score", self._k))
             improved = materialize(holders(merged).distinct())
-            ranked, redone = ranked.unionByName(join_lookup(merged, improved, "user_id", "semi")), redone.union(improved)
+            ranked = ranked.unionByName(join_lookup(merged, improved, "user_id", "semi"))
+            redone = redone.union(improved)
         self._lists.publish(stale.union(redone).distinct(), ranked, batch_id)
 
     def current(self) -> DataFrame:

@@ -60,4 +60,4 @@ def test_a_rating_at_midnight_belongs_to_the_new_year(spark, tmp_path):
     ratings = [(1, 1, 2.0, new_year(2023) - 1), (1, 1, 5.0, new_year(2023)), (2, 1, 4.0, new_year(2024))]
     report = retraining_backtest(spark, write_tables(tmp_path, ratings=ratings))
     sides = {2020: (0, 0, None), 2021: (0, 0, None), 2022: (0, 1, None), 2023: (1, 0, 0.1), 2024: (1, 1, 0.1)}
-    assert_same_rows(report, [(year, train, test, 0, None, None, error) for year, (train, test, error) in sides.items()])
+    assert_same_rows(report, [(year, *counts, 0, None, None, error) for year, (*counts, error) in sides.items()])
