@@ -4,12 +4,39 @@ from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from reelmatch.llm.kernels.batches import flat_bytes, list_offsets, lists_of, to_list
+from reelmatch.llm.kernels.batches import cut_bytes, flat_bytes, list_offsets, lists_of, to_list
 
-# About 120 MB. The common words come early, so a full cache simply admits no more.
-CAPACITY = 690_000
-LONGEST_CACHED_WORD = 64
+# A cache that has grown to this size, about two million words, starts afresh.
+CAPACITY_BYTES = 96 << 20
+SLOT_BITS = 23
+# Multipliers of the SplitMix64 generator.
+HEAD_MIXER, TAIL_MIXER = 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
+
+
+class _Strings:
+    """A binary column that can grow."""
+
+    def __init__(self):
+        self._data, self._offsets = bytearray(), bytearray(8)
+
+    def extend(self, strings: pa.Array) -> None:
+        data, offsets = flat_bytes(strings)
+        self._offsets += (offsets[1:] + len(self._data)).tobytes()
+        self._data += data.tobytes()
+
+    def view(self) -> pa.Array:
+        return cut_bytes(self._data, np.frombuffer(self._offsets, np.int64))
+
+
+def _slots(words: pa.Array) -> np.ndarray:
+    """A quick hash of each word's first and last eight bytes. Words that collide are merely not both remembered."""
+    data, offsets = flat_bytes(words)
+    eight_bytes_at = np.ndarray(len(data) + 9, "<u8", np.pad(data, 8), strides=(1,))
+    beyond = (8 * np.maximum(8 - np.diff(offsets), 0)).view(np.uint64)
+    head, tail = eight_bytes_at[offsets[:-1] + 8] << beyond, eight_bytes_at[offsets[1:]] >> beyond
+    return ((head * np.uint64(HEAD_MIXER) ^ tail * np.uint64(TAIL_MIXER)) >> 64 - SLOT_BITS).view(np.int64)
 
 
 class WordCache:
@@ -17,19 +44,32 @@ class WordCache:
 
     def __init__(self, encode_words: Callable[[list[bytes]], Iterable[bytes]]):
         self._encode_words = encode_words
-        self._known: dict[bytes, bytes] = {}
+        self._start_afresh()
+
+    def _start_afresh(self) -> None:
+        """Entry 0 is the empty word, which has no ids, and every free slot points to it."""
+        self._entry_in, self._words, self._ids = np.zeros(1 << SLOT_BITS, np.int32), _Strings(), _Strings()
+        for column in (self._words, self._ids):
+            column.extend(pa.array([b""]))
+
+    def _learn(self, words: pa.Array) -> np.ndarray:
+        """Encode distinct words, and return their entries. A slot stays with its first word, likely the commoner."""
+        entries, slots = len(self._words.view()) + np.arange(len(words)), _slots(words)
+        self._ids.extend(pa.array(self._encode_words(to_list(words)), pa.large_binary()))
+        self._words.extend(words)
+        free = self._entry_in[slots] == 0
+        self._entry_in[slots[free]] = entries[free]
+        return entries
 
     def encode(self, words: pa.Array) -> pa.Array:
         """From a list of words per text to a list of ids per text."""
-        coded = words.flatten().cast(pa.binary()).dictionary_encode()
-        distinct = to_list(coded.dictionary)
-        encoded = list(map(self._known.get, distinct))
-        missing = [place for place, ids in enumerate(encoded) if ids is None]
-        new_words = [distinct[place] for place in missing]
-        for place, word, ids in zip(missing, new_words, self._encode_words(new_words), strict=True):
-            encoded[place] = ids
-            if len(self._known) < CAPACITY and len(word) <= LONGEST_CACHED_WORD:
-                self._known[word] = ids
-        data, offsets = flat_bytes(pa.array(encoded, pa.large_binary()).take(coded.indices))
+        if self._words.view().nbytes + self._ids.view().nbytes > CAPACITY_BYTES:
+            self._start_afresh()
+        flat = words.flatten().cast(pa.large_binary())
+        entries = self._entry_in[_slots(flat)]
+        missing = np.flatnonzero(pc.not_equal(self._words.view().take(entries), flat))
+        new = flat.take(missing).dictionary_encode()
+        entries[missing] = self._learn(new.dictionary)[new.indices.to_numpy()]
+        data, offsets = flat_bytes(self._ids.view().take(entries))
         ids = data.view(np.int32)
         return lists_of(ids, offsets[list_offsets(words)] // ids.itemsize)

@@ -1,6 +1,7 @@
 """Tokenized corpora as bit-packed files, in which each id takes only the bits that the vocabulary needs."""
 
 import itertools
+import os
 from array import array
 from collections.abc import Callable, Iterator
 from functools import partial
@@ -33,6 +34,8 @@ class _Encoder:
     """One worker's tokenizer."""
 
     def __init__(self, definition: str, by_word: bool):
+        # A task has one core, and the library's own threads would only compete for it.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()

@@ -1,14 +1,17 @@
 import base64
 import hashlib
 import random
+from array import array
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
 from reelmatch.llm import jobs
 from reelmatch.llm.byte_bpe import SPLIT_PATTERN, ByteBpe, merge_piece
+from reelmatch.llm.kernels import word_cache
 from reelmatch.llm.vocabularies import vocabulary_path
 from reelmatch.sources.literals import literal_frame
 from tests.llm.support import ODD_TEXTS, documents, prose, table_rows, with_clashing_columns
@@ -61,3 +64,12 @@ def test_every_row_is_encoded_as_often_as_it_comes(spark):
     docs = with_clashing_columns(documents(spark, [None, "a"]))
     assert_same_rows(jobs.encoded_documents(docs.union(docs)).select("doc_id", "ids"), [(0, []), (1, [64])] * 2)
     assert jobs.encoded_documents(documents(spark, [])).collect() == []
+
+
+def test_the_word_cache_stays_right_when_slots_collide_and_it_starts_afresh(monkeypatch):
+    monkeypatch.setattr(word_cache, "SLOT_BITS", 4)
+    monkeypatch.setattr(word_cache, "CAPACITY_BYTES", 5000)
+    cache = word_cache.WordCache(lambda words: [array("i", list(word)).tobytes() for word in words])
+    for seed in range(10):
+        texts = [prose(seed, 100).split(), [], ["", f"same start {seed} same end"]]
+        assert cache.encode(pa.array(texts)).to_pylist() == [list("".join(words).encode()) for words in texts]
