@@ -123,7 +123,9 @@ class MergedTable(AppendedTable):
         return reduce(DataFrame.unionByName, scans)
 
     def _write(self, rows: DataFrame) -> None:
-        spark, parts, rows = self._stored.spark, self._stored.commits(), materialize(rows)
+        """The batch's rows become a part as they were written, unless they take in others or need buckets."""
+        spark, parts, draft = self._stored.spark, self._stored.commits(), self._stored.draft(rows)
+        rows = spark.read.schema(self._schema).parquet(draft.folder.path)
         n_rows, taken = rows.count(), []
         for part in parts if len(parts) >= MAX_COMMITS.of(spark) else []:
             if part.note["rows"] > MUCH_LARGER * n_rows:
@@ -136,11 +138,15 @@ class MergedTable(AppendedTable):
             rows = materialize(self._merge(rows).to(StructType.fromDDL(self._schema)))
             n_rows = rows.count()
 
-        n_buckets = 1 << (n_rows // TASK_ROWS.of(spark)).bit_length()
+        n_buckets, partition_by = 1 << (n_rows // TASK_ROWS.of(spark)).bit_length(), ()
         if n_buckets > 1:
+            partition_by = ("bucket",)
             rows = rows.withColumn("bucket", self._bucket(n_buckets)).hint("rebalance", "bucket")
+        if taken or partition_by:
+            first_draft, draft = draft, self._stored.draft(rows, partition_by)
+            first_draft.folder.remove()
         absorbed = self.next_batch() - taken[-1].version + taken[-1].absorbed if taken else 0
-        self._stored.append(rows, {"rows": n_rows, "buckets": n_buckets}, ("bucket",) * (n_buckets > 1), absorbed)
+        self._stored.publish(draft, {"rows": n_rows, "buckets": n_buckets}, absorbed=absorbed)
         if taken:
             # What was just taken in stays, for readers that are under way and for a rerun of this batch.
             self._stored.discard_superseded(keep_previous=True)

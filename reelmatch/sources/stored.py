@@ -25,6 +25,12 @@ class Commit:
     absorbed: int = 0
 
 
+@dataclass(frozen=True)
+class Draft:
+    folder: filesystem.NewFolder
+    schema: StructType
+
+
 class StoredTable:
     """A table made of its newest snapshot and the rows appended since. It has one writer at a time."""
 
@@ -74,14 +80,24 @@ class StoredTable:
 
     def replace(self, rows: DataFrame, note: dict | None = None, partition_by: tuple[str, ...] = ()) -> DataFrame:
         """Make `rows` the whole table, and return them as stored."""
-        self._commit(rows, True, note, partition_by)
+        self.publish(self.draft(rows, partition_by), note, is_snapshot=True)
         return self.read().select(*rows.columns)
 
-    def append(
-        self, rows: DataFrame, note: dict | None = None, partition_by: tuple[str, ...] = (), absorbed: int = 0
-    ) -> None:
-        """Add `rows`, in place of the last `absorbed` versions."""
-        self._commit(rows, False, note, partition_by, absorbed)
+    def append(self, rows: DataFrame, note: dict | None = None) -> None:
+        self.publish(self.draft(rows), note)
+
+    def draft(self, rows: DataFrame, partition_by: tuple[str, ...] = ()) -> Draft:
+        """Write `rows` to a new folder, which readers ignore until it is published."""
+        folder = filesystem.NewFolder(self.spark, self.path, f"v{self.next_version():010d}")
+        rows.write.mode("append").partitionBy(*partition_by).parquet(folder.path)
+        return Draft(folder, rows.schema)
+
+    def publish(self, draft: Draft, note: dict | None, is_snapshot: bool = False, absorbed: int = 0) -> None:
+        """Make a draft the whole table, or add it in place of the last `absorbed` versions."""
+        version = self.next_version()
+        commit = Commit(version, draft.folder.name, is_snapshot, draft.schema.jsonValue(), note, absorbed)
+        filesystem.publish_text(self.spark, self._commit_path(version), json.dumps(asdict(commit)))
+        self._own_folders[version] = draft.folder
 
     def ensure(self, note: dict, build: Callable[[], DataFrame]) -> DataFrame:
         """Return the stored rows if they were stored under the same note; otherwise build and store them."""
@@ -99,16 +115,6 @@ class StoredTable:
     def _read_commit(self, version: int) -> Commit:
         return Commit(**json.loads(filesystem.read_text(self.spark, self._commit_path(version))))
 
-    def _commit(
-        self, rows: DataFrame, is_snapshot: bool, note: dict | None, partition_by: tuple[str, ...], absorbed: int = 0
-    ) -> None:
-        version = self.next_version()
-        folder = filesystem.NewFolder(self.spark, self.path, f"v{version:010d}")
-        rows.write.mode("append").partitionBy(*partition_by).parquet(folder.path)
-        commit = Commit(version, folder.name, is_snapshot, rows.schema.jsonValue(), note, absorbed)
-        filesystem.publish_text(self.spark, self._commit_path(version), json.dumps(asdict(commit)))
-        self._own_folders[version] = folder
-
     def _commit_path(self, version: int) -> str:
         return f"{self.path}/_commits/{version:010d}.json"
 
