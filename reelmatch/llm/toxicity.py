@@ -6,7 +6,6 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -67,26 +66,27 @@ def fit_toxicity(
     """
     ids = join_lookup(docs.select(as_long("doc_id")).distinct(), _known_labels(labels), "doc_id")
     ids = materialize(ids.withColumn("draw", F.xxhash64("doc_id", F.lit(settings.seed))))
-    clean, toxic = (ids.where(F.col("toxic") == label).orderBy("draw").limit(sample_rows) for label in (0, 1))
-    drawn = docs.select(as_long("doc_id"), as_text("text")).join(F.broadcast(clean.union(toxic)), "doc_id")
-    sample = drawn.dropDuplicates(["doc_id"]).repartition(1).sortWithinPartitions("draw").select("text", "toxic")
-    totals = dict(ids.groupBy("toxic").count().collect())
-    fit = partial(_fit, totals=totals, sample_bytes=sample_bytes, settings=settings)
+    sample = _training_sample(docs, ids, sample_rows, sample_bytes)
+    fit = partial(_fit, totals=dict(ids.groupBy("toxic").count().collect()), settings=settings)
     fitted = [cloudpickle.loads(row.parameters) for row in sample.mapInArrow(fit, "parameters binary").collect()]
     network = TextCnn(settings, *fitted[0]) if fitted else train([], np.zeros(0, int), settings)
     return ToxicityModel(docs.sparkSession, network)
 
 
-def _fit(
-    batches: Iterator[pa.RecordBatch], totals: dict[int, int], sample_bytes: int, settings: Settings
-) -> Iterator[pa.RecordBatch]:
-    texts, labels, room = [], [], sample_bytes
+def _training_sample(docs: DataFrame, ids: DataFrame, sample_rows: int, sample_bytes: int) -> DataFrame:
+    """(text, toxic) of the lowest draws among `ids` (doc_id, toxic, draw), in one ordered partition."""
+    clean, toxic = (ids.where(F.col("toxic") == label).orderBy("draw").limit(sample_rows) for label in (0, 1))
+    texts = docs.select(as_long("doc_id"), as_text("text")).withColumn("size", F.octet_length("text"))
+    drawn = texts.where(F.col("size") <= LONGEST_TRAINING_TEXT).join(F.broadcast(clean.union(toxic)), "doc_id")
+    drawn = materialize(drawn.dropDuplicates(["doc_id"]))
+    totals = drawn.select("doc_id", F.sum("size").over(Window.orderBy("draw")).alias("so_far"))
+    affordable = drawn.join(F.broadcast(totals.where(F.col("so_far") <= sample_bytes)), "doc_id")
+    return affordable.repartition(1).sortWithinPartitions("draw").select("text", "toxic")
+
+
+def _fit(batches: Iterator[pa.RecordBatch], totals: dict[int, int], settings: Settings) -> Iterator[pa.RecordBatch]:
+    texts, labels = [], []
     for batch in batches:
-        fits = []
-        for size in pc.binary_length(batch["text"]).to_pylist():
-            fits.append(size <= min(room, LONGEST_TRAINING_TEXT))
-            room -= size * fits[-1]
-        batch = batch.filter(fits)
         labels += batch["toxic"].to_pylist()
         for piece in text_slices([batch["text"]]):
             texts += featurize(piece, settings.buckets).each()
