@@ -43,9 +43,16 @@ def load_declared_csv(reader: DataFrameReader | DataStreamReader, path: str, tab
     complaint = F.raise_error(F.concat(F.lit(f"{path} has the header "), line))
     checked = F.when(~is_header, line).when(header_names(line) == F.lit(header), "").otherwise(complaint)
     # Headers are blanked by their text, so the lines need no true numbers.
-    lines = reader.text(path, lineSep="\n").select(checked.alias("line"), F.lit(0).alias("line_no"))
-    parsed = parse_rating_lines(lines) if table == "ratings" else accepted_lines(parse_movie_lines(lines))
-    return parsed.select(*declared_schema(table).names)
+    lines = _once(reader.text(path, lineSep="\n").select(checked.alias("line"), F.lit(0).alias("line_no")))
+    names = declared_schema(table).names
+    if table == "ratings":
+        return _once(parse_rating_lines(lines).select(*names))
+    return accepted_lines(_once(parse_movie_lines(lines).select(*names, "status")))
+
+
+def _once(rows: DataFrame) -> DataFrame:
+    """The same rows, behind a generator. Spark would otherwise copy all the parsing into every later filter."""
+    return rows.select(F.inline(F.array(F.struct("*"))))
 
 
 def with_file_position(text: DataFrame) -> DataFrame:

@@ -32,7 +32,8 @@ def test_the_study_runs_from_csv_files_and_resumes_after_a_stop(spark, sample_da
     with stop_at_commit("regression_predictions"):
         run()
     comparison = {row.model: row for row in run().collect()}
-    assert {path.name for path in commit_files(output)} == {"0000000000.json"}
+    sweeps = {path for path in commit_files(output) if path.match("grid_search/sweeps_*/*/*")}
+    assert {path.name for path in commit_files(output) - sweeps} == {"0000000000.json"} and len(sweeps) == 5 * 10
 
     train, test = brute_force.split(brute_force.current_ratings(sample_data))
     scored, mean = brute_force.scorable(train, test), np.mean([rating for _, _, rating in train])
