@@ -6,11 +6,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from reelmatch.llm.kernels.batches import cut_bytes, flat_bytes, list_offsets, lists_of, to_list
+from reelmatch.llm.kernels.batches import flat_bytes, list_offsets, lists_of, to_list
 
-# A cache that has grown to this size, about two million words, starts afresh.
-CAPACITY_BYTES = 96 << 20
-SLOT_BITS = 23
+# A cache that has grown to this size, nearly two million words, starts afresh.
+CAPACITY_BYTES = 64 << 20
+SLOT_BITS = 22
 # Multipliers of the SplitMix64 generator.
 HEAD_MIXER, TAIL_MIXER = 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
 
@@ -19,15 +19,16 @@ class _Strings:
     """A binary column that can grow."""
 
     def __init__(self):
-        self._data, self._offsets = bytearray(), bytearray(8)
+        self._data, self._offsets = bytearray(), bytearray(4)
 
     def extend(self, strings: pa.Array) -> None:
         data, offsets = flat_bytes(strings)
-        self._offsets += (offsets[1:] + len(self._data)).tobytes()
+        self._offsets += (offsets[1:] + len(self._data)).astype(np.int32).tobytes()
         self._data += data.tobytes()
 
     def view(self) -> pa.Array:
-        return cut_bytes(self._data, np.frombuffer(self._offsets, np.int64))
+        buffers = [None, pa.py_buffer(self._offsets), pa.py_buffer(self._data)]
+        return pa.Array.from_buffers(pa.binary(), len(self._offsets) // 4 - 1, buffers)
 
 
 def _slots(words: pa.Array) -> np.ndarray:
@@ -65,7 +66,7 @@ class WordCache:
         """From a list of words per text to a list of ids per text."""
         if self._words.view().nbytes + self._ids.view().nbytes > CAPACITY_BYTES:
             self._start_afresh()
-        flat = words.flatten().cast(pa.large_binary())
+        flat = words.flatten().cast(pa.binary())
         entries = self._entry_in[_slots(flat)]
         missing = np.flatnonzero(pc.not_equal(self._words.view().take(entries), flat))
         new = flat.take(missing).dictionary_encode()

@@ -3,9 +3,18 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+ARROW_BATCH_BYTES = 4 << 20
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """One of `documents`, `labels`, `pages` and `embeddings`."""
+    """One of `documents`, `labels`, `pages` and `embeddings`.
+
+    Unless the session limits the bytes of an Arrow batch, this also gives it a low limit. By default Spark hands
+    Python ten thousand texts at once, and each task then holds several copies of them outside the heap.
+    """
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, str(ARROW_BATCH_BYTES))
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 
