@@ -5,9 +5,10 @@ lower bound on the number of differing bits. `Grids` turns that bound into equal
 """
 
 import itertools
+import math
 import operator
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 
 import numpy as np
@@ -29,6 +30,8 @@ BITS = 64
 HASH_SEED = 42
 SHINGLES_AT_ONCE = 1 << 15
 POINTS_AT_ONCE = 1 << 16
+# Comparing two fingerprints inside a task is this much cheaper than shuffling one.
+COMPARISONS_PER_ROW = 32
 # A grid cell with more fingerprints is cut into blocks, and each pair of blocks is compared on its own.
 CELL_BLOCK = Limit("spark.reelmatch.cellBlock", 1024)
 
@@ -41,7 +44,7 @@ class Grids:
     walls of `max_bits` colours. Vectors at Manhattan distance d have d walls between them, so for d up to
     `max_bits` some grid leaves out all of those. More `spare_colours` mean more grids with finer cells: at two
     bits, 3 give 10 grids that tell about 10^8 fingerprints apart, and 6 give 28 grids for 10^10.
-    Neither that nor `segment_bits` changes a result.
+    Neither that nor `segment_bits` changes a result, and `sized_for` adds the colours that a corpus needs.
     """
 
     max_bits: int = 2
@@ -62,14 +65,38 @@ class Grids:
 
     def cells(self, position: Column) -> Column:
         """The cell that a position lies in, for every grid."""
-        n_colours = self.max_bits + self.spare_colours
         cells = []
-        for number, left_out in enumerate(itertools.combinations(range(n_colours), self.max_bits)):
-            walls = sum(1 << wall for wall in range(BITS) if wall % n_colours not in left_out)
+        for number, walls in enumerate(self.walls()):
             signed = int.from_bytes(walls.to_bytes(8), signed=True)
             cells.append(F.xxhash64(F.lit(number), position.bitwiseAND(F.lit(signed).cast("long"))))
         return F.array(*cells)
 
+    def walls(self) -> list[int]:
+        """For every grid, a mask of the walls that it has."""
+        n_colours = self.max_bits + self.spare_colours
+        choices = itertools.combinations(range(n_colours), self.max_bits)
+        return [sum(1 << wall for wall in range(BITS) if wall % n_colours not in left_out) for left_out in choices]
+
+    def shared_cells(self) -> float:
+        """The expected number of grids in which two unrelated fingerprints share a cell."""
+        chances = [math.comb(self.segment_bits, n) / 2**self.segment_bits for n in range(self.segment_bits + 1)]
+
+        def agreement(walls: int) -> float:
+            rooms = [(walls % (1 << count)).bit_count() for count in range(len(chances))]
+            return float(np.square(np.bincount(rooms, chances)).sum())
+
+        starts = range(0, BITS, self.segment_bits)
+        return sum(math.prod(agreement(walls >> start) for start in starts) for walls in self.walls())
+
+    def sized_for(self, n_fingerprints: int) -> "Grids":
+        """These grids, with more spare colours for as long as the comparisons saved outweigh the rows added."""
+
+        def cost(grids: Grids) -> float:
+            return len(grids.walls()) + n_fingerprints / 2 * grids.shared_cells() / COMPARISONS_PER_ROW
+
+        finer = replace(self, spare_colours=self.spare_colours + 1)
+        return finer.sized_for(n_fingerprints) if cost(finer) < cost(self) else self
+
 
 def simhash(text: Column, shingle_words: int = 3) -> Column:
     """A 64-bit fingerprint whose bits are set in the XXH64 of over half of the text's word shingles.
@@ -156,7 +183,8 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 3, grids: Grids = Grids
     """
     prints = materialize(docs.select(as_long("doc_id"), simhash(as_text("text"), shingle_words).alias("fingerprint")))
     classes = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node"), F.count("*").alias("n")))
-    labelled = join_lookup(classes, components(near_links(classes.dropna(), grids)), "node", "left")
+    links = near_links(classes.dropna(), grids.sized_for(classes.count()))
+    labelled = join_lookup(classes, components(links), "node", "left")
     shared = labelled.where((F.col("n") > 1) | F.col("component").isNotNull())
     shared = shared.select("fingerprint", F.coalesce("component", "node").alias("component_id"))
     grouped = join_lookup(prints, materialize(shared), "fingerprint", "left")

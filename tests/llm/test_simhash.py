@@ -3,6 +3,7 @@ import random
 
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from reelmatch.llm import jobs
 from reelmatch.llm.components import LINK_SCHEMA, components
@@ -67,6 +68,20 @@ def test_the_grids_lose_no_link_even_in_crowded_cells(spark, grids):
     assert {node: found.get(node, node) for node in prints} == plain_groups(prints, grids.max_bits)
 
 
+def test_the_expected_number_of_shared_cells_is_met_by_random_fingerprints(spark):
+    grids, n = Grids(spare_colours=1), 20_000
+    cells = spark.range(n).select(F.explode(grids.cells(grids.position(F.xxhash64("id")))).alias("cell"))
+    (meetings,) = cells.groupBy("cell").count().agg(F.sum(F.col("count") * (F.col("count") - 1))).first()
+    assert meetings / (n * (n - 1)) == pytest.approx(grids.shared_cells(), rel=0.15)
+
+
+def test_grids_grow_finer_with_the_corpus_so_that_cells_stay_small():
+    assert Grids().sized_for(0) == Grids().sized_for(10**7) == Grids()
+    for n in (10**9, 10**11, 10**12):
+        sized = Grids().sized_for(n)
+        assert len(sized.walls()) < 60 and n * sized.shared_cells() / len(sized.walls()) < 100
+
+
 def test_a_crowd_of_near_copies_gives_few_links(spark):
     crowd = [signed(1 << a | 1 << b) for a, b in itertools.combinations(range(64), 2)]
     links = near_links(literal_frame(spark, list(enumerate(crowd)), "node long, fingerprint long"))
