@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from reelmatch.functions.hashing import unit_hash
 from reelmatch.operators import vectors
-from reelmatch.operators.least_squares import DEFAULT_SETTING, Setting, Solver
+from reelmatch.operators.least_squares import DEFAULT_SETTING, Setting, Solver, Sweeps
 from reelmatch.operators.profiling import fingerprint
 from reelmatch.operators.ratings import item_counts
 from reelmatch.scaling.joins import join_lookup
@@ -78,42 +78,50 @@ def stack_sides(users: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def fit_vectors(
-    ratings: DataFrame,
-    solver: Solver,
-    sweeps: int = DEFAULT_SWEEPS,
-    seed: int = 0,
-    cluster_share: float = 1.0,
-    progress: StoredTable | None = None,
-    trained_on: str | None = None,
+    ratings: DataFrame, solver: Solver, sweeps: int = DEFAULT_SWEEPS, seed: int = 0, cluster_share: float = 1.0
 ) -> tuple[DataFrame, DataFrame]:
     """Fit all of the solver's settings in the same passes over `ratings`, which must be unique per user and item.
 
-    Returns the user and the item vectors. Users are solved last. With `progress`, each sweep's item vectors are
-    committed there, and a later call with the same `trained_on`, a name for the ratings, carries on from them.
+    Returns the user and the item vectors.
     """
+    counts = materialize(item_counts(ratings))
+    with solver.sweeps(ratings, counts, cluster_share) as sweep:
+        return alternate(sweep, start_vectors(counts, solver, seed), sweeps)
+
+
+def start_vectors(items: DataFrame, solver: Solver, seed: int) -> DataFrame:
+    """Add the `features` that a cold fit starts from."""
     factor_numbers = F.lit([number for setting in solver.settings for number in range(setting.rank)])
 
     def start_value(number):
         noise = (2 * unit_hash(F.xxhash64("item_id", number), seed) - 1) * START_NOISE
         return F.when(number == 0, START_LEVEL).otherwise(noise)
 
+    return items.withColumn("features", F.transform(factor_numbers, start_value))
+
+
+def alternate(
+    sweep: Sweeps, items: DataFrame, sweeps: int, progress: StoredTable | None = None, run: dict | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The user and item vectors after so many `sweeps` from `items`. Users are solved last.
+
+    With `progress`, each sweep's item vectors are committed there, and a later call with the same `run`, a
+    description of the fit, carries on from them.
+    """
+
     def in_single_precision(side):
         return materialize(side.withColumn("features", F.col("features").cast("array<float>")))
 
-    counts = materialize(item_counts(ratings))
-    items = counts.withColumn("features", F.transform(factor_numbers, start_value))
-    run = {"settings": list(map(list, solver.settings)), "sweeps": sweeps, "seed": seed, "trained_on": trained_on}
     finished = 0
-    if progress and (progress.note() or {}).get("run") == run:
+    if progress and progress.exists() and progress.note()["run"] == run:
         items, finished = progress.read(), progress.note()["finished"]
-    with solver.sweeps(ratings, counts, cluster_share) as sweep:
-        for number in range(finished + 1, sweeps + 1):
-            items = sweep.next_items(items)
-            if progress:
-                items = progress.replace(items, {"run": run, "finished": number})
-                progress.discard_superseded()
-        items = in_single_precision(items)
-        return in_single_precision(sweep.users(items)), items
+    for number in range(finished + 1, sweeps + 1):
+        items = sweep.next_items(items)
+        if progress:
+            items = progress.replace(items, {"run": run, "finished": number})
+            progress.discard_superseded()
+    items = in_single_precision(items)
+    return in_single_precision(sweep.users(items)), items
 
 
 def fit_als(

@@ -6,13 +6,14 @@ shuffled. A movie that holds a third of all ratings therefore costs no task more
 """
 
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from typing import NamedTuple
 
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelmatch.kernels.folds import without_fold
 from reelmatch.kernels.ridge import RidgeTasks, equation_width
 from reelmatch.operators.matrix import sparse_matrix
 from reelmatch.operators.vectors import DEFAULT_RANK, share_items, vector_bytes
@@ -75,9 +76,10 @@ class Solver:
         """Add shares up to one row per id. Ids left without ratings are dropped."""
         return _by_id(shares).mapInArrow(self.tasks.add_equations, EQUATIONS_SCHEMA)
 
-    def solve(self, shares: DataFrame, key: str) -> DataFrame:
+    def solve(self, shares: DataFrame, key: str, n_tasks: int | None = None) -> DataFrame:
         """Add shares up and solve them."""
-        return _by_id(shares).mapInArrow(self.tasks.solve_equations, self.vectors_schema).withColumnRenamed("id", key)
+        solved = _by_id(shares, n_tasks).mapInArrow(self.tasks.solve_equations, self.vectors_schema)
+        return solved.withColumnRenamed("id", key)
 
     def solve_users(self, ratings: DataFrame, items: DataFrame) -> DataFrame:
         """Each user's vector against fixed item vectors. Ratings of items without a vector are ignored."""
@@ -87,9 +89,7 @@ class Solver:
         return BroadcastSweeps(self, _histories(known)).users(items)
 
     @contextmanager
-    def sweeps(
-        self, ratings: DataFrame, item_counts: DataFrame, cluster_share: float = 1.0
-    ) -> Iterator["JoinSweeps | BroadcastSweeps"]:
+    def sweeps(self, ratings: DataFrame, item_counts: DataFrame, cluster_share: float = 1.0) -> Iterator["Sweeps"]:
         """Prepare `ratings`, given each item's `n_ratings`, for repeated sweeps.
 
         Store or materialize their results before the block ends.
@@ -101,11 +101,8 @@ class Solver:
             return
         n_tasks = task_count(spark, n_ratings / HISTORY_TASK_FACTOR, cluster_share)
         with cached(_histories(ratings.repartition(n_tasks, "user_id"))) as histories:
-            sweeps = BroadcastSweeps(self, histories)
-            try:
+            with closing(BroadcastSweeps(self, histories)) as sweeps:
                 yield sweeps
-            finally:
-                sweeps.release()
 
 
 class JoinSweeps:
@@ -130,11 +127,14 @@ class BroadcastSweeps:
 
     The histories stay where they are. A task solves its users from the broadcast item vectors and at once
     adds them to the items' equations, so neither ratings nor user vectors are shuffled during training.
+    Those are solved by `n_tasks` tasks. Histories that list their ratings' `folds` can have one `left_out`.
     """
 
-    def __init__(self, solver: Solver, histories: DataFrame):
+    def __init__(self, solver: Solver, histories: DataFrame, n_tasks: int | None = None, left_out: int | None = None):
         self._solver = solver
         self._histories = histories
+        self._n_tasks = n_tasks
+        self._left_out = left_out
         self._shared: list[Broadcast] = []
 
     def users(self, items: DataFrame) -> DataFrame:
@@ -142,20 +142,61 @@ class BroadcastSweeps:
         return solved.withColumnRenamed("id", "user_id")
 
     def next_items(self, items: DataFrame) -> DataFrame:
-        return self._solver.solve(self._pass(self._solver.tasks.sum_item_equations, items, EQUATIONS_SCHEMA), "item_id")
+        shares = self._pass(self._solver.tasks.sum_item_equations, items, EQUATIONS_SCHEMA)
+        return self._solver.solve(shares, "item_id", self._n_tasks)
 
-    def release(self) -> None:
+    def close(self) -> None:
         for shared in self._shared:
             shared.destroy()
 
     def _pass(self, task, items: DataFrame, schema: str) -> DataFrame:
-        shared = share_items(items, self._solver.width)
+        shared, left_out = share_items(items, self._solver.width), self._left_out
         self._shared.append(shared)
-        return self._histories.mapInArrow(lambda batches: task(batches, shared.value), schema)
+        return self._histories.mapInArrow(
+            lambda batches: task(batches if left_out is None else without_fold(batches, left_out), shared.value), schema
+        )
 
 
-def _by_id(shares: DataFrame) -> DataFrame:
-    return shares.repartition("id").sortWithinPartitions("id")
+Sweeps = JoinSweeps | BroadcastSweeps
+
+
+class FoldedRatings:
+    """Ratings with a `fold`, prepared for fits that each leave one fold out and that run at the same time.
+
+    However many folds there are, the ratings are counted once, shuffled once and cached once. Close it after use.
+    """
+
+    def __init__(self, ratings: DataFrame, n_folds: int):
+        self._ratings = ratings
+        outside = F.array(*[F.count_if(F.col("fold") != fold) for fold in range(n_folds)]).alias("outside")
+        self._counts = materialize(ratings.groupBy("item_id").agg(F.count("*").alias("n_ratings"), outside))
+        self.n_items, n_ratings = self._counts.agg(F.count("*"), F.zeroifnull(F.sum("n_ratings"))).first()
+        self._n_tasks = task_count(ratings.sparkSession, n_ratings / HISTORY_TASK_FACTOR, 1 / n_folds)
+        cells = F.sort_array(F.collect_list(F.struct("item_id", "rating", "fold"))).alias("cells")
+        histories = ratings.repartition(self._n_tasks, "user_id").groupBy("user_id").agg(cells)
+        histories = histories.select("user_id", "cells.item_id", "cells.rating", "cells.fold")
+        self._histories = histories.toDF("user_id", "item_ids", "ratings", "folds").persist()
+
+    def item_counts(self, left_out: int) -> DataFrame:
+        """(item_id, n_ratings) of the items that are rated outside a fold."""
+        counts = self._counts.select("item_id", F.col("outside")[left_out].alias("n_ratings"))
+        return counts.where(F.col("n_ratings") > 0)
+
+    @contextmanager
+    def sweeps(self, solver: Solver, left_out: int) -> Iterator[Sweeps]:
+        """Like `Solver.sweeps`, for the ratings outside a fold."""
+        if not solver.items_fit_tasks(self._ratings.sparkSession, self.n_items):
+            yield JoinSweeps(solver, self._ratings.where(F.col("fold") != left_out))
+            return
+        with closing(BroadcastSweeps(solver, self._histories, self._n_tasks, left_out)) as sweeps:
+            yield sweeps
+
+    def close(self) -> None:
+        self._histories.unpersist()
+
+
+def _by_id(shares: DataFrame, n_tasks: int | None = None) -> DataFrame:
+    return (shares.repartition(n_tasks, "id") if n_tasks else shares.repartition("id")).sortWithinPartitions("id")
 
 
 def _histories(ratings: DataFrame) -> DataFrame:

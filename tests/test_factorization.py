@@ -234,7 +234,7 @@ def test_lists_are_published_from_the_saved_model_without_retraining(spark, odd_
     assert_same_rows(published, brute_force.top_items(users, items, exclude=ratings))
 
 
-def test_settings_that_share_passes_get_the_errors_of_separate_fits(spark, fit, tmp_path):
+def test_settings_that_share_passes_get_the_errors_of_separate_fits(spark, fit, tmp_path, any_scale):
     grid = [Setting(2, 0.3), Setting(6, 0.05)]
     train = ratings_frame(spark, fit.train)
     errors = tuning.cross_validate(train, str(tmp_path), grid, n_folds=2, sweeps=2).where("fold = 1")

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from reelmatch.kernels import moments, ridge, search
+from reelmatch.kernels import folds, moments, ridge, search
 from tests import brute_force
 from tests.support import assert_same_rows, assert_same_vectors
 
@@ -95,3 +95,16 @@ def test_shares_that_cancel_leave_no_vector():
     rows = pa.record_batch({"id": [1, 1, 2], "rating": [4.0, 2.0, 3.0], "features": features})
     shares = pa.Table.from_batches([*tasks.sum_equations([rows]), *tasks.sum_equations([rows[1:]], sign=-1)])
     assert_same_rows(rows_in(tasks.solve_equations(shares.sort_by("id").to_batches(1))), [(1, 1, (4 / 1.1, 0.0))])
+
+
+def test_leaving_a_fold_out_drops_its_ratings_and_the_users_left_with_none():
+    histories = pa.record_batch(
+        {
+            "user_id": [6, 7, 8, 9],
+            "item_ids": [[1], [1, 2, 3], [2], [3, 4]],
+            "ratings": [[0.5], [1.0, 2.0, 3.0], [4.0], [4.5, 5.0]],
+            "folds": [[0], [0, 1, 2], [1], [1, 0]],
+        }
+    )
+    (left,) = folds.without_fold([histories[1:], histories[2:3]], fold=1)
+    assert left.to_pydict() == {"user_id": [7, 9], "item_ids": [[1, 3], [4]], "ratings": [[1.0, 3.0], [5.0]]}
