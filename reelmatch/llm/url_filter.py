@@ -5,6 +5,7 @@ and the suffix's on all labelled pages. A host with few labels is thus judged by
 by itself.
 """
 
+import math
 import re
 import string
 from collections.abc import Sequence
@@ -24,6 +25,9 @@ LEVELS = ("suffix", "domain", "name")
 LONG_SUFFIXES = ("ac.uk", "co.in", "co.jp", "co.nz", "co.uk", "co.za", "com.au", "com.br", "com.cn", "gov.uk", "org.uk")
 # A prior is worth between this many labelled pages, and the default where too few siblings tell.
 MIN_STRENGTH, DEFAULT_STRENGTH, MAX_STRENGTH = 2.0, 10.0, 1000.0
+# Rounding can take a posterior's shape to zero in a family whose pages are all bad.
+MIN_SHAPE = 1e-9
+EULER_GAMMA = 0.5772156649
 
 
 @dataclass(frozen=True)
@@ -89,14 +93,41 @@ def prior_strength(groups: DataFrame, parent: Column) -> float:
     return min(MAX_STRENGTH, max(MIN_STRENGTH, most / excess - 1)) if excess > 0 else MAX_STRENGTH
 
 
+def beta_lower_bound(alpha: Column, beta: Column, confidence: float) -> Column:
+    """The rate that a beta distribution, whose shapes add up to 2 or more, exceeds with the given confidence.
+
+    It is the lower of two approximations, each of which is too high where the other is good. Unlike a normal bound
+    it follows the skew of a posterior from few labels, and at 90 to 95% it is within about 0.02 even there.
+    """
+    if not 0.5 <= confidence < 1:
+        raise ValueError(f"confidence must be at least 0.5 and below 1, not {confidence}")
+    alpha, beta = (F.greatest(shape, F.lit(MIN_SHAPE)) for shape in (alpha, beta))
+    return F.least(_cube_root_bound(alpha, beta, confidence), _small_shape_bound(alpha, beta, confidence))
+
+
+def _cube_root_bound(alpha: Column, beta: Column, confidence: float) -> Column:
+    """The odds are a ratio of two gamma variables, whose cube roots are nearly normal (Paulson, 1942)."""
+    z, a, b = NormalDist().inv_cdf(confidence), 1 / (9 * alpha), 1 / (9 * beta)
+    lead = F.greatest(1 - a, F.lit(0.0))
+    above = F.greatest(lead**2 - z * z * a, F.lit(0.0))
+    below = F.greatest(lead * (1 - b) + z * F.sqrt(b * above + a * (1 - b) ** 2), F.lit(0.0))
+    return F.coalesce(F.try_divide(alpha * above**3, alpha * above**3 + beta * below**3), F.lit(0.0))
+
+
+def _small_shape_bound(alpha: Column, beta: Column, confidence: float) -> Column:
+    """For a small `beta`, -log(rate) is nearly a gamma variable with a simple quantile (DiDonato and Morris, 1986)."""
+    first_term = F.pow(confidence, 1 / beta) * math.exp(-EULER_GAMMA) * (1 + beta) ** (math.pi**2 / 12)
+    return F.exp(-first_term / (1 - first_term / (1 + beta)) / (alpha + (beta - 1) / 2))
+
+
 def host_reputation(
     hosts: DataFrame, outcomes: DataFrame, confidence: float = 0.95, long_suffixes: Sequence[str] = LONG_SUFFIXES
 ) -> DataFrame:
     """(host, n_labelled, bad_rate, bad_rate_low) for the distinct `hosts`, learned from `outcomes` (url, bad).
 
-    `bad_rate` is the posterior mean, and the rate is at least `bad_rate_low` with the given confidence, by the
-    normal approximation of the beta posterior. Each prior leaves out the pages of the group it is applied to, so
-    no label counts twice. Outcomes without a label or a host are ignored; each repeated one counts.
+    `bad_rate` is the posterior mean, and the rate is at least `bad_rate_low` with the given confidence.
+    Each prior leaves out the pages of the group it is applied to, so no label counts twice.
+    Outcomes without a label or a host are ignored; each repeated one counts.
     """
     labelled = outcomes.select(url_host(as_text("url")).alias("host"), F.col("bad").cast("boolean")).dropna()
     counts = labelled.where(F.col("host") != "").groupBy("host").agg(F.count("*"), F.count_if("bad"))
@@ -116,10 +147,9 @@ def host_reputation(
         mean = (strength * mean + bad - own_bad) / (strength + n - own_n)
         strength, parent, n, bad = prior_strength(tallies[level], parent), F.col(level), own_n, own_bad
 
-    rate = (strength * mean + bad) / (strength + n)
-    low = rate - NormalDist().inv_cdf(confidence) * F.sqrt(rate * (1 - rate) / (strength + n + 1))
-    bounds = [rate.alias("bad_rate"), F.greatest(low, F.lit(0.0)).alias("bad_rate_low")]
-    return rated.select("host", n.alias("n_labelled"), *bounds)
+    rated = rated.select("host", n.alias("n_labelled"), ((strength * mean + bad) / (strength + n)).alias("bad_rate"))
+    rate, weight = F.col("bad_rate"), strength + F.col("n_labelled")
+    return rated.withColumn("bad_rate_low", beta_lower_bound(rate * weight, (1 - rate) * weight, confidence))
 
 
 def judge_urls(

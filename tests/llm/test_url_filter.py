@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from reelmatch.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls, prior_strength
+from reelmatch.llm.url_filter import ALLOW, BLOCK, Rule, beta_lower_bound, judge_urls, prior_strength
 from reelmatch.sources.literals import literal_frame
 from tests.llm.support import with_clashing_columns
 from tests.support import assert_same_rows, plan_of
@@ -67,3 +67,12 @@ def test_the_strength_of_a_known_prior_is_recovered(spark):
     bad = random.binomial(sizes, random.beta(20 * means, 20 * (1 - means)))
     groups = literal_frame(spark, list(zip(means, sizes, bad)), "family double, n long, bad long")
     assert prior_strength(groups, F.col("family")) == pytest.approx(20, rel=0.15)
+
+
+@pytest.mark.parametrize("confidence", [0.9, 0.95])
+def test_the_lower_bound_is_the_quantile_of_the_posterior(spark, confidence):
+    sizes = (1e-12, 0.05, 0.4, 1.0, 1.6, 2.0, 5.4, 40.0, 1e9)
+    shapes = literal_frame(spark, [(a, b) for a in sizes for b in sizes if a + b >= 2], "alpha double, beta double")
+    draw = np.random.default_rng(0)
+    for alpha, beta, low in shapes.select("*", beta_lower_bound(*shapes, confidence)).collect():
+        assert low == pytest.approx(np.quantile(draw.beta(alpha, beta, 200_000), 1 - confidence), abs=0.02)
