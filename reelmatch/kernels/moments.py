@@ -11,19 +11,20 @@ SLAB_CELLS = 1 << 16
 SUMS = ["sum_aa", "sum_bb", "sum_ab", "num_pairs"]
 
 
-def partial_moments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def partial_moments(batches: Iterable[pa.RecordBatch], min_product: float = 0.0) -> Iterator[pa.RecordBatch]:
     """From whole tiles of (user_id, tile, side, partner_side, chosen, item_id, rating) to sums per item pair.
 
-    A rating pairs with those of higher items on its tile's `partner_side`, if at least one of the two is `chosen`,
-    and up to the item in its `last_partner` if there is such a column.
+    A rating pairs with those of later items on its tile's `partner_side`, if at least one of the two is `chosen`.
+    Items go by id. If they have a positive `weight`, heavier ones go first, and two are paired only if their weights
+    multiply to `min_product` or more.
     The product is built up one item after another, over all of the task's users together.
     """
     batches = list(batches)
     if not batches:
         return
     rows = pa.concat_batches(batches)
-    item_ids, items = _sorted_codes(rows["item_id"])
-    order, leads, first_partner, n_partners = _partner_ranges(rows, items, item_ids)
+    item_ids, items, reach = _item_order(rows, min_product)
+    order, leads, first_partner, n_partners = _partner_ranges(rows, items, reach)
     items, ratings = items[order], rows["rating"].to_numpy()[order]
 
     for slab in _slabs(n_partners):
@@ -55,18 +56,23 @@ def _codes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.int64)
 
 
-def _sorted_codes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    distinct, places = _codes(values)
-    ordered, ranks = np.unique(distinct, return_inverse=True)
-    return ordered, ranks[places]
+def _item_order(rows: pa.RecordBatch, min_product: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The item ids in pairing order, each row's place among them, and for each item the place where partners end."""
+    ids, codes = _codes(rows["item_id"])
+    weights = np.ones(len(ids))
+    if "weight" in rows.column_names:
+        weights[codes] = rows["weight"].to_numpy()
+    order = np.lexsort((ids, -weights))
+    reach = np.searchsorted(-weights[order], -min_product / weights[order], side="right")
+    return ids[order], np.argsort(order)[codes], reach
 
 
-def _partner_ranges(rows: pa.RecordBatch, items: np.ndarray, item_ids: np.ndarray) -> tuple[np.ndarray, ...]:
+def _partner_ranges(rows: pa.RecordBatch, items: np.ndarray, reach: np.ndarray) -> tuple[np.ndarray, ...]:
     """Order the rows so that partners are consecutive: by tile, side, whether chosen, and item.
 
-    Returns that order and, sorted by item, the rows that have a range of higher partners, its start and length.
+    Returns that order and, sorted by item, the rows that have a range of later partners, its start and length.
     """
-    n_items = len(item_ids)
+    n_items = len(reach)
     (_, users), (tile_numbers, tiles) = _codes(rows["user_id"]), _codes(rows["tile"])
     _, tiles = _codes(pa.array(users * len(tile_numbers) + tiles))
     sides, partner_sides, chosen = (np.asarray(rows[name]) for name in ("side", "partner_side", "chosen"))
@@ -80,10 +86,7 @@ def _partner_ranges(rows: pa.RecordBatch, items: np.ndarray, item_ids: np.ndarra
     leads = np.concatenate([np.arange(len(keys)), only_chosen])
     sections = np.concatenate([across + 1, across[only_chosen]])
     first = np.searchsorted(keys, sections * n_items + items[leads], side="right")
-    reach = n_items
-    if "last_partner" in rows.column_names:
-        reach = np.searchsorted(item_ids, rows["last_partner"].to_numpy(), side="right")[order[leads]]
-    lengths = np.searchsorted(keys, sections * n_items + reach) - first
+    lengths = np.searchsorted(keys, sections * n_items + reach[items[leads]]) - first
     kept = np.flatnonzero(lengths > 0)
     kept = kept[np.argsort(items[leads[kept]])]
     return order, leads[kept], first[kept], lengths[kept]

@@ -4,18 +4,16 @@ import itertools
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmatch.functions.hashing import unit_hash
-from reelmatch.operators.pairs import PAIR_KEY, Tiling
-from reelmatch.operators.popularity import item_chart
+from reelmatch.operators.pairs import PAIR_KEY, Tiling, tile_moments
 from reelmatch.operators.ratings import RATING_KEY
 from reelmatch.operators.similarity import MIN_COSINE, MIN_RATERS, cosine_scores, frequent_items, keep_strong
 from reelmatch.operators.vectors import DEFAULT_RANK, top_items
 from reelmatch.scaling.joins import choose_join, join_lookup
-from reelmatch.scaling.ordering import running_sum, with_running
-from reelmatch.scaling.scratch import materialize
+from reelmatch.scaling.scratch import cached, materialize
 
 QUANTILES = (0.25, 0.5, 0.75, 0.9, 0.99)
 
@@ -77,44 +75,32 @@ def likely_strong_pairs(
 ) -> DataFrame:
     """Nearly all strong pairs, with exact figures, without pairing the items that are too rare together.
 
-    Most co-rated pairs are of two rare items, and hardly any of those is strong. `n_pilots` items from all along the
-    popularity chart are paired with all others, which shows how low the product of two items' rating counts gets in
-    strong pairs. All other pairs are formed only down to the product below which `max_miss_rate` of those lie.
+    Most co-rated pairs are of two rare items, and hardly any of those is strong. About `n_pilots` items, drawn by a
+    hash, are paired with all others, which shows how low the product of two items' rating counts gets in strong
+    pairs. All pairs are then formed only down to the product below which `max_miss_rate` of those lie. Both passes
+    share one shuffle of the ratings.
     """
-    chart = item_chart(frequent_items(ratings, min_pairs))
-    join, n_items = choose_join(chart), chart.count()
+    frequent = materialize(frequent_items(ratings, min_pairs))
+    join = choose_join(frequent)
+    counted = join(ratings, frequent, "item_id")
+    is_pilot = unit_hash("item_id") * frequent.count() < n_pilots
 
-    def strong_among(moments: DataFrame) -> DataFrame:
-        strong = keep_strong(cosine_scores(moments), min_score, min_pairs)
+    with cached(Tiling(counted).tiles(counted, F.col("n_ratings").alias("weight"))) as tiles:
+        pilot = keep_strong(cosine_scores(tile_moments(tiles, is_pilot)), min_score, min_pairs)
         for end in PAIR_KEY:
-            strong = join(strong, chart.select("place", "item_id", "n_ratings").toDF(end, f"{end}_id", f"{end}_n"), end)
-        return strong
-
-    # Items go by their place in the chart until the end, which makes an item's likely partners a simple range.
-    placed = join(ratings, chart, "item_id").withColumn("item_id", F.col("place"))
-    tiling = Tiling(placed)
-    is_pilot = (n_items - F.col("place")) % (n_items // n_pilots + 1) == 0
-    pilot = strong_among(tiling.moments(placed, involving=is_pilot))
-    product = F.col("item_a_n").cast("double") * F.col("item_b_n")
-    # Counting by quarter octaves gives a few hundred rows at most, and the same ones on every run.
-    steps = sorted(pilot.groupBy(F.floor(4 * F.log2(product))).count().collect())
-    missable = max_miss_rate * sum(count for _, count in steps)
-    so_far = zip(steps, itertools.accumulate(count for _, count in steps))
-    lowest_product = next((2 ** (step / 4) for (step, _), count in so_far if count > missable), 0.0)
-
-    reaching = join(placed, _last_partners(chart, lowest_product), "place")
-    ids = [f"{end}_id" for end in PAIR_KEY]
-    strong = strong_among(tiling.moments(reaching, up_to=F.col("last_partner")))
-    return strong.select(F.least(*ids).alias("item_a"), F.greatest(*ids).alias("item_b"), "cosine_score", "num_pairs")
+            pilot = join(pilot, frequent.toDF(end, f"{end}_n"), end)
+        lowest = _low_quantile(pilot, F.col("item_a_n").cast("double") * F.col("item_b_n"), max_miss_rate)
+        strong = keep_strong(cosine_scores(tile_moments(tiles, F.lit(True), lowest)), min_score, min_pairs)
+        return materialize(strong.withColumns({"item_a": F.least(*PAIR_KEY), "item_b": F.greatest(*PAIR_KEY)}))
 
 
-def _last_partners(chart: DataFrame, lowest_product: float) -> DataFrame:
-    """For each place of the chart, the last one whose rating count times its own reaches `lowest_product`."""
-    offered = F.struct(F.col("n_ratings").alias("count"), F.lit(1).alias("offers"))
-    needed = F.struct(F.floor(lowest_product / F.col("n_ratings")).alias("count"), F.lit(0).alias("offers"))
-    counts = chart.select("place", F.inline(F.array(offered, needed)))
-    passed = with_running(counts, [], [F.desc("count"), F.desc("offers")], last_partner=running_sum(F.col("offers")))
-    return materialize(passed.where(F.col("offers") == 0).select("place", "last_partner"))
+def _low_quantile(rows: DataFrame, value: Column, share: float) -> float:
+    """A bound that at most `share` of some positive values lie below, or 0 if there are none."""
+    # Counting by quarter octaves gives a few hundred rows at most, and the same ones on every run.
+    steps = sorted(rows.groupBy(F.floor(4 * F.log2(value))).count().collect())
+    missable = share * sum(count for _, count in steps)
+    so_far = zip(steps, itertools.accumulate(count for _, count in steps))
+    return next((2 ** (step / 4) for (step, _), count in so_far if count > missable), 0.0)
 
 
 def shortlisted_top_items(

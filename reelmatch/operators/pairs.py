@@ -5,6 +5,8 @@ therefore cut into blocks, and each pair of blocks is a tile with a shuffle key
 more than two blocks of a history, and every pair is still counted.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,29 +46,24 @@ class Tiling:
             self._long_histories = materialize(histories.where(F.col("n_blocks") > 1).drop("count"))
             self._join = choose_join(self._long_histories)
 
-    def moments(self, ratings: DataFrame, involving: Column | None = None, up_to: Column | None = None) -> DataFrame:
-        """The moments of all pairs, of those `involving` a rating that meets a condition, or of those whose higher
-        item is `up_to` an id that the lower item's rating gives.
-
-        Each task multiplies its part of the rating matrix with itself, so a user's single pairs never become rows.
-        Its sums are shuffled by both items, which spreads a popular one over all tasks, and Spark pushes any later
-        filter on the two ids below that shuffle.
-        """
+    def tiles(self, ratings: DataFrame, *carried: Column) -> DataFrame:
+        """Each rating, with the `carried` columns, once in every tile that it is part of. No tile spans two tasks."""
         block, other = F.col("block"), F.col("other_block")
         columns = (
             "user_id",
             (F.least(block, other) * F.col("n_blocks") + F.greatest(block, other)).alias("tile"),
             (block > other).alias("side"),
             (block < other).alias("partner_side"),
-            (F.lit(True) if involving is None else involving).alias("chosen"),
             "item_id",
             F.col("rating").cast("double"),
         )
-        if up_to is not None:
-            columns += (up_to.alias("last_partner"),)
-        tiles = self._with_blocks(ratings).select(*columns).repartition(self._n_tasks, "user_id", "tile")
-        # A task hardly ever has a pair twice, so summing before the shuffle would gain nothing.
-        return _sum_per_pair(tiles.mapInArrow(partial_moments, MOMENTS_SCHEMA).repartition(*PAIR_KEY))
+        return self._with_blocks(ratings).select(*columns, *carried).repartition(self._n_tasks, "user_id", "tile")
+
+    def moments(self, ratings: DataFrame, involving: Column | None = None) -> DataFrame:
+        """The moments of all pairs, or of those `involving` a rating that meets a condition."""
+        if involving is None:
+            return tile_moments(self.tiles(ratings), F.lit(True))
+        return tile_moments(self.tiles(ratings, involving.alias("chosen")), F.col("chosen"))
 
     def join(self, left: DataFrame, right: DataFrame, condition: Column) -> DataFrame:
         """Rows of (user_id, item_a, item_b, rating_a, rating_b) that meet `condition`, a from left, b from right."""
@@ -92,6 +89,22 @@ class Tiling:
         return placed.withColumn("other_block", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
 
 
+def tile_moments(tiles: DataFrame, chosen: Column, min_product: float = 0.0) -> DataFrame:
+    """The moments of the pairs in `Tiling.tiles` that have a `chosen` rating.
+
+    Each task multiplies its part of the rating matrix with itself, so a user's single pairs never become rows.
+    Its sums are shuffled by both items, which spreads a popular one over all tasks, and Spark pushes any later
+    filter on the two ids below that shuffle.
+
+    If the tiles carry a `weight` per item, `item_a` is the heavier item instead of the lower id, and the pairs whose
+    weights multiply to less than `min_product` are never formed.
+    """
+    multiply = partial(partial_moments, min_product=min_product)
+    shares = tiles.withColumn("chosen", chosen).mapInArrow(multiply, MOMENTS_SCHEMA)
+    # A task hardly ever has a pair twice, so summing before the shuffle would gain nothing.
+    return _sum_per_pair(shares.repartition(*PAIR_KEY))
+
+
 def co_ratings(ratings: DataFrame) -> DataFrame:
     """One row per user and pair `item_a` < `item_b` of their items. Similarity itself never needs these rows."""
     return Tiling(ratings).join(ratings, ratings, F.col("item_a") < F.col("item_b"))
