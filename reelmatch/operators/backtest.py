@@ -2,9 +2,8 @@
 
 import calendar
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +12,7 @@ from reelmatch.operators.least_squares import Solver
 from reelmatch.operators.metrics import rmse
 from reelmatch.operators.ratings import RATING_KEY, valid_ratings
 from reelmatch.operators.vectors import predict
+from reelmatch.scaling.concurrency import side_by_side
 from reelmatch.scaling.scratch import materialize, scratch_scope
 from reelmatch.sources.literals import literal_frame
 
@@ -45,6 +45,5 @@ def yearly_backtest(submitted: DataFrame, years: Sequence[int] = YEARS) -> DataF
             errors = predict(test, *vectors).agg(F.count("*"), rmse(), rmse(F.lit(mean).cast("double"))).first()
             return year, n_train, test.count(), *errors, *predict(train, *vectors).agg(rmse()).first()
 
-    with ThreadPoolExecutor(len(years)) as pool:
-        runs = [pool.submit(inheritable_thread_target(history.sparkSession)(replay), year) for year in years]
-    return literal_frame(history.sparkSession, [run.result() for run in runs], REPORT_SCHEMA)
+    reports = side_by_side(history.sparkSession, *[partial(replay, year) for year in years])
+    return literal_frame(history.sparkSession, reports, REPORT_SCHEMA)

@@ -1,5 +1,8 @@
 """Jobs that blend a model's predictions with item similarity and a regression."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmatch.functions.scores import round_score
@@ -13,6 +16,7 @@ from reelmatch.operators.score_log import LIVE, TREND, latest_scores, rated_scor
 from reelmatch.operators.similarity import sample_edges, strong_pairs
 from reelmatch.operators.splits import REGRESSION_SEED, Split, is_held_out
 from reelmatch.plans.inputs import find_strong_pairs, load_split
+from reelmatch.scaling.concurrency import side_by_side
 from reelmatch.scaling.scratch import materialize
 from reelmatch.sources.stored import store
 from reelmatch.sources.tables import output_folder, read_table
@@ -36,14 +40,24 @@ def _linear_predictions(split: Split) -> DataFrame:
     return fit_linear(split.ratings.where(~held_out)).predict(split.test.where(held_out))
 
 
+def _blend_inputs(spark: SparkSession, data_dir: str, *further: Callable[[Split], DataFrame]) -> list[DataFrame]:
+    """The factor model's held-out predictions, the sampled strong pairs and any `further` ones, made side by side."""
+    split = load_split(spark, data_dir)
+    return side_by_side(
+        spark,
+        lambda: fit_als(split.train).predict(split.test),
+        lambda: materialize(sample_edges(find_strong_pairs(spark, data_dir, split.ratings))),
+        *[partial(step, split) for step in further],
+    )
+
+
 def hybrid_two_way(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Blend the factor model's held-out predictions with each movie's best cosine in the sampled strong pairs.
 
     Similarity here is taken over all ratings, held-out ones included; `hybrid_leak_free` avoids that.
     Stores `predictions` and `errors`.
     """
-    ratings, train, test = load_split(spark, data_dir)
-    blended = hybrid.two_way(fit_als(train).predict(test), sample_edges(find_strong_pairs(spark, data_dir, ratings)))
+    blended = hybrid.two_way(*_blend_inputs(spark, data_dir))
     return _store_blend(blended, output_folder(spark, output, "hybrid_two_way"))
 
 
@@ -52,9 +66,7 @@ def hybrid_three_way(spark: SparkSession, data_dir: str, output: str | None = No
 
     Stores `predictions` and `errors`.
     """
-    split = load_split(spark, data_dir)
-    edges = sample_edges(find_strong_pairs(spark, data_dir, split.ratings))
-    blended = hybrid.three_way(fit_als(split.train).predict(split.test), edges, _linear_predictions(split))
+    blended = hybrid.three_way(*_blend_inputs(spark, data_dir, _linear_predictions))
     return _store_blend(blended, output_folder(spark, output, "hybrid_three_way"))
 
 
@@ -64,16 +76,16 @@ def hybrid_leak_free(spark: SparkSession, data_dir: str, output: str | None = No
     Stores `predictions` and `errors`.
     """
     _, train, test = load_split(spark, data_dir)
-    blended = hybrid.two_way(fit_als(train).predict(test), strong_pairs(train), direction="both")
+    model, edges = side_by_side(spark, lambda: fit_als(train), lambda: materialize(strong_pairs(train)))
+    blended = hybrid.two_way(model.predict(test), edges, direction="both")
     return _store_blend(blended, output_folder(spark, output, "hybrid_leak_free"))
 
 
 def hybrid_weight_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare all ten weightings of the two hybrids on one fresh fit; two-way rows have a null `w_linear`."""
-    split = load_split(spark, data_dir)
-    edges = sample_edges(find_strong_pairs(spark, data_dir, split.ratings))
-    two_parts = materialize(hybrid.blend_parts(fit_als(split.train).predict(split.test), edges))
-    three_parts = join_predictions(two_parts, _linear_predictions(split), "linear_prediction")
+    factor, edges, linear = _blend_inputs(spark, data_dir, _linear_predictions)
+    two_parts = materialize(hybrid.blend_parts(factor, edges))
+    three_parts = join_predictions(two_parts, linear, "linear_prediction")
     two_way = hybrid.weight_sweep(two_parts, hybrid.TWO_WAY_GRID)
     return hybrid.weight_sweep(three_parts, hybrid.THREE_WAY_GRID).unionByName(two_way, allowMissingColumns=True)
 

@@ -1,3 +1,4 @@
+import threading
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -5,10 +6,11 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from reelmatch.scaling.concurrency import side_by_side
 from reelmatch.scaling.joins import join_lookup, salted_join
 from reelmatch.scaling.limits import measure
 from reelmatch.scaling.ordering import running_count, running_min, running_sum, top_k, with_running
-from reelmatch.scaling.scratch import materialize, rereadable, scratch_scope, shared_root
+from reelmatch.scaling.scratch import materialize, rereadable, scratch_path, scratch_scope, shared_root
 from tests.support import assert_same_rows, largest_task_share, plan_of, settings
 
 
@@ -66,6 +68,25 @@ def test_only_plans_with_a_shuffle_are_materialized_for_rereading(skewed, lookup
     assert "Exchange" not in plan_of(rereadable(skewed.distinct()))
 
 
+def test_steps_run_at_the_same_time_and_in_the_callers_scratch_scope(spark):
+    both_started = threading.Barrier(2, timeout=30)
+
+    def step(number):
+        both_started.wait()
+        return number, scratch_path(spark).rsplit("/", 1)[0]
+
+    with scratch_scope(spark):
+        folder = scratch_path(spark).rsplit("/", 1)[0]
+        assert side_by_side(spark, lambda: step(1), lambda: step(2)) == [(1, folder), (2, folder)]
+
+
+def test_a_failed_step_is_reported_once_the_others_have_ended(spark):
+    counts = []
+    with pytest.raises(ZeroDivisionError):
+        side_by_side(spark, lambda: 1 / 0, lambda: counts.append(spark.range(5).count()))
+    assert counts == [5]
+
+
 def test_scratch_tables_live_in_the_checkpoint_folder_and_end_with_their_scope(spark, tmp_path):
     (tmp_path / "not_ours").write_text("stays")
     with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": False}):
