@@ -14,7 +14,6 @@ LENGTH_RATIO = 1.2
 # The most rows and groups in a stack, so that it stays in the processor's cache.
 STACK_ROWS = 16384
 STACK_GROUPS = 1024
-MIN_ELIMINATION_STACK = 64
 # Histories are gathered until they take about this many numbers, to visit each item's equations less often.
 CHUNK_CELLS = 1 << 24
 CELLS_PER_RATING = 6
@@ -44,8 +43,6 @@ def _transposed(stack: np.ndarray) -> np.ndarray:
 def _solve(gram: np.ndarray, target: np.ndarray, penalty: np.ndarray) -> np.ndarray:
     """Solve (gram + penalty·I)x = target for a stack of symmetric, positive semi-definite matrices."""
     np.einsum("gii->gi", gram)[:] += penalty[:, None]
-    if len(gram) < MIN_ELIMINATION_STACK:
-        return np.linalg.solve(gram, target)
     # On such small systems, eliminating across the whole stack at once beats a LAPACK call for each severalfold.
     size = gram.shape[1]
     system = np.concatenate([gram, target], axis=2).transpose(1, 2, 0).copy()
@@ -88,8 +85,8 @@ class RidgeTasks:
             for rated, n_ratings, sums in self._equations(places, raters, ratings, users):
                 total_counts[rated] += n_ratings
                 total_sums[rated] += sums
-        for start in range(0, len(item_ids), STACK_ROWS):
-            rated = start + np.flatnonzero(total_counts[start : start + STACK_ROWS])
+        for start in range(0, len(item_ids), STACK_GROUPS):
+            rated = start + np.flatnonzero(total_counts[start : start + STACK_GROUPS])
             yield self._equation_batch(item_ids[rated], total_counts[rated], total_sums[rated])
 
     def sum_equations(self, ratings: Batches, sign: int = 1) -> Batches:
@@ -116,6 +113,10 @@ class RidgeTasks:
                 vectors.append(_solve(system[:, :, :-1], system[:, :, -1:], reg_param * counts)[:, :, 0])
             yield self._vector_batch(ids, counts, np.hstack(vectors))
 
+    def predict(self, users: np.ndarray, items: np.ndarray) -> np.ndarray:
+        """The dot products of matching rows of two matrices of vectors, in double precision, a column per model."""
+        return np.add.reduceat(users.astype(np.float64) * items, np.cumsum([0, *self._ranks[:-1]]), axis=1)
+
     def _chunks(self, histories: Batches) -> Batches:
         gathered, cells = [], 0
         for batch in histories:

@@ -82,11 +82,16 @@ def fit_vectors(
 ) -> tuple[DataFrame, DataFrame]:
     """Fit all of the solver's settings in the same passes over `ratings`, which must be unique per user and item.
 
-    Returns the user and the item vectors.
+    Returns the user and the item vectors. Users are solved last.
     """
     counts = materialize(item_counts(ratings))
     with solver.sweeps(ratings, counts, cluster_share) as sweep:
-        return alternate(sweep, start_vectors(counts, solver, seed), sweeps)
+        items = _in_single_precision(alternate(sweep, start_vectors(counts, solver, seed), sweeps))
+        return _in_single_precision(sweep.users(items)), items
+
+
+def _in_single_precision(side: DataFrame) -> DataFrame:
+    return materialize(side.withColumn("features", F.col("features").cast("array<float>")))
 
 
 def start_vectors(items: DataFrame, solver: Solver, seed: int) -> DataFrame:
@@ -102,16 +107,12 @@ def start_vectors(items: DataFrame, solver: Solver, seed: int) -> DataFrame:
 
 def alternate(
     sweep: Sweeps, items: DataFrame, sweeps: int, progress: StoredTable | None = None, run: dict | None = None
-) -> tuple[DataFrame, DataFrame]:
-    """The user and item vectors after so many `sweeps` from `items`. Users are solved last.
+) -> DataFrame:
+    """The item vectors after so many `sweeps` from `items`.
 
     With `progress`, each sweep's item vectors are committed there, and a later call with the same `run`, a
     description of the fit, carries on from them.
     """
-
-    def in_single_precision(side):
-        return materialize(side.withColumn("features", F.col("features").cast("array<float>")))
-
     finished = 0
     if progress and progress.exists() and progress.note()["run"] == run:
         items, finished = progress.read(), progress.note()["finished"]
@@ -120,8 +121,7 @@ def alternate(
         if progress:
             items = progress.replace(items, {"run": run, "finished": number})
             progress.discard_superseded()
-    items = in_single_precision(items)
-    return in_single_precision(sweep.users(items)), items
+    return items
 
 
 def fit_als(

@@ -5,23 +5,28 @@ Both sides of that equation are sums over ratings, so tasks add up their own sha
 shuffled. A movie that holds a third of all ratings therefore costs no task more than any other movie.
 """
 
+import itertools
 from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager
+from functools import partial
 from typing import NamedTuple
 
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmatch.kernels.folds import without_fold
+from reelmatch.functions.vectors import dot
+from reelmatch.kernels.folds import fold_errors, without_fold
 from reelmatch.kernels.ridge import RidgeTasks, equation_width
 from reelmatch.operators.matrix import sparse_matrix
-from reelmatch.operators.vectors import DEFAULT_RANK, share_items, vector_bytes
+from reelmatch.operators.vectors import DEFAULT_RANK, share_items, vector_bytes, with_vectors
 from reelmatch.scaling.joins import join_lookup
 from reelmatch.scaling.limits import BROADCAST_BYTES, EQUATION_BYTES, task_count
 from reelmatch.scaling.scratch import cached, materialize
 
 EQUATIONS_SCHEMA = "id long, n_ratings long, equations binary"
+# A share of the held-out ratings: their number, and their sum of squared errors under each setting.
+ERRORS_SCHEMA = "n_scored long, squares array<double>"
 
 # Histories stream through a task, so it can take this many times the usual rows and emit fewer shares.
 HISTORY_TASK_FACTOR = 4
@@ -127,39 +132,71 @@ class BroadcastSweeps:
 
     The histories stay where they are. A task solves its users from the broadcast item vectors and at once
     adds them to the items' equations, so neither ratings nor user vectors are shuffled during training.
-    Those are solved by `n_tasks` tasks. Histories that list their ratings' `folds` can have one `left_out`.
+    Those are solved by `n_tasks` tasks.
     """
 
-    def __init__(self, solver: Solver, histories: DataFrame, n_tasks: int | None = None, left_out: int | None = None):
+    def __init__(self, solver: Solver, histories: DataFrame, n_tasks: int | None = None):
         self._solver = solver
         self._histories = histories
         self._n_tasks = n_tasks
-        self._left_out = left_out
         self._shared: list[Broadcast] = []
 
     def users(self, items: DataFrame) -> DataFrame:
-        solved = self._pass(self._solver.tasks.solve_users, items, self._solver.vectors_schema)
+        solved = self._training_pass(self._solver.tasks.solve_users, items, self._solver.vectors_schema)
         return solved.withColumnRenamed("id", "user_id")
 
     def next_items(self, items: DataFrame) -> DataFrame:
-        shares = self._pass(self._solver.tasks.sum_item_equations, items, EQUATIONS_SCHEMA)
+        shares = self._training_pass(self._solver.tasks.sum_item_equations, items, EQUATIONS_SCHEMA)
         return self._solver.solve(shares, "item_id", self._n_tasks)
 
     def close(self) -> None:
         for shared in self._shared:
             shared.destroy()
 
+    def _training_pass(self, task, items: DataFrame, schema: str) -> DataFrame:
+        return self._pass(task, items, schema)
+
     def _pass(self, task, items: DataFrame, schema: str) -> DataFrame:
-        shared, left_out = share_items(items, self._solver.width), self._left_out
+        shared = share_items(items, self._solver.width)
         self._shared.append(shared)
-        return self._histories.mapInArrow(
-            lambda batches: task(batches if left_out is None else without_fold(batches, left_out), shared.value), schema
-        )
+        return self._histories.mapInArrow(lambda batches: task(batches, shared.value), schema)
 
 
 Sweeps = JoinSweeps | BroadcastSweeps
 
 
+class JoinFoldSweeps(JoinSweeps):
+    """`JoinSweeps` that hold out the ratings of one `fold`."""
+
+    def __init__(self, solver: Solver, ratings: DataFrame, left_out: int):
+        super().__init__(solver, ratings.where(F.col("fold") != left_out))
+        self._held_out = ratings.where(F.col("fold") == left_out)
+
+    def errors(self, items: DataFrame) -> DataFrame:
+        """Rows of `ERRORS_SCHEMA` for the held-out ratings whose user and item both have a vector."""
+        ranks = [setting.rank for setting in self._solver.settings]
+        spans = zip(ranks, itertools.accumulate(ranks, initial=0))
+        squares = [F.pow(dot("user_features", "item_features", *span) - F.col("rating"), 2) for span in spans]
+        scored = with_vectors(self._held_out, materialize(self.users(items)), items)
+        return scored.select(F.lit(1).cast("long").alias("n_scored"), F.array(*squares).alias("squares"))
+
+
+class BroadcastFoldSweeps(BroadcastSweeps):
+    """`BroadcastSweeps` over histories that list their ratings' `folds`, of which one is held out."""
+
+    def __init__(self, solver: Solver, histories: DataFrame, n_tasks: int, left_out: int):
+        super().__init__(solver, histories, n_tasks)
+        self._left_out = left_out
+
+    def errors(self, items: DataFrame) -> DataFrame:
+        """Like `JoinFoldSweeps.errors`, but each task scores its own users, whose vectors are thus never stored."""
+        return self._pass(partial(fold_errors, fold=self._left_out, tasks=self._solver.tasks), items, ERRORS_SCHEMA)
+
+    def _training_pass(self, task, items: DataFrame, schema: str) -> DataFrame:
+        left_out = self._left_out
+        return self._pass(lambda batches, vectors: task(without_fold(batches, left_out), vectors), items, schema)
+
+
 class FoldedRatings:
     """Ratings with a `fold`, prepared for fits that each leave one fold out and that run at the same time.
 
@@ -183,12 +220,12 @@ class FoldedRatings:
         return counts.where(F.col("n_ratings") > 0)
 
     @contextmanager
-    def sweeps(self, solver: Solver, left_out: int) -> Iterator[Sweeps]:
-        """Like `Solver.sweeps`, for the ratings outside a fold."""
+    def sweeps(self, solver: Solver, left_out: int) -> Iterator[JoinFoldSweeps | BroadcastFoldSweeps]:
+        """Like `Solver.sweeps`, for the ratings outside a fold, and able to score those within it."""
         if not solver.items_fit_tasks(self._ratings.sparkSession, self.n_items):
-            yield JoinSweeps(solver, self._ratings.where(F.col("fold") != left_out))
+            yield JoinFoldSweeps(solver, self._ratings, left_out)
             return
-        with closing(BroadcastSweeps(solver, self._histories, self._n_tasks, left_out)) as sweeps:
+        with closing(BroadcastFoldSweeps(solver, self._histories, self._n_tasks, left_out)) as sweeps:
             yield sweeps
 
     def close(self) -> None:

@@ -108,3 +108,29 @@ def test_leaving_a_fold_out_drops_its_ratings_and_the_users_left_with_none():
     )
     (left,) = folds.without_fold([histories[1:], histories[2:3]], fold=1)
     assert left.to_pydict() == {"user_id": [7, 9], "item_ids": [[1, 3], [4]], "ratings": [[1.0, 3.0], [5.0]]}
+
+
+def test_a_fold_is_scored_where_both_user_and_item_have_a_vector():
+    histories = pa.record_batch(
+        {
+            "user_id": [7, 8, 9],
+            "item_ids": [[1, 2, 3], [1], [1, 2]],
+            "ratings": [[4.0, 5.0, 1.0], [2.0], [3.0, 5.0]],
+            "folds": [[0, 1, 1], [1], [1, 2]],
+        }
+    )
+    tasks, items = ridge.RidgeTasks([(1, 1.0), (1, 3.0)]), (np.array([1, 2]), np.array([[1.0, 1.0], [2.0, 1.0]]))
+    # Users 7 and 9 get the vectors (2, 1) and (2, 1.25). User 8 and item 3 get none.
+    expected = [(2, [(4 - 5) ** 2 + (2 - 3) ** 2, (1 - 5) ** 2 + (1.25 - 3) ** 2])]
+    assert rows_in(folds.fold_errors([histories], items, 1, tasks)) == expected
+    assert rows_in(folds.fold_errors([histories[1:2]], items, 1, tasks)) == []
+
+
+@pytest.mark.parametrize("min_product", [0, 4, 7, 12, 100])
+def test_weighted_items_are_paired_heavier_first_and_only_down_to_a_product(min_product):
+    weights = {5: 1, -3: 4, 9: 4, 2: 3, 8: 2}
+    flags = {"user_id": 1, "tile": 0, "side": False, "partner_side": False, "chosen": True, "rating": 2.0}
+    tiles = pa.RecordBatch.from_pylist([{**flags, "item_id": item, "weight": weights[item]} for item in weights])
+    pairs = itertools.combinations([-3, 9, 2, 8, 5], 2)
+    expected = [(a, b, 4.0, 4.0, 4.0, 1) for a, b in pairs if weights[a] * weights[b] >= min_product]
+    assert rows_in(moments.partial_moments([tiles], min_product)) == expected
