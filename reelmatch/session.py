@@ -1,5 +1,7 @@
 """A Spark session with settings that suit the jobs. Any other session works as well."""
 
+import os
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -12,16 +14,25 @@ DEFAULT_SETTINGS = {
     "spark.sql.files.openCostInBytes": "1m",
     # Iterative jobs run the same few plans over and over.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Small batches let the JVM and Python work at the same time, and keep reusing the same memory.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
+# Python tasks start sooner over Unix sockets. Their paths must be short, which a temporary folder's need not be.
+UNIX_SOCKET_SETTINGS = {
+    "spark.python.unix.domain.socket.enabled": "true",
+    "spark.python.unix.domain.socket.dir": "/tmp",
+}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Leave `master` out under spark-submit."""
-    builder = SparkSession.builder.appName("reelmatch").config(map={**DEFAULT_SETTINGS, **(settings or {})})
+    builder = SparkSession.builder.appName("reelmatch").config(map=DEFAULT_SETTINGS)
     if master:
         builder = builder.master(master)
-    return builder.getOrCreate()
+    if re.fullmatch(r"local(\[.*\])?", master or "") and os.name == "posix" and os.access("/tmp", os.W_OK):
+        builder = builder.config(map=UNIX_SOCKET_SETTINGS)
+    return builder.config(map=dict(settings or {})).getOrCreate()
