@@ -2,51 +2,62 @@
 
 Pages become streams of tags and words. Those of a host are concatenated, and the suffix array shows which long
 substrings recur on distinct pages. Blocks that such substrings cover are removed; the unique runs stay.
+A host too large for one task has a suffix array per shard, and Spark adds up their counts by a hash of the substring.
 
 Repetition cannot reveal reader comments, or anything on a host's only page, and it would condemn an article that
 was published twice. So the page's own markup has a say too: see `Boilerplate`.
 """
 
-import itertools
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+import xxhash
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelmatch.llm.kernels.batches import list_offsets, offsets_of, split_words, text_slices, to_list
-from reelmatch.llm.kernels.html_blocks import MAIN, PLAIN, Block, BlockReader
-from reelmatch.llm.kernels.suffix_array import pages_sharing
+from reelmatch.llm.kernels.batches import text_slices, to_list
+from reelmatch.llm.kernels.html_blocks import ARTICLE, MAIN, PLAIN, Block, BlockReader
+from reelmatch.llm.kernels.token_stream import TokenStream
 from reelmatch.llm.tables import as_long, as_text
 from reelmatch.llm.url_filter import url_host
-from reelmatch.scaling.joins import join_lookup
+from reelmatch.scaling.joins import choose_join
 from reelmatch.scaling.scratch import materialize
 
+SHARD_KEY = ["host", "shard"]
+# A null substring stands for the empty one, so its row counts all pages.
+COUNTS_SCHEMA = "host long, shard long, substring long, n_pages long"
+TEXTS_SCHEMA = "page_id long, url string, text string"
+
 
 @dataclass(frozen=True)
 class Boilerplate:
     """When a block counts as boilerplate.
 
     It does if `min_cover` of its words lie in substrings of `min_tokens` tags and words that are on `min_pages`
-    distinct pages and on `min_share` of all. Inside an element that the page marks as its content, quotations and
-    copies must survive, so there it takes `content_pages` and `content_share`, and nothing is removed if that would
-    leave under `min_unique` of the words. Whatever lies outside marked content, or in an element marked as
+    distinct pages of the host, however many it has. Only what can recur by chance must also be on `min_share` of them:
+    a run of blocks with under `min_words` words, and a substring that just reaches into a block from outside.
+
+    Inside an element that the page marks as its content, quotations and copies must survive. There it takes
+    `content_pages`, and also `content_share` of the host's pages unless the repeat stands apart: outside any article,
+    in a container of `min_tokens` words or more that holds nothing else. Nothing is removed from marked content if
+    that would leave under `min_unique` of the words. Whatever lies outside marked content, or in an element marked as
     navigation, advert, comment and the like, is dropped even if it is unique.
 
     Of the unique runs, the title stays, and those within a container that has `min_weight` of the text of the
     fullest, or within one of the same tags and classes. That leaves out unmarked comments and sidebars.
 
     A large host is dealt at random into shards of about `shard_pages` pages and at most about `shard_bytes` of HTML.
-    Every page is in one shard, and shares mean the same in a shard as in the whole host.
+    Pages are counted over the whole host, so these two change no text.
     """
 
     min_tokens: int = 6
     min_cover: float = 0.8
     min_pages: int = 2
+    min_words: int = 3
     min_share: float = 0.05
     content_pages: int = 5
     content_share: float = 0.8
@@ -68,17 +79,11 @@ def _parse_lines(lines: str) -> list[Block]:
     return [Block(int(zone), path, int(container), tags, text) for zone, path, container, tags, text in fields]
 
 
-def _covered_words(tags: list[str], texts: list[str], page: np.ndarray, needed: np.ndarray, length: int) -> tuple:
-    """Per block, how many words lie in long substrings that `needed` pages share, and how many it has."""
-    words = split_words(pc.binary_join_element_wise(pa.array(tags, pa.string()), pa.array(texts, pa.string()), " "))
-    coded, bounds = words.flatten().dictionary_encode(), list_offsets(words)
-    block = np.repeat(np.arange(len(page)), np.diff(bounds))
-    ends = bounds[1:][np.diff(page, append=-1) != 0]
-    tokens = np.insert(coded.indices.to_numpy(), ends, len(coded.dictionary) + np.arange(len(ends)))
-    sharing = np.delete(pages_sharing(tokens, np.insert(page[block], ends, 0), length), ends + np.arange(len(ends)))
-    n_words = np.array([text.count(" ") + 1 for text in texts])
-    covered = offsets_of(sharing >= needed[block])
-    return covered[bounds[1:]] - covered[bounds[1:] - n_words], n_words
+def _containers(blocks: list[Block], page: np.ndarray) -> np.ndarray:
+    """A number for each block's container that no other page uses."""
+    numbers = {}
+    keys = ((own, block.path, block.container) for own, block in zip(page.tolist(), blocks))
+    return np.array([numbers.setdefault(key, len(numbers)) for key in keys])
 
 
 def _main_runs(blocks: list[Block], min_weight: float) -> str:
@@ -90,28 +95,136 @@ def _main_runs(blocks: list[Block], min_weight: float) -> str:
     return "\n".join(block.text for block in blocks if block.path.startswith(paths) or "<h1>" in block.tags)
 
 
-def _main_texts(pages: list[list[Block]], rules: Boilerplate) -> list[str]:
-    """The text that is left of each of a shard's distinct pages."""
-    blocks = list(itertools.chain.from_iterable(pages))
-    if not blocks:
+def _main_texts(pages: list[list[Block]], totals: pa.Table | None, rules: Boilerplate) -> list[str]:
+    """The text that is left of each of some distinct pages. Without the host's `totals` they are all of its pages."""
+    if not any(pages):
         return [""] * len(pages)
-    zone, _, _, tags, texts = zip(*blocks)
-    page, zone = np.repeat(np.arange(len(pages)), list(map(len, pages))), np.array(zone)
-    best_zone = np.full(len(pages), PLAIN)
+    stream = TokenStream(pages, rules.min_tokens)
+    blocks, page, n_words = stream.blocks, stream.page, stream.n_words
+    if totals is None:
+        counts, n_pages = stream.counts(), len(pages)
+    else:
+        counts, n_pages = stream.counts_from(totals["substring"], totals["n_pages"]), pc.max(totals["n_pages"]).as_py()
+
+    zone, best_zone = np.array([block.zone for block in blocks]), np.full(len(pages), PLAIN)
     np.maximum.at(best_zone, page, zone)
     eligible, marked = zone == best_zone[page], zone >= MAIN
 
-    in_content = max(rules.content_pages, rules.content_share * len(pages))
-    needed = np.where(marked, in_content, max(rules.min_pages, rules.min_share * len(pages)))
-    covered, n_words = _covered_words(tags, texts, page, needed, rules.min_tokens)
-    unique = covered < rules.min_cover * n_words
+    def copied(least: int) -> np.ndarray:
+        return stream.copied_words(counts >= least) >= rules.min_cover * n_words
+
+    def common(least: int, share: float) -> np.ndarray:
+        return stream.covered_words(counts >= max(least, share * n_pages)) >= rules.min_cover * n_words
+
+    repeated = eligible & copied(rules.min_pages)
+    run = np.cumsum(~repeated) + page
+    outside = repeated & (np.bincount(run, n_words * repeated)[run] >= rules.min_words)
+    outside |= common(rules.min_pages, rules.min_share)
+
+    container, rare = _containers(blocks, page), ~copied(rules.content_pages)
+    own, held = (np.bincount(container, n_words * counted)[container] for counted in (eligible & rare, eligible))
+    inside = (zone == MAIN) & (own == 0) & (held >= rules.min_tokens)
+    inside |= common(rules.content_pages, rules.content_share)
+
+    unique = ~np.where(marked, inside, outside)
     left, had = (np.bincount(page, n_words * counted)[page] for counted in (eligible & unique, eligible))
     is_copy = marked & (left < rules.min_unique * had)
 
     kept = [[] for _ in pages]
     for block in np.flatnonzero(eligible & (unique | is_copy)):
         kept[page[block]].append(blocks[block])
-    return [_main_runs(own, rules.min_weight) for own in kept]
+    return [_main_runs(runs, rules.min_weight) for runs in kept]
+
+
+def _extract(rows: pa.Table, totals: pa.Table | None, rules: Boilerplate) -> pa.Table:
+    distinct = rows["blocks"].combine_chunks().dictionary_encode()
+    texts = pa.array(_main_texts(list(map(_parse_lines, to_list(distinct.dictionary))), totals, rules), pa.string())
+    return pa.table({"page_id": rows["page_id"], "url": rows["url"], "text": texts.take(distinct.indices)})
+
+
+def _from_shard(shard: pa.Table, **columns: pa.Array | np.ndarray) -> pa.Table:
+    """The columns, with the shard's key in every row."""
+    n_rows = len(next(iter(columns.values())))
+    return pa.table({key: pa.repeat(shard[key][0], n_rows) for key in SHARD_KEY} | columns)
+
+
+def _by_digest(shard: pa.Table) -> dict[bytes, str]:
+    return {xxhash.xxh128_digest(lines.encode()): lines for lines in to_list(shard["blocks"])}
+
+
+def _page_digests(shard: pa.Table) -> pa.Table:
+    return _from_shard(shard, digest=pa.array(list(_by_digest(shard)), pa.binary()))
+
+
+def _own_and_copied(shard: pa.Table, copies: pa.Table) -> tuple[list[list[Block]], list[list[Block]]]:
+    """A shard's distinct pages: those that it counts, and those that another shard counts."""
+    elsewhere, own, copied = set(copies["digest"].to_pylist()), [], []
+    for digest, lines in _by_digest(shard).items():
+        (copied if digest in elsewhere else own).append(_parse_lines(lines))
+    return own, copied
+
+
+def _substrings(pages: list[list[Block]], rules: Boilerplate) -> tuple[np.ndarray, np.ndarray]:
+    return TokenStream(pages, rules.min_tokens).substrings() if any(pages) else tuple(np.zeros((2, 0), np.int64))
+
+
+def _count_rows(shard: pa.Table, hashes: np.ndarray, counts: np.ndarray, n_pages: int) -> pa.Table:
+    substrings = pa.concat_arrays([pa.array(hashes), pa.nulls(1, pa.int64())])
+    return _from_shard(shard, substring=substrings, n_pages=np.append(counts, n_pages))
+
+
+def _nominate(shard: pa.Table, copies: pa.Table, rules: Boilerplate) -> pa.Table:
+    """The substrings on half of `content_share` of a shard's pages, unless it has text that rarer ones can remove."""
+    own, _ = _own_and_copied(shard, copies)
+    needs_all = any(PLAIN <= max(block.zone for block in page) < ARTICLE for page in own if page)
+    hashes, counts = _substrings([] if needs_all else own, rules)
+    common = counts >= rules.content_share / 2 * len(own)
+    rows = _count_rows(shard, hashes[common], counts[common], len(own))
+    rows = rows.append_column("n_shards", pa.repeat(shard["n_shards"][0], len(rows)))
+    return rows.append_column("needs_all", pa.repeat(needs_all, len(rows)))
+
+
+def _count(shard: pa.Table, orders: pa.Table, rules: Boilerplate) -> pa.Table:
+    """A shard's part of each total that its host needs. Copies add nothing, but must be told the totals too."""
+    if not len(shard):
+        return pa.table({name: pa.array([], pa.int64()) for name in (*SHARD_KEY, "substring", "n_pages")})
+    own, copied = _own_and_copied(shard, orders)
+    (hashes, counts), (asked, _) = _substrings(own, rules), _substrings(copied, rules)
+    hashes, counts = np.append(hashes, asked), np.pad(counts, (0, len(asked)))
+    if not pc.any(orders["needs_all"]).as_py():
+        wanted = np.isin(hashes, pc.list_flatten(orders["candidates"]).to_numpy())
+        hashes, counts = hashes[wanted], counts[wanted]
+    return _count_rows(shard, hashes, counts, len(own))
+
+
+def _extract_from_shards(dealt: DataFrame, rules: Boilerplate) -> DataFrame:
+    """The texts of hosts that span several shards. All passes read one shuffle of the pages.
+
+    Every substring is counted, even one that no shard has twice. Only where all of a host's text lies in articles do
+    fewer matter, namely those on `content_share` of its pages. The shards in which such a one has under half that
+    share hold under half of the pages it needs, so the other shards are sure to make it a candidate.
+    """
+    shards = dealt.repartition(*SHARD_KEY).groupBy(*SHARD_KEY)
+
+    def each_shard(step: Callable[..., pa.Table], told: DataFrame, schema: str) -> DataFrame:
+        return shards.cogroup(told.groupBy(*SHARD_KEY)).applyInArrow(lambda rows, own: step(rows, own, rules), schema)
+
+    digests = shards.applyInArrow(_page_digests, "host long, shard long, digest binary")
+    digests = digests.withColumn("first", F.min("shard").over(Window.partitionBy("host", "digest")))
+    copies = digests.where(F.col("shard") > F.col("first")).drop("first")
+
+    nominated = each_shard(_nominate, copies, f"{COUNTS_SCHEMA}, n_shards long, needs_all boolean")
+    needs_all = F.max("needs_all").alias("needs_all")
+    nominated = nominated.groupBy("host", "n_shards", "substring").agg(F.sum("n_pages").alias("n_pages"), needs_all)
+    least = F.floor(F.max("n_pages").over(Window.partitionBy("host")) * min(1.0, rules.content_share / 2))
+    hosts = nominated.withColumn("least", least).where(F.col("n_pages") >= F.col("least")).groupBy("host", "n_shards")
+    hosts = hosts.agg(F.collect_list("substring").alias("candidates"), needs_all)
+    orders = hosts.withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("n_shards") - 1))).drop("n_shards")
+
+    counts = each_shard(_count, orders.unionByName(copies, allowMissingColumns=True), COUNTS_SCHEMA)
+    totals = counts.withColumn("n_pages", F.sum("n_pages").over(Window.partitionBy("host", "substring")))
+    repeated = F.col("n_pages") >= min(rules.min_pages, rules.content_pages)
+    return each_shard(_extract, totals.where(repeated | F.col("substring").isNull()), TEXTS_SCHEMA)
 
 
 def extract_main_text(pages: DataFrame, rules: Boilerplate = Boilerplate()) -> DataFrame:
@@ -122,16 +235,12 @@ def extract_main_text(pages: DataFrame, rules: Boilerplate = Boilerplate()) -> D
     with the same blocks, repeated rows among them, count as one page and get the same text.
     """
     rows = pages.select(as_long("page_id"), F.col("url").cast("string"), as_text("html"))
-    rows = rows.withColumn("host", url_host(as_text("url")))
+    rows = rows.withColumn("host", F.xxhash64(url_host(as_text("url"))))
     load = F.greatest(F.count("*") / rules.shard_pages, F.sum(F.octet_length("html")) / rules.shard_bytes)
     large = materialize(rows.groupBy("host").agg(F.ceil(load).alias("n_shards")).where(F.col("n_shards") > 1))
-    shard = F.pmod(F.xxhash64("page_id", "url"), F.coalesce("n_shards", F.lit(1))).alias("shard")
-    parsed = rows.select("page_id", "url", "host", F.arrow_udf(_block_lines, "string")("html").alias("blocks"))
-    dealt = join_lookup(parsed, large, "host", "left").select(*parsed.columns, shard)
-
-    def extract(shard: pa.Table) -> pa.Table:
-        distinct = shard["blocks"].combine_chunks().dictionary_encode()
-        texts = pa.array(_main_texts(list(map(_parse_lines, to_list(distinct.dictionary))), rules), pa.string())
-        return pa.table({"page_id": shard["page_id"], "url": shard["url"], "text": texts.take(distinct.indices)})
+    parsed = ["page_id", "url", "host", F.arrow_udf(_block_lines, "string")("html").alias("blocks")]
+    shard, join = F.pmod(F.xxhash64("page_id", "url"), "n_shards").alias("shard"), choose_join(large)
 
-    return dealt.groupBy("host", "shard").applyInArrow(extract, "page_id long, url string, text string")
+    small = join(rows, large, "host", "anti").select(*parsed).groupBy("host")
+    texts = small.applyInArrow(lambda host: _extract(host, None, rules), TEXTS_SCHEMA)
+    return texts.union(_extract_from_shards(join(rows, large, "host").select(*parsed, shard, "n_shards"), rules))

@@ -22,8 +22,8 @@ def suffix_array(tokens: np.ndarray) -> np.ndarray:
     return order
 
 
-def pages_sharing(tokens: np.ndarray, pages: np.ndarray, length: int) -> np.ndarray:
-    """For each token, the most pages that share a substring of at least `length` tokens which covers it.
+def substring_pages(tokens: np.ndarray, pages: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """How many pages have the `length` tokens from each position on, and one start of every such substring.
 
     `pages` gives each token's page, and each page must end in a token that occurs nowhere else. Suffixes that start
     alike are neighbours in the suffix array, so every repeated substring is one interval of it.
@@ -39,7 +39,19 @@ def pages_sharing(tokens: np.ndarray, pages: np.ndarray, length: int) -> np.ndar
     starts, interval = order[members], np.cumsum(~continues[members])
     sightings = np.sort((interval << 32) + pages[starts])
     n_pages = np.bincount(sightings[np.diff(sightings, prepend=-1) != 0] >> 32)[interval]
-    sharing = np.ones(len(tokens), np.int64)
-    for depth in range(length):
-        sharing[starts + depth] = np.maximum(sharing[starts + depth], n_pages)
-    return sharing
+    counts = np.ones(len(tokens), np.int64)
+    counts[starts] = n_pages
+    return counts, order[~continues[:-1]]
+
+
+def highest_covering(counts: np.ndarray, length: int) -> np.ndarray:
+    """For each token, the highest count of a substring of `length` tokens which covers it. `counts` go by start."""
+    highest = counts.copy()
+    for depth in range(1, length):
+        np.maximum(highest[depth:], counts[:-depth], out=highest[depth:])
+    return highest
+
+
+def pages_sharing(tokens: np.ndarray, pages: np.ndarray, length: int) -> np.ndarray:
+    """For each token, the most pages that share a substring of at least `length` tokens which covers it."""
+    return highest_covering(substring_pages(tokens, pages, length)[0], length)

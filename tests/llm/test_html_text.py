@@ -64,6 +64,34 @@ def test_boilerplate_goes_with_and_without_markup_to_name_it(spark, any_scale):
     assert largest_task_share(texts) < 0.5
 
 
+@pytest.mark.parametrize("template", ["<div>{article}</div>", "<main><div>{article}</div>"], ids=["plain", "main"])
+def test_a_rare_unmarked_notice_goes_from_a_host_of_many_shards(spark, template):
+    notice = f"<div>{prose(99_999, 15)}</div>"
+    rows = [(n, url, page + notice * (n % 75 == 0)) for n, url, page in site(template, "large.org", range(600))]
+    texts = extract_main_text(literal_frame(spark, rows, PAGES), Boilerplate(shard_pages=15))
+    assert_same_rows(texts, [(n, url, "\n".join(article(n))) for n, url, _ in rows])
+
+
+@pytest.mark.parametrize("shard_pages", [1, 7, 400])
+def test_pages_are_counted_exactly_however_a_host_is_sharded(spark, shard_pages):
+    sign_off, quotation, advert = (prose(seed, 12) for seed in (1000, 1001, 1002))
+    rows, expected = [], []
+    for n in range(20):
+        text = f"{quotation}\n" * (n < 15) + prose(n, 30)
+        page = "<article><p>" + text.replace("\n", "<p>") + f"<p>{sign_off}" * (n >= 4)
+        for page_id in range(n, 200 if n < 4 else 20, 20):
+            rows.append((page_id, "http://marked.org/", page))
+            expected.append((page_id, text))
+    for n in range(200, 230):
+        text = prose(min(n, 220), 30)
+        rows.append((n, None, f"<!-- {n} --><p>{text}" + f"<p>{advert}" * (n < 202)))
+        expected.append((n, text))
+    rows += [(n, "http://blank.org/", None) for n in range(300, 310)]
+    expected += [(n, "") for n in range(300, 310)]
+    texts = extract_main_text(literal_frame(spark, rows, PAGES), Boilerplate(shard_pages=shard_pages))
+    assert_same_rows(texts.drop("url"), expected)
+
+
 def test_unmarked_comments_and_sidebars_go_even_on_a_hosts_only_page(spark):
     texts = extract_main_text(literal_frame(spark, site(OBSCURE, "obscure.org", [7]), PAGES))
     assert texts.first().text.split("\n") == ["Title 7", *article(7)]
