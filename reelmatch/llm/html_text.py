@@ -8,7 +8,6 @@ Repetition cannot reveal reader comments, or anything on a host's only page, and
 was published twice. So the page's own markup has a say too: see `Boilerplate`.
 """
 
-from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -47,8 +46,9 @@ class Boilerplate:
     that would leave under `min_unique` of the words. Whatever lies outside marked content, or in an element marked as
     navigation, advert, comment and the like, is dropped even if it is unique.
 
-    Of the unique runs, the title stays, and those within a container that has `min_weight` of the text of the
-    fullest, or within one of the same tags and classes. That leaves out unmarked comments and sidebars.
+    All other runs stay, however short. The one exception is on a page that marks no content: a container goes if
+    the page itself repeats all of its blocks in `echo_containers` containers, as it does with widgets and teasers.
+    That never takes the title, and takes nothing if under `min_unique` of the words would be left.
 
     A large host is dealt at random into shards of about `shard_pages` pages and at most about `shard_bytes` of HTML.
     Pages are counted over the whole host, so these two change no text.
@@ -62,7 +62,7 @@ class Boilerplate:
     content_pages: int = 5
     content_share: float = 0.8
     min_unique: float = 0.2
-    min_weight: float = 0.5
+    echo_containers: int = 3
     shard_pages: int = 400
     shard_bytes: int = 8 << 20
 
@@ -71,28 +71,28 @@ def _block_lines(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     """A line of tab-separated fields for each block. That is far smaller than the HTML, and all that is shuffled."""
     for pages in text_slices(batches):
         blocks = map(BlockReader().read, to_list(pages))
-        yield pa.array(["".join("%d\t%s\t%d\t%s\t%s\n" % block for block in page) for page in blocks], pa.string())
+        yield pa.array(["".join("%d\t%d\t%s\t%s\n" % block for block in page) for page in blocks], pa.string())
 
 
 def _parse_lines(lines: str) -> list[Block]:
     fields = (line.split("\t") for line in lines.split("\n")[:-1])
-    return [Block(int(zone), path, int(container), tags, text) for zone, path, container, tags, text in fields]
+    return [Block(int(zone), int(container), tags, text) for zone, container, tags, text in fields]
 
 
-def _containers(blocks: list[Block], page: np.ndarray) -> np.ndarray:
-    """A number for each block's container that no other page uses."""
-    numbers = {}
-    keys = ((own, block.path, block.container) for own, block in zip(page.tolist(), blocks))
-    return np.array([numbers.setdefault(key, len(numbers)) for key in keys])
-
-
-def _main_runs(blocks: list[Block], min_weight: float) -> str:
-    weights = Counter()
+def _without_echoes(blocks: list[Block], rules: Boilerplate) -> list[Block]:
+    """A page's remaining blocks, less the unmarked containers that only repeat what others say."""
+    containers = {}
     for block in blocks:
-        weights[block.path, block.container] += len(block.text)
-    needed = min_weight * max(weights.values(), default=0)
-    paths = tuple({path for (path, _), weight in weights.items() if weight >= needed})
-    return "\n".join(block.text for block in blocks if block.path.startswith(paths) or "<h1>" in block.tags)
+        containers.setdefault(block.container, []).append(block)
+    if len(containers) < rules.echo_containers or blocks[0].zone >= MAIN:
+        return blocks
+    stream = TokenStream(list(containers.values()), rules.min_tokens)
+    echoes = stream.copied_words(stream.counts() >= rules.echo_containers) >= rules.min_cover * stream.n_words
+    own = {block.container for block, is_echo in zip(stream.blocks, echoes) if not is_echo or "<h1>" in block.tags}
+    left = stream.n_words[[block.container in own for block in stream.blocks]].sum()
+    if left < rules.min_unique * stream.n_words.sum():
+        return blocks
+    return [block for block in blocks if block.container in own]
 
 
 def _main_texts(pages: list[list[Block]], totals: pa.Table | None, rules: Boilerplate) -> list[str]:
@@ -121,7 +121,8 @@ def _main_texts(pages: list[list[Block]], totals: pa.Table | None, rules: Boiler
     outside = repeated & (np.bincount(run, n_words * repeated)[run] >= rules.min_words)
     outside |= common(rules.min_pages, rules.min_share)
 
-    container, rare = _containers(blocks, page), ~copied(rules.content_pages)
+    _, container = np.unique((page << 32) + [block.container for block in blocks], return_inverse=True)
+    rare = ~copied(rules.content_pages)
     own, held = (np.bincount(container, n_words * counted)[container] for counted in (eligible & rare, eligible))
     inside = (zone == MAIN) & (own == 0) & (held >= rules.min_tokens)
     inside |= common(rules.content_pages, rules.content_share)
@@ -133,7 +134,7 @@ def _main_texts(pages: list[list[Block]], totals: pa.Table | None, rules: Boiler
     kept = [[] for _ in pages]
     for block in np.flatnonzero(eligible & (unique | is_copy)):
         kept[page[block]].append(blocks[block])
-    return [_main_runs(runs, rules.min_weight) for runs in kept]
+    return ["\n".join(block.text for block in _without_echoes(runs, rules)) for runs in kept]
 
 
 def _extract(rows: pa.Table, totals: pa.Table | None, rules: Boilerplate) -> pa.Table:

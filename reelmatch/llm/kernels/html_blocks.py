@@ -1,15 +1,14 @@
 """Cutting a page into its visible blocks of text, each with the tags before it and the place it lies in."""
 
 import html
+import itertools
 import re
-import zlib
 from collections import Counter
 from typing import NamedTuple
 
 # What a page's own markup says about a place, from least to most like main text.
 HIDDEN, FURNITURE, LINKS, PLAIN, MAIN, ARTICLE = range(6)
 MAX_LINKED_SHARE = 0.7
-MAX_PATH_LENGTH = 160
 
 INLINE_TAGS = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr q rp rt ruby s samp small span"
@@ -47,16 +46,14 @@ ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""
 
 
 class Place(NamedTuple):
-    """A zone, and the innermost container: its `path` of tags and classes from the root, and its number in the page."""
+    """A zone, and the number that the innermost container has in the page."""
 
     zone: int
-    path: str
     container: int
 
 
 class Block(NamedTuple):
     zone: int
-    path: str
     container: int
     tags: str
     text: str
@@ -65,13 +62,11 @@ class Block(NamedTuple):
 class Element(NamedTuple):
     zone: int
     is_header: bool
-    path_step: str
 
 
 def _element(tag: str, attribute_text: str) -> Element:
     attributes = {name.lower(): "".join(values) for name, *values in ATTRIBUTE.findall(attribute_text)}
-    kind = f"{tag} {attributes.get('class') or attributes.get('id')}".encode()
-    return Element(*_claimed_zone(tag, attributes), f"{zlib.crc32(kind) % 4096:03x}/" if tag in CONTAINER_TAGS else "")
+    return Element(*_claimed_zone(tag, attributes))
 
 
 def _claimed_zone(tag: str, attributes: dict[str, str]) -> tuple[int, bool]:
@@ -100,18 +95,18 @@ class BlockReader:
     def _inside(self, outer: Place, tag: str, attributes: str, number: int) -> Place:
         if (tag, attributes) not in self._elements:
             self._elements[tag, attributes] = _element(tag, attributes)
-        zone, is_header, step = self._elements[tag, attributes]
+        zone, is_header = self._elements[tag, attributes]
         if outer.zone == HIDDEN or (outer.zone == ARTICLE and is_header):
             zone = outer.zone
         elif zone >= PLAIN:
             zone = FURNITURE if outer.zone == FURNITURE and tag != "main" else max(outer.zone, zone)
-        if step and outer.zone != ARTICLE:
-            return Place(zone, (outer.path + step)[:MAX_PATH_LENGTH], number)
+        if tag in CONTAINER_TAGS and outer.zone != ARTICLE:
+            return Place(zone, number)
         return outer if zone == outer.zone else outer._replace(zone=zone)
 
     def read(self, page: str) -> list[Block]:
         blocks, tags, runs, n_linked = [], [], [], 0
-        stack, n_open, place = [], Counter(), Place(PLAIN, "", 0)
+        stack, n_open, place, numbers = [], Counter(), Place(PLAIN, 0), itertools.count(1)
 
         def end_block() -> None:
             nonlocal n_linked
@@ -120,7 +115,7 @@ class BlockReader:
             kept = "".join(html.unescape(run) for own, run in runs if own > FURNITURE or own == best)
             if text := " ".join(kept.split()):
                 is_menu = PLAIN <= best < ARTICLE and n_linked > MAX_LINKED_SHARE * len(text)
-                blocks.append(Block(LINKS if is_menu else best, place.path, place.container, " ".join(tags), text))
+                blocks.append(Block(LINKS if is_menu else best, place.container, " ".join(tags), text))
                 tags.clear()
             runs.clear()
             n_linked = 0
@@ -141,7 +136,7 @@ class BlockReader:
                 if not slash and tag not in VOID_TAGS and attributes[-2:] not in SELF_CLOSING:
                     stack.append((tag, place))
                     n_open[tag] += 1
-                    place = self._inside(place, tag, attributes, len(blocks))
+                    place = self._inside(place, tag, attributes, next(numbers))
             if text and place.zone != HIDDEN:
                 runs.append((place.zone, text))
                 n_linked += len(text.strip()) if n_open["a"] else 0

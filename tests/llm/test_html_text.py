@@ -97,6 +97,19 @@ def test_unmarked_comments_and_sidebars_go_even_on_a_hosts_only_page(spark):
     assert texts.first().text.split("\n") == ["Title 7", *article(7)]
 
 
+def test_sections_of_uneven_size_all_stay(spark):
+    parts = [prose(1, 70), prose(2, 2000), prose(3, 2)]
+    layouts = [
+        "<main><section id=intro>{}</section><section id=history>{}</section><section id=end>{}</section></main>",
+        "<div class=content><div class=lead>{}</div><div class=long>{}</div><table><tr><td>{}</table></div>",
+        "<div class=lead>{}</div><div class=long><p>{}</div><p>{}",
+        "<article class=first>{}</article><article class=second>{}</article><article class=third>{}</article>",
+    ]
+    rows = [(n, f"http://host{n}.org/", layout.format(*parts)) for n, layout in enumerate(layouts)]
+    texts = extract_main_text(literal_frame(spark, rows, PAGES))
+    assert_same_rows(texts, [(n, url, "\n".join(parts)) for n, url, _ in rows])
+
+
 def test_copies_and_quotations_keep_their_text(spark):
     story, quotation = prose(1, 200), prose(2, 80)
     texts = {("copies.org", n): f"{story}\nUpdate {n}" for n in range(8)}
