@@ -1,8 +1,8 @@
 """Near-duplicate vectors, found by searching a small-world graph per shard.
 
 Exact copies are searched as one vector. Each label is cut into shards of bounded size, and every shard is searched
-by its own vectors and by those of the label's earlier shards, so each pair is looked for once. A task returns link
-counts and a spanning forest, never the pairs.
+by its own vectors and by those of the label's earlier shards, so every pair is looked for. Within a shard either end
+may find a link, which counts once. A task returns link counts and a spanning forest, never the pairs.
 """
 
 import io
@@ -90,7 +90,10 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
 
 
 def audited_beam(shard: Shard, queries: np.ndarray, search: Search) -> int:
-    """The first beam, of ever wider ones, whose recall is enough both per audit query and over all their links."""
+    """The first beam, of ever wider ones, whose recall is enough both per audit query and over all their links.
+
+    When the queries are the shard's own vectors, their matches with themselves are no links and do not count.
+    """
     random = np.random.default_rng(0)
     anchors = shard.vectors[random.permutation(len(shard.nodes))[: search.audit_size]]
     noise = random.normal(size=anchors.shape)
@@ -98,30 +101,48 @@ def audited_beam(shard: Shard, queries: np.ndarray, search: Search) -> int:
     closeness = min(1.0, search.min_cosine + PROBE_MARGIN)
     probes = closeness * anchors + np.sqrt(1 - closeness**2) * aside
 
-    def links_found(audit: np.ndarray, beam: int) -> np.ndarray:
-        return np.bincount(shard.matches(audit, beam, search.min_cosine)[0], minlength=len(audit))
+    def links_found(audit: np.ndarray, places: np.ndarray | None, beam: int) -> np.ndarray:
+        query, match = shard.matches(audit, beam, search.min_cosine)
+        return np.bincount(query if places is None else query[match != places[query]], minlength=len(audit))
 
     def passes(found: np.ndarray, true: np.ndarray) -> bool:
         return min(found.sum() / true.sum(), np.mean(found[true > 0] / true[true > 0])) >= search.min_recall
 
-    beam = search.first_beam
-    for audit in (probes, queries[random.permutation(len(queries))[: search.audit_size]]):
-        true = links_found(audit, WIDEST_BEAM + 1)
-        while true.any() and not passes(links_found(audit, beam), true):
+    beam, drawn = search.first_beam, random.permutation(len(queries))[: search.audit_size]
+    for audit, places in ((probes, None), (queries[drawn], drawn if queries is shard.vectors else None)):
+        true = links_found(audit, places, WIDEST_BEAM + 1)
+        while true.any() and not passes(links_found(audit, places, beam), true):
             beam *= 2
     return beam
 
 
+def _once_each(found: Iterator[tuple[np.ndarray, np.ndarray]], size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The links among a shard's matches with itself, from whichever end found them first. Queries come in order.
+
+    One bit per pair records what the earlier end found: 50 MB for 20,000 vectors, however many of them link.
+    """
+    seen = np.zeros((size, size // 8 + 1), np.uint8)
+    for query, match in found:
+        earlier, (byte, bit) = np.minimum(query, match), np.divmod(np.maximum(query, match), 8)
+        ahead, mask = query < match, (1 << bit).astype(np.uint8)
+        np.bitwise_or.at(seen, (earlier[ahead], byte[ahead]), mask[ahead])
+        new = ahead | ((query > match) & ((seen[earlier, byte] & mask) == 0))
+        yield query[new], match[new]
+
+
 def _findings(asking: Shard, shard: Shard, search: Search) -> pa.Table:
     """Search `shard` for every vector of `asking`. Per linked vector: its links here, and the root of its tree."""
     sides = [shard] if asking is shard else [asking, shard]
     nodes, copies = np.concatenate([side.nodes for side in sides]), np.concatenate([side.copies for side in sides])
     roots, n_links = np.arange(len(nodes)), np.zeros(len(nodes), np.int64)
     beam = audited_beam(shard, asking.vectors, search)
-    for start in range(0, len(asking.nodes), QUERIES_AT_ONCE):
-        first, second = shard.matches(asking.vectors[start : start + QUERIES_AT_ONCE], beam, search.min_cosine)
-        first, second = first + start, second + len(nodes) - len(shard.nodes)
-        first, second = first[first < second], second[first < second]
+
+    def found() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for start in range(0, len(asking.nodes), QUERIES_AT_ONCE):
+            query, match = shard.matches(asking.vectors[start : start + QUERIES_AT_ONCE], beam, search.min_cosine)
+            yield query + start, match + len(nodes) - len(shard.nodes)
+
+    for first, second in _once_each(found(), len(nodes)) if asking is shard else found():
         np.add.at(n_links, first, copies[second])
         np.add.at(n_links, second, copies[first])
         unite(roots, first, second)

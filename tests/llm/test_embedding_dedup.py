@@ -3,7 +3,8 @@ import pyarrow as pa
 import pytest
 
 from reelmatch.llm import jobs
-from reelmatch.llm.embedding_dedup import Search, Shard, audited_beam, embedding_groups
+from reelmatch.llm.embedding_dedup import Search, Shard, _findings, audited_beam, embedding_groups
+from reelmatch.llm.kernels.hnsw import QUERIES_AT_ONCE, Graph
 from reelmatch.sources.literals import literal_frame
 from tests.llm.support import lowest_reachable, table_rows, with_clashing_columns
 from tests.support import assert_same_rows
@@ -47,6 +48,34 @@ def test_the_audit_widens_a_beam_that_is_too_narrow():
     assert 1 < beam <= 256 and narrow < audited and audited >= 0.98 * exact
 
 
+def one_close_group(size, members):
+    """Unit vectors at right angles, but for some that are near copies of each other."""
+    vectors = np.eye(size)
+    vectors[members, members[0]] += 5
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
+def test_a_link_counts_once_whether_one_end_finds_it_or_both():
+    size = QUERIES_AT_ONCE + 10
+    group = [0, 1, size - 2, size - 1]
+    vectors, layer = one_close_group(size, group), np.full((size + 1, 2), -1, np.int32)
+    # No edge leads to the last vector, so only its own search finds its links.
+    layer[0] = group[1:3]
+    shard = Shard(np.arange(size), np.ones(size, np.int64), vectors, Graph(vectors, [layer]))
+    findings = _findings(shard, shard, Search(min_recall=0))
+    assert findings.to_pydict() == {"node": group, "other": [0] * 4, "n_links": [3] * 4}
+
+
+def test_matches_of_vectors_with_themselves_do_not_pass_the_audit():
+    class NearestOnlyUnder64(Shard):
+        def matches(self, queries, beam, min_cosine):
+            cosines = queries @ self.vectors.T
+            return np.nonzero((cosines >= min_cosine) & ((beam >= 64) | (cosines == cosines.max(1, keepdims=True))))
+
+    shard = NearestOnlyUnder64(np.arange(256), np.ones(256, np.int64), one_close_group(256, [0, 1]), None)
+    assert audited_beam(shard, shard.vectors, Search()) == 64
+
+
 def test_odd_vectors(spark, any_scale):
     nan, inf, unit = float("nan"), float("inf"), [1.0, 0.0]
     loners = [None, [], [0.0, -0.0], [1.0, None], [1.0, nan], [inf, 0.0], [-inf, 0.0]]
