@@ -39,6 +39,8 @@ class Boilerplate:
     It does if `min_cover` of its words lie in substrings of `min_tokens` tags and words that are on `min_pages`
     distinct pages of the host, however many it has. Only what can recur by chance must also be on `min_share` of them:
     a run of blocks with under `min_words` words, and a substring that just reaches into a block from outside.
+    A page that repeats rarer than that share would leave with under `min_unique` of its words is a copy of an article.
+    It loses only those on `content_pages`, and none if that still leaves too little.
 
     Inside an element that the page marks as its content, quotations and copies must survive. There it takes
     `content_pages`, and also `content_share` of the host's pages unless the repeat stands apart: outside any article,
@@ -116,10 +118,16 @@ def _main_texts(pages: list[list[Block]], totals: pa.Table | None, rules: Boiler
     def common(least: int, share: float) -> np.ndarray:
         return stream.covered_words(counts >= max(least, share * n_pages)) >= rules.min_cover * n_words
 
-    repeated = eligible & copied(rules.min_pages)
-    run = np.cumsum(~repeated) + page
-    outside = repeated & (np.bincount(run, n_words * repeated)[run] >= rules.min_words)
-    outside |= common(rules.min_pages, rules.min_share)
+    def unless_a_copy(removed: np.ndarray, among: np.ndarray) -> np.ndarray:
+        left, had = (np.bincount(page, n_words * counted)[page] for counted in (among & ~removed, among))
+        return removed & (left >= rules.min_unique * had)
+
+    outside = common(rules.min_pages, rules.min_share)
+    body = eligible & ~outside
+    for least in (rules.min_pages, max(rules.min_pages, rules.content_pages)):
+        repeated = eligible & copied(least)
+        run = np.cumsum(~repeated) + page
+        outside |= unless_a_copy(repeated & (np.bincount(run, n_words * repeated)[run] >= rules.min_words), body)
 
     _, container = np.unique((page << 32) + [block.container for block in blocks], return_inverse=True)
     rare = ~copied(rules.content_pages)
@@ -127,12 +135,8 @@ def _main_texts(pages: list[list[Block]], totals: pa.Table | None, rules: Boiler
     inside = (zone == MAIN) & (own == 0) & (held >= rules.min_tokens)
     inside |= common(rules.content_pages, rules.content_share)
 
-    unique = ~np.where(marked, inside, outside)
-    left, had = (np.bincount(page, n_words * counted)[page] for counted in (eligible & unique, eligible))
-    is_copy = marked & (left < rules.min_unique * had)
-
     kept = [[] for _ in pages]
-    for block in np.flatnonzero(eligible & (unique | is_copy)):
+    for block in np.flatnonzero(eligible & ~np.where(marked, unless_a_copy(inside, eligible), outside)):
         kept[page[block]].append(blocks[block])
     return ["\n".join(block.text for block in _without_echoes(runs, rules)) for runs in kept]
 

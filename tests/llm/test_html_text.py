@@ -92,6 +92,13 @@ def test_pages_are_counted_exactly_however_a_host_is_sharded(spark, shard_pages)
     assert_same_rows(texts.drop("url"), expected)
 
 
+def test_an_unmarked_article_published_twice_on_a_large_host_loses_only_its_notice(spark):
+    texts = [prose(max(n, 1), 60) + f"\nUpdate{n}" for n in range(200)]
+    notice = f"<div>{prose(99_999, 15)}</div>"
+    rows = [(n, "http://a.org/", text.replace("\n", "<p>") + notice * (n % 40 == 0)) for n, text in enumerate(texts)]
+    assert_same_rows(extract_main_text(literal_frame(spark, rows, PAGES)).drop("url"), list(enumerate(texts)))
+
+
 def test_unmarked_comments_and_sidebars_go_even_on_a_hosts_only_page(spark):
     texts = extract_main_text(literal_frame(spark, site(OBSCURE, "obscure.org", [7]), PAGES))
     assert texts.first().text.split("\n") == ["Title 7", *article(7)]
