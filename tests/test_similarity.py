@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from reelmatch.operators import graph, hybrid, pairs, similarity
 from reelmatch.operators.metrics import prediction_errors
 from reelmatch.operators.neighborhood import join_neighbors, predict_from_neighbors, similar_to_liked
+from reelmatch.operators.profiling import fingerprint
 from reelmatch.plans.similarity import similarity_pagerank
 from reelmatch.scaling.scratch import materialize
 from reelmatch.sources.literals import literal_frame
@@ -141,6 +142,17 @@ def test_the_neighbor_join_is_divided_by_its_output(spark, dense, broadcast_byte
     assert sum(sizes) > 10_000 and max(sizes) < 2500
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
+def test_the_neighbor_join_is_whole_and_takes_under_a_byte_per_stored_row(spark, tmp_path, broadcast_bytes):
+    rows = spark.range(5000).selectExpr("xxhash64(id) AS user_id", "id % 20 AS item_id", "hash(id) % 5 / 2 AS rating")
+    edges = spark.range(4000).selectExpr("id % 20 AS item_a", "id + 20 AS item_b", "cos(id) AS cosine_score")
+    with settings(spark, {"spark.reelmatch.broadcastBytes": broadcast_bytes}):
+        join_neighbors(rows, edges).write.parquet(f"{tmp_path}/joined")
+    stored, plain = spark.read.parquet(f"{tmp_path}/joined"), rows.join(similarity.neighbors(edges, "upper"), "item_id")
+    assert stored.columns == plain.columns and fingerprint(stored) == fingerprint(plain)
+    assert sum(path.stat().st_size for path in tmp_path.glob("joined/*.parquet")) < plain.count()
+
+
 def test_two_way_blend_in_either_direction(predictions, tiny_edges):
     upper = hybrid.two_way(predictions, tiny_edges)
     both = hybrid.two_way(predictions, tiny_edges, direction="both")
