@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmatch.functions.hashing import unit_hash
-from reelmatch.operators.pairs import PAIR_KEY, Tiling, tile_moments
+from reelmatch.operators.pairs import PAIR_KEY, choose_tiling
 from reelmatch.operators.ratings import RATING_KEY
 from reelmatch.operators.similarity import MIN_COSINE, MIN_RATERS, cosine_scores, frequent_items, keep_strong
 from reelmatch.operators.vectors import DEFAULT_RANK, top_items
@@ -84,13 +84,14 @@ def likely_strong_pairs(
     join = choose_join(frequent)
     counted = join(ratings, frequent, "item_id")
     is_pilot = unit_hash("item_id") * frequent.count() < n_pilots
+    tiling = choose_tiling(counted)
 
-    with cached(Tiling(counted).tiles(counted, F.col("n_ratings").alias("weight"))) as tiles:
-        pilot = keep_strong(cosine_scores(tile_moments(tiles, is_pilot)), min_score, min_pairs)
+    with cached(tiling.tiles(counted, is_pilot.alias("chosen"), F.col("n_ratings").alias("weight"))) as tiles:
+        pilot = keep_strong(cosine_scores(tiling.sum_tiles(tiles, only_chosen=True)), min_score, min_pairs)
         for end in PAIR_KEY:
             pilot = join(pilot, frequent.toDF(end, f"{end}_n"), end)
         lowest = _low_quantile(pilot, F.col("item_a_n").cast("double") * F.col("item_b_n"), max_miss_rate)
-        strong = keep_strong(cosine_scores(tile_moments(tiles, F.lit(True), lowest)), min_score, min_pairs)
+        strong = keep_strong(cosine_scores(tiling.sum_tiles(tiles, min_product=lowest)), min_score, min_pairs)
         return materialize(strong.withColumns({"item_a": F.least(*PAIR_KEY), "item_b": F.greatest(*PAIR_KEY)}))
 
 
