@@ -5,7 +5,7 @@ from collections.abc import Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 
-from reelmatch.kernels.arrays import ItemVectors, lists_to_matrix, matrix_to_lists, pack_rows, unpack_rows
+from reelmatch.kernels.arrays import ItemVectors, lists_to_matrix, matrix_to_lists, narrowed, pack_rows, unpack_rows
 
 Batches = Iterable[pa.RecordBatch]
 
@@ -14,7 +14,9 @@ LENGTH_RATIO = 1.2
 # The most rows and groups in a stack, so that it stays in the processor's cache.
 STACK_ROWS = 16384
 STACK_GROUPS = 1024
-# Histories are gathered until they take about this many numbers, to visit each item's equations less often.
+# To visit each item's equations less often, histories are gathered until they take as many numbers as all of those
+# do, within these bounds. A task's memory thus follows the catalog and not the number of ratings.
+MIN_CHUNK_CELLS = 1 << 21
 CHUNK_CELLS = 1 << 24
 CELLS_PER_RATING = 6
 
@@ -70,7 +72,7 @@ class RidgeTasks:
 
     def solve_users(self, histories: Batches, items: ItemVectors) -> Batches:
         """From (user_id, item_ids, ratings), whose items must all have a vector, to the users' vectors."""
-        for chunk in self._chunks(histories):
+        for chunk in self._chunks(histories, items):
             counts, _, _, users = self._solve_chunk(chunk, items)
             yield self._vector_batch(chunk["user_id"], counts, users)
 
@@ -79,7 +81,7 @@ class RidgeTasks:
         item_ids, _ = items
         total_counts = np.zeros(len(item_ids), np.int64)
         total_sums = np.zeros((len(item_ids), sum(self._widths)), self._dtype)
-        for chunk in self._chunks(histories):
+        for chunk in self._chunks(histories, items):
             counts, places, ratings, users = self._solve_chunk(chunk, items)
             raters = np.repeat(np.arange(len(counts)), counts)
             for rated, n_ratings, sums in self._equations(places, raters, ratings, users):
@@ -93,9 +95,11 @@ class RidgeTasks:
         """From (id, rating, the partner's features) to shares of equations. A `sign` of -1 takes ratings back."""
         for rows in ratings:
             partners = lists_to_matrix(rows["features"], sum(self._ranks))
-            shares = self._equations(rows["id"].to_numpy(), np.arange(len(rows)), rows["rating"].to_numpy(), partners)
-            ids, counts, sums = map(np.concatenate, zip(*shares))
-            yield self._equation_batch(ids, sign * counts, sign * sums)
+            owners = rows["id"].dictionary_encode()
+            ratings = rows["rating"].to_numpy()
+            shares = self._equations(owners.indices.to_numpy(), np.arange(len(rows)), ratings, partners)
+            places, counts, sums = map(np.concatenate, zip(*shares))
+            yield self._equation_batch(owners.dictionary.take(places), sign * counts, sign * sums)
 
     def add_equations(self, shares: Batches) -> Batches:
         """From shares of equations, sorted by id, to one row for each id that has ratings left."""
@@ -117,12 +121,13 @@ class RidgeTasks:
         """The dot products of matching rows of two matrices of vectors, in double precision, a column per model."""
         return np.add.reduceat(users.astype(np.float64) * items, np.cumsum([0, *self._ranks[:-1]]), axis=1)
 
-    def _chunks(self, histories: Batches) -> Batches:
+    def _chunks(self, histories: Batches, items: ItemVectors) -> Batches:
+        chunk_cells = min(max(len(items[0]) * sum(self._widths), MIN_CHUNK_CELLS), CHUNK_CELLS)
         gathered, cells = [], 0
         for batch in histories:
             gathered.append(batch)
             cells += len(batch) * sum(self._ranks) + len(batch["ratings"].flatten()) * CELLS_PER_RATING
-            if cells >= CHUNK_CELLS:
+            if cells >= chunk_cells:
                 yield pa.concat_batches(gathered)
                 gathered, cells = [], 0
         if gathered:
@@ -165,9 +170,10 @@ class RidgeTasks:
         return counts, places, ratings, users
 
     def _equations(self, owners, partners, ratings, partner_vectors) -> Iterator[tuple[np.ndarray, ...]]:
-        """The distinct owners of some ratings, a stack at a time, with their counts and equations."""
-        order = np.argsort(owners)
-        ids, counts = np.unique(owners, return_counts=True)
+        """The owners of some ratings, numbered from zero, a stack at a time, with their counts and equations."""
+        # Narrow numbers are sorted by their digits, which is several times faster than comparing them.
+        order, counts = np.argsort(narrowed(owners), kind="stable"), np.bincount(owners)
+        ids, counts = np.flatnonzero(counts), counts[counts > 0]
         uppers = [np.flatnonzero(np.triu(np.ones((rank, rank + 1)))) for rank in self._ranks]
         for groups, designs in self._designs(counts, partners[order], ratings[order], partner_vectors):
             systems = (_transposed(design[:, :, :-1]) @ design for design in designs)

@@ -1,7 +1,12 @@
 """What training shuffles and holds in memory as the ratings grow."""
 
+import tracemalloc
 from contextlib import closing
 
+import numpy as np
+import pyarrow as pa
+
+from reelmatch.kernels.arrays import matrix_to_lists
 from reelmatch.operators.least_squares import FoldedRatings, Solver
 from reelmatch.operators.tuning import DEFAULT_GRID
 from tests.support import settings
@@ -20,3 +25,18 @@ def test_a_search_shuffles_no_more_equations_while_they_outweigh_the_ratings(spa
 
     with settings(spark, {"spark.reelmatch.taskRows": 2000}):
         assert tasks_per_sweep(4000) == tasks_per_sweep(40_000) == 2
+
+
+def test_the_memory_of_a_training_task_does_not_grow_with_its_ratings():
+    item_ids, ratings = matrix_to_lists(np.tile(np.arange(50), (1000, 1))), matrix_to_lists(np.ones((1000, 50)))
+    histories = pa.record_batch({"user_id": range(1000), "item_ids": item_ids, "ratings": ratings})
+
+    def peak_bytes(n_batches):
+        tracemalloc.start()
+        try:
+            list(Solver().tasks.sum_item_equations([histories] * n_batches, (np.arange(50), np.ones((50, 10)))))
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    assert peak_bytes(60) < 1.5 * peak_bytes(10)
