@@ -191,6 +191,19 @@ def test_pruned_neighbor_lists_lose_nothing_in_a_dense_graph_with_ties(spark):
     assert_same_rows(similar_to_liked(ratings, edge_frame(spark, edges)), expected)
 
 
+def test_the_first_neighbors_settle_users_without_a_join(spark, dense):
+    ratings, edges = dense
+    ratings = ratings.union(ratings_frame(spark, [(-1, item, 2.0 if item else 4.0) for item in range(33)]))
+    with settings(spark, {"spark.reelmatch.broadcastBytes": 0}):
+        expected = rows_of(similar_to_liked(ratings, edges))
+    found = similar_to_liked(ratings, edges)
+    assert "Join" not in plan_of(found) and rows_of(found) == expected
+    # Room for four neighbours of each item, which are too few for the user who has rated nearly everything.
+    with settings(spark, {"spark.reelmatch.broadcastBytes": 4000}):
+        found = similar_to_liked(ratings, edges, k=3)
+    assert "Union" in plan_of(found) and rows_of(found) == [row for row in expected if row[1] <= 3]
+
+
 def test_components_follow_a_long_chain(spark):
     chain = random.Random(1).sample(range(10, 310), 300)
     edges = {tuple(sorted(pair)): 1.0 for pair in zip(chain, chain[1:])} | {(-5, 1000): 1.0}
