@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from reelmatch.operators import graph, hybrid, pairs, similarity
 from reelmatch.operators.metrics import prediction_errors
-from reelmatch.operators.neighborhood import join_neighbors, predict_from_neighbors, similar_to_liked
+from reelmatch.operators.neighborhood import join_neighbors, neighbor_titles, predict_from_neighbors, similar_to_liked
 from reelmatch.operators.profiling import fingerprint
 from reelmatch.plans.similarity import similarity_pagerank
 from reelmatch.scaling.scratch import materialize
@@ -204,6 +204,15 @@ def test_the_first_neighbors_settle_users_without_a_join(spark, dense):
     assert "Union" in plan_of(found) and rows_of(found) == [row for row in expected if row[1] <= 3]
 
 
+def test_candidate_titles_are_ranked_without_being_shuffled(spark, dense):
+    movies = spark.range(35).selectExpr("id AS item_id", "string(id % 30) AS title")
+    with settings(spark, {"spark.reelmatch.broadcastBytes": 0}):
+        expected = rows_of(neighbor_titles(*dense, movies))
+    found = neighbor_titles(*dense, movies)
+    assert "Exchange" not in plan_of(found).split("BroadcastHashJoin")[0]
+    assert rows_of(found) == expected
+
+
 def test_components_follow_a_long_chain(spark):
     chain = random.Random(1).sample(range(10, 310), 300)
     edges = {tuple(sorted(pair)): 1.0 for pair in zip(chain, chain[1:])} | {(-5, 1000): 1.0}
