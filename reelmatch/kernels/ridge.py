@@ -1,9 +1,10 @@
 """Summing and solving the normal equations of many small ridge regressions at once."""
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from reelmatch.kernels.arrays import ItemVectors, lists_to_matrix, matrix_to_lists, narrowed, pack_rows, unpack_rows
 
@@ -26,6 +27,19 @@ def equation_width(rank: int) -> int:
     return rank * (rank + 3) // 2
 
 
+def _gathered(batches: Batches, size_of: Callable[[pa.RecordBatch], int], wanted: int) -> Batches:
+    """Join consecutive batches until their sizes add up to `wanted`."""
+    gathered, size = [], 0
+    for batch in batches:
+        gathered.append(batch)
+        size += size_of(batch)
+        if size >= wanted:
+            yield pa.concat_batches(gathered)
+            gathered, size = [], 0
+    if gathered:
+        yield pa.concat_batches(gathered)
+
+
 def _stacks(counts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For consecutive groups of rows, yield some groups of similar length and their row numbers, padded with -1."""
     starts = np.cumsum(counts) - counts
@@ -78,29 +92,27 @@ class RidgeTasks:
 
     def sum_item_equations(self, histories: Batches, items: ItemVectors) -> Batches:
         """Solve the users as `solve_users` does, but emit only their summed share of each item's equations."""
-        item_ids, _ = items
-        total_counts = np.zeros(len(item_ids), np.int64)
-        total_sums = np.zeros((len(item_ids), sum(self._widths)), self._dtype)
-        for chunk in self._chunks(histories, items):
-            counts, places, ratings, users = self._solve_chunk(chunk, items)
-            raters = np.repeat(np.arange(len(counts)), counts)
-            for rated, n_ratings, sums in self._equations(places, raters, ratings, users):
-                total_counts[rated] += n_ratings
-                total_sums[rated] += sums
-        for start in range(0, len(item_ids), STACK_GROUPS):
-            rated = start + np.flatnonzero(total_counts[start : start + STACK_GROUPS])
-            yield self._equation_batch(item_ids[rated], total_counts[rated], total_sums[rated])
+
+        def shares():
+            for chunk in self._chunks(histories, items):
+                counts, places, ratings, users = self._solve_chunk(chunk, items)
+                yield from self._equations(places, np.repeat(np.arange(len(counts)), counts), ratings, users)
+
+        return self._running_totals(pa.array(items[0]), shares())
 
     def sum_equations(self, ratings: Batches, sign: int = 1) -> Batches:
         """From (id, rating, the partner's features) to shares of equations. A `sign` of -1 takes ratings back."""
         for rows in ratings:
-            partners = lists_to_matrix(rows["features"], sum(self._ranks))
             owners = rows["id"].dictionary_encode()
-            ratings = rows["rating"].to_numpy()
-            shares = self._equations(owners.indices.to_numpy(), np.arange(len(rows)), ratings, partners)
-            places, counts, sums = map(np.concatenate, zip(*shares))
+            places, counts, sums = map(np.concatenate, zip(*self._row_equations(rows, owners.indices)))
             yield self._equation_batch(owners.dictionary.take(places), sign * counts, sign * sums)
 
+    def total_equations(self, ratings: Batches, ids: pa.Array, sign: int = 1) -> Batches:
+        """Like `sum_equations`, for ratings of known `ids` in any order. Each id gets a single share."""
+        chunks = _gathered(ratings, lambda rows: len(rows) * (sum(self._ranks) + CELLS_PER_RATING), MIN_CHUNK_CELLS)
+        shares = (share for rows in chunks for share in self._row_equations(rows, pc.index_in(rows["id"], ids)))
+        return self._running_totals(ids, shares, sign)
+
     def add_equations(self, shares: Batches) -> Batches:
         """From shares of equations, sorted by id, to one row for each id that has ratings left."""
         for totals in self._totals(shares):
@@ -121,17 +133,25 @@ class RidgeTasks:
         """The dot products of matching rows of two matrices of vectors, in double precision, a column per model."""
         return np.add.reduceat(users.astype(np.float64) * items, np.cumsum([0, *self._ranks[:-1]]), axis=1)
 
+    def _running_totals(self, ids: pa.Array, shares: Iterable[tuple[np.ndarray, ...]], sign: int = 1) -> Batches:
+        total_counts = np.zeros(len(ids), np.int64)
+        total_sums = np.zeros((len(ids), sum(self._widths)), self._dtype)
+        for rated, n_ratings, sums in shares:
+            total_counts[rated] += n_ratings
+            total_sums[rated] += sums
+        for start in range(0, len(ids), STACK_GROUPS):
+            rated = start + np.flatnonzero(total_counts[start : start + STACK_GROUPS])
+            yield self._equation_batch(ids.take(rated), sign * total_counts[rated], sign * total_sums[rated])
+
+    def _row_equations(self, rows: pa.RecordBatch, owners: pa.Array) -> Iterator[tuple[np.ndarray, ...]]:
+        partners = lists_to_matrix(rows["features"], sum(self._ranks))
+        return self._equations(owners.to_numpy(), np.arange(len(rows)), rows["rating"].to_numpy(), partners)
+
     def _chunks(self, histories: Batches, items: ItemVectors) -> Batches:
-        chunk_cells = min(max(len(items[0]) * sum(self._widths), MIN_CHUNK_CELLS), CHUNK_CELLS)
-        gathered, cells = [], 0
-        for batch in histories:
-            gathered.append(batch)
-            cells += len(batch) * sum(self._ranks) + len(batch["ratings"].flatten()) * CELLS_PER_RATING
-            if cells >= chunk_cells:
-                yield pa.concat_batches(gathered)
-                gathered, cells = [], 0
-        if gathered:
-            yield pa.concat_batches(gathered)
+        def cells(batch):
+            return len(batch) * sum(self._ranks) + len(batch["ratings"].flatten()) * CELLS_PER_RATING
+
+        return _gathered(histories, cells, min(max(len(items[0]) * sum(self._widths), MIN_CHUNK_CELLS), CHUNK_CELLS))
 
     def _designs(self, counts, partners, ratings, partner_vectors) -> Iterator[tuple[np.ndarray, Iterator[np.ndarray]]]:
         """For each stack of groups and each model, the matrices [Y r] of the partners' vectors and the ratings."""

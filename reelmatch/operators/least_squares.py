@@ -74,14 +74,23 @@ class Solver:
     def shares(self, ratings: DataFrame, partners: DataFrame, key: str, sign: int = 1) -> DataFrame:
         """Shares of the equations of each `key`, over the ratings whose partner has a vector.
 
-        Any task holds many ratings of the same items, so those are summed where they are. A user's ratings are
-        scattered and are first sorted into ranges, which brings them together yet splits a huge history.
+        Any task holds many ratings of the same items, so those are summed where they are: as they come if the items
+        fit a task, or else after a sort. A user's ratings are scattered and are first sorted into ranges, which brings
+        them together yet splits a huge history.
         """
-        partner, tasks = _PARTNER[key], self.tasks
-        rows = join_lookup(ratings.select(key, partner, "rating"), partners.select(partner, "features"), partner)
+        spark, partner, tasks = ratings.sparkSession, _PARTNER[key], self.tasks
+        ratings = rereadable(ratings.select(key, partner, "rating"))
+        rows = join_lookup(ratings, partners.select(partner, "features"), partner)
         if key == "user_id":
             rows = rows.repartitionByRange(key, partner)
-        owned = rows.select(F.col(key).alias("id"), "rating", "features").sortWithinPartitions("id")
+        owned = rows.select(F.col(key).alias("id"), "rating", "features")
+        if key == "item_id":
+            n_items, n_ratings = ratings.agg(F.approx_count_distinct(key), F.count("*")).first()
+            if self.items_fit_tasks(spark, n_items):
+                ids = spark.sparkContext.broadcast(ratings.select(key).distinct().toArrow()[key].combine_chunks())
+                owned = owned.coalesce(task_count(spark, n_ratings / HISTORY_TASK_FACTOR))
+                return owned.mapInArrow(lambda rows: tasks.total_equations(rows, ids.value, sign), EQUATIONS_SCHEMA)
+        owned = owned.sortWithinPartitions("id")
         return owned.mapInArrow(lambda batches: tasks.sum_equations(batches, sign), EQUATIONS_SCHEMA)
 
     def add(self, shares: DataFrame) -> DataFrame:

@@ -96,7 +96,9 @@ class LiveFactorModel:
         settled = materialize(intact.where(F.col("rank") == 1).select("user_id"))
         unsettled = materialize(join_lookup(users, settled, "user_id", "anti"))
         redone = unsettled.select("user_id")
-        ranked = top_items(unsettled, items, self._solver.width, self._k, exclude=self.ratings.current(only=redone))
+        # Picking out the ratings of most users would shuffle more than taking the keys of all.
+        seen = self.ratings.rated_keys() if redone.count() > settled.count() else self.ratings.current(only=redone)
+        ranked = top_items(unsettled, items, self._solver.width, self._k, exclude=seen)
 
         if not settled.isEmpty():
             others, moved = join_lookup(users, settled, "user_id", "semi"), self.items.read(only=changed_items)

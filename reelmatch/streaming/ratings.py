@@ -10,7 +10,7 @@ from reelmatch.operators.pairs import MOMENTS_SCHEMA, PAIR_KEY, add_moments, mom
 from reelmatch.operators.popularity import title_totals
 from reelmatch.operators.ratings import RATING_KEY
 from reelmatch.operators.similarity import MIN_RATERS, cosine_scores, strong_pair_changes
-from reelmatch.scaling.joins import join_lookup
+from reelmatch.scaling.joins import join_lookup, without_keys
 from reelmatch.scaling.scratch import materialize
 from reelmatch.sources.merged import MergedTable, add_up, keep_latest
 
@@ -25,7 +25,7 @@ class LiveRatings:
 
     def start_from(self, ratings: DataFrame) -> None:
         """Take existing current ratings as batch 0. An event of the same second replaces them."""
-        self.winners.apply(0, ratings.withColumn("event_id", F.lit(None).cast("long")))
+        self.winners.start_from(ratings.withColumn("event_id", F.lit(None).cast("long")))
 
     def update(self, feed: DataFrame, batch_id: int) -> None:
         self.winners.apply(batch_id, winning_events(feed))
@@ -41,6 +41,13 @@ class LiveRatings:
         """The ratings of all users, or `only` of some."""
         return self.winners.read(before, only).where(F.col("rating").isNotNull())
 
+    def rated_keys(self) -> DataFrame:
+        """Every (user_id, item_id) with a current rating, some repeatedly. Only keys ever deleted need merging."""
+        events, is_delete = self.winners.unmerged(), F.col("rating").isNull()
+        deleted = materialize(events.where(is_delete).select(*RATING_KEY).distinct())
+        withdrawn = materialize(self.winners.read(only=deleted).where(is_delete).select(*RATING_KEY))
+        return without_keys(events.where(~is_delete).select(*RATING_KEY), withdrawn, RATING_KEY)
+
     def of_items(self, items: DataFrame) -> DataFrame:
         """The current ratings of some items, which are picked out before anything is shuffled."""
         events = join_lookup(self.winners.unmerged(), items, "item_id", "semi")

@@ -9,7 +9,7 @@ import pyarrow as pa
 from reelmatch.kernels.arrays import matrix_to_lists
 from reelmatch.operators.least_squares import FoldedRatings, Solver
 from reelmatch.operators.tuning import DEFAULT_GRID
-from tests.support import settings
+from tests.support import assert_same_vectors, plan_of, settings, vectors_of
 
 
 def spread_ratings(spark, n_ratings):
@@ -40,3 +40,13 @@ def test_the_memory_of_a_training_task_does_not_grow_with_its_ratings():
             tracemalloc.stop()
 
     assert peak_bytes(60) < 1.5 * peak_bytes(10)
+
+
+def test_item_shares_come_from_few_tasks_and_without_sorting_the_vectors(spark):
+    ratings, solver = spread_ratings(spark, 4000), Solver()
+    users = spark.range(390).selectExpr("id AS user_id", "transform(sequence(1, 10), n -> sin(n * id)) AS features")
+    with settings(spark, {"spark.reelmatch.equationBytes": 0}):
+        expected = vectors_of(solver.solve(solver.shares(ratings, users, "item_id"), "item_id"))
+    shares = solver.shares(ratings, users, "item_id")
+    assert "Sort" not in plan_of(shares) and shares.count() <= 50 * spark.sparkContext.defaultParallelism
+    assert_same_vectors(vectors_of(solver.solve(shares, "item_id")), expected)
