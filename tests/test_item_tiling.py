@@ -5,7 +5,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from reelmatch.operators import pairs
+from reelmatch.operators import pairs, similarity
+from reelmatch.operators.neighborhood import predict_from_neighbors
 from reelmatch.scaling.scratch import materialize
 from tests.support import assert_same_rows, plan_of, ratings_frame, rows_of, settings
 
@@ -56,3 +57,17 @@ def test_changes_need_no_shuffle_of_pair_sums_and_lead_to_the_new_moments(spark,
         changes = pairs.moment_changes(ratings.withColumns(states).drop("rating"))
     assert "hashpartitioning(item_a" not in plan_of(changes)
     assert rows_of(pairs.add_moments(old.union(changes))) == rows_of(new)
+
+
+@pytest.mark.parametrize("task_factor", [64, 0.3])
+def test_predictions_from_many_ratings_form_no_rows_of_pairs(spark, ratings, monkeypatch, task_factor):
+    edges = materialize(similarity.sample_edges(similarity.item_similarity(ratings), fraction=0.5))
+    held_out, rated = F.hash("user_id", "item_id") % 4 == 0, ratings.where("item_id != 0")
+    train = rated.where(~held_out)
+    test = rated.where(held_out).withColumn("rating", F.nullif("rating", F.lit(3.0)))
+    expected = rows_of(predict_from_neighbors(train, test, edges))
+    monkeypatch.setattr(pairs, "PACKED_TASK_FACTOR", task_factor)
+    with settings(spark, MANY_RATINGS):
+        predictions = predict_from_neighbors(train, test, edges)
+    assert "SortMergeJoin" not in plan_of(predictions)
+    assert_same_rows(predictions, expected)
