@@ -10,10 +10,14 @@ from reelmatch.operators.pairs import MOMENTS_SCHEMA, PAIR_KEY, add_moments, mom
 from reelmatch.operators.popularity import title_totals
 from reelmatch.operators.ratings import RATING_KEY
 from reelmatch.operators.similarity import MIN_RATERS, cosine_scores, strong_pair_changes
-from reelmatch.scaling.joins import join_lookup, without_keys
-from reelmatch.scaling.scratch import materialize
+from reelmatch.scaling.joins import join_lookup, split_by_match, without_keys
+from reelmatch.scaling.limits import TASK_ROWS
+from reelmatch.scaling.scratch import materialize, rereadable
 from reelmatch.sources.merged import MergedTable, add_up, keep_latest
 
+# About how many stored ratings an event brings along with its user's history.
+RATINGS_PER_EVENT = 8
+
 
 class LiveRatings:
     """The winning event of every user and item. Deletes are kept, so that an older rating cannot come back."""
@@ -35,7 +39,12 @@ class LiveRatings:
         winners = materialize(winning_events(feed))
         self.winners.apply(batch_id, winners)
         stored = self.winners.read(before=batch_id, only=winners.select(*scope).distinct())
-        return rating_transitions(stored, winners)
+        if scope == RATING_KEY or winners.count() * RATINGS_PER_EVENT <= TASK_ROWS.of(feed.sparkSession):
+            return rating_transitions(stored, winners)
+        # Most of a history meets no event, and so need not be shuffled to the join.
+        touched, others = split_by_match(rereadable(stored), winners, RATING_KEY)
+        kept = others.where(F.col("rating").isNotNull()).select(*RATING_KEY, "rating", "rating")
+        return rating_transitions(touched, winners).union(kept)
 
     def current(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
         """The ratings of all users, or `only` of some."""

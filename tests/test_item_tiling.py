@@ -71,3 +71,10 @@ def test_predictions_from_many_ratings_form_no_rows_of_pairs(spark, ratings, mon
         predictions = predict_from_neighbors(train, test, edges)
     assert "SortMergeJoin" not in plan_of(predictions)
     assert_same_rows(predictions, expected)
+
+
+def test_changes_from_no_ratings_are_the_moments_and_no_changes_are_nothing(spark, ratings):
+    expected, histories = rows_of(pairs.pair_moments(ratings)), ratings.withColumnRenamed("rating", "new_rating")
+    with settings(spark, MANY_RATINGS):
+        assert rows_of(pairs.moment_changes(histories.withColumn("old_rating", F.lit(None).cast("double")))) == expected
+        assert pairs.moment_changes(histories.withColumn("old_rating", F.col("new_rating"))).isEmpty()

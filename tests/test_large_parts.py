@@ -2,9 +2,10 @@
 
 from unittest.mock import patch
 
+from reelmatch.operators.changes import rating_transitions, winning_events
 from reelmatch.sources.stored import StoredTable
 from reelmatch.streaming.ratings import LiveRatings
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, plan_of
 
 
 def test_many_starting_ratings_are_written_once_and_found_by_user(spark, tmp_path, large_scale):
@@ -23,3 +24,13 @@ def test_rated_keys_leave_out_only_what_a_winning_delete_withdrew(spark, tmp_pat
     event = "id AS event_id", "id div 9 AS user_id", "id % 9 AS item_id", "3D AS rating", "id % 10 AS ts"
     live.update(spark.range(50, 120).selectExpr(*event, "if(id % 3 = 0, 'rate', 'delete') AS op"), 1)
     assert_same_rows(live.rated_keys().distinct(), live.current().select("user_id", "item_id"))
+
+
+def test_a_large_batch_joins_only_the_ratings_that_may_meet_an_event(spark, tmp_path, large_scale):
+    live = LiveRatings(spark, str(tmp_path))
+    live.start_from(spark.range(400).selectExpr("id div 9 AS user_id", "id % 9 AS item_id", "4D AS rating", "5L AS ts"))
+    event = "id AS event_id", "id AS user_id", "id % 11 AS item_id", "3D AS rating", "id % 10 AS ts"
+    feed = spark.range(50).selectExpr(*event, "if(id % 3 = 0, 'delete', 'rate') AS op")
+    transitions = live.advance(feed, 1, ["user_id"])
+    assert "_bits" in plan_of(transitions)
+    assert_same_rows(transitions, rating_transitions(live.winners.read(before=1), winning_events(feed)))
