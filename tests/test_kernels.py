@@ -134,3 +134,10 @@ def test_weighted_items_are_paired_heavier_first_and_only_down_to_a_product(min_
     pairs = itertools.combinations([-3, 9, 2, 8, 5], 2)
     expected = [(a, b, 4.0, 4.0, 4.0, 1) for a, b in pairs if weights[a] * weights[b] >= min_product]
     assert rows_in(moments.partial_moments([tiles], min_product)) == expected
+
+
+def test_small_batches_of_histories_are_scored_together():
+    cells = {"item_ids": [[1, 2]], "ratings": [[4.0, 5.0]], "folds": [[0, 1]]}
+    histories = [pa.record_batch({"user_id": [user], **cells}) for user in range(3)]
+    tasks, items = ridge.RidgeTasks([(1, 1.0)]), (np.array([1, 2]), np.array([[1.0], [2.0]]))
+    assert rows_in(folds.fold_errors(histories, items, 1, tasks)) == [(3, [3.0])]
