@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from reelmatch.operators import pairs, similarity
+from reelmatch.operators import estimates, pairs, similarity
 from reelmatch.operators.neighborhood import predict_from_neighbors
 from reelmatch.scaling.scratch import materialize
 from tests.support import assert_same_rows, plan_of, ratings_frame, rows_of, settings
@@ -78,3 +78,14 @@ def test_changes_from_no_ratings_are_the_moments_and_no_changes_are_nothing(spar
     with settings(spark, MANY_RATINGS):
         assert rows_of(pairs.moment_changes(histories.withColumn("old_rating", F.lit(None).cast("double")))) == expected
         assert pairs.moment_changes(histories.withColumn("old_rating", F.col("new_rating"))).isEmpty()
+
+
+def test_likely_strong_pairs_of_many_ratings_shuffle_no_sums_and_skip_the_same_pairs(spark, ratings, monkeypatch):
+    def estimate():
+        return rows_of(estimates.likely_strong_pairs(ratings, min_pairs=3, max_miss_rate=0.3, n_pilots=20))
+
+    expected = estimate()
+    assert 0 < len(expected) < similarity.strong_pairs(ratings, min_pairs=3).count()
+    monkeypatch.delattr(pairs, "tile_moments")
+    with settings(spark, MANY_RATINGS):
+        assert estimate() == expected
