@@ -1,49 +1,104 @@
 """Replaying past retrainings of the factor model on the ratings as they stood at the time."""
 
 import calendar
+import math
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmatch.operators.als import fit_vectors
-from reelmatch.operators.least_squares import Solver
+from reelmatch.kernels.histories import unpack_histories
+from reelmatch.kernels.replay import as_of, year_errors
+from reelmatch.operators.als import DEFAULT_SWEEPS, alternate, fit_vectors, in_single_precision, start_vectors
+from reelmatch.operators.least_squares import HISTORY_TASK_FACTOR, Solver, packed_histories
 from reelmatch.operators.metrics import rmse
 from reelmatch.operators.ratings import RATING_KEY, valid_ratings
-from reelmatch.operators.vectors import predict
+from reelmatch.operators.vectors import predict, share_items
 from reelmatch.scaling.concurrency import side_by_side
-from reelmatch.scaling.scratch import materialize, scratch_scope
+from reelmatch.scaling.limits import task_count
+from reelmatch.scaling.scratch import cached, materialize, scratch_scope
 from reelmatch.sources.literals import literal_frame
 
 YEARS = range(2020, 2025)
 REPORT_SCHEMA = (
     "year int, n_train long, n_test long, n_scored long, rmse double, baseline_rmse double, train_rmse double"
 )
+SHARES_SCHEMA = (
+    "n_train long, n_test long, n_scored long, train_total double, train_squares double, squares double, "
+    "mean double, spread double"
+)
+
+# Every running fit keeps its ratings on the executors, so only enough run at once to queue this many tasks per core.
+QUEUED_TASKS = 3
 
 
 def yearly_backtest(submitted: DataFrame, years: Sequence[int] = YEARS) -> DataFrame:
     """One row per UTC year: how a model of the ratings before it predicts the pairs first rated during it.
 
     A single shuffle finds what every user had last said of every item at each turn of the year. A null `ts`
-    precedes everything. The years are then fitted side by side.
+    precedes everything. If the catalog fits a task, a second one gathers each user's ratings, and all years are
+    fitted and scored on that copy. Otherwise each year joins its own ratings to the vectors.
     """
-    standing = []
-    for year in sorted({*years, *(year + 1 for year in years)}):
-        is_earlier = F.col("ts").isNull() | (F.col("ts") < calendar.timegm((year, 1, 1, 0, 0, 0)))
-        standing.append(F.max(F.when(is_earlier, F.struct("ts", "rating")))["rating"].alias(f"before_{year}"))
-    history = materialize(valid_ratings(submitted).groupBy(*RATING_KEY).agg(*standing))
+    spark, solver = submitted.sparkSession, Solver()
+    revisions = materialize(_revisions(submitted, sorted({*years, *(year + 1 for year in years)})))
+    items = materialize(revisions.groupBy("item_id").agg(F.min("year").alias("year"), F.count("*").alias("n_ratings")))
+    n_items, n_ratings = items.agg(F.count("*"), F.zeroifnull(F.sum("n_ratings"))).first()
+    if solver.items_fit_tasks(spark, n_items):
+        n_tasks = task_count(spark, n_ratings / HISTORY_TASK_FACTOR, 1 / len(years))
+        at_once = 1 + math.ceil(QUEUED_TASKS * spark.sparkContext.defaultParallelism / n_tasks)
+        with cached(packed_histories(revisions, n_ratings, "year").repartition(n_tasks)) as histories:
+            replays = [partial(_replay_in_place, histories, items, n_items, solver, year) for year in years]
+            reports = side_by_side(spark, *replays, at_once=at_once)
+    else:
+        reports = side_by_side(spark, *[partial(_replay_by_joins, revisions, solver, year) for year in years])
+    return literal_frame(spark, reports, REPORT_SCHEMA)
 
-    def as_of(rows: DataFrame, year: int) -> DataFrame:
-        return rows.select(*RATING_KEY, F.col(f"before_{year}").alias("rating")).where(F.col("rating").isNotNull())
 
-    def replay(year: int) -> tuple:
-        train, test = as_of(history, year), as_of(history.where(F.col(f"before_{year}").isNull()), year + 1)
-        n_train, mean = train.agg(F.count("*"), F.avg("rating")).first()
-        with scratch_scope(history.sparkSession):
-            vectors = fit_vectors(train, Solver(), cluster_share=1 / len(years))
-            errors = predict(test, *vectors).agg(F.count("*"), rmse(), rmse(F.lit(mean).cast("double"))).first()
-            return year, n_train, test.count(), *errors, *predict(train, *vectors).agg(rmse()).first()
+def _revisions(submitted: DataFrame, years: Sequence[int]) -> DataFrame:
+    """A user's last rating of an item before the start of each `year`, if given since that of the previous one."""
+    starts = {year: calendar.timegm((year, 1, 1, 0, 0, 0)) for year in years}
+    first = F.coalesce(*[F.when(F.col("ts").isNull() | (F.col("ts") < start), year) for year, start in starts.items()])
+    dated = valid_ratings(submitted).withColumn("year", first).where(F.col("year").isNotNull())
+    latest = F.max(F.struct("ts", "rating"))["rating"]
+    return dated.groupBy(*RATING_KEY, "year").agg(latest.cast("double").alias("rating"))
+
+
+def _replay_in_place(histories: DataFrame, items: DataFrame, n_items: int, solver: Solver, year: int) -> tuple:
+    """A year's report. Each task scores its own users, whose vectors are thus never stored or joined."""
+    with scratch_scope(histories.sparkSession):
+        start = start_vectors(items.where(F.col("year") <= year), solver, seed=0)
+        with solver.history_sweeps(histories, n_items, partial(as_of, year=year)) as sweep:
+            vectors = share_items(in_single_precision(alternate(sweep, start, DEFAULT_SWEEPS)), solver.width)
+        score = partial(year_errors, year=year, tasks=solver.tasks)
+        shares = histories.mapInArrow(lambda packs: score(unpack_histories(packs), vectors.value), SHARES_SCHEMA)
+        try:
+            return year, *_report(materialize(shares))
+        finally:
+            vectors.destroy()
 
-    reports = side_by_side(history.sparkSession, *[partial(replay, year) for year in years])
-    return literal_frame(history.sparkSession, reports, REPORT_SCHEMA)
+
+def _report(shares: DataFrame) -> tuple:
+    def average(total: Column | str, count: str) -> Column:
+        return F.try_divide(F.sum(total), F.sum(count))
+
+    (mean,) = shares.agg(average("train_total", "n_train")).first()
+    baseline = F.col("spread") + F.col("n_scored") * F.pow(F.col("mean") - F.lit(mean).cast("double"), 2)
+    sizes = [F.zeroifnull(F.sum(name)) for name in ("n_train", "n_test", "n_scored")]
+    errors = average("squares", "n_scored"), average(baseline, "n_scored"), average("train_squares", "n_train")
+    return shares.agg(*sizes, *map(F.sqrt, errors)).first()
+
+
+def _replay_by_joins(revisions: DataFrame, solver: Solver, year: int) -> tuple:
+    """The same report, for a catalog of any size."""
+    before, after = (F.max_by("rating", F.when(F.col("year") <= turn, F.col("year"))) for turn in (year, year + 1))
+    with scratch_scope(revisions.sparkSession):
+        stood = materialize(revisions.groupBy(*RATING_KEY).agg(before.alias("before"), after.alias("after")))
+        train, test = (
+            stood.select(*RATING_KEY, rating.alias("rating")).where(F.col("rating").isNotNull())
+            for rating in (F.col("before"), F.when(F.col("before").isNull(), F.col("after")))
+        )
+        n_train, mean = train.agg(F.count("*"), F.avg("rating")).first()
+        vectors = fit_vectors(train, solver)
+        errors = predict(test, *vectors).agg(F.count("*"), rmse(), rmse(F.lit(mean).cast("double"))).first()
+        return year, n_train, test.count(), *errors, *predict(train, *vectors).agg(rmse()).first()
