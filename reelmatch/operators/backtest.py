@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from reelmatch.kernels.histories import unpack_histories
 from reelmatch.kernels.replay import as_of, year_errors
 from reelmatch.operators.als import DEFAULT_SWEEPS, alternate, fit_vectors, in_single_precision, start_vectors
-from reelmatch.operators.least_squares import HISTORY_TASK_FACTOR, Solver, packed_histories
+from reelmatch.operators.least_squares import HISTORY_TASK_FACTOR, Solver, map_packs, packed_histories
 from reelmatch.operators.metrics import rmse
 from reelmatch.operators.ratings import RATING_KEY, valid_ratings
 from reelmatch.operators.vectors import predict, share_items
@@ -71,7 +71,7 @@ def _replay_in_place(histories: DataFrame, items: DataFrame, n_items: int, solve
         with solver.history_sweeps(histories, n_items, partial(as_of, year=year)) as sweep:
             vectors = share_items(in_single_precision(alternate(sweep, start, DEFAULT_SWEEPS)), solver.width)
         score = partial(year_errors, year=year, tasks=solver.tasks)
-        shares = histories.mapInArrow(lambda packs: score(unpack_histories(packs), vectors.value), SHARES_SCHEMA)
+        shares = map_packs(histories, lambda packs: score(unpack_histories(packs), vectors.value), SHARES_SCHEMA)
         try:
             return year, *_report(materialize(shares))
         finally:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from reelmatch.functions.vectors import dot
 from reelmatch.kernels.folds import fold_errors, without_fold
 from reelmatch.kernels.histories import pack_histories, unpack_histories
+from reelmatch.kernels.pieces import cut_up, rejoined
 from reelmatch.kernels.ridge import Batches, RidgeTasks, equation_width
 from reelmatch.kernels.stacks import unpack_layouts
 from reelmatch.operators.vectors import DEFAULT_RANK, share_items, vector_bytes, with_vectors
@@ -27,7 +28,7 @@ from reelmatch.scaling.limits import BROADCAST_BYTES, EQUATION_BYTES, TASK_ROWS,
 from reelmatch.scaling.scratch import cached, materialize, rereadable
 
 EQUATIONS_SCHEMA = "id long, n_ratings long, equations binary"
-LAYOUTS_SCHEMA = "user_ids binary, item_ids binary, by_user binary, by_item binary"
+PACKS_SCHEMA = "pieces array<binary>"
 # A share of the held-out ratings: their number, and their sum of squared errors under each setting.
 ERRORS_SCHEMA = "n_scored long, squares array<double>"
 
@@ -134,9 +135,9 @@ class Solver:
         tasks = self.tasks
 
         def lay_out(packs):
-            return tasks.pack_layouts(select(unpack_histories(packs)), n_items)
+            return cut_up(tasks.pack_layouts(select(unpack_histories(packs)), n_items))
 
-        with cached(histories.mapInArrow(lay_out, LAYOUTS_SCHEMA)) as layouts:
+        with cached(map_packs(histories, lay_out, PACKS_SCHEMA)) as layouts:
             with closing(LayoutSweeps(self, layouts)) as sweeps:
                 yield sweeps
 
@@ -193,7 +194,7 @@ class BroadcastSweeps:
     def _pass(self, task, items: DataFrame, schema: str) -> DataFrame:
         shared, unpack = share_items(items, self._solver.width), self._unpack
         self._shared.append(shared)
-        return self._histories.mapInArrow(lambda batches: task(unpack(batches), shared.value), schema)
+        return map_packs(self._histories, lambda packs: task(unpack(packs), shared.value), schema)
 
 
 class LayoutSweeps(BroadcastSweeps):
@@ -282,6 +283,11 @@ def _by_id(shares: DataFrame, n_tasks: int | None = None) -> DataFrame:
 
 
 def packed_histories(ratings: DataFrame, n_ratings: int, *carried: str) -> DataFrame:
-    """About `n_ratings` ratings, with any `carried` columns, as a few binary rows that each hold whole users."""
+    """About `n_ratings` ratings, with any `carried` columns, as a few rows of whole users for `map_packs`."""
     bundles = bundled(ratings.select("user_id", "item_id", "rating", *carried), "user_id", n_ratings)
-    return bundles.mapInArrow(pack_histories, "histories binary")
+    return bundles.mapInArrow(lambda batches: cut_up(pack_histories(batches)), PACKS_SCHEMA)
+
+
+def map_packs(packs: DataFrame, task: Callable[[Batches], Batches], schema: str) -> DataFrame:
+    """Run `task` over batches that were `cut_up`. They reach it one by one, however many its partition holds."""
+    return packs.select(F.explode("pieces").alias("piece")).mapInArrow(lambda rows: task(rejoined(rows)), schema)

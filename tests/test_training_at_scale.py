@@ -7,6 +7,8 @@ import numpy as np
 import pyarrow as pa
 
 from reelmatch.kernels.arrays import matrix_to_lists
+from reelmatch.operators import least_squares
+from reelmatch.operators.als import fit_als
 from reelmatch.operators.least_squares import FoldedRatings, Solver
 from reelmatch.operators.tuning import DEFAULT_GRID
 from tests.support import assert_same_vectors, plan_of, settings, vectors_of
@@ -50,3 +52,16 @@ def test_item_shares_come_from_few_tasks_and_without_sorting_the_vectors(spark):
     shares = solver.shares(ratings, users, "item_id")
     assert "Sort" not in plan_of(shares) and shares.count() <= 50 * spark.sparkContext.defaultParallelism
     assert_same_vectors(vectors_of(solver.solve(shares, "item_id")), expected)
+
+
+def test_a_training_task_is_not_handed_all_its_ratings_at_once(spark, monkeypatch):
+    unpack = least_squares.unpack_histories
+
+    def unpack_singly(packs):
+        for batch in packs:
+            if len(batch) > 1:
+                raise MemoryError(f"{len(batch)} packs at once")
+            yield from unpack([batch])
+
+    monkeypatch.setattr(least_squares, "unpack_histories", unpack_singly)
+    assert fit_als(spread_ratings(spark, 20_000), sweeps=1).users.count() == 2000
